@@ -65,7 +65,8 @@ def promoted_listings(sightings: DataFrame, share: float = 0.001) -> DataFrame:
             F.count("*").alias("n_rows"),
         )
     )
-    merged = partial.agg(
+    # Grouping by a constant gives no row for an empty table, where there is nothing to merge.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked)).alias("sketch"),
         F.sum("n_rows").alias("n_total"),
     )

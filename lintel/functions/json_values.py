@@ -10,6 +10,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lintel.functions.reuse import with_value
+
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "_end_of_payload"
 
@@ -25,7 +27,20 @@ def json_object(payload: Column, fields: Iterable[str]) -> Column:
     mark = F.xxhash64(payload).cast("string")
     framed = F.concat(F.lit("["), payload, F.lit(f',{{"{_END_MARK}":'), mark, F.lit("}]"))
     items = F.from_json(framed, f"array<struct<{schema}>>", _STANDARD_JSON)
-    return F.when(F.get(items, 1)[_END_MARK].cast("string") == mark, F.get(items, 0))
+
+    def if_marked(items: Column) -> Column:
+        return F.when(F.get(items, 1)[_END_MARK].cast("string") == mark, F.get(items, 0))
+
+    return with_value(items, if_marked)
+
+
+def json_field(parsed: Column, names: Column, name: str) -> Column:
+    """One field of a :func:`json_object`, given the object's ``names``; null only if absent.
+
+    A variant cannot hold a nested object that repeats a name, so ``{}`` stands in for one.
+    """
+    unreadable = F.when(F.array_contains(names, name), F.parse_json(F.lit("{}")))
+    return F.coalesce(parsed[name], unreadable)
 
 
 def is_missing(value: Column) -> Column:

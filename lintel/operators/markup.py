@@ -53,16 +53,21 @@ def extract(pages: DataFrame, fields: Mapping[str, Find], html: str = "html") ->
     arrow_type = to_arrow_type(extracted)
 
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        read_token = _token_reader(fields)
+        read_page = page_reader(fields)
         for batch in batches:
-            pages = (_Page(source.as_py() or "", read_token) for source in batch.column(html))
-            found = pa.array([page.take(fields) for page in pages], arrow_type)
+            found = pa.array([read_page(page.as_py()) for page in batch.column(html)], arrow_type)
             columns = [*batch.select(kept.names).columns, *found.flatten()]
             yield pa.RecordBatch.from_arrays(columns, [*kept.names, *fields])
 
     return pages.mapInArrow(read_batches, StructType([*kept, *extracted]))
 
 
+def page_reader(fields: Mapping[str, Find]) -> Callable[[str | None], dict]:
+    """A function from one page's HTML to its fields, which is handy for trying out selectors."""
+    read_token = _token_reader(fields)
+    return lambda html: _Page(html or "", read_token).take(fields)
+
+
 def _selectors(fields: Mapping[str, Find | Own]) -> Iterator[Selector]:
     for rule in fields.values():
         if isinstance(rule, Find):

@@ -59,12 +59,15 @@ def type_records(records: DataFrame) -> DataFrame:
 
 
 def _read(records: DataFrame, values: dict[str, Column], error: Column) -> DataFrame:
-    parsed = records.withColumn("_object", json_values.json_object(F.col("payload"), values))
-    return parsed.withColumns(values).withColumn("error", error).drop("_object")
+    parts = {
+        "_object": json_values.json_object(F.col("payload"), values),
+        "_names": F.json_object_keys("payload"),
+    }
+    return records.withColumns(parts).withColumns(values).withColumn("error", error).drop(*parts)
 
 
 def _field(name: str) -> Column:
-    return F.col(f"_object.{name}")
+    return json_values.json_field(F.col("_object"), F.col("_names"), name)
 
 
 def _is_unread(name: str) -> Column:

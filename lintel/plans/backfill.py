@@ -7,7 +7,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lintel.operators.merge import with_finger_print
 from lintel.plans.store import as_batches, create_or_merge
 from lintel.sources.lake import BATCH_DATE, Lake
 from lintel.sources.snapshots import Snapshots
@@ -54,7 +53,7 @@ class Backfill:
     def write(self, sightings: DataFrame, dates: Sequence[date]) -> None:
         """Store the dates' snapshots and merge their rows into the lake."""
         rows = sightings.where(F.col("snapshot_date").isin(list(dates)))
-        self.snapshots.write(with_finger_print(rows))
+        self.snapshots.write(rows)
         create_or_merge(self.lake, as_batches(rows))
 
     def record(self, dates: Sequence[date]) -> None:

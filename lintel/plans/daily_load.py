@@ -14,8 +14,7 @@ from lintel.operators.selectors import DEFAULT_SITE, SiteSelectors
 from lintel.plans.ingest import read_crawls
 from lintel.plans.store import as_batches, create_or_merge, report
 from lintel.sources.lake import BATCH_DATE, Lake
-from lintel.sources.snapshots import Snapshots
-from lintel.sources.tables import Table
+from lintel.sources.snapshots import DatedRejects, Snapshots
 from lintel.sources.warehouse import Warehouse
 
 SINKS = ("snapshot", "lake", "staging", "too_long")
@@ -29,7 +28,7 @@ class Destinations:
     snapshots: Snapshots
     lake: Lake
     warehouse: Warehouse
-    quarantine: Table
+    quarantine: DatedRejects
 
 
 @dataclass(frozen=True)
@@ -58,7 +57,7 @@ def daily_load(
     if dates is None:
         dates = [row.crawl_date for row in ingested.chains.select("crawl_date").distinct().collect()]
     dates = sorted(set(dates))
-    _quarantine(ingested.rejects, to.quarantine, dates)
+    to.quarantine.write(ingested.rejects, covering=to.quarantine.stored_keys(dates))
 
     listings = ingested.listings.withColumnRenamed("crawl_date", "snapshot_date")
     placed = lookup(listings, searches.select("search_id", "area"), ["search_id"], "left")
@@ -77,13 +76,6 @@ def daily_load(
     return LoadResult(list(map(report, SINKS, stored)), sink_totals(snapshots, lake, dates))
 
 
-def _quarantine(rejects: DataFrame, table: Table, dates: list[date]) -> None:
-    """Replace the rejects of these dates, and keep those of all others."""
-    if table.exists():
-        rejects = table.read().where(~F.col("crawl_date").isin(dates)).unionByName(rejects)
-    table.replace(rejects)
-
-
 def sink_totals(snapshots: DataFrame, lake: DataFrame, dates: list[date]) -> DataFrame:
     """Rows, distinct ids and price total of each sink as it stood after each of the dates.
 

@@ -23,8 +23,8 @@ from lintel.sources.inputs import (
 )
 from lintel.sources.lake import Lake
 from lintel.sources.scratch import scratch_folder
-from lintel.sources.snapshots import Snapshots
-from lintel.sources.tables import Table, publish
+from lintel.sources.snapshots import DatedRejects, Snapshots
+from lintel.sources.tables import publish
 from lintel.sources.warehouse import scratch_warehouse
 
 
@@ -132,7 +132,7 @@ def job_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
             snapshots=Snapshots(spark, f"{folder}/snapshots"),
             lake=copy_of_lake(spark, data_dir),
             warehouse=warehouse,
-            quarantine=Table(spark, f"{folder}/rejects"),
+            quarantine=DatedRejects(spark, f"{folder}/rejects"),
         )
         return daily_load(pages, searches, destinations).totals
 

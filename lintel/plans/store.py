@@ -36,7 +36,7 @@ def store_snapshots(
     sightings: DataFrame, snapshots: Snapshots, covering: Iterable[Sequence] = ()
 ) -> DataFrame:
     """Store each crawl's last landing in the snapshots, and return all of them as stored."""
-    snapshots.write(with_finger_print(last_landings(sightings)), covering)
+    snapshots.write(last_landings(sightings), covering)
     stored = snapshots.read()
     report("snapshots", stored.drop(*snapshots.keys))
     return stored

@@ -34,7 +34,8 @@ class Lake:
 
     Its files hold the eleven stored columns. Rows that came with a ``batch_date`` lie in a
     folder named for it, so what a date added can be read back without scanning the rest.
-    Plain Parquet written by something else can be read, but must be copied to be changed.
+    A table written by something else can be read, but must be copied to be changed: plain
+    Parquet, or a Delta table if the session has that connector.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -44,7 +45,7 @@ class Lake:
 
     def exists(self) -> bool:
         """Whether there is a table. Failing to find out is an error, never a "no"."""
-        return self.table.exists() or self._is_plain_parquet()
+        return self.table.exists() or self._is_foreign()
 
     def read(self) -> DataFrame:
         """The whole current table. Raises :class:`TableNotFoundError` if there is none."""
@@ -53,13 +54,16 @@ class Lake:
     def read_with_dates(self) -> DataFrame:
         """The table with each row's ``batch_date``, which is null if it came without one."""
         commits = self.table.commits()
-        if not commits and self._is_plain_parquet():
-            return self.spark.read.schema(_SCHEMA).parquet(self.path)
-        return self.table.scan(commits).drop("commit")
+        if commits or not self._is_foreign():
+            return self.table.scan(commits).drop("commit")
+        # A Delta folder also holds files that its log has removed, so it is no plain Parquet.
+        if filesystem.is_folder(self.spark, f"{self.path}/_delta_log"):
+            return _as_stored(self.spark.read.format("delta").load(self.path))
+        return self.spark.read.schema(_SCHEMA).parquet(self.path).select(*STORED_COLUMNS, BATCH_DATE)
 
     def create(self, rows: DataFrame) -> "Lake":
         """Store the rows as a new table. Raises :class:`TableExistsError` if there is one."""
-        self._refuse_plain_parquet()
+        self._refuse_foreign()
         self.table.create(_as_stored(rows))
         return self
 
@@ -84,7 +88,7 @@ class Lake:
 
         Batch dates are not kept, since a folder for each is what makes files small.
         """
-        self._refuse_plain_parquet()
+        self._refuse_foreign()
         rows = self.read()
         files = max(1, math.ceil(self.table.size_bytes() / file_bytes))
         # Copies are dropped within each task before the shuffle, so a much-copied row is cheap.
@@ -97,17 +101,17 @@ class Lake:
         return done
 
     def _insert(self, rows: DataFrame) -> Commit:
-        self._refuse_plain_parquet()
+        self._refuse_foreign()
         return self.table.append(_as_stored(rows))
 
-    def _is_plain_parquet(self) -> bool:
+    def _is_foreign(self) -> bool:
         if filesystem.is_file(self.spark, self.path):
             return True
         entries = filesystem.matching(self.spark, self.path, "[!._]*")
         return any(not entry.startswith("commit=") for entry in entries)
 
-    def _refuse_plain_parquet(self) -> None:
-        if self._is_plain_parquet():
+    def _refuse_foreign(self) -> None:
+        if self._is_foreign():
             raise TableExistsError(
                 f"{self.path} holds data that this library did not write; "
                 "create a lake from it at another path"

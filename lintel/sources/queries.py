@@ -25,7 +25,7 @@ def sink_create_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def sink_dated_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each date's batch as it was received, and total every snapshot as read back."""
     snapshots = Snapshots(spark, scratch_folder(spark, "snapshots"), by_area=False)
-    snapshots.write(with_finger_print(read_sightings(spark, data_dir)))
+    snapshots.write(read_sightings(spark, data_dir))
     totals = [F.count("*").alias("n_rows"), F.sum("price").alias("price_sum")]
     return snapshots.read().groupBy("snapshot_date").agg(*totals)
 

@@ -1,67 +1,29 @@
-"""Dated snapshots: each batch as it was received, in plain Parquet folders by date and area."""
+"""Dated snapshots: each batch as it was received, and the rejects that go with it."""
 
-import re
 from collections.abc import Iterable, Sequence
-from datetime import date
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lintel.schema import STORED_COLUMNS, listing_ddl
-from lintel.sources import filesystem
+from lintel.operators.merge import with_finger_print
+from lintel.schema import listing_ddl
+from lintel.sources.partitions import DatedPartitions
 
-_KEY_TYPES = {"snapshot_date": "date", "area": "string"}
 
-# The characters that Spark writes as %XX in a folder name, and its name for an empty value.
-_ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
-_EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
-
-
-class Snapshots:
-    """Snapshots under a path, one for each ``snapshot_date`` and, if ``by_area``, each area."""
+class Snapshots(DatedPartitions):
+    """Stored listings, in a folder for each ``snapshot_date`` and, if ``by_area``, each area."""
 
     def __init__(self, spark: SparkSession, path: str, by_area: bool = True):
-        self.spark = spark
-        self.path = path
-        self.keys = ("snapshot_date", "area") if by_area else ("snapshot_date",)
-
-    def read(self) -> DataFrame:
-        """All snapshots. A filter on the date or the area reads only the matching folders."""
-        keys = ", ".join(f"{key} {_KEY_TYPES[key]}" for key in self.keys)
-        rows = self.spark.read.schema(f"{listing_ddl()}, {keys}").parquet(self.path)
-        return rows.fillna("", ["area"]) if "area" in self.keys else rows
-
-    def stored_keys(self, dates: Iterable[date]) -> list[tuple]:
-        """The snapshots that exist for the dates, found from their folder names alone."""
-        keys = []
-        for day in dates:
-            pattern = "/".join([f"snapshot_date={day}", *[f"{key}=*" for key in self.keys[1:]]])
-            for folder in filesystem.matching(self.spark, self.path, pattern):
-                names = [level.partition("=")[2] for level in folder.split("/")[1:]]
-                keys.append((day, *["" if name == _EMPTY_VALUE else unquote(name) for name in names]))
-        return keys
+        keys = ["snapshot_date", "area"] if by_area else ["snapshot_date"]
+        super().__init__(spark, path, listing_ddl(), keys)
 
     def write(self, rows: DataFrame, covering: Iterable[Sequence] = ()) -> None:
-        """Replace the snapshots that the rows belong to, and leave all others as they are.
+        """Fingerprint the listings, and replace the snapshots that they belong to."""
+        super().write(with_finger_print(rows), covering)
 
-        ``covering`` lists the snapshots that this run stands for, as ``(date, area)``.
-        Any of those without rows is emptied, so a rerun that finds nothing leaves nothing stale.
-        """
-        # One task per small snapshot gives it one file; a large one is split over several.
-        arranged = rows.select(*STORED_COLUMNS, *self.keys).hint("rebalance", *self.keys)
-        writer = arranged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*self.keys).parquet(self.path)
 
-        if covered := {tuple(key) for key in covering}:
-            filled = {tuple(key) for key in rows.select(*self.keys).distinct().collect()}
-            nothing = rows.select(*STORED_COLUMNS).limit(0)
-            for key in covered - filled:
-                nothing.write.mode("overwrite").parquet(self._folder(key))
+class DatedRejects(DatedPartitions):
+    """The pages and cards that ingestion turned away, in a folder for each ``crawl_date``."""
 
-    def _folder(self, key: Sequence) -> str:
-        names = [
-            _ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", str(value)) or _EMPTY_VALUE
-            for value in key
-        ]
-        levels = [f"{column}={name}" for column, name in zip(self.keys, names, strict=True)]
-        return "/".join([self.path, *levels])
+    def __init__(self, spark: SparkSession, path: str):
+        columns = "search_id bigint, page_no int, card_pos int, id string, error string"
+        super().__init__(spark, path, columns, ["crawl_date"])
