@@ -38,7 +38,7 @@ def price_cut_risk(sightings: DataFrame, horizon_days: int = 14, settled_days: i
     if n_cut in (0, n_rows):
         return recent.select("id", "first_seen", F.lit((n_cut + 1) / (n_rows + 2)).alias("risk"))
     learner = LogisticRegression(regParam=_PRIOR_LISTINGS / n_rows, standardization=False, maxIter=40, tol=1e-4)
-    scored = fit_on_traits(learner, training).transform(recent)
+    scored = fit_on_traits(learner, training, n_traits=1000).transform(recent)
     return scored.select("id", "first_seen", vector_to_array("probability")[1].alias("risk"))
 
 
@@ -46,7 +46,6 @@ def _traits() -> Column:
     """Sellers cut early or not at all, so the advert's age counts, in bands that double."""
     age = F.datediff("snapshot_date", strict_date(F.col("listed_date")))
     return F.concat(
-        trait("listing", F.lit(True)),
         trait("age", F.floor(F.log2(age + 1))),
         trait("area", F.col("area")),
         home_traits(),

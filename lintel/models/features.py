@@ -1,52 +1,46 @@
 """Describe a listing as a set of named traits, such as ``bedrooms=3`` or ``tag=auction``."""
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lintel.functions.terms import parse_terms
 from lintel.functions.text import words
 from lintel.schema import ROOM_COLUMNS
+from lintel.sources.scratch import cached
 
-# The most traits that a model has weights for, which bounds its size; the commonest are kept.
-MAX_TRAITS = 2**19
-# Rarer traits say more about one listing than about the market.
-MIN_LISTINGS_PER_TRAIT = 2
+# Traits are hashed to between 2^14 and 2^20 weights, as many as are expected. That bounds the
+# size of a model, however many places and words there are, and drops none of them.
+_MIN_BITS, _MAX_BITS = 14, 20
 
 
 def trait(kind: str, value: Column) -> Column:
     """One trait, as an array. A null value is a trait as well."""
-    return traits(kind, F.array(value.cast("string")))
+    return F.array(F.concat_ws("=", F.lit(kind), value.cast("string")))
 
 
-def traits(kind: str, values: Column) -> Column:
-    """An array of values as traits of one kind."""
-    return F.transform(values, lambda value: F.concat_ws("=", F.lit(kind), value))
+def word_traits(kind: str, text: Column) -> Column:
+    """The words of a text as traits of one kind."""
+    return F.transform(words(text), lambda word: F.concat(F.lit(f"{kind}="), word))
 
 
 def home_traits() -> Column:
     """What sort of home it is, from its room counts, title and tags."""
-    tags = F.transform(parse_terms(F.col("terms")), lambda tag: F.trim(F.lower(tag)))
     return F.concat(
         *[trait(room, F.col(room)) for room in ROOM_COLUMNS],
-        traits("title", words(F.col("listing_title"))),
-        traits("tag", tags),
+        word_traits("title", F.col("listing_title")),
+        word_traits("tag", F.col("terms")),
     )
 
 
 def text_traits() -> Column:
-    """The words of the description and the address, taken together since both name the district."""
+    """The words of the description and the address, together since both name the district."""
     return words(F.concat_ws(" ", "description", "address"))
 
 
-def fit_on_traits(learner: Estimator, rows: DataFrame) -> PipelineModel:
-    """Fit a learner to ``label``, with one yes-or-no feature for each value in ``traits``."""
-    encoder = CountVectorizer(
-        inputCol="traits",
-        outputCol="features",
-        binary=True,
-        minDF=MIN_LISTINGS_PER_TRAIT,
-        vocabSize=MAX_TRAITS,
-    )
-    return Pipeline(stages=[encoder, learner]).fit(rows)
+def fit_on_traits(learner: Estimator, rows: DataFrame, n_traits: int) -> PipelineModel:
+    """Fit a learner to ``label``, with a yes-or-no feature for each of about ``n_traits`` traits."""
+    bits = min(max(n_traits.bit_length(), _MIN_BITS), _MAX_BITS)
+    encoder = HashingTF(inputCol="traits", outputCol="features", binary=True, numFeatures=2**bits)
+    with cached(encoder.transform(rows).select("features", "label")) as encoded:
+        return PipelineModel([encoder, learner.fit(encoded)])

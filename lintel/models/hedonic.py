@@ -12,7 +12,7 @@ from lintel.models.features import fit_on_traits, home_traits, text_traits, trai
 from lintel.operators.sightings import first_sightings, priced
 from lintel.schema import LISTING_COLUMNS
 from lintel.sources.inputs import use_all_cores
-from lintel.sources.scratch import cached, materialize
+from lintel.sources.scratch import materialize
 
 # A trait's weight is pulled to zero as hard as by this many listings that show no effect.
 _PRIOR_LISTINGS = 4.0
@@ -45,8 +45,9 @@ class PriceModel:
         # Spark divides the penalty by the label's standard deviation, about 3/4 of this range.
         penalty = _PRIOR_LISTINGS / n_rows * 0.75 * (high - low)
         learner = LinearRegression(regParam=penalty, standardization=False, solver="l-bfgs", maxIter=40, tol=1e-4)
-        with cached(listings.select(_traits().alias("traits"), label.alias("label"))) as rows:
-            return cls(fit_on_traits(learner, rows), typical)
+        rows = listings.select(_traits().alias("traits"), label.alias("label"))
+        # Street and district names make the traits grow with the listings.
+        return cls(fit_on_traits(learner, rows, n_traits=n_rows // 2), typical)
 
     def predict(self, listings: DataFrame) -> DataFrame:
         """Add ``predicted_price``. Neither a listing's price nor its id is looked at."""
@@ -58,7 +59,7 @@ class PriceModel:
 
 def _traits() -> Column:
     quarter = F.trunc(strict_date(F.col("listed_date")), "quarter")
-    return F.concat(trait("listing", F.lit(True)), trait("quarter", quarter), home_traits(), text_traits())
+    return F.concat(trait("quarter", quarter), home_traits(), text_traits())
 
 
 def training_rows(lake: DataFrame) -> DataFrame:

@@ -5,15 +5,18 @@ count. Strata grow with the data, so Spark eliminates their effects, each within
 What is left is one equation per month, whose size only the calendar decides.
 """
 
-from datetime import date
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lintel.analytics.trends import dated_prices
 from lintel.functions.text import place
 
+_EQUATION_SCHEMA = "month date, other date, link double, n_rows double, excess double"
+
 
 def mix_adjusted_index(listings: DataFrame) -> DataFrame:
     """Each month's row count and price index, which is 100 in the latest month.
@@ -30,7 +33,7 @@ def mix_adjusted_index(listings: DataFrame) -> DataFrame:
     counts, excess = (
         np.bincount(rows, equations[name], len(months)) for name in ("n_rows", "excess")
     )
-    index: list[tuple[date, int, float | None]] = [
+    index = [
         (month, int(count), None if np.isnan(effect) else float(100 * np.exp(effect)))
         for month, count, effect in zip(months, counts, _month_effects(links, excess))
     ]
@@ -44,24 +47,41 @@ def _month_equations(rows: DataFrame) -> DataFrame:
         F.count("*").alias("n"), F.sum(F.log("price")).alias("total")
     )
     strata = cells.groupBy("place", "bedrooms").agg(
-        F.collect_list(F.struct("month_start", "n", "total")).alias("months"),
-        F.sum("n").alias("size"),
-        (F.sum("total") / F.sum("n")).alias("mean"),
+        F.collect_list(F.struct("month_start", "n", "total")).alias("cells")
     )
-    own = F.col("a.month_start") == F.col("b.month_start")
-    excess = F.col("a.total") - F.col("a.n") * F.col("mean")
     return (
-        strata.withColumn("a", F.explode("months"))
-        .withColumn("b", F.explode("months"))
-        .groupBy(F.col("a.month_start").alias("month"), F.col("b.month_start").alias("other"))
-        .agg(
-            F.sum(F.col("a.n") / F.col("size") * F.col("b.n")).alias("link"),
-            F.sum(F.when(own, F.col("a.n")).otherwise(0)).alias("n_rows"),
-            F.sum(F.when(own, excess).otherwise(0)).alias("excess"),
-        )
+        strata.select("cells")
+        .mapInArrow(_eliminate_strata, _EQUATION_SCHEMA)
+        .groupBy("month", "other")
+        .agg(*[F.sum(name).alias(name) for name in ("link", "n_rows", "excess")])
     )
 
 
+def _eliminate_strata(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What each batch of strata adds to the month equations, as one matrix product."""
+    for batch in batches:
+        cells = batch.column("cells")
+        month, n, total = (part.to_numpy(zero_copy_only=False) for part in cells.flatten().flatten())
+        months, column = np.unique(month, return_inverse=True)
+        stratum = cells.value_parent_indices().to_numpy()
+        counts = np.zeros((len(cells), len(months)))
+        counts[stratum, column] = n
+        shares = counts / counts.sum(axis=1, keepdims=True)
+
+        links = shares.T @ counts
+        excess = np.bincount(column, total) - np.bincount(stratum, total) @ shares
+        first, second = np.nonzero(links)
+        yield pa.record_batch(
+            {
+                "month": months[first],
+                "other": months[second],
+                "link": links[first, second],
+                "n_rows": np.where(first == second, counts.sum(axis=0)[first], 0),
+                "excess": np.where(first == second, excess[first], 0),
+            }
+        )
+
+
 def _month_effects(links: np.ndarray, excess: np.ndarray) -> np.ndarray:
     """Each month's effect relative to the last month's, or NaN if the two are not connected."""
     connected = np.arange(len(links)) == len(links) - 1

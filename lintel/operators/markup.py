@@ -75,10 +75,19 @@ def _selectors(fields: Mapping[str, Find | Own]) -> Iterator[Selector]:
             yield from _selectors(rule.fields)
 
 
+def _clue_pattern(selectors: list[Selector]) -> re.Pattern:
+    """Finds what a tag must contain to be worth parsing: a selected word, or any entity."""
+    wanted = [text for each in selectors for text in each.classes or [each.test_id or ""]]
+    return re.compile("|".join(["&", *[re.escape("".join(text.split()[:1])) for text in wanted]]))
+
+
 def _token_reader(fields: Mapping[str, Find]) -> Callable[[str | None], _Token]:
     """Gives a token's kind, tag, matching selectors and attributes. Most tokens repeat."""
     selectors = {id(selector): selector for selector in _selectors(fields)}
-    selected_tags = {selector.tag.lower() for selector in selectors.values()}
+    by_tag = defaultdict(list)
+    for selector in selectors.values():
+        by_tag[selector.tag.lower()].append(selector)
+    clues = {tag: _clue_pattern(group) for tag, group in by_tag.items()}
 
     @lru_cache(maxsize=1024)
     def read_token(token: str | None) -> _Token:
@@ -88,11 +97,11 @@ def _token_reader(fields: Mapping[str, Find]) -> Callable[[str | None], _Token]:
         tag = tag.lower()
         empty = tag in _VOID or (rest.endswith("/") and _ATTRIBUTE.sub("", rest).endswith("/"))
         kind = _END if slash else _EMPTY if empty else _START
-        if kind == _END or tag not in selected_tags:
+        if kind == _END or tag not in clues or not clues[tag].search(rest):
             return kind, tag, (), {}
         pairs = _ATTRIBUTE.findall(rest)
         attributes = {name.lower(): unescape("".join(value)) for name, *value in pairs}
-        hits = tuple(key for key, each in selectors.items() if each.matches(tag, attributes))
+        hits = tuple(id(selector) for selector in by_tag[tag] if selector.accepts(attributes))
         return kind, tag, hits, attributes
 
     return read_token

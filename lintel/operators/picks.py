@@ -33,13 +33,18 @@ def last_per_key(
 
 
 def _pick(
-    choose: Callable[[Column, Column], Column],
+    choose: Callable[..., Column],
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     columns: Sequence[str],
     aggregates: dict[str, Column],
 ) -> DataFrame:
-    picked = choose(F.struct(*columns), F.struct(*order)).alias("_picked")
     extras = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    return rows.groupBy(*keys).agg(picked, *extras).select(*keys, "_picked.*", *aggregates)
+    if len(order) == len(columns) == 1:
+        # Without structs, numbers and dates are aggregated in a hash table instead of by sorting.
+        return rows.groupBy(*keys).agg(choose(*columns, *order).alias(*columns), *extras)
+    # Sorts compare the first eight bytes before anything else, and those are alike in all ids.
+    groups = rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys)
+    picked = choose(F.struct(*columns), F.struct(*order)).alias("_picked")
+    return groups.agg(picked, *extras).select(*keys, "_picked.*", *aggregates)

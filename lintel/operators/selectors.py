@@ -18,10 +18,8 @@ class Selector:
     classes: tuple[str, ...] = ()
     test_id: str | None = None
 
-    def matches(self, tag: str, attributes: Mapping[str, str]) -> bool:
-        """Whether an element with this lower-case tag and these attributes is selected."""
-        if tag != self.tag.lower():
-            return False
+    def accepts(self, attributes: Mapping[str, str]) -> bool:
+        """Whether an element with the selector's tag and these attributes is selected."""
         if self.test_id is not None and attributes.get("data-testid") != self.test_id:
             return False
         held = attributes.get("class", "").split()

@@ -3,10 +3,12 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lintel.concurrency import run_together
 from lintel.operators.limits import fits_warehouse
 from lintel.operators.lookup import lookup
 from lintel.operators.profile import TableReport
@@ -51,29 +53,34 @@ def daily_load(
     Dates take effect in order but share their passes, so catching up on a week parses the
     pages, reads the lake and reloads staging once rather than seven times.
     """
-    if dates is not None:
-        pages = pages.where(F.col("crawl_date").isin(list(dates)))
-    ingested = read_crawls(pages, site)
+    spark = pages.sparkSession
     if dates is None:
-        dates = [row.crawl_date for row in ingested.chains.select("crawl_date").distinct().collect()]
+        dates = [row.crawl_date for row in pages.select("crawl_date").distinct().collect()]
     dates = sorted(set(dates))
-    to.quarantine.write(ingested.rejects, covering=to.quarantine.stored_keys(dates))
-
+    ingested = read_crawls(pages.where(F.col("crawl_date").isin(dates)), site)
+    to.quarantine.replace_dates(ingested.rejects, dates)
     listings = ingested.listings.withColumnRenamed("crawl_date", "snapshot_date")
-    placed = lookup(listings, searches.select("search_id", "area"), ["search_id"], "left")
-    to.snapshots.write(placed.fillna("unknown", ["area"]), covering=to.snapshots.stored_keys(dates))
-    create_or_merge(to.lake, as_batches(listings))
-    lake = to.lake.read_with_dates()
-    to.warehouse.load_staging(lake)
 
-    snapshots = to.snapshots.read().where(F.col("snapshot_date").isin(dates))
+    def write_snapshots() -> DataFrame:
+        placed = lookup(listings, searches.select("search_id", "area"), ["search_id"], "left")
+        to.snapshots.replace_dates(placed.fillna("unknown", ["area"]), dates)
+        return to.snapshots.read().where(F.col("snapshot_date").isin(dates))
+
+    def merge_and_stage() -> DataFrame:
+        create_or_merge(to.lake, as_batches(listings))
+        merged = to.lake.read_with_dates()
+        to.warehouse.load_staging(merged)
+        return merged
+
+    snapshots, lake = run_together(spark, write_snapshots, merge_and_stage)
     stored = (
         snapshots.drop(*to.snapshots.keys),
         lake.drop(BATCH_DATE),
         to.warehouse.read(to.warehouse.staging),
         to.warehouse.quarantine.read(),
     )
-    return LoadResult(list(map(report, SINKS, stored)), sink_totals(snapshots, lake, dates))
+    reports = run_together(spark, *[partial(report, *sink) for sink in zip(SINKS, stored)])
+    return LoadResult(reports, sink_totals(snapshots, lake, dates))
 
 
 def sink_totals(snapshots: DataFrame, lake: DataFrame, dates: list[date]) -> DataFrame:
@@ -82,28 +89,29 @@ def sink_totals(snapshots: DataFrame, lake: DataFrame, dates: list[date]) -> Dat
     An id is counted on the date it first entered a sink, so running sums over the dates give
     exact distinct counts from one pass over the lake.
     """
+    # Each date's snapshot is a series of its own; the other sinks each add up from the start.
+    series = ["sink", "snapshot_date"]
     in_warehouse = F.when(fits_warehouse(), "staging").otherwise("too_long")
     rows = lake.select(
         F.explode(F.array(F.lit("lake"), in_warehouse)).alias("sink"),
-        F.lit(None).cast("date").alias("since"),
-        F.col(BATCH_DATE).alias("crawl_date"),
+        F.lit(None).cast("date").alias("snapshot_date"),
+        F.coalesce(BATCH_DATE, F.lit(date.min.isoformat()).cast("date")).alias("entered"),
         "id",
         "price",
     ).union(snapshots.select(F.lit("snapshot"), "snapshot_date", "snapshot_date", "id", "price"))
 
-    # "since" starts a series afresh: snapshots count per date, the other sinks from the start.
-    series = ["sink", "since"]
-    per_id = rows.groupBy(*series, "id", "crawl_date").agg(
-        F.count("*").alias("n_rows"), F.sum("price").alias("price_sum")
+    per_date = F.grouping("id") == 1
+    gains = rows.groupingSets([[*series, "id"], [*series, "entered"]], *series, "id", "entered").agg(
+        F.min("entered").alias("crawl_date"),
+        F.when(per_date, F.count("*")).alias("n_rows"),
+        F.when(~per_date, 1).alias("n_ids"),
+        F.when(per_date, F.sum("price")).alias("price_sum"),
     )
-    is_debut = F.row_number().over(Window.partitionBy(*series, "id").orderBy("crawl_date")) == 1
-    gains = per_id.withColumn("n_ids", is_debut.cast("bigint"))
-
     every_sink_and_date = (
         lake.sparkSession.range(1, numPartitions=1)
         .select(F.explode(F.lit(dates).cast("array<date>")).alias("crawl_date"))
         .withColumn("sink", F.explode(F.lit(list(SINKS))))
-        .withColumn("since", F.when(F.col("sink") == "snapshot", F.col("crawl_date")))
+        .withColumn("snapshot_date", F.when(F.col("sink") == "snapshot", F.col("crawl_date")))
     )
     so_far = Window.partitionBy(*series).orderBy("crawl_date")
     return (

@@ -54,6 +54,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
     store.mkdirs(location)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path, at which there must be nothing yet."""
+    store, destination = _resolve(spark, target)
+    if store.exists(destination) or not store.rename(_resolve(spark, source)[1], destination):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def make_temporary(spark: SparkSession, path: str) -> None:
     """Make a new folder that goes away when the application ends."""
     store, location = _resolve(spark, path)

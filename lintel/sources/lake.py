@@ -14,7 +14,7 @@ from lintel.sources import filesystem
 from lintel.sources.tables import Commit, Table
 
 BATCH_DATE = "batch_date"
-TARGET_FILE_BYTES = 256 * 2**20
+TARGET_FILE_BYTES = 128 * 2**20
 
 _SCHEMA = f"{listing_ddl()}, {BATCH_DATE} date"
 
@@ -77,7 +77,7 @@ class Lake:
 
     def inserted_by(self, *merges: Commit) -> DataFrame:
         """The rows that the merges added, as stored."""
-        return self.table.scan(merges).select(*STORED_COLUMNS)
+        return self.table.scan(merges).select(*STORED_COLUMNS) if merges else self.read().limit(0)
 
     def before(self, commit: Commit) -> DataFrame:
         """The table as it stood before a merge."""
@@ -90,7 +90,9 @@ class Lake:
         """
         self._refuse_foreign()
         rows = self.read()
-        files = max(1, math.ceil(self.table.size_bytes() / file_bytes))
+        size, cores = self.table.size_bytes(), self.spark.sparkContext.defaultParallelism
+        # Files may come out smaller than asked for, down to a sixteenth, to keep cores busy.
+        files = max(math.ceil(size / file_bytes), min(cores, 16 * size // file_bytes), 1)
         # Copies are dropped within each task before the shuffle, so a much-copied row is cheap.
         distinct = rows.distinct()
         if files > int(self.spark.conf.get("spark.sql.shuffle.partitions")):

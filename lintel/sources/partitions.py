@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lintel.sources import filesystem
+from lintel.sources.parquet import parquet_writer
 
 # The characters that Spark writes as %XX in a folder name, and its name for an empty value.
 _ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
@@ -51,8 +52,8 @@ class DatedPartitions:
         covered = set(map(self._checked, covering))
         # One task per small partition gives it one file; a large one is split over several.
         arranged = rows.select(*self.columns.names, *self.keys).hint("rebalance", *self.keys)
-        writer = arranged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*self.keys).parquet(self.path)
+        writer = parquet_writer(arranged).option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, mode="overwrite", partitionBy=list(self.keys))
 
         if covered:
             filled = set(map(tuple, rows.select(*self.keys).distinct().collect()))
@@ -61,6 +62,10 @@ class DatedPartitions:
                 folder = "/".join(map(_to_folder_name, self.keys, key))
                 nothing.write.mode("overwrite").parquet(f"{self.path}/{folder}")
 
+    def replace_dates(self, rows: DataFrame, dates: Iterable[date]) -> None:
+        """Make the rows the whole content of the dates, emptying partitions they no longer fill."""
+        self.write(rows, covering=self.stored_keys(dates))
+
     def _checked(self, key: Sequence) -> tuple:
         """A key that could never equal a row's would get a partition emptied that has rows."""
         if len(key) != len(self.keys) or type(key[0]) is not date:

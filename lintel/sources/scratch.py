@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lintel.errors import NoSharedFolderError
 from lintel.sources import filesystem
+from lintel.sources.parquet import parquet_writer
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,7 +39,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, purpose)}/rows"
-    rows.write.parquet(path)
+    parquet_writer(rows).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

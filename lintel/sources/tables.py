@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 from lintel.errors import TableExistsError, TableNotFoundError
 from lintel.operators.picks import last_per_key
 from lintel.sources import filesystem
+from lintel.sources.parquet import parquet_writer
 
 _COMMIT_FOLDER = re.compile(r"commit=(\d+)-(\d+)-(full|append)(?:/|$)")
 
@@ -120,8 +121,7 @@ class Table:
             version = started[-1].version + 1 if started else 0
         attempts = [commit.attempt for commit in started if commit.version == version]
         commit = Commit(version, max(attempts, default=-1) + 1, kind)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(*self.partition_by).parquet(f"{self.path}/{commit.folder}")
+        parquet_writer(rows).partitionBy(*self.partition_by).parquet(f"{self.path}/{commit.folder}")
         return commit
 
 

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lintel.concurrency import run_together
 from lintel.operators.limits import fitting_rows, over_long_rows
 from lintel.operators.merge import unmatched_rows
 from lintel.operators.profile import PREVIEW_ROWS
@@ -89,13 +90,17 @@ class Warehouse:
 
     def insert(self, name: str, listings: DataFrame, replace: bool = False) -> None:
         """Write the listings that fit into a table. Texts are checked in bytes, and never cut."""
-        fitting_rows(listings.select(*STORED_COLUMNS)).write.insertInto(name, overwrite=replace)
+        fitting = fitting_rows(listings.select(*STORED_COLUMNS))
+        fitting.write.insertInto(name, overwrite=replace)
 
     def load_staging(self, listings: DataFrame) -> None:
         """Replace staging by the listings that fit, and the quarantine by the others."""
         self.ensure()
-        self.quarantine.replace(over_long_rows(listings.select(*STORED_COLUMNS)))
-        self.insert(self.staging, listings, replace=True)
+        run_together(
+            self.spark,
+            lambda: self.insert(self.staging, listings, replace=True),
+            lambda: self.quarantine.replace(over_long_rows(listings.select(*STORED_COLUMNS))),
+        )
 
     def bulk_copy(self, prefix: str) -> None:
         """Append all Parquet files under a prefix to staging, matching columns by position."""

@@ -32,11 +32,11 @@ class StreamJob(ABC):
         return Table(self.spark, f"{self.folder}/{name}", schema, partition_by)
 
     def read_inbox(self, inbox: str, max_files_per_batch: int | None = None) -> DataFrame:
-        """The Parquet files that land in a folder, oldest first, under the declared schema."""
+        """The Parquet files that land below a folder, oldest first, under the declared schema."""
         reader = self.spark.readStream.schema(INPUT_SCHEMAS[self.input_name])
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-        return reader.parquet(inbox)
+        return reader.parquet(inbox, recursiveFileLookup=True)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the job that runs on the stream itself, with Spark keeping any state."""

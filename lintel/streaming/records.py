@@ -9,7 +9,7 @@ from lintel.schema import STORED_COLUMNS, listing_ddl
 from lintel.sources.scratch import cached
 from lintel.streaming.job import StreamJob
 
-_ENVELOPE = ("record_id", "search_id", "received_at")
+_ENVELOPE = ("record_id", "search_id", "received_at", "received_date")
 
 
 class RecordLoad(StreamJob):
@@ -24,15 +24,17 @@ class RecordLoad(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        envelope = "record_id bigint, search_id bigint, received_at timestamp_ntz"
+        envelope = (
+            "record_id bigint, search_id bigint, received_at timestamp_ntz, received_date date"
+        )
         self.listings = self.table("listings", f"{envelope}, {listing_ddl()}")
         self.quarantine = self.table("quarantine", f"{envelope}, payload string, error string")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        # A copy keeps its received_at, so file statistics rule out most of the history.
-        span = batch.agg(F.min("received_at").cast("string"), F.max("received_at").cast("string"))
-        since, until = (F.lit(end).cast("timestamp_ntz") for end in span.first())
-        seen = self._stored(before=batch_id).where(F.col("received_at").between(since, until))
+        batch = batch.withColumn("received_date", F.col("received_at").cast("date"))
+        # A copy keeps its date, so Parquet's statistics rule out most of the history unread.
+        since, until = batch.agg(F.min("received_date"), F.max("received_date")).first()
+        seen = self._stored(before=batch_id).where(F.col("received_date").between(since, until))
         fresh = batch.distinct().join(seen.select("record_id"), "record_id", "left_anti")
         with cached(conform_records(fresh)) as records:
             accepted = records.where(F.col("error").isNull())
@@ -43,10 +45,7 @@ class RecordLoad(StreamJob):
         """Accepted and rejected records, and the accepted prices' total, per hour received."""
         return (
             self._stored()
-            .groupBy(
-                F.col("received_at").cast("date").alias("received_date"),
-                F.hour("received_at").alias("received_hour"),
-            )
+            .groupBy("received_date", F.hour("received_at").alias("received_hour"))
             .agg(
                 F.count_if(F.col("error").isNull()).alias("n_accepted"),
                 *[F.count_if(F.col("error") == error).alias(f"n_{error}") for error in RECORD_ERRORS],

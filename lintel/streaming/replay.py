@@ -1,27 +1,30 @@
 """Bring a new streaming job up to date by feeding it stored history."""
 
-from itertools import pairwise
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lintel.sources import filesystem
+from lintel.sources.parquet import parquet_writer
 from lintel.streaming.job import StreamJob
 
 
 def replay(job: StreamJob, history: DataFrame, inbox: str, deliveries: int = 3) -> DataFrame:
     """Deliver the history to the job's inbox in arrival order, and return the job's result.
 
-    The history is cut into spans of arrival time of about equal size. The job is resumed from
-    its checkpoint for each and stopped again, as a scheduler would run it, so a delivery is
-    one batch however many files it takes. Live files can follow in the same inbox.
+    The history is cut, in one pass, into spans of arrival time of about equal size. The job is
+    resumed from its checkpoint for each and stopped again, as a scheduler would run it, so a
+    delivery is one batch however many files it takes. Live files can follow in the same inbox.
     """
     arrived = F.col(job.arrival_time)
     shares = [n / deliveries for n in range(deliveries)]
-    starts = history.agg(F.percentile_approx(arrived, shares, 100).cast("array<string>")).first()[0]
-    cuts = [F.lit(start).cast("timestamp_ntz") for start in dict.fromkeys(starts or [])][1:]
-    for since, until in pairwise([None, *cuts, None]):
-        delivery = history if since is None else history.where(arrived >= since)
-        delivery = delivery if until is None else delivery.where(arrived < until)
-        delivery.write.mode("append").parquet(inbox)
+    starts = history.agg(F.percentile_approx(arrived, shares, 100)).scalar()
+    delivery = sum((arrived >= starts[n]).cast("int") for n in range(deliveries))
+    waiting = f"{job.folder}/replay"
+    writer = parquet_writer(history.withColumn("delivery", delivery))
+    writer.partitionBy("delivery").parquet(waiting)
+
+    filesystem.make_folder(job.spark, inbox)
+    for name in sorted(filesystem.matching(job.spark, waiting, "delivery=*"), key=len):
+        filesystem.move(job.spark, f"{waiting}/{name}", f"{inbox}/{name.replace('=', '-')}")
         job.catch_up(job.read_inbox(inbox))
     return job.result()
