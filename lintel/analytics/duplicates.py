@@ -65,11 +65,14 @@ def relisted_homes(sightings: DataFrame) -> DataFrame:
         "address": blank_to_null(squeeze(F.lower("address"))),
         "description": F.when(F.length(description) >= MIN_DESCRIPTION_LENGTH, description),
     }
-    listings = materialize(_with_least(listings.withColumns(texts), "address", "id", "node"), "homes")
+    listings = materialize(listings.withColumns(texts), "homes")
+    listings = _with_least(listings, "address", "id", "node")
     links = _with_least(listings.dropna(subset=["description"]), "description", "node", "linked")
     roots = connected_components(links.select("node", "linked"))
 
-    members = lookup(listings, roots, ["node"], "left").withColumn("home_id", F.coalesce("root", "node"))
+    home_id = F.coalesce("root", "node").alias("home_id")
+    members = lookup(listings, roots, ["node"], "left")
+    members = materialize(members.select("id", home_id, "first_seen", "last_seen"), "members")
     homes = members.groupBy("home_id").agg(
         F.count("*").alias("n_ids"),
         F.min("first_seen").alias("home_first_seen"),

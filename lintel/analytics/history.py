@@ -44,7 +44,9 @@ def crawl_changes(sightings: DataFrame) -> DataFrame:
     ).alias("snapshot_date", "previous_date", "old_price", "new_price")
     comparison = [*crawl, "id", "previous_date"]
     old, new = F.max("old_price"), F.max("new_price")
-    change = F.when(old.isNull(), "added").when(new.isNull(), "removed").when(old != new, "repriced")
+    change = (
+        F.when(old.isNull(), "added").when(new.isNull(), "removed").when(old != new, "repriced")
+    )
     return (
         lookup(seen, crawl_calendar(sightings), crawl)
         .select("search_id", "id", sides)
@@ -58,15 +60,14 @@ def crawl_changes(sightings: DataFrame) -> DataFrame:
 def price_reductions(sightings: DataFrame) -> DataFrame:
     """Per area and bedrooms: how many listings fell below their first price, how far, how soon."""
     group = ["area", "bedrooms"]
-    days = first_per_key(
-        priced(sightings), ["id", "snapshot_date"], ["row_id"], [*group, "price"], low=F.min("price")
-    )
+    day, opening = ["id", "snapshot_date"], [*group, "price"]
+    days = first_per_key(priced(sightings), day, ["row_id"], opening, low=F.min("price"))
     first_price = F.first("price").over(Window.partitionBy("id").orderBy("snapshot_date"))
     listings = first_per_key(
         days.withColumn("cut_date", F.when(F.col("low") < first_price, F.col("snapshot_date"))),
         ["id"],
         ["snapshot_date"],
-        [*group, "price"],
+        opening,
         low=F.min("low"),
         wait=F.datediff(F.min("cut_date"), F.min("snapshot_date")),
     )

@@ -71,7 +71,5 @@ def promoted_listings(sightings: DataFrame, share: float = 0.001) -> DataFrame:
         F.sum("n_rows").alias("n_total"),
     )
     top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(tracked))
-    return (
-        merged.select(F.inline(top).alias("id", "n_estimate"), "n_total")
-        .where(F.col("n_estimate") >= share * F.col("n_total"))
-    )
+    estimates = merged.select(F.inline(top).alias("id", "n_estimate"), "n_total")
+    return estimates.where(F.col("n_estimate") / F.col("n_total") >= share)

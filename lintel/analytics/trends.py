@@ -11,8 +11,8 @@ from lintel.operators.sightings import SIGHTING_ORDER, priced
 
 def dated_prices(listings: DataFrame) -> DataFrame:
     """The rows with a price and a real ``listed_date``, and that date's ``month_start``."""
-    dated = priced(listings).withColumn("month_start", month_start(strict_date(F.col("listed_date"))))
-    return dated.where(F.col("month_start").isNotNull())
+    month = month_start(strict_date(F.col("listed_date")))
+    return priced(listings).withColumn("month_start", month).dropna(subset=["month_start"])
 
 
 def monthly_prices(listings: DataFrame) -> DataFrame:
@@ -35,7 +35,8 @@ def monthly_price_trend(listings: DataFrame) -> DataFrame:
         earlier = F.first("median_price").over(by_month.rangeBetween(-months, -months))
         return F.col("median_price") / earlier
 
-    return monthly_prices(listings).withColumns({"month_ratio": against(1), "year_ratio": against(12)})
+    ratios = {"month_ratio": against(1), "year_ratio": against(12)}
+    return monthly_prices(listings).withColumns(ratios)
 
 
 def matched_price_index(sightings: DataFrame) -> DataFrame:

@@ -40,8 +40,9 @@ def price_outliers(sightings: DataFrame, max_mads: float = 5, min_peers: int = 5
     """
     peers = ["area", "bedrooms"]
     homes = materialize(current_prices(sightings, *peers), "homes")
-    medians = exact_median(homes, peers, "price", "median_price").where(F.col("n_values") >= min_peers)
-    homes = lookup(homes, materialize(medians.select(*peers, "median_price"), "medians"), peers)
+    medians = exact_median(homes, peers, "price", "median_price")
+    medians = medians.where(F.col("n_values") >= min_peers).select(*peers, "median_price")
+    homes = lookup(homes, materialize(medians, "medians"), peers)
     gap = F.col("price") - F.col("median_price")
     spreads = exact_median(homes, peers, F.abs(gap), "mad").where(F.col("mad") > 0)
     direction = F.when(gap > 0, "high").otherwise("low").alias("direction")
@@ -61,7 +62,8 @@ def comparable_listings(sightings: DataFrame, days_back: int = 28) -> DataFrame:
     kind = ["area", "bedrooms", "bathrooms"]
     homes = first_sightings(priced(sightings), [*kind, "snapshot_date", "price"])
     homes = homes.withColumnRenamed("snapshot_date", "first_seen")
-    period = Window.partitionBy(*kind).orderBy(F.unix_date("first_seen")).rangeBetween(-days_back, 0)
+    by_day = Window.partitionBy(*kind).orderBy(F.unix_date("first_seen"))
+    period = by_day.rangeBetween(-days_back, 0)
     totals = homes.groupBy(*kind, "first_seen").agg(
         (F.sum(F.count("*")).over(period) - 1).alias("n_comparables"),
         F.sum(F.sum(F.col("price").cast("decimal(38,0)"))).over(period).alias("total"),

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lintel.functions.fields import finger_print
 from lintel.operators.limits import is_too_long
 from lintel.operators.merge import with_finger_print
-from lintel.operators.picks import first_per_key
 from lintel.operators.profile import head_per_group
 from lintel.operators.sightings import SIGHTING_ORDER
 from lintel.schema import LISTING_COLUMNS, NUMBER_COLUMNS
@@ -57,39 +57,28 @@ def merge_hidden_changes(sightings: DataFrame) -> DataFrame:
     stored before, or an ``edited`` advert at an unchanged price.
     """
     position, content = F.struct(*SIGHTING_ORDER), F.struct(*LISTING_COLUMNS[1:])
-    asked = sightings.groupBy("id", "price").agg(
+    asked = sightings.groupBy("price", "id").agg(
         F.min(position).alias("first_at"),
         F.max(position).alias("last_at"),
         (F.min_by(content, position) != F.max_by(content, position)).alias("edited"),
     )
-    # The latest two stated prices are enough to tell whether another came between.
-    stated, newest_first = F.col("price") > 0, F.desc("last_at")
-    recent = head_per_group(asked.withColumn("stated", stated), ["id", "stated"], [newest_first], 2)
-    listing = Window.partitionBy("id").orderBy(newest_first)
-    older = listing.rowsBetween(1, Window.unboundedFollowing)
-    latest = recent.withColumns(
-        {
-            "row_no": F.row_number().over(listing),
-            "other_price_at": F.max(F.when(stated, F.col("last_at"))).over(older),
-        }
-    ).where(F.col("row_no") == 1)
+    stored = F.min(F.struct("first_at", "id")).over(Window.partitionBy(finger_print()))
+    asked = asked.withColumns({"stored": stored, "stated": F.col("price") > 0})
 
-    owners = first_per_key(with_finger_print(sightings), ["finger_print"], SIGHTING_ORDER, ["id", "snapshot_date"])
-    owners = owners.withColumnsRenamed({"id": "owner", "snapshot_date": "stored_date"})
+    # The latest two stated prices are enough to tell whether another came between.
+    recent = head_per_group(asked, ["id", "stated"], [F.desc("last_at")], n=2)
+    newest_first = Window.partitionBy("id").orderBy(F.desc("last_at"))
+    older = newest_first.rowsBetween(1, Window.unboundedFollowing)
+    other_price_at = F.max(F.when(F.col("stated"), F.col("last_at"))).over(older)
     reason = (
-        F.when(F.col("owner") != F.col("id"), "collision")
-        .when(F.col("other_price_at") > F.col("first_at"), "price_return")
+        F.when(F.col("stored.id") != F.col("id"), "collision")
+        .when(other_price_at > F.col("first_at"), "price_return")
         .when(F.col("edited"), "edited")
     )
-    return (
-        with_finger_print(latest)
-        .join(owners, "finger_print")
-        .select(
-            "id",
-            reason.alias("reason"),
-            "price",
-            "stored_date",
-            F.col("last_at.snapshot_date").alias("last_date"),
-        )
-        .where(F.col("reason").isNotNull())
-    )
+    return recent.select(
+        "id",
+        F.when(F.row_number().over(newest_first) == 1, reason).alias("reason"),
+        "price",
+        F.col("stored.first_at.snapshot_date").alias("stored_date"),
+        F.col("last_at.snapshot_date").alias("last_date"),
+    ).where(F.col("reason").isNotNull())

@@ -111,12 +111,13 @@ def recover_fields(evidence: DataFrame, classes: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_list(found)).alias("found"))
     )
     first, texts = F.get("found", 0), F.col("found.text")
+    taken = F.when(F.col("field").isin(*CARD_LISTS), texts).otherwise(F.slice(texts, 1, 1))
     return cards.select(
         *_CARD,
         "field",
         first["css_class"].alias("css_class"),
         first["confidence"].alias("confidence"),
-        F.when(F.col("field").isin(*CARD_LISTS), texts).otherwise(F.slice(texts, 1, 1)).alias("texts"),
+        taken.alias("texts"),
     )
 
 

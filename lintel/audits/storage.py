@@ -22,9 +22,10 @@ def snapshot_file_audit(
         .when(F.col("count").isNull(), "unexpected")
         .when(F.col("size_bytes") == 0, "empty")
     )
+    n_rows = F.zeroifnull("count").alias("n_rows")
     return (
         expected.join(stored, "object_key", "full")
-        .select("object_key", problem.alias("problem"), "size_bytes", F.zeroifnull("count").alias("n_rows"))
+        .select("object_key", problem.alias("problem"), "size_bytes", n_rows)
         .where(F.col("problem").isNotNull())
     )
 

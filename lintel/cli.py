@@ -146,7 +146,9 @@ def build_parser() -> argparse.ArgumentParser:
     query.add_argument("--output", help="new folder to write the result to, as Parquet")
     query.add_argument("--rows", type=int, default=20, help="rows to show otherwise")
 
-    load = command("daily-load", run_daily_load, "data", "snapshots", "lake", "warehouse", "quarantine")
+    load = command(
+        "daily-load", run_daily_load, "data", "snapshots", "lake", "warehouse", "quarantine"
+    )
     load.add_argument("--date", type=date.fromisoformat, nargs="+", help="default: all crawl dates")
     load.add_argument("--html", help="read pages from this folder of HTML files instead")
 

@@ -35,3 +35,13 @@ def postcode_district(address: Column) -> Column:
 def place(address: Column) -> Column:
     """The lower-cased text after the address's last comma: its town and postcode district."""
     return F.lower(F.trim(F.substring_index(F.coalesce(address, F.lit("")), ",", -1)))
+
+
+def town(address: Column) -> Column:
+    """The letters and digits of the address's last part, without its postcode district."""
+    return letters_and_digits(F.regexp_replace(place(address), _FINAL_POSTCODE, ""))
+
+
+def district(address: Column) -> Column:
+    """The letters and digits of the address's last part but one."""
+    return letters_and_digits(F.split_part(address, F.lit(","), F.lit(-2)))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lintel.functions.dates import strict_date
-from lintel.models.features import fit_on_traits, home_traits, trait
+from lintel.models.features import fit_encoder, home_traits, trait
 from lintel.operators.sightings import first_sightings, last_crawl_date, priced
 from lintel.schema import ROOM_COLUMNS
 from lintel.sources.scratch import materialize
@@ -15,7 +15,9 @@ from lintel.sources.scratch import materialize
 _PRIOR_LISTINGS = 3.0
 
 
-def price_cut_risk(sightings: DataFrame, horizon_days: int = 14, settled_days: int = 35) -> DataFrame:
+def price_cut_risk(
+    sightings: DataFrame, horizon_days: int = 14, settled_days: int = 35
+) -> DataFrame:
     """The chance that each recent listing cuts its first price within ``horizon_days``.
 
     A logistic regression learns from the listings first seen at least ``settled_days`` before
@@ -37,8 +39,11 @@ def price_cut_risk(sightings: DataFrame, horizon_days: int = 14, settled_days: i
     n_rows, n_cut = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if n_cut in (0, n_rows):
         return recent.select("id", "first_seen", F.lit((n_cut + 1) / (n_rows + 2)).alias("risk"))
-    learner = LogisticRegression(regParam=_PRIOR_LISTINGS / n_rows, standardization=False, maxIter=40, tol=1e-4)
-    scored = fit_on_traits(learner, training, n_traits=1000).transform(recent)
+    learner = LogisticRegression(
+        regParam=_PRIOR_LISTINGS / n_rows, standardization=False, maxIter=40, tol=1e-4
+    )
+    encoder = fit_encoder(training)
+    scored = learner.fit(encoder.transform(training)).transform(encoder.transform(recent))
     return scored.select("id", "first_seen", vector_to_array("probability")[1].alias("risk"))
 
 

@@ -1,17 +1,14 @@
 """Describe a listing as a set of named traits, such as ``bedrooms=3`` or ``tag=auction``."""
 
-from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lintel.functions.text import words
 from lintel.schema import ROOM_COLUMNS
-from lintel.sources.scratch import cached
 
-# Traits are hashed to between 2^14 and 2^20 weights, as many as are expected. That bounds the
-# size of a model, however many places and words there are, and drops none of them.
-_MIN_BITS, _MAX_BITS = 14, 20
+# A model has weights for this many of the commonest traits, which bounds its size.
+MAX_TRAITS = 512
 
 
 def trait(kind: str, value: Column) -> Column:
@@ -33,14 +30,10 @@ def home_traits() -> Column:
     )
 
 
-def text_traits() -> Column:
-    """The words of the description and the address, together since both name the district."""
-    return words(F.concat_ws(" ", "description", "address"))
-
-
-def fit_on_traits(learner: Estimator, rows: DataFrame, n_traits: int) -> PipelineModel:
-    """Fit a learner to ``label``, with a yes-or-no feature for each of about ``n_traits`` traits."""
-    bits = min(max(n_traits.bit_length(), _MIN_BITS), _MAX_BITS)
-    encoder = HashingTF(inputCol="traits", outputCol="features", binary=True, numFeatures=2**bits)
-    with cached(encoder.transform(rows).select("features", "label")) as encoded:
-        return PipelineModel([encoder, learner.fit(encoded)])
+def fit_encoder(rows: DataFrame) -> CountVectorizerModel:
+    """An encoder from ``traits`` to ``features``: a yes or no for each of the commonest traits."""
+    counts = rows.select(F.explode("traits").alias("trait")).groupBy("trait").count()
+    commonest = counts.orderBy(F.desc("count"), "trait").take(MAX_TRAITS)
+    return CountVectorizerModel.from_vocabulary(
+        [row.trait for row in commonest], inputCol="traits", outputCol="features", binary=True
+    )

@@ -21,8 +21,8 @@ from lintel.sources.scratch import materialize
 _PRIOR_SPREADS = np.array([0.05, 0.02, 0.02])
 # The spread of one listing's log price, which counts as one month's evidence on the real one.
 _PRIOR_NOISE = 0.5
-# The history ends where this share of prices is reached, so a mistyped year does not move it.
-_HISTORY_SHARE = 0.999
+# Far-off months that hold no more than this share of all prices are mistyped years.
+_STRAY_SHARE = 0.001
 
 
 def price_forecast(listings: DataFrame, months_ahead: int = 6, coverage: float = 0.8) -> DataFrame:
@@ -31,10 +31,7 @@ def price_forecast(listings: DataFrame, months_ahead: int = 6, coverage: float =
     The range should hold the month's actual median about ``coverage`` of the time. It is wider
     for rare bedroom counts and for months further ahead.
     """
-    history = materialize(monthly_prices(listings).withColumn("y", F.log("median_price")), "history")
-    ends = F.percentile(F.unix_date("month_start"), [1 - _HISTORY_SHARE, _HISTORY_SHARE], F.col("n_prices"))
-    first, last = history.agg(ends).first()[0] or (0, 0)
-    history = history.where(F.unix_date("month_start").between(first - 31, last + 31))
+    history = _history(listings)
     effects, covariance, noise = _shared_effects(history)
 
     sizes = history.groupBy("bedrooms").agg(
@@ -65,6 +62,15 @@ def price_forecast(listings: DataFrame, months_ahead: int = 6, coverage: float =
     )
 
 
+def _history(listings: DataFrame) -> DataFrame:
+    """The monthly medians, with their logarithm ``y``, without stray months at either end."""
+    months = materialize(monthly_prices(listings), "history")
+    day = F.unix_date("month_start")
+    ends = F.percentile(day, [_STRAY_SHARE, 1 - _STRAY_SHARE], F.col("n_prices"))
+    first, last = months.agg(ends).first()[0] or (0, 0)
+    return months.where(day.between(first - 31, last + 31)).withColumn("y", F.log("median_price"))
+
+
 def _calendar_terms() -> list[Column]:
     years = month_number("month_start") / 12
     return [years, F.sin(math.tau * years), F.cos(math.tau * years)]
@@ -82,7 +88,8 @@ def _shared_effects(history: DataFrame) -> tuple[list[float], list[list[float]],
     """The trend and cycle, their covariance, and the noise per listing, from a 4 by 4 summary."""
     size, weight = Window.partitionBy("bedrooms"), F.col("n_prices")
     values = [*_calendar_terms(), F.col("y")]
-    centred = [value - F.sum(value * weight).over(size) / F.sum(weight).over(size) for value in values]
+    size_weight = F.sum(weight).over(size)
+    centred = [value - F.sum(value * weight).over(size) / size_weight for value in values]
     each, terms = F.col("centred"), range(len(values))
     products = [F.zeroifnull(F.sum(weight * each[i] * each[j])) for i in terms for j in terms]
     has_earlier = F.row_number().over(size.orderBy("month_start")) > 1

@@ -1,6 +1,7 @@
 """Predict a listing's asking price, and a likely range for it, from everything else it says."""
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegression
@@ -8,58 +9,92 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lintel.functions.dates import strict_date
-from lintel.models.features import fit_on_traits, home_traits, text_traits, trait
+from lintel.functions.text import words
+from lintel.models.features import fit_encoder, home_traits, trait
+from lintel.models.places import PLACE, PlaceEffects, with_place
 from lintel.operators.sightings import first_sightings, priced
 from lintel.schema import LISTING_COLUMNS
 from lintel.sources.inputs import use_all_cores
-from lintel.sources.scratch import materialize
+from lintel.sources.scratch import cached, materialize
 
 # A trait's weight is pulled to zero as hard as by this many listings that show no effect.
-_PRIOR_LISTINGS = 4.0
-# Log prices further than this many interquartile ranges outside the quartiles are slips.
-_FENCE = 3.0
+_PRIOR_LISTINGS = 3
+# Log prices are slips if they lie outside the middle 80% by this many times its width.
+_FENCE = 1.5
 # With fewer held-out listings than this, a kind of listing takes the range of all together.
 _MIN_CALIBRATION = 50
 
 
 @dataclass(frozen=True)
 class PriceModel:
-    """A ridge regression of log price on a listing's traits.
+    """Log price as an effect of the place plus a ridge regression on the listing's other traits.
 
-    Where there was too little to learn from, it has no ``pipeline`` and predicts ``typical``.
+    Predictions stay within ``bounds``. Where prices hardly varied, the bounds meet and nothing
+    is fitted. Where there were none to learn from, there are no bounds and predictions are null.
     """
 
-    pipeline: PipelineModel | None
-    typical: float | None
+    bounds: tuple[float, float] | None
+    regression: PipelineModel | None = None
+    places: PlaceEffects | None = None
+    known_until: date | None = None
 
     @classmethod
     def fit(cls, listings: DataFrame) -> "PriceModel":
-        """Learn from priced listings. Slips and placeholders are pulled in rather than dropped."""
-        quartiles = F.percentile_approx(F.log("price"), [0.25, 0.5, 0.75], 1000)
-        n_rows, found = listings.agg(F.count("*"), quartiles).first()
-        low, typical, high = found or (None, None, None)
+        """Learn from priced listings. Slips and placeholders are pulled in rather than dropped.
+
+        Rough place effects are taken out first, the regression is solved from its normal
+        equations, and the places are then fitted again to its residuals: a few passes in all.
+        """
+        deciles = F.percentile_approx(F.log("price"), [0.1, 0.5, 0.9], 1000)
+        latest = F.percentile_approx(strict_date(F.col("listed_date")), 0.99, 1000)
+        n_rows, found, known_until = listings.agg(F.count("*"), deciles, latest).first()
+        if not n_rows:
+            return cls(None)
+        low, typical, high = found
+        bounds = (low - _FENCE * (high - low), high + _FENCE * (high - low))
         if low == high:
-            return cls(None, typical)
-        reach = _FENCE * (high - low)
-        label = F.greatest(F.lit(low - reach), F.least(F.log("price"), F.lit(high + reach)))
-        # Spark divides the penalty by the label's standard deviation, about 3/4 of this range.
-        penalty = _PRIOR_LISTINGS / n_rows * 0.75 * (high - low)
-        learner = LinearRegression(regParam=penalty, standardization=False, solver="l-bfgs", maxIter=40, tol=1e-4)
-        rows = listings.select(_traits().alias("traits"), label.alias("label"))
-        # Street and district names make the traits grow with the listings.
-        return cls(fit_on_traits(learner, rows, n_traits=n_rows // 2), typical)
+            return cls(bounds)
+
+        level = _within(F.log("price"), bounds).alias("level")
+        rows = with_place(listings).select(*PLACE, _traits(known_until), level)
+        rows = materialize(rows, "traits")
+        rough = PlaceEffects.fit(rows.withColumn("residual", F.col("level") - typical))
+        encoder = fit_encoder(rows)
+        learner = LinearRegression(
+            # Spark divides the penalty by the label's standard deviation, about 0.3 of this range.
+            regParam=_PRIOR_LISTINGS / n_rows * 0.3 * (high - low),
+            standardization=False,
+            solver="normal",
+        )
+        encoded = rough.apply(encoder.transform(use_all_cores(rows)).drop("traits"))
+        with cached(encoded.withColumn("label", F.col("level") - F.col("place_effect"))) as rows:
+            weights = learner.fit(rows)
+            residual = F.col("level") - F.col("prediction")
+            places = PlaceEffects.fit(weights.transform(rows).withColumn("residual", residual))
+        return cls(bounds, PipelineModel([encoder, weights]), places, known_until)
 
     def predict(self, listings: DataFrame) -> DataFrame:
         """Add ``predicted_price``. Neither a listing's price nor its id is looked at."""
-        if self.pipeline is None:
-            return listings.withColumn("predicted_price", F.exp(F.lit(self.typical)))
-        scored = self.pipeline.transform(listings.withColumn("traits", _traits()))
-        return scored.select(*listings.columns, F.exp("prediction").alias("predicted_price"))
+        if self.regression is None:
+            level = F.lit(self.bounds[0] if self.bounds else None)
+            return listings.withColumn("predicted_price", F.exp(level))
+        described = with_place(listings).select("*", _traits(self.known_until))
+        scored = self.regression.transform(described)
+        level = _within(F.col("prediction") + F.col("place_effect"), self.bounds)
+        predicted = F.exp(level).alias("predicted_price")
+        return self.places.apply(scored).select(*listings.columns, predicted)
 
 
-def _traits() -> Column:
-    quarter = F.trunc(strict_date(F.col("listed_date")), "quarter")
-    return F.concat(trait("quarter", quarter), home_traits(), text_traits())
+def _within(value: Column, bounds: tuple[float, float]) -> Column:
+    return F.greatest(F.lit(bounds[0]), F.least(value, F.lit(bounds[1])))
+
+
+def _traits(known_until: date | None) -> Column:
+    """A listing that is newer than what was learned from is priced as of the last known quarter."""
+    listed = strict_date(F.col("listed_date"))
+    as_of = F.when(listed > known_until, known_until).otherwise(listed)
+    quarter = trait("quarter", F.trunc(as_of, "quarter"))
+    return F.concat(quarter, home_traits(), words(F.col("description"))).alias("traits")
 
 
 def training_rows(lake: DataFrame) -> DataFrame:
@@ -97,7 +132,8 @@ def predict_ranges(sightings: DataFrame, lake: DataFrame, coverage: float = 0.8)
     measured = errors.agg(F.count("*"), F.percentile_approx(ratio, tails, 1000)).collect()
     ranges = {kind: ends for kind, n, ends in measured if kind is None or n >= _MIN_CALIBRATION}
     overall = ranges.get(None) or [1.0, 1.0]
-    ends = F.when(located, F.lit(ranges.get(True, overall))).otherwise(F.lit(ranges.get(False, overall)))
+    with_address, without = (F.lit(ranges.get(kind, overall)) for kind in (True, False))
+    ends = F.when(located, with_address).otherwise(without)
 
     low, high = (F.col("predicted_price") * ends[n] for n in (0, 1))
     verdict = (

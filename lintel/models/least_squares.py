@@ -51,7 +51,8 @@ def coefficients() -> Column:
         )
         for i in _TERMS
     ]
-    return F.arrow_udf(_solve_each, ArrayType(DoubleType()))(F.when(F.col("n") > 0, F.array(*equations)))
+    solve = F.arrow_udf(_solve_each, ArrayType(DoubleType()))
+    return solve(F.when(F.col("n") > 0, F.array(*equations)))
 
 
 def fitted_value(fit: Column) -> Column:

@@ -61,7 +61,7 @@ def _eliminate_strata(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     """What each batch of strata adds to the month equations, as one matrix product."""
     for batch in batches:
         cells = batch.column("cells")
-        month, n, total = (part.to_numpy(zero_copy_only=False) for part in cells.flatten().flatten())
+        month, n, total = map(np.asarray, cells.flatten().flatten())
         months, column = np.unique(month, return_inverse=True)
         stratum = cells.value_parent_indices().to_numpy()
         counts = np.zeros((len(cells), len(months)))

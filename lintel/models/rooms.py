@@ -1,6 +1,6 @@
 """The simple price model: asking price as a linear function of the room counts."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lintel.analytics.trends import dated_prices
@@ -24,7 +24,7 @@ def fit_rooms_model(listings: DataFrame, path: str) -> DataFrame:
     fit, mean = normal_sums(cells, []).select(coefficients(), F.col("x0y") / F.col("n")).first()
     fit = F.lit(fit).cast("array<double>")
 
-    def squares_around(centre):
+    def squares_around(centre: Column) -> Column:
         return F.sum(F.col("n") * (F.col("variance") + F.pow(F.col("mean") - centre, 2)))
 
     errors = squares_around(fitted_value(fit))

@@ -45,7 +45,13 @@ def _best_clustering(points: DataFrame, k: int, allowed_cost: float, attempts: i
     tried = []
     for seed in range(attempts):
         learner = KMeans(
-            k=k, weightCol="count", predictionCol="cluster", seed=seed, initSteps=2 + 2 * seed, maxIter=200, tol=1e-3
+            k=k,
+            weightCol="count",
+            predictionCol="cluster",
+            seed=seed,
+            initSteps=2 + 2 * seed,
+            maxIter=200,
+            tol=1e-3,
         )
         model = learner.fit(points)
         empty = k - sum(size > 0 for size in model.summary.clusterSizes)

@@ -28,12 +28,12 @@ def page_slots(fetches: DataFrame) -> DataFrame:
     claims = fetches.select(
         "*", F.posexplode(F.array("page_no", F.lit(1), following)).alias("_nth", "_slot")
     ).where(F.col("_slot").isNotNull())
-    real = F.col("_nth") == 0
+    real, of_fetch = F.col("_nth") == 0, ("fetch_id", "fetched_at", "has_next")
     return last_per_key(
         claims.select(
             *CRAWL,
             F.col("_slot").alias("page_no"),
-            *[F.when(real, F.col(name)).alias(name) for name in ("fetch_id", "fetched_at", "has_next")],
+            *[F.when(real, F.col(name)).alias(name) for name in of_fetch],
             F.when(real, F.col("error")).otherwise(MISSING_PAGE).alias("error"),
         ),
         PAGE,

@@ -26,5 +26,6 @@ def fitting_rows(listings: DataFrame) -> DataFrame:
 
 def over_long_rows(listings: DataFrame) -> DataFrame:
     """The other listings, with the names of the offending columns in ``too_long_columns``."""
-    offending = F.array_compact(F.array(*[F.when(is_too_long(name), name) for name in TEXT_COLUMNS]))
+    names = [F.when(is_too_long(name), name) for name in TEXT_COLUMNS]
+    offending = F.array_compact(F.array(*names))
     return listings.where(~fits_warehouse()).withColumn("too_long_columns", offending)

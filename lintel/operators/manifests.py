@@ -20,7 +20,8 @@ def page_manifest(searches: DataFrame, base_url: str = DEFAULT_BASE_URL) -> Data
     """The URL of every page that a search is expected to have, and always of page 1."""
     last_page = F.greatest("n_pages", F.lit(1))
     pages = explode_range(with_search_url(searches, base_url), F.lit(1), last_page, "page_no")
-    return pages.select("search_id", "page_no", page_url(F.col("url"), F.col("page_no")).alias("url"))
+    url = page_url(F.col("url"), F.col("page_no"))
+    return pages.select("search_id", "page_no", url.alias("url"))
 
 
 def refetch_manifest(

@@ -15,12 +15,31 @@ from lintel.operators.lookup import lookup
 ON_FINGER_PRINT = "source.finger_print = target.finger_print"
 ON_ID_AND_PRICE = "source.id = target.id AND source.price = target.price"
 
+# The most 8-byte hashes that are broadcast: about 250 MB once they are in a hash table.
+MAX_BROADCAST_KEYS = 5_000_000
+
 
 def with_finger_print(listings: DataFrame) -> DataFrame:
     """Add or recompute ``finger_print``."""
     return listings.withColumn("finger_print", finger_print())
 
 
+def narrowed_to_source(
+    target: DataFrame, source: DataFrame, max_keys: int = MAX_BROADCAST_KEYS
+) -> DataFrame:
+    """Target rows that include all with a fingerprint of the source, and if possible few others.
+
+    A day's batch is tiny beside years of history. If it has at most ``max_keys`` rows, hashes
+    of its fingerprints are broadcast and the target is filtered where it is scanned. Otherwise
+    the whole target is returned, and a merge shuffles its fingerprints.
+    """
+    if source.count() > max_keys:
+        return target
+    hashed = F.xxhash64("finger_print")
+    wanted = F.broadcast(source.select(hashed.alias("_hash")).distinct())
+    return target.join(wanted, hashed == F.col("_hash"), "left_semi")
+
+
 def unmatched_rows(
     source: DataFrame, target: DataFrame, condition: str = ON_FINGER_PRINT
 ) -> DataFrame:

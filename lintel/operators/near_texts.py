@@ -12,7 +12,7 @@ what remains. Crowded blocks are split in this way until they are small; no pair
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lintel.operators.lookup import lookup
@@ -27,13 +27,17 @@ def near_pairs(
     Rows of ``texts`` must be distinct. Returns the keys, ``text_a``, ``text_b`` and ``distance``,
     once per pair. A block is compared once either of its sides has at most ``crowd`` texts.
     """
+    roles = [
+        F.struct(F.lit(shorter).alias("shorter"), F.lit(surplus).alias("surplus"))
+        for shorter, surplus in [(True, 0), *[(False, n) for n in range(max_edits + 1)]]
+    ]
     members = texts.select(
         *keys,
         "text",
+        _parity(F.col("text")).alias("parity"),
         F.xxhash64(*keys).alias("block"),
         F.col("text").alias("rest"),
-        F.explode(F.sequence(F.lit(-1), F.lit(max_edits))).alias("surplus"),
-    ).withColumns({"shorter": F.col("surplus") < 0, "surplus": F.greatest("surplus", F.lit(0))})
+    ).select("*", F.inline(F.array(*roles)))
 
     settled = []
     while True:
@@ -62,12 +66,13 @@ def _split(members: DataFrame, max_edits: int) -> DataFrame:
         F.abs(F.col("surplus") - shift) <= max_edits - piece
     )
     start, end = (((piece + n) * length / (max_edits + 1)).cast("int") + shift for n in (0, 1))
+    shared = F.substring(rest, start + 1, end - start)
     return (
         members.select("*", F.inline(F.array(*choices)))
         .where(possible & (length >= 0) & (start >= 0) & (end <= F.length(rest)))
         .withColumns(
             {
-                "block": F.xxhash64("block", length, piece, F.substring(rest, start + 1, end - start)),
+                "block": F.xxhash64("block", length, piece, shared),
                 "rest": F.concat(F.left(rest, start), F.substr(rest, end + 1)),
             }
         )
@@ -88,14 +93,30 @@ def _contested(members: DataFrame, max_edits: int, crowd: int) -> DataFrame:
     return lookup(members, blocks, ["block"]).withColumn("crowded", crowded).drop("smaller_side")
 
 
+def _parity(text: Column) -> Column:
+    """A bit for each character that occurs an odd number of times. An edit flips at most two."""
+
+    def flip(bits: Column, character: Column) -> Column:
+        return bits.bitwiseXOR(F.call_function("shiftleft", one, F.ascii(character)))
+
+    one = F.lit(1).cast("bigint")
+    return F.aggregate(F.array_remove(F.split(text, ""), ""), one, flip)
+
+
 def _compare(members: DataFrame, keys: Sequence[str], max_edits: int) -> DataFrame:
-    on = [*keys, "block"]
-    shorter = members.where("shorter").select(*on, F.col("text").alias("text_a"))
-    longer = members.where(~F.col("shorter")).select(*on, F.col("text").alias("text_b"), "surplus")
+    """Pair up each block's two sides. Parities rule out most pairs before a distance is taken."""
+
+    def side(name: str, rows: DataFrame) -> DataFrame:
+        own = [F.col(column).alias(f"{column}_{name}") for column in ("text", "parity", "surplus")]
+        return rows.select("block", *keys, *own)
+
+    shorter, longer = side("a", members.where("shorter")), side("b", members.where("NOT shorter"))
+    flipped = F.bit_count(F.col("parity_a").bitwiseXOR(F.col("parity_b")))
+    distance = F.when(flipped <= 2 * max_edits, F.levenshtein("text_a", "text_b", max_edits))
     return (
-        shorter.join(longer, on)
-        .where((F.col("surplus") > 0) | (F.col("text_a") < F.col("text_b")))
-        .select(*keys, "text_a", "text_b", F.levenshtein("text_a", "text_b", max_edits).alias("distance"))
+        shorter.join(longer, ["block", *keys])
+        .where((F.col("surplus_b") > 0) | (F.col("text_a") < F.col("text_b")))
+        .select(*keys, "text_a", "text_b", distance.alias("distance"))
         .where(F.col("distance") >= 0)
         .distinct()
     )

@@ -55,5 +55,5 @@ def head_per_group(
 
     Spark applies the limit inside each task before the shuffle, so no group is ever gathered.
     """
-    numbered = rows.withColumn(number, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    return numbered.where(F.col(number) <= n)
+    in_order = Window.partitionBy(*keys).orderBy(*order)
+    return rows.withColumn(number, F.row_number().over(in_order)).where(F.col(number) <= n)

@@ -21,12 +21,16 @@ def priced(listings: DataFrame) -> DataFrame:
     return listings.where(F.col("price") > 0)
 
 
-def first_sightings(sightings: DataFrame, columns: Sequence[str], **aggregates: Column) -> DataFrame:
+def first_sightings(
+    sightings: DataFrame, columns: Sequence[str], **aggregates: Column
+) -> DataFrame:
     """Each ``id`` with the columns of its first sighting, and aggregates over all of them."""
     return first_per_key(sightings, ["id"], SIGHTING_ORDER, columns, **aggregates)
 
 
-def latest_sightings(sightings: DataFrame, columns: Sequence[str], **aggregates: Column) -> DataFrame:
+def latest_sightings(
+    sightings: DataFrame, columns: Sequence[str], **aggregates: Column
+) -> DataFrame:
     """Each ``id`` with the columns of its latest sighting, and aggregates over all of them."""
     return last_per_key(sightings, ["id"], SIGHTING_ORDER, columns, **aggregates)
 

@@ -101,7 +101,8 @@ def sink_totals(snapshots: DataFrame, lake: DataFrame, dates: list[date]) -> Dat
     ).union(snapshots.select(F.lit("snapshot"), "snapshot_date", "snapshot_date", "id", "price"))
 
     per_date = F.grouping("id") == 1
-    gains = rows.groupingSets([[*series, "id"], [*series, "entered"]], *series, "id", "entered").agg(
+    groupings = [[*series, "id"], [*series, "entered"]]
+    gains = rows.groupingSets(groupings, *series, "id", "entered").agg(
         F.min("entered").alias("crawl_date"),
         F.when(per_date, F.count("*")).alias("n_rows"),
         F.when(~per_date, 1).alias("n_ids"),

@@ -65,7 +65,8 @@ def read_crawls(pages: DataFrame, site: SiteSelectors = DEFAULT_SITE) -> Ingeste
     Pages are parsed, and their cards typed, in the tasks that scan them, so markup is read
     once and never shuffled. Crawls are then followed on a few narrow columns of the result.
     """
-    parsed = parse_pages(pages.select(*FETCH, "html"), site).withColumnRenamed("error", "page_error")
+    parsed = parse_pages(pages.select(*FETCH, "html"), site)
+    parsed = parsed.withColumnRenamed("error", "page_error")
     judged = judge_cards(explode_cards(parsed, keep_empty=True))
     judged = materialize(
         judged.select(*FETCH, "has_next", "page_error", "card_pos", *STORED_COLUMNS, "error"),

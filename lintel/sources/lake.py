@@ -8,13 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lintel.errors import TableExistsError
-from lintel.operators.merge import ON_FINGER_PRINT, unmatched_in_date_order, unmatched_rows
+from lintel.operators.merge import (
+    ON_FINGER_PRINT,
+    narrowed_to_source,
+    unmatched_in_date_order,
+    unmatched_rows,
+)
 from lintel.schema import STORED_COLUMNS, listing_ddl
 from lintel.sources import filesystem
 from lintel.sources.tables import Commit, Table
 
 BATCH_DATE = "batch_date"
 TARGET_FILE_BYTES = 128 * 2**20
+# From this size on, a merge looks at its batch first in the hope of not shuffling the table.
+LARGE_TABLE_BYTES = 2**30
 
 _SCHEMA = f"{listing_ddl()}, {BATCH_DATE} date"
 
@@ -38,9 +45,10 @@ class Lake:
     Parquet, or a Delta table if the session has that connector.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, large_bytes: int = LARGE_TABLE_BYTES):
         self.spark = spark
         self.path = path
+        self.large_bytes = large_bytes
         self.table = Table(spark, path, _SCHEMA, partition_by=[BATCH_DATE])
 
     def exists(self) -> bool:
@@ -59,7 +67,8 @@ class Lake:
         # A Delta folder also holds files that its log has removed, so it is no plain Parquet.
         if filesystem.is_folder(self.spark, f"{self.path}/_delta_log"):
             return _as_stored(self.spark.read.format("delta").load(self.path))
-        return self.spark.read.schema(_SCHEMA).parquet(self.path).select(*STORED_COLUMNS, BATCH_DATE)
+        plain = self.spark.read.schema(_SCHEMA).parquet(self.path)
+        return plain.select(*STORED_COLUMNS, BATCH_DATE)
 
     def create(self, rows: DataFrame) -> "Lake":
         """Store the rows as a new table. Raises :class:`TableExistsError` if there is one."""
@@ -69,11 +78,12 @@ class Lake:
 
     def merge(self, source: DataFrame, condition: str = ON_FINGER_PRINT) -> Commit:
         """Insert the source rows that match no stored row under ``condition``."""
-        return self._insert(unmatched_rows(source, self.read(), condition))
+        target = self._target_for(source) if condition == ON_FINGER_PRINT else self.read()
+        return self._insert(unmatched_rows(source, target, condition))
 
     def merge_in_date_order(self, batches: DataFrame) -> Commit:
         """Merge on the fingerprint as if each ``batch_date`` came in turn, in one pass."""
-        return self._insert(unmatched_in_date_order(batches, self.read(), BATCH_DATE))
+        return self._insert(unmatched_in_date_order(batches, self._target_for(batches), BATCH_DATE))
 
     def inserted_by(self, *merges: Commit) -> DataFrame:
         """The rows that the merges added, as stored."""
@@ -102,6 +112,13 @@ class Lake:
         logger.info("compacted %s from %d to %d rows", self.path, done.rows_before, done.rows_after)
         return done
 
+    def _target_for(self, source: DataFrame) -> DataFrame:
+        """The stored rows that a merge on the fingerprint has to shuffle."""
+        rows = self.read()
+        if self.table.size_bytes() < self.large_bytes:
+            return rows
+        return narrowed_to_source(rows, source)
+
     def _insert(self, rows: DataFrame) -> Commit:
         self._refuse_foreign()
         return self.table.append(_as_stored(rows))

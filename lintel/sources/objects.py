@@ -5,6 +5,7 @@ are just what an audit of uploads has to see.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
@@ -16,7 +17,7 @@ from lintel.sources import filesystem
 from lintel.sources.filesystem import open_store
 from lintel.sources.scratch import materialize
 
-_ENTRY_SCHEMA = "object_key string, is_folder boolean, size_bytes bigint, last_modified timestamp_ntz"
+_ENTRY = "object_key string, is_folder boolean, size_bytes bigint, last_modified timestamp_ntz"
 
 
 def list_objects(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,15 +37,14 @@ def list_objects(spark: SparkSession, folder: str) -> DataFrame:
             for key in batch.column("object_key").to_pylist():
                 yield _entries(store, base, key)
 
-    files = None
-    folders = spark.range(1, numPartitions=1).select(F.lit("").alias("object_key"))
-    while files is None or not folders.isEmpty():
-        spread = folders if files is None else folders.repartition(spark.sparkContext.defaultParallelism)
-        level = materialize(spread.mapInArrow(list_folders, _ENTRY_SCHEMA), "listing")
-        found = level.where(~F.col("is_folder"))
-        files = found if files is None else files.unionByName(found)
-        folders = level.where("is_folder").select("object_key")
+    def contents(folders: DataFrame) -> DataFrame:
+        return materialize(folders.mapInArrow(list_folders, _ENTRY), "listing")
 
+    levels = [contents(spark.sql("SELECT '' AS object_key"))]
+    while not (subfolders := levels[-1].where("is_folder").select("object_key")).isEmpty():
+        levels.append(contents(subfolders.repartition(spark.sparkContext.defaultParallelism)))
+
+    files = reduce(DataFrame.unionByName, levels).where(~F.col("is_folder"))
     prefix = F.regexp_extract("object_key", r"\A([^/]*)/", 1)
     return files.select("object_key", prefix.alias("prefix"), "size_bytes", "last_modified")
 

@@ -32,9 +32,10 @@ def read_by_position(spark: SparkSession, prefix: str, schema: StructType) -> Da
             )
 
     def read(names: Sequence[str], paths: Sequence[str]) -> DataFrame:
-        stored = StructType([StructField(name, field.dataType) for name, field in zip(names, schema)])
-        reader = spark.read.schema(stored).options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
-        return reader.parquet(*paths).toDF(*schema.names)
+        stored = [StructField(name, field.dataType) for name, field in zip(names, schema)]
+        reader = spark.read.schema(StructType(stored))
+        rows = reader.parquet(*paths, recursiveFileLookup=True, pathGlobFilter="*.parquet")
+        return rows.toDF(*schema.names)
 
     def paths_with(names: Sequence[str]) -> list[str]:
         keys = files.where(F.col("names") == F.lit(names)).select("object_key")

@@ -23,7 +23,8 @@ class LakeMerge(StreamJob):
         self.lake = lake or Lake(spark, f"{folder}/lake")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        firsts = first_per_key(with_finger_print(batch), ["finger_print"], ARRIVAL_ORDER, LISTING_COLUMNS)
+        arrivals = with_finger_print(batch)
+        firsts = first_per_key(arrivals, ["finger_print"], ARRIVAL_ORDER, LISTING_COLUMNS)
         if self.lake.exists():
             self.lake.merge(firsts)
         else:
@@ -34,7 +35,7 @@ class LakeMerge(StreamJob):
 
 
 class CurrentListings(StreamJob):
-    """Keeps one row per listing, from its newest crawl. A late crawl counts but replaces nothing."""
+    """Keeps each listing's row from its newest crawl. A late crawl counts but replaces nothing."""
 
     output_mode = "update"
 

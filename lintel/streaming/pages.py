@@ -44,11 +44,13 @@ class PageIngest(PageJob):
             F.col("error").alias("page_error"),
             F.when(F.col("error").isNull(), F.col("cards")).alias("cards"),
         )
-        cards = judge_cards(explode_cards(pages, keep_empty=True)).select(
-            "fetch_id", "card_pos", *STORED_COLUMNS, F.coalesce("page_error", "error").alias("error")
+        outcomes = (
+            judge_cards(explode_cards(pages, keep_empty=True))
+            .where(F.col("card_pos").isNotNull() | F.col("page_error").isNotNull())
+            .withColumn("error", F.coalesce("page_error", "error"))
+            .select("fetch_id", "card_pos", *STORED_COLUMNS, "error")
         )
-        is_card_or_fault = F.col("card_pos").isNotNull() | F.col("page_error").isNotNull()
-        with cached(cards.where(is_card_or_fault)) as judged:
+        with cached(outcomes) as judged:
             self.listings.append(accepted_cards(judged).drop("error"), batch_id)
             rejects = rejected(judged).select("fetch_id", "card_pos", "id", "error")
             self.quarantine.append(rejects, batch_id)
@@ -67,9 +69,10 @@ class CrawlStatus(PageJob):
     def __init__(self, spark: SparkSession, folder: str, site: SiteSelectors = DEFAULT_SITE):
         super().__init__(spark, folder, site)
         crawl = "search_id bigint, crawl_date date"
-        fetch = "page_no int, fetch_id bigint, fetched_at timestamp_ntz, has_next boolean, error string"
+        fetch = f"{crawl}, page_no int, fetch_id bigint, fetched_at timestamp_ntz"
+        verdict = "has_next boolean, error string"
         status = "n_fetches bigint, n_pages bigint, end_page int, status string"
-        self.fetches = self.table("fetches", f"{crawl}, {fetch}", partition_by=["crawl_date"])
+        self.fetches = self.table("fetches", f"{fetch}, {verdict}", partition_by=["crawl_date"])
         self.status = KeyedTable(self.table("status", f"{crawl}, {status}"), CRAWL)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:

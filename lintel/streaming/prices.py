@@ -78,16 +78,22 @@ class RollingPrices(StreamJob):
 
     output_mode = "complete"
 
-    def __init__(self, spark: SparkSession, folder: str, period_days: int = 7, max_delay_days: int = 3):
+    def __init__(
+        self, spark: SparkSession, folder: str, period_days: int = 7, max_delay_days: int = 3
+    ):
         super().__init__(spark, folder)
         self.period_days = period_days
         self.max_delay_days = max_delay_days
         self.periods = self.table("periods", f"area string, period_start date, {_TOTALS_SCHEMA}")
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> list[StreamingQuery]:
-        too_late = F.datediff(F.col("landed_at").cast("date"), "snapshot_date") > self.max_delay_days
-        set_aside = stream.where(too_late).writeStream.trigger(**trigger).start(
-            f"{self.folder}/too_late", "parquet", checkpointLocation=f"{self.folder}/too_late_checkpoint"
+        delay = F.datediff(F.col("landed_at").cast("date"), "snapshot_date")
+        too_late = delay > self.max_delay_days
+        set_aside = (
+            stream.where(too_late)
+            .writeStream.trigger(**trigger)
+            .option("checkpointLocation", f"{self.folder}/too_late_checkpoint")
+            .start(f"{self.folder}/too_late", "parquet")
         )
         return [set_aside, *super().start(stream.where(~too_late), **trigger)]
 
@@ -132,7 +138,7 @@ class PriceDropAlerts(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         details = [*ARRIVAL_ORDER, "area", "snapshot_date"]
         offers = first_per_key(priced(batch), ["id", "price"], ARRIVAL_ORDER, details)
-        offers = lookup(offers, self.lows.read(before=batch_id), ["id"], "left")
+        offers = lookup(offers, self.lows.read(before=batch_id, among=batch), ["id"], "left")
         # A new low is also one within any part of its listing's prices, and few prices are.
         # So a listing with very many is thinned out by several tasks before one task sees it.
         thinned = _new_lows(offers, ["id", F.pmod(F.xxhash64("price"), F.lit(self.salts))])
@@ -148,6 +154,7 @@ class PriceDropAlerts(StreamJob):
 
 def _new_lows(offers: DataFrame, within: Sequence[Column | str]) -> DataFrame:
     """The offers that undercut the stored ``low`` and every earlier offer of their group."""
-    earlier = Window.partitionBy(*within).orderBy(*ARRIVAL_ORDER).rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy(*within).orderBy(*ARRIVAL_ORDER)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     compared = offers.withColumn("previous_low", F.least("low", F.min("price").over(earlier)))
     return compared.where(F.col("previous_low").isNull() | (F.col("price") < F.col("previous_low")))

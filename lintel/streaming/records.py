@@ -39,16 +39,18 @@ class RecordLoad(StreamJob):
         with cached(conform_records(fresh)) as records:
             accepted = records.where(F.col("error").isNull())
             self.listings.append(accepted.select(*_ENVELOPE, *STORED_COLUMNS), batch_id)
-            self.quarantine.append(rejected(records).select(*_ENVELOPE, "payload", "error"), batch_id)
+            rejects = rejected(records).select(*_ENVELOPE, "payload", "error")
+            self.quarantine.append(rejects, batch_id)
 
     def result(self) -> DataFrame:
         """Accepted and rejected records, and the accepted prices' total, per hour received."""
+        error = F.col("error")
         return (
             self._stored()
             .groupBy("received_date", F.hour("received_at").alias("received_hour"))
             .agg(
-                F.count_if(F.col("error").isNull()).alias("n_accepted"),
-                *[F.count_if(F.col("error") == error).alias(f"n_{error}") for error in RECORD_ERRORS],
+                F.count_if(error.isNull()).alias("n_accepted"),
+                *[F.count_if(error == code).alias(f"n_{code}") for code in RECORD_ERRORS],
                 F.zeroifnull(F.sum("price")).alias("price_sum"),
             )
         )

@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -42,3 +43,16 @@ def odd_dir(tmp_path_factory):
 @pytest.fixture(scope="session", params=["sample_dir", "odd_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def side_by_side(request):
+    """Starts a check for the ``name`` of each of a module's selected tests, several at a time.
+
+    Small Spark jobs mostly wait on each other's stages, so this is several times faster.
+    """
+    tests = [test for test in request.session.items if test.module is request.module]
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    pool = ThreadPoolExecutor(6)
+    yield lambda check: {name: pool.submit(check, name) for name in names}
+    pool.shutdown(cancel_futures=True)

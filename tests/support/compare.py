@@ -19,7 +19,9 @@ def assert_same_rows(actual, expected, rel_tol=1e-9):
     """Order does not matter, repeats do. Expected dicts are read by the DataFrame's columns."""
     if isinstance(actual, DataFrame):
         names = actual.columns
-        expected = [[row[name] for name in names] if isinstance(row, dict) else row for row in expected]
+        expected = [
+            [row[name] for name in names] if isinstance(row, dict) else row for row in expected
+        ]
         actual = actual.collect()
     actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))
     for got, wanted in zip(actual, expected):

@@ -26,9 +26,24 @@ TEXTS = [
 STREETS = ["High Street", "High Stret", "HIGH  ST.", "Mill Lane"]
 TOWNS = ["Exampleton EX1", "Exampleton ex1,\n", "Otherby EC1A", "Otherby ABC1", "Nowhere"]
 DATES = [None, "", "2024-1-5", "2023-02-29", "2024-01-05 ", "05/01/2024", "0000-01-01"]
-TAGS = ["Freehold", " freehold ", "Buyer's fee", "6' 2\"", "a\\nb", "tab\t", "', '", "", "RETIREMENT"]
+TAGS = [
+    "Freehold",
+    " freehold ",
+    "Buyer's fee",
+    "6' 2\"",
+    "a\\nb",
+    "tab\t",
+    "', '",
+    "",
+    "RETIREMENT",
+]
 TERMS = [None, "", "[]", "Freehold", "['open", "['a','b']", "['Shared Ownership']", "['\\q']"]
-DATE_TEXTS = [None, "Listed on 1st Mar 2024", "Reduced on  22nd\tfeb\n2024", "Listed on 29th Feb 2024"]
+DATE_TEXTS = [
+    None,
+    "Listed on 1st Mar 2024",
+    "Reduced on  22nd\tfeb\n2024",
+    "Listed on 29th Feb 2024",
+]
 BAD_DATE_TEXTS = ["", "Just added", "Reduction on 5th Mar 2024", "Listed on 29th Feb 2023"]
 PRICE_TEXTS = [None, "£250,000", " £50,000\n", "£-5", "+007"]
 BAD_PRICE_TEXTS = ["", "POA", "£1.5", "£350 000", "9223372036854775808"]

@@ -213,7 +213,9 @@ def conform(payload):
 
 
 def _whole(value):
-    return _integer(str(int(value) if isinstance(value, Decimal) and value == int(value) else value))
+    return _integer(
+        str(int(value) if isinstance(value, Decimal) and value == int(value) else value)
+    )
 
 
 def typed_record(payload):

@@ -23,7 +23,11 @@ from tests.support.compare import assert_same_rows
 def run(spark, tmp_path):
     """Runs a command, giving each named location a folder of that name."""
     (tmp_path / "data").mkdir()
-    write_tables(tmp_path / "data", lake_listings=[listing("old", 7)] * 2, daily_listings=[sighting("typed", 3)])
+    write_tables(
+        tmp_path / "data",
+        lake_listings=[listing("old", 7)] * 2,
+        daily_listings=[sighting("typed", 3)],
+    )
 
     def command(words, *locations):
         main([*words.split(), *[f"--{name}={tmp_path / name}" for name in locations]])
@@ -52,7 +56,15 @@ def test_from_html_files_to_production(spark, run, tmp_path):
 
     run(f"import-lake --source={tmp_path}/data/lake_listings.parquet", "lake")
     run("compact", "lake")
-    run("daily-load --date 2024-02-05", "data", "html", "snapshots", "lake", "warehouse", "quarantine")
+    run(
+        "daily-load --date 2024-02-05",
+        "data",
+        "html",
+        "snapshots",
+        "lake",
+        "warehouse",
+        "quarantine",
+    )
     run("promote", "warehouse")
 
     assert_same_rows(spark.table("listings").select("id"), [("old",), ("new",)])

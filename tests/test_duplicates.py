@@ -63,8 +63,14 @@ def test_components_of_a_long_chain_a_hub_and_random_links(spark):
     path = rng.sample(range(400), 400)
     links = [*zip(path, path[1:]), *[(699, n) for n in range(400, 700)]]
     links += [(rng.randrange(700, 1000), rng.randrange(700, 1000)) for _ in range(200)]
-    expected = [(node, min(group)) for node, group in groups(range(1000), links).items() if node != min(group)]
-    assert_same_rows(connected_components(spark.createDataFrame(links * 2, "a int, b int")), expected)
+    expected = [
+        (node, min(group))
+        for node, group in groups(range(1000), links).items()
+        if node != min(group)
+    ]
+    assert_same_rows(
+        connected_components(spark.createDataFrame(links * 2, "a int, b int")), expected
+    )
 
 
 def test_relisted_homes(spark, data_dir):

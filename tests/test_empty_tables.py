@@ -9,10 +9,11 @@ ROWS_WITHOUT_INPUT = {"table_profile": 3, "probe_table": 1, "price_model_rooms":
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
+def results(spark, tmp_path_factory, side_by_side):
+    empty_dir = write_tables(tmp_path_factory.mktemp("empty"))
+    return side_by_side(lambda name: all_queries()[name](spark, empty_dir).collect())
 
 
 @pytest.mark.parametrize("name", all_queries())
-def test_empty_tables(spark, empty_dir, name):
-    assert len(all_queries()[name](spark, empty_dir).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+def test_empty_tables(results, name):
+    assert len(results[name].result()) == ROWS_WITHOUT_INPUT.get(name, 0)

@@ -8,7 +8,12 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from lintel.analytics import queries
-from lintel.analytics.sketches import QUANTILES, daily_id_sketches, distinct_listings, promoted_listings
+from lintel.analytics.sketches import (
+    QUANTILES,
+    daily_id_sketches,
+    distinct_listings,
+    promoted_listings,
+)
 from lintel.operators.quantiles import exact_quantiles
 from tests.support.builders import day
 from tests.support.compare import assert_same_rows, table_rows
@@ -91,7 +96,10 @@ def test_promoted_listings(spark, data_dir):
 
 def test_promoted_listings_among_far_more_ids_than_a_sketch_holds(spark):
     n = F.col("id")
-    advert = F.when(n % 1000 == 1, "just enough").when(n % 2500 == 2, "too rare").when(n % 3 == 0, "hot")
-    sightings = spark.range(600_000, numPartitions=13).select(advert.otherwise(n.cast("string")).alias("id"))
+    advert = F.when(n % 1000 == 1, "just enough").when(n % 2500 == 2, "too rare")
+    advert = advert.when(n % 3 == 0, "hot")
+    sightings = spark.range(600_000, numPartitions=13).select(
+        advert.otherwise(n.cast("string")).alias("id")
+    )
     counts = Counter(sightings.toArrow()["id"].to_pylist())
     assert_finds_the_frequent(promoted_listings(sightings).collect(), counts)

@@ -108,7 +108,9 @@ def test_failing_fast_writes_nothing(spark, tmp_path):
 
 
 def test_rejected_cards_are_quarantined_with_their_raw_texts(spark, tmp_path):
-    cards = frame(spark, "raw_cards", [{"id": "a"}, {"id": "b", "price_text": "POA", "chips": [""]}])
+    cards = frame(
+        spark, "raw_cards", [{"id": "a"}, {"id": "b", "price_text": "POA", "chips": [""]}]
+    )
     output, quarantine = str(tmp_path / "listings"), str(tmp_path / "rejects")
 
     rebuild_listings(cards, output, quarantine)

@@ -50,7 +50,9 @@ def test_daily_totals(spark, data_dir):
     lake, expected = table_rows(data_dir, "lake_listings"), []
     for date, batch in daily_batches(data_dir).items():
         lake = plain.merge(lake, batch)
-        staging, too_long = ([row for row in lake if plain.fits(row) == fit] for fit in (True, False))
+        staging, too_long = (
+            [row for row in lake if plain.fits(row) == fit] for fit in (True, False)
+        )
         for sink, rows in zip(SINKS, (batch, lake, staging, too_long)):
             totals = len(rows), len({row["id"] for row in rows}), sum(row["price"] for row in rows)
             expected.append((date, sink, *totals))
@@ -80,14 +82,19 @@ def test_daily_load_day_by_day_then_again_then_with_a_day_withdrawn(spark, tmp_p
         to = Destinations(snapshots, lake, warehouse, DatedRejects(spark, str(tmp_path / "q")))
 
         first = daily_load(pages, searches, to, [day(0)])
-        assert [(each.name, each.n_rows) for each in first.reports] == list(zip(SINKS, (1, 1, 1, 0)))
+        sizes = {each.name: each.n_rows for each in first.reports}
+        assert sizes == {"snapshot": 1, "lake": 1, "staging": 1, "too_long": 0}
         assert first.reports[1].preview[0].finger_print == "short5"
 
         for dates in ([day(1)], None):
             daily_load(pages, searches, to, dates)
             assert_same_rows(
                 snapshots.read().select("snapshot_date", "area", "id"),
-                [(day(0), "north", "short"), (day(1), "unknown", "short"), (day(1), "unknown", "long")],
+                [
+                    (day(0), "north", "short"),
+                    (day(1), "unknown", "short"),
+                    (day(1), "unknown", "long"),
+                ],
             )
             assert_same_rows(lake.read().select("id"), [("short",), ("long",)])
             assert_same_rows(warehouse.read(warehouse.staging).select("id"), [("short",)])

@@ -32,7 +32,9 @@ def with_months(rows):
     for row in rows:
         if re.fullmatch(r"\d{4}-\d\d-\d\d", row["listed_date"] or ""):
             try:
-                dated.append({**row, "month": date.fromisoformat(row["listed_date"]).replace(day=1)})
+                dated.append(
+                    {**row, "month": date.fromisoformat(row["listed_date"]).replace(day=1)}
+                )
             except ValueError:
                 continue
     return dated
@@ -71,7 +73,13 @@ def test_rooms_model(spark, data_dir):
 def test_a_stored_rooms_model_scores_other_listings(spark, tmp_path):
     sizes = [(1, 1, 1), (2, 1, 1), (2, 2, 1), (3, 2, 2), (4, 1, 2)]
     rows = [
-        listing("a", 10 + 100 * beds + 20 * baths + 3 * living, bedrooms=beds, bathrooms=baths, livingrooms=living)
+        listing(
+            "a",
+            10 + 100 * beds + 20 * baths + 3 * living,
+            bedrooms=beds,
+            bathrooms=baths,
+            livingrooms=living,
+        )
         for beds, baths, living in sizes
     ]
     fit_rooms_model(listings_frame(spark, *rows), str(tmp_path))
@@ -119,7 +127,9 @@ def test_backtest(spark, data_dir):
 
 def test_mix_adjusted_index_equals_a_regression_on_all_dummies(spark, data_dir):
     rows = with_months(distinct_priced(data_dir))
-    strata = [((row["address"] or "").split(",")[-1].strip(" ").lower(), row["bedrooms"]) for row in rows]
+    strata = [
+        ((row["address"] or "").split(",")[-1].strip(" ").lower(), row["bedrooms"]) for row in rows
+    ]
     months, kinds = sorted({row["month"] for row in rows}), sorted(set(strata))
     dummies = [
         [row["month"] == month for month in months[:-1]] + [stratum == kind for kind in kinds]
@@ -135,7 +145,10 @@ def test_mix_adjusted_index_equals_a_regression_on_all_dummies(spark, data_dir):
 
 def test_months_are_indexed_through_chains_of_strata_and_not_without(spark):
     asked = [("A", 1, 100), ("B", 2, 100), ("B", 3, 200), ("C", 3, 1000), ("C", 4, 2000)]
-    rows = [listing("a", price, address=town, listed_date=f"2024-0{month}-09") for town, month, price in asked]
+    rows = [
+        listing("a", price, address=town, listed_date=f"2024-0{month}-09")
+        for town, month, price in asked
+    ]
     index = mix_adjusted_index(listings_frame(spark, *rows)).orderBy("month_start").collect()
     assert [row.price_index for row in index] == pytest.approx([None, 25, 50, 100])
 
@@ -143,7 +156,9 @@ def test_months_are_indexed_through_chains_of_strata_and_not_without(spark):
 def test_segments_are_a_settled_clustering(spark, data_dir):
     latest = {key: rows[-1] for key, rows in histories(data_dir, priced_only=True).items()}
     found = queries.market_segments(spark, data_dir).collect()
-    assert sorted(row[:2] for row in found) == sorted((key, row["price"]) for key, row in latest.items())
+    assert sorted(row[:2] for row in found) == sorted(
+        (key, row["price"]) for key, row in latest.items()
+    )
 
     rows, segments = [latest[row.id] for row in found], np.array([row.segment for row in found])
     points = np.column_stack([np.log(prices(rows)), design(rows)[:, 1:]])
@@ -175,7 +190,9 @@ def new_listings(data_dir):
 def test_predictions_beat_the_median_by_bedrooms(spark, sample_dir):
     new, train = new_listings(sample_dir), distinct_priced(sample_dir)
     found = queries.price_prediction(spark, sample_dir).collect()
-    assert sorted(row[:2] for row in found) == sorted((key, row["price"]) for key, row in new.items())
+    assert sorted(row[:2] for row in found) == sorted(
+        (key, row["price"]) for key, row in new.items()
+    )
 
     medians = {
         size: np.median(prices([row for row in train if row["bedrooms"] == size] or train))
@@ -191,7 +208,10 @@ def test_predictions_ignore_price_and_id_and_survive_odd_texts(spark, odd_dir):
     lake = listings_frame(spark, *table_rows(odd_dir, "lake_listings"))
     blank = dict.fromkeys(["listing_title", "description", "listed_date", "address", "terms"])
     rows = [sighting("x", 5), sighting("y", 9_000_000), sighting("z", 0, bedrooms=10**12, **blank)]
-    found = {row.id: row.predicted_price for row in predict_prices(sightings_frame(spark, *rows), lake).collect()}
+    found = {
+        row.id: row.predicted_price
+        for row in predict_prices(sightings_frame(spark, *rows), lake).collect()
+    }
     assert found["x"] == found["y"]
     assert 0 < found["z"] < math.inf
 
@@ -201,14 +221,16 @@ def test_ranges_cover_most_new_prices_and_are_narrow(spark, sample_dir):
     assert {row.id for row in found} == set(new_listings(sample_dir))
     for row in found:
         assert 0 < row.low_price <= row.high_price < math.inf
-        side = "below" if row.price < row.low_price else "above" if row.price > row.high_price else "within"
+        _, price, low, high, _ = row
+        side = "below" if price < low else "above" if price > high else "within"
         assert row.verdict == (side if row.price > 0 else "unpriced")
 
     verdicts = np.array([row.verdict for row in found if row.price > 0])
     assert 0.72 <= np.mean(verdicts == "within") <= 0.88
     assert min(np.mean(verdicts == "below"), np.mean(verdicts == "above")) >= 0.05
     low, high = np.quantile(prices(distinct_priced(sample_dir)), [0.1, 0.9])
-    assert median(math.log(row.high_price / row.low_price) for row in found) <= 0.5 * math.log(high / low)
+    width = median(math.log(row.high_price / row.low_price) for row in found)
+    assert width <= 0.5 * math.log(high / low)
 
 
 def test_a_lake_of_one_listing_still_gives_ranges(spark):
@@ -223,7 +245,9 @@ def test_listings_that_go_on_to_cut_are_given_higher_risks(spark, sample_dir):
     end = max(rows[-1]["snapshot_date"] for rows in seen.values())
     first_seen = {key: rows[0]["snapshot_date"] for key, rows in seen.items()}
     found = queries.price_cut_risk(spark, sample_dir).collect()
-    assert {row[:2] for row in found} == {each for each in first_seen.items() if (end - each[1]).days < 35}
+    assert {row[:2] for row in found} == {
+        each for each in first_seen.items() if (end - each[1]).days < 35
+    }
 
     risks = {True: [], False: []}
     for key, first, risk in found:
@@ -235,7 +259,9 @@ def test_listings_that_go_on_to_cut_are_given_higher_risks(spark, sample_dir):
 
 
 def test_risk_does_not_look_at_later_sightings(spark):
-    old = [sighting(f"old{n}", 100 - later * (n % 2), on=later) for n in range(8) for later in (0, 3)]
+    old = [
+        sighting(f"old{n}", 100 - later * (n % 2), on=later) for n in range(8) for later in (0, 3)
+    ]
     new = [sighting("cuts", 100, on=40), sighting("cuts", 50, on=44), sighting("holds", 100, on=40)]
     cuts, holds = price_cut_risk(sightings_frame(spark, *old, *new)).collect()
     assert cuts.risk == holds.risk
@@ -260,9 +286,13 @@ def test_forecast_finds_a_trend_and_a_cycle_despite_a_mistyped_year(spark):
         for bedrooms in (1, 2, 3)
         for n in range(60)
     ]
-    found = price_forecast(listings_frame(spark, *rows, listing("slip", listed_date="2203-01-01"))).collect()
+    found = price_forecast(
+        listings_frame(spark, *rows, listing("slip", listed_date="2203-01-01"))
+    ).collect()
 
-    assert sorted(row[:2] for row in found) == [(size, date(2024, n, 1)) for size in (1, 2, 3) for n in range(1, 7)]
+    assert sorted(row[:2] for row in found) == [
+        (size, date(2024, n, 1)) for size in (1, 2, 3) for n in range(1, 7)
+    ]
     for row in found:
         truth = true_price(row.bedrooms, 2024, row.month_start.month)
         assert row.forecast_price == pytest.approx(truth, rel=0.015)
@@ -282,4 +312,6 @@ def test_forecast_beats_the_last_median_on_held_out_months(spark, sample_dir):
     last = {row.bedrooms: median(actual[row.bedrooms, date(2023, 7, 1)]) for row in judged}
     naive = [abs(math.log(last[row.bedrooms] / median(actual[row[:2]]))) for row in judged]
     assert fmean(errors) < fmean(naive)
-    assert fmean(row.low_price <= median(actual[row[:2]]) <= row.high_price for row in judged) >= 0.7
+    assert fmean(
+        row.low_price <= median(actual[row[:2]]) <= row.high_price for row in judged
+    ) >= 0.7

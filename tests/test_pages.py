@@ -31,8 +31,13 @@ def test_next_links(spark, data_dir, fetches):
 
 
 def test_link_counts(spark, data_dir, fetches):
-    pagers = {page["fetch_id"]: plain.tree(page["html"]).first("div", test_id="pagination") for page in fetches}
-    expected = [(key, pager and len(pager.every("li", "_14xj7k74"))) for key, pager in pagers.items()]
+    pagers = {
+        page["fetch_id"]: plain.tree(page["html"]).first("div", test_id="pagination")
+        for page in fetches
+    }
+    expected = [
+        (key, pager and len(pager.every("li", "_14xj7k74"))) for key, pager in pagers.items()
+    ]
     assert_same_rows(queries.page_link_count(spark, data_dir), expected)
 
 

@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from lintel.catalog import all_queries
 from lintel.operators.lookup import lookup
-from lintel.operators.merge import ON_ID_AND_PRICE, unmatched_in_date_order, unmatched_rows
+from lintel.operators.merge import (
+    ON_ID_AND_PRICE,
+    narrowed_to_source,
+    unmatched_in_date_order,
+    unmatched_rows,
+)
 from lintel.operators.pages import check_pages
 from lintel.sources.inputs import use_all_cores
 from tests.support.builders import day
@@ -66,6 +71,14 @@ def test_a_hot_key_is_joined_by_many_tasks(lopsided, join):
     assert max(hot_rows) <= 20_000
 
 
+def test_only_a_batch_of_checked_size_is_broadcast_to_narrow_the_lake(lopsided):
+    batch = lopsided.where(F.col("id").isin("1", "2"))
+    narrowed = narrowed_to_source(lopsided, batch, max_keys=2)
+    assert "BroadcastHashJoin" in plan(narrowed)
+    assert sorted(row.id for row in narrowed.collect()) == ["1", "2"]
+    assert narrowed_to_source(lopsided, batch, max_keys=1) is lopsided
+
+
 @pytest.mark.parametrize(
     "name", ["search_url", "parse_listed_date", "parse_price", "parse_rooms", "format_terms"]
 )

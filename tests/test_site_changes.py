@@ -54,9 +54,9 @@ def test_repaired_selectors_read_renamed_pages_as_the_old_ones_read_the_old(spar
         classes,
         [("address", "where", 5, 1.0), ("chips", "chip x9", 5, 1.0), ("date_text", "when", 5, 1.0)],
     )
-    recovered = recover_fields(evidence, classes).where("id = 'h2'").select("fetch_id", "field", "texts")
+    recovered = recover_fields(evidence, classes).where("id = 'h2'")
     assert_same_rows(
-        recovered,
+        recovered.select("fetch_id", "field", "texts"),
         [
             (2, "address", ["2 High Street"]),
             (2, "chips", ["2 beds", "1 bath"]),

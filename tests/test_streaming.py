@@ -29,8 +29,7 @@ def deliver(tmp_path):
 
     def land(job, rows):
         name = f"{len(list(inbox.iterdir()))}.parquet"
-        if rows is not None:
-            parquet.write_table(arrow_table(job.input_name, rows), inbox / name)
+        parquet.write_table(arrow_table(job.input_name, rows), inbox / name)
         job.catch_up(job.read_inbox(str(inbox)))
 
     return land
@@ -50,7 +49,9 @@ def run_with_a_crash(spark, tmp_path, deliver, monkeypatch):
 
         third = len(rows) // 3
         deliver(new_job(), rows[:third])
-        with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="Interrupted"):
+        with monkeypatch.context() as patched, pytest.raises(
+            StreamingQueryException, match="Interrupted"
+        ):
             patched.setattr(Table, "_write", write_then_die)
             deliver(new_job(), rows[third : 2 * third])
         deliver(new_job(), rows[2 * third :])
@@ -65,7 +66,9 @@ def shuffled(data_dir, name):
 
 
 def in_arrival_order(data_dir):
-    return sorted(table_rows(data_dir, "daily_listings"), key=lambda row: (row["landed_at"], row["row_id"]))
+    return sorted(
+        table_rows(data_dir, "daily_listings"), key=lambda row: (row["landed_at"], row["row_id"])
+    )
 
 
 def page_outcomes(pages):
@@ -81,15 +84,21 @@ def crawl_statuses(pages):
 
 
 def conformed(records):
-    return list({row["record_id"]: {**row, **plain.conform(row["payload"])} for row in records}.values())
+    return [
+        {**row, "received_date": row["received_at"].date(), **plain.conform(row["payload"])}
+        for row in {row["record_id"]: row for row in records}.values()
+    ]
 
 
 def hourly_counts(records):
     hours = defaultdict(Counter)
     for row in conformed(records):
-        hour = hours[row["received_at"].date(), row["received_at"].hour]
+        hour = hours[row["received_date"], row["received_at"].hour]
         hour.update({row["error"]: 1, "price": row["price"] or 0})
-    return [(*hour, *[counts[key] for key in (None, *RECORD_ERRORS, "price")]) for hour, counts in hours.items()]
+    return [
+        (*hour, *[counts[key] for key in (None, *RECORD_ERRORS, "price")])
+        for hour, counts in hours.items()
+    ]
 
 
 @pytest.mark.parametrize(
@@ -175,6 +184,10 @@ def test_a_late_sighting_joins_two_spells(spark, tmp_path, deliver):
 
 def test_statistics_are_published_after_every_batch(spark, tmp_path, deliver):
     job = PriceStats(spark, str(tmp_path / "job"))
-    for price, expected in [(10, (1, 10, 10, 10.0)), (20, (2, 10, 20, 15.0)), (10, (2, 10, 20, 15.0))]:
+    for price, expected in [
+        (10, (1, 10, 10, 10.0)),
+        (20, (2, 10, 20, 15.0)),
+        (10, (2, 10, 20, 15.0)),
+    ]:
         deliver(job, [sighting("a", price)] * 2)
         assert_same_rows(job.result().drop("bedrooms"), [expected])

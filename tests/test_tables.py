@@ -95,12 +95,13 @@ def test_foreign_tables_are_read_but_never_changed(spark, tmp_path):
         lake.read()
 
 
-def test_what_a_merge_on_the_fingerprint_adds(spark, tmp_path):
+@pytest.mark.parametrize("large_bytes", [0, 2**30])
+def test_what_a_merge_on_the_fingerprint_adds(spark, tmp_path, large_bytes):
     held = [listing("a1", 250_000), listing("a1", 250_000), listing("b", 5)]
     new = [listing("b", 4), listing("c", 0, terms=None), listing("c", 0, terms=None)]
     colliding = listing("a12", 50_000)
     source = listings_frame(spark, listing("b", 5, description="edited"), colliding, *new)
-    lake = Lake(spark, str(tmp_path)).create(listings_frame(spark, *held))
+    lake = Lake(spark, str(tmp_path), large_bytes).create(listings_frame(spark, *held))
 
     assert_same_rows(lake.inserted_by(lake.merge(source)), new)
     assert_same_rows(lake.inserted_by(lake.merge(source)), [])

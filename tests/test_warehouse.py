@@ -35,7 +35,10 @@ def test_the_table_itself_refuses_long_texts(spark, warehouse):
 
 def test_staging_takes_what_fits_in_bytes_and_quarantines_the_rest(spark, warehouse):
     fitting = [listing("a", description="x" * 255), listing("b", description=""), ALL_NULL]
-    too_long = [listing("c", address="é" * 128), listing("d", address="x" * 255 + " ", terms="y" * 999)]
+    too_long = [
+        listing("c", address="é" * 128),
+        listing("d", address="x" * 255 + " ", terms="y" * 999),
+    ]
     for _ in range(2):
         warehouse.load_staging(listings_frame(spark, *fitting, *too_long))
 
@@ -52,7 +55,9 @@ def test_bulk_copy_appends_by_position_whatever_the_names(spark, warehouse, tmp_
     rows = [listing("a", bedrooms=5), listing("b", bedrooms=6), listing("c", terms="x" * 256)]
     swapped = {"bedrooms": "bathrooms", "bathrooms": "bedrooms", "id": "key"}
     listings_frame(spark, rows[0]).write.parquet(str(tmp_path / "day=1"))
-    misnamed = listings_frame(spark, *rows[1:]).toDF(*[swapped.get(name, name) for name in STORED_COLUMNS])
+    misnamed = listings_frame(spark, *rows[1:]).toDF(
+        *[swapped.get(name, name) for name in STORED_COLUMNS]
+    )
     misnamed.write.parquet(str(tmp_path / "deep" / "er"))
 
     for _ in range(2):
@@ -106,7 +111,9 @@ def test_a_stopped_promotion_loses_nothing(spark, warehouse, monkeypatch):
     assert_same_rows(warehouse.read(warehouse.production), [listing("a"), listing("b")])
 
     warehouse.promote()
-    assert_same_rows(warehouse.read(warehouse.production), [listing("a", address="new"), listing("b")])
+    assert_same_rows(
+        warehouse.read(warehouse.production), [listing("a", address="new"), listing("b")]
+    )
 
 
 def test_a_catalog_that_forgot_the_tables_finds_their_rows_again(spark, warehouse):
