@@ -46,6 +46,28 @@ def selector_drift(cards: DataFrame, tolerance: float = 0.05) -> DataFrame:
     )
 
 
+def infer_card_classes(pages: DataFrame, site: SiteSelectors = DEFAULT_SITE) -> DataFrame:
+    """New classes of the card itself, in the form that :func:`infer_classes` gives.
+
+    A renamed card raises no error: its pages just look empty. On such pages, a class marks
+    cards if the ids of its elements are mostly those of listings found on other pages.
+    """
+    identity = {"id": Own("id"), "css_class": Own("class")}
+    inside = {
+        "ids": Find(site.card, every=True, attribute="id"),
+        "elements": Find(Selector(site.card.tag), every=True, fields=identity),
+    }
+    found = extract(pages.select("html"), {"container": Find(site.container, fields=inside)})
+    ids, elements = F.col("container.ids"), F.col("container.elements")
+    strays = F.when(F.size(ids) == 0, elements).alias("strays")
+    found = materialize(found.select(ids, strays), "card-ids")
+
+    known = found.select(F.explode("ids").alias("id"), F.lit(1).alias("agrees")).distinct()
+    candidates = _classed(found.select(F.lit("card").alias("field"), F.inline("strays"))).dropna()
+    # New listings keep appearing, so not all of a true card's ids can be known ones.
+    return _elect(lookup(candidates.distinct(), known, ["id"], "left"), 2, min_confidence=0.5)
+
+
 def field_evidence(pages: DataFrame, site: SiteSelectors = DEFAULT_SITE) -> DataFrame:
     """One row per card and per field that is selected by class.
 
@@ -86,12 +108,19 @@ def infer_classes(
     ``confidence`` is the share of such listings that agree; each listing has one vote.
     """
     known = evidence.select("field", "id", F.explode("texts").alias("text")).dropna().distinct()
-    strays = evidence.select("field", "id", F.inline("strays"))
-    strays = strays.withColumn("css_class", squeeze(F.col("css_class"))).where("css_class != ''")
+    strays = _classed(evidence.select("field", "id", F.inline("strays")))
     testable = lookup(strays.distinct(), known.select("field", "id").distinct(), ["field", "id"])
+    votes = lookup(testable, known.withColumn("agrees", F.lit(1)), ["field", "id", "text"], "left")
+    return _elect(votes, min_listings, min_confidence)
+
+
+def _classed(elements: DataFrame) -> DataFrame:
+    return elements.withColumn("css_class", squeeze(F.col("css_class"))).where("css_class != ''")
+
+
+def _elect(votes: DataFrame, min_listings: int, min_confidence: float) -> DataFrame:
     return (
-        lookup(testable, known.withColumn("agrees", F.lit(1)), ["field", "id", "text"], "left")
-        .groupBy("field", "css_class", "id")
+        votes.groupBy("field", "css_class", "id")
         .agg(F.avg(F.zeroifnull("agrees")).alias("agreement"))
         .groupBy("field", "css_class")
         .agg(F.count("*").alias("n_listings"), F.avg("agreement").alias("confidence"))
@@ -126,3 +155,9 @@ def repaired_site(classes: DataFrame, site: SiteSelectors = DEFAULT_SITE) -> Sit
     for field, css_class in sorted(classes.select("field", "css_class").collect()):
         site = replace(site, **{field: getattr(site, field).or_class(css_class)})
     return site
+
+
+def infer_site(pages: DataFrame, site: SiteSelectors = DEFAULT_SITE) -> SiteSelectors:
+    """Selectors that read the pages from before and after a renaming, of cards or of fields."""
+    site = repaired_site(infer_card_classes(pages, site), site)
+    return repaired_site(infer_classes(field_evidence(pages, site)), site)

@@ -4,11 +4,14 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from lintel.audits.site_changes import infer_site
 from lintel.catalog import PACKAGES, all_queries, package_queries
 from lintel.errors import LintelError
+from lintel.operators.selectors import DEFAULT_SITE, SiteSelectors
 from lintel.plans.backfill import Backfill
 from lintel.plans.daily_load import Destinations, daily_load
 from lintel.session import build_session
@@ -18,7 +21,7 @@ from lintel.sources.page_files import read_page_files
 from lintel.sources.snapshots import DatedRejects, Snapshots
 from lintel.sources.warehouse import Warehouse
 from lintel.streaming.listings import CurrentListings, LakeMerge, ListingSpells
-from lintel.streaming.pages import CrawlStatus, PageIngest
+from lintel.streaming.pages import CrawlStatus, PageIngest, PageJob
 from lintel.streaming.prices import PriceDropAlerts, PriceStats, RollingPrices
 from lintel.streaming.records import RecordLoad
 
@@ -70,7 +73,7 @@ def run_daily_load(spark: SparkSession, options: argparse.Namespace) -> None:
         DatedRejects(spark, options.quarantine),
     )
     searches = read_input(spark, options.data, "searches")
-    totals = daily_load(pages, searches, destinations, options.date).totals
+    totals = daily_load(pages, searches, destinations, options.date, options.selectors).totals
     totals.orderBy(totals.crawl_date.desc(), "sink").show()
 
 
@@ -107,10 +110,13 @@ def run_promote(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def run_stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a streaming job: until it has caught up, or for good with --every."""
-    if options.name == "lake-merge" and options.lake:
+    job_type = STREAMS[options.name]
+    if job_type is LakeMerge and options.lake:
         job = LakeMerge(spark, options.folder, Lake(spark, options.lake))
+    elif issubclass(job_type, PageJob):
+        job = job_type(spark, options.folder, options.selectors)
     else:
-        job = STREAMS[options.name](spark, options.folder)
+        job = job_type(spark, options.folder)
     stream = job.read_inbox(options.inbox, options.max_files)
     if options.every:
         job.start(stream, processingTime=options.every)
@@ -119,6 +125,16 @@ def run_stream(spark: SparkSession, options: argparse.Namespace) -> None:
         job.catch_up(stream)
 
 
+def run_repair_selectors(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Infer renamed classes from the saved pages, and print selectors that accept them."""
+    print(infer_site(read_pages(spark, options.data), options.selectors).to_json())
+
+
+def selectors_file(path: str) -> SiteSelectors:
+    """The selectors in a JSON file, such as one that repair-selectors printed."""
+    return SiteSelectors.from_json(Path(path).read_text("utf-8"))
+
+
 def list_queries() -> None:
     """Print every named query with what it returns."""
     for package in PACKAGES:
@@ -163,6 +179,11 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--lake", help="the table for lake-merge; default: in the job's folder")
     stream.add_argument("--every", help="time between batches, such as '1 minute'")
     stream.add_argument("--max-files", type=int, help="most files to take in one batch")
+
+    for reads_pages in (load, stream, command("repair-selectors", run_repair_selectors, "data")):
+        reads_pages.add_argument(
+            "--selectors", type=selectors_file, default=DEFAULT_SITE, help=selectors_file.__doc__
+        )
     return parser
 
 

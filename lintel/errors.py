@@ -13,6 +13,10 @@ class TableExistsError(LintelError):
     """The path of a table to be created already holds data."""
 
 
+class StaleVersionError(LintelError):
+    """A stream is behind its own tables, as happens when its checkpoint has been lost."""
+
+
 class UnreachableFolderError(LintelError):
     """A storage folder is missing, is not a folder, or cannot be reached."""
 

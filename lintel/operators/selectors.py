@@ -1,7 +1,8 @@
 """Describe what to take from a page, and where the listings site keeps it."""
 
+import json
 from collections.abc import Mapping
-from dataclasses import dataclass, field, replace
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
@@ -110,5 +111,18 @@ class SiteSelectors:
         lists = {name: Find(getattr(self, name), every=True) for name in CARD_LISTS}
         return {"id": Own("id"), **texts, **lists}
 
+    def to_json(self) -> str:
+        """The selectors as text that can be reviewed, edited and kept under version control."""
+        return json.dumps(asdict(self), indent=2)
+
+    @classmethod
+    def from_json(cls, text: str) -> "SiteSelectors":
+        """The inverse of :meth:`to_json`. Parts that the text leaves out keep their defaults."""
+        parts = {
+            name: Selector(part["tag"], tuple(part.get("classes", ())), part.get("test_id"))
+            for name, part in json.loads(text).items()
+        }
+        return cls(**parts)
+
 
 DEFAULT_SITE = SiteSelectors()

@@ -59,7 +59,7 @@ class Backfill:
     def record(self, dates: Sequence[date]) -> None:
         """Enter written dates in the ledger, with figures read back from what is stored."""
         these = F.col("snapshot_date").isin(list(dates))
-        stored = self.snapshots.read().where(these).select("snapshot_date")
+        stored = self.snapshots.read(dates).select("snapshot_date")
         inserted = self.lake.read_with_dates().select(
             F.col(BATCH_DATE).alias("snapshot_date"), "price", F.lit(True).alias("in_lake")
         )

@@ -60,19 +60,15 @@ def daily_load(
     ingested = read_crawls(pages.where(F.col("crawl_date").isin(dates)), site)
     to.quarantine.replace_dates(ingested.rejects, dates)
     listings = ingested.listings.withColumnRenamed("crawl_date", "snapshot_date")
+    placed = lookup(listings, searches.select("search_id", "area"), ["search_id"], "left")
+    to.snapshots.replace_dates(placed.fillna("unknown", ["area"]), dates)
 
-    def write_snapshots() -> DataFrame:
-        placed = lookup(listings, searches.select("search_id", "area"), ["search_id"], "left")
-        to.snapshots.replace_dates(placed.fillna("unknown", ["area"]), dates)
-        return to.snapshots.read().where(F.col("snapshot_date").isin(dates))
+    # Each later step reads what the one before it stored, so none repeats the others' work.
+    snapshots = to.snapshots.read(dates)
+    create_or_merge(to.lake, as_batches(snapshots))
+    lake = to.lake.read_with_dates()
+    to.warehouse.load_staging(lake)
 
-    def merge_and_stage() -> DataFrame:
-        create_or_merge(to.lake, as_batches(listings))
-        merged = to.lake.read_with_dates()
-        to.warehouse.load_staging(merged)
-        return merged
-
-    snapshots, lake = run_together(spark, write_snapshots, merge_and_stage)
     stored = (
         snapshots.drop(*to.snapshots.keys),
         lake.drop(BATCH_DATE),

@@ -25,8 +25,12 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths below ``folder`` that match a glob pattern, relative to the folder."""
     literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder.rstrip("/"))
     store, location = _resolve(spark, f"{literal}/{pattern}")
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(store.globStatus(location))
+    if not paths:
+        return []
+    # The paths leave the JVM as one string; fetching each would take a call of its own.
+    found = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0")
     depth = pattern.count("/") + 1
-    found = [status.getPath().toString() for status in store.globStatus(location) or ()]
     return sorted("/".join(path.split("/")[-depth:]) for path in found)
 
 

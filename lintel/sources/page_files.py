@@ -58,11 +58,13 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
         .options(recursiveFileLookup=True, pathGlobFilter="*.html")
         .load(folder)
     )
+    # Filters on values taken from the metadata column skip whole files without opening them.
+    path = F.col("_metadata.file_path")
     keys = [
-        F.regexp_extract("path", _PATH_PATTERN, group).cast(data_type).alias(name)
+        F.regexp_extract(path, _PATH_PATTERN, group).try_cast(data_type).alias(name)
         for group, (name, data_type) in enumerate(_PATH_KEYS.items(), start=1)
     ]
     written_at = F.convert_timezone(None, F.lit("UTC"), "modificationTime")
-    return files.where(F.col("path").rlike(_PATH_PATTERN)).select(
+    return files.where(path.rlike(_PATH_PATTERN)).select(
         *keys, written_at.alias("fetched_at"), F.col("content").cast("string").alias("html")
     )

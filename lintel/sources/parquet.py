@@ -1,6 +1,7 @@
 """How the library writes Parquet."""
 
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql.types import StructType
 
 # A row group is the least that a task can read. Listings repeat so much that one of the usual
 # 128 MB would hold gigabytes of rows.
@@ -14,3 +15,9 @@ def parquet_writer(rows: DataFrame) -> DataFrameWriter:
         "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
     }
     return rows.write.options(**options)
+
+
+def conformed(rows: DataFrame, schema: StructType | str) -> DataFrame:
+    """The schema's columns in its types. A missing or incompatible one fails before any write."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return rows.select(*schema.names).to(schema)

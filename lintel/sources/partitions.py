@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lintel.sources import filesystem
-from lintel.sources.parquet import parquet_writer
+from lintel.sources.parquet import conformed, parquet_writer
 
 # The characters that Spark writes as %XX in a folder name, and its name for an empty value.
 _ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
@@ -22,25 +22,25 @@ class DatedPartitions:
     def __init__(self, spark: SparkSession, path: str, columns: str, keys: Sequence[str]):
         self.spark = spark
         self.path = path
-        self.columns = StructType.fromDDL(columns)
         self.keys = tuple(keys)
+        key_columns = [f"{keys[0]} date", *[f"{key} string" for key in keys[1:]]]
+        self.schema = StructType.fromDDL(", ".join([columns, *key_columns]))
 
-    def read(self) -> DataFrame:
-        """All partitions. A filter on the keys reads only the matching folders."""
-        schema = StructType(list(self.columns)).add(self.keys[0], "date")
-        for key in self.keys[1:]:
-            schema.add(key, "string")
-        return self.spark.read.schema(schema).parquet(self.path).fillna("", list(self.keys))
+    def read(self, dates: Iterable[date] | None = None) -> DataFrame:
+        """All partitions, or those of some dates, in which case no other is even listed."""
+        folders = [self.path]
+        if dates is not None:
+            folders = [f"{self.path}/{name}" for name in self._date_folders(dates).values()]
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*folders).fillna("", list(self.keys))
 
     def stored_keys(self, dates: Iterable[date]) -> list[tuple]:
         """The partitions that exist for the dates, found from their folder names alone."""
-        levels = [f"/{key}=*" for key in self.keys[1:]]
+        deeper = "".join(f"/{key}=*" for key in self.keys[1:])
         return [
             (day, *map(_from_folder_name, folder.split("/")[1:]))
-            for day in dates
-            for folder in filesystem.matching(
-                self.spark, self.path, "".join([f"{self.keys[0]}={day}", *levels])
-            )
+            for day, name in self._date_folders(dates).items()
+            for folder in filesystem.matching(self.spark, self.path, name + deeper)
         ]
 
     def write(self, rows: DataFrame, covering: Iterable[Sequence] = ()) -> None:
@@ -50,14 +50,15 @@ class DatedPartitions:
         without rows is emptied, so a rerun that finds nothing leaves nothing stale.
         """
         covered = set(map(self._checked, covering))
+        rows = conformed(rows, self.schema)
         # One task per small partition gives it one file; a large one is split over several.
-        arranged = rows.select(*self.columns.names, *self.keys).hint("rebalance", *self.keys)
+        arranged = rows.hint("rebalance", *self.keys)
         writer = parquet_writer(arranged).option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode="overwrite", partitionBy=list(self.keys))
 
         if covered:
             filled = set(map(tuple, rows.select(*self.keys).distinct().collect()))
-            nothing = rows.select(*self.columns.names).limit(0)
+            nothing = rows.drop(*self.keys).limit(0)
             for key in covered - filled:
                 folder = "/".join(map(_to_folder_name, self.keys, key))
                 nothing.write.mode("overwrite").parquet(f"{self.path}/{folder}")
@@ -66,6 +67,11 @@ class DatedPartitions:
         """Make the rows the whole content of the dates, emptying partitions they no longer fill."""
         self.write(rows, covering=self.stored_keys(dates))
 
+    def _date_folders(self, dates: Iterable[date]) -> dict[date, str]:
+        stored = set(filesystem.matching(self.spark, self.path, f"{self.keys[0]}=*"))
+        names = {day: _to_folder_name(self.keys[0], day) for day in dates}
+        return {day: name for day, name in names.items() if name in stored}
+
     def _checked(self, key: Sequence) -> tuple:
         """A key that could never equal a row's would get a partition emptied that has rows."""
         if len(key) != len(self.keys) or type(key[0]) is not date:

@@ -19,12 +19,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from lintel.errors import TableExistsError, TableNotFoundError
+from lintel.errors import StaleVersionError, TableExistsError, TableNotFoundError
 from lintel.operators.picks import last_per_key
 from lintel.sources import filesystem
-from lintel.sources.parquet import parquet_writer
+from lintel.sources.parquet import conformed, parquet_writer
 
-_COMMIT_FOLDER = re.compile(r"commit=(\d+)-(\d+)-(full|append)(?:/|$)")
+_COMMIT_FOLDER = re.compile(r"commit=(\d+)-(\d+)-(full|append)")
 
 
 class Commit(NamedTuple):
@@ -52,20 +52,20 @@ class Table:
     schema: StructType | str | None = None
     partition_by: Sequence[str] = ()
 
-    def exists(self, before: int | None = None) -> bool:
+    def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self.commits(before))
+        return any(map(self._is_finished, reversed(self._started())))
 
     def commits(self, before: int | None = None) -> list[Commit]:
         """The commits that make up the table, oldest first."""
-        finished = {commit.version: commit for commit in self._list("commit=*/_SUCCESS")}
         live: list[Commit] = []
-        for commit in finished.values():
-            if before is None or commit.version < before:
-                if commit.kind == "full":
-                    live.clear()
+        for commit in reversed(self._started()):
+            if (before is None or commit.version < before) and self._is_finished(commit):
                 live.append(commit)
-        return live
+                before = commit.version
+                if commit.kind == "full":
+                    break
+        return live[::-1]
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table's rows, now or as they stood before a version was written."""
@@ -84,7 +84,7 @@ class Table:
         reader = self.spark.read.option("basePath", self.path)
         if self.schema is not None:
             reader = reader.schema(self.schema)
-        return reader.parquet(*[f"{self.path}/{commit.folder}" for commit in commits])
+        return reader.parquet(*map(self._folder, commits))
 
     def create(self, rows: DataFrame) -> Commit:
         """Store the rows as a new table; fail if there is one already."""
@@ -102,26 +102,34 @@ class Table:
 
     def size_bytes(self) -> int:
         """The stored size of the current rows."""
-        folders = [f"{self.path}/{commit.folder}" for commit in self.commits()]
+        folders = map(self._folder, self.commits())
         return sum(filesystem.size_bytes(self.spark, folder) for folder in folders)
 
     def expired_folders(self) -> list[str]:
         """Replaced and abandoned commits, which can go once no job is still reading them."""
         live = self.commits()
-        older = [commit for commit in self._list("commit=*") if live and commit < live[-1]]
-        return [f"{self.path}/{commit.folder}" for commit in older if commit not in live]
+        older = {commit for commit in self._started() if live and commit < live[-1]}
+        return [self._folder(commit) for commit in sorted(older - set(live))]
+
+    def _folder(self, commit: Commit) -> str:
+        return f"{self.path}/{commit.folder}"
+
+    def _started(self) -> list[Commit]:
+        names = filesystem.matching(self.spark, self.path, "commit=*")
+        matches = filter(None, map(_COMMIT_FOLDER.fullmatch, names))
+        return sorted(Commit(int(match[1]), int(match[2]), match[3]) for match in matches)
 
-    def _list(self, pattern: str) -> list[Commit]:
-        matches = map(_COMMIT_FOLDER.match, filesystem.matching(self.spark, self.path, pattern))
-        return sorted(Commit(int(match[1]), int(match[2]), match[3]) for match in matches if match)
+    def _is_finished(self, commit: Commit) -> bool:
+        return filesystem.is_file(self.spark, f"{self._folder(commit)}/_SUCCESS")
 
     def _write(self, rows: DataFrame, kind: str, version: int | None) -> Commit:
-        started = self._list("commit=*")
-        if version is None:
-            version = started[-1].version + 1 if started else 0
-        attempts = [commit.attempt for commit in started if commit.version == version]
-        commit = Commit(version, max(attempts, default=-1) + 1, kind)
-        parquet_writer(rows).partitionBy(*self.partition_by).parquet(f"{self.path}/{commit.folder}")
+        last = max(self._started(), default=Commit(-1, 0, kind))
+        version = last.version + 1 if version is None else version
+        if version < last.version:
+            raise StaleVersionError(f"{self.path} is at version {last.version}, past {version}")
+        commit = Commit(version, last.attempt + 1 if version == last.version else 0, kind)
+        rows = rows if self.schema is None else conformed(rows, self.schema)
+        parquet_writer(rows).partitionBy(*self.partition_by).parquet(self._folder(commit))
         return commit
 
 

@@ -24,7 +24,8 @@ def replay(job: StreamJob, history: DataFrame, inbox: str, deliveries: int = 3)
     writer.partitionBy("delivery").parquet(waiting)
 
     filesystem.make_folder(job.spark, inbox)
-    for name in sorted(filesystem.matching(job.spark, waiting, "delivery=*"), key=len):
-        filesystem.move(job.spark, f"{waiting}/{name}", f"{inbox}/{name.replace('=', '-')}")
-        job.catch_up(job.read_inbox(inbox))
+    for n in range(deliveries + 1):
+        if filesystem.is_folder(job.spark, f"{waiting}/delivery={n}"):
+            filesystem.move(job.spark, f"{waiting}/delivery={n}", f"{inbox}/history-{n}")
+            job.catch_up(job.read_inbox(inbox))
     return job.result()

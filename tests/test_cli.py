@@ -1,9 +1,12 @@
 """The command line, from saved pages to a promoted warehouse."""
 
+from dataclasses import replace
+
 import pytest
 
 from lintel.catalog import all_queries
 from lintel.cli import main
+from lintel.operators.selectors import DEFAULT_SITE, SiteSelectors, by_class
 from lintel.sources.lake import Lake
 from lintel.sources.page_files import save_pages
 from tests.support.builders import (
@@ -78,6 +81,13 @@ def test_a_stream_carries_on_from_a_backfill(spark, run, tmp_path):
     assert_same_rows(Lake(spark, str(tmp_path / "lake")).read().select("price"), [(3,), (2,)])
 
 
+def test_printed_selectors_can_be_passed_back(run, tmp_path, capsys):
+    (tmp_path / "selectors").write_text('{"card": {"tag": "article", "classes": ["tile"]}}')
+    run("repair-selectors", "data", "selectors")
+    expected = replace(DEFAULT_SITE, card=by_class("article", "tile"))
+    assert SiteSelectors.from_json(capsys.readouterr().out) == expected
+
+
 def test_a_missing_lake_ends_the_command_with_a_message(run):
     with pytest.raises(SystemExit, match="no table at"):
         run("compact", "lake")

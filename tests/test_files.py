@@ -22,7 +22,7 @@ def backdate(path):
 
 
 def test_pages_survive_the_round_trip_byte_for_byte(spark, tmp_path):
-    contents = ["﻿ a\r\nb\n", "é🏡\x00", "same", "same", "line\n" * 500_000]
+    contents = ["\ufeff a\r\nb\n", "é🏡\x00", "same", "same", "line\n" * 500_000]
     pages = pages_frame(spark, *[fetch(html, page_no=-1) for html in [*contents, "", None]])
     folder = tmp_path / "saved pages"
 
@@ -36,6 +36,13 @@ def test_pages_survive_the_round_trip_byte_for_byte(spark, tmp_path):
     assert_same_rows(read_page_files(spark, str(folder)), expected)
 
 
+def test_a_filter_on_the_date_opens_no_other_file(spark, tmp_path):
+    save_pages(pages_frame(spark, fetch("first"), fetch("second", on=1)), str(tmp_path))
+    pages = read_page_files(spark, str(tmp_path))
+    (tmp_path / "2024-02-05" / "1_1_1.html").unlink()
+    assert_same_rows(pages.where(pages.crawl_date == day(1)).select("html"), [("second",)])
+
+
 def test_the_inventory_has_every_file_at_any_depth_even_empty_ones(spark, tmp_path):
     sizes = {"top.json": 3, "a/empty.parquet": 0, "a/b c/é/deep (copy)": 7}
     for key, size in {**sizes, "a/_SUCCESS": 0, "a/.empty.parquet.crc": 8}.items():

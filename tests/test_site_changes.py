@@ -3,9 +3,15 @@
 from collections import defaultdict
 
 from lintel.audits import queries
-from lintel.audits.site_changes import field_evidence, infer_classes, recover_fields, repaired_site
+from lintel.audits.site_changes import (
+    field_evidence,
+    infer_classes,
+    infer_site,
+    recover_fields,
+    repaired_site,
+)
 from lintel.operators.pages import cut_into_cards
-from lintel.operators.selectors import CARD_FIELDS, DEFAULT_SITE
+from lintel.operators.selectors import CARD_FIELDS, DEFAULT_SITE, SiteSelectors
 from tests.support import plain
 from tests.support.builders import card_html, fetch, page_html, pages_frame
 from tests.support.compare import assert_same_rows, table_rows
@@ -69,7 +75,16 @@ def test_repaired_selectors_read_renamed_pages_as_the_old_ones_read_the_old(spar
 
 def test_nothing_is_inferred_while_the_site_is_unchanged(spark):
     pages = pages_frame(spark, fetch(results_page({})), fetch(results_page({}), on=1))
-    assert repaired_site(infer_classes(field_evidence(pages))) == DEFAULT_SITE
+    assert infer_site(pages) == DEFAULT_SITE
+
+
+def test_a_renamed_card_is_found_first_and_then_its_fields(spark):
+    redesign = results_page({**RENAMED, "dkr2t82": "tile"})
+    pages = pages_frame(spark, fetch(results_page({})), fetch(redesign, on=1))
+    site = SiteSelectors.from_json(infer_site(pages).to_json())
+    assert site.card.classes == ("dkr2t82", "tile")
+    cards = cut_into_cards(pages.select("html"), site)
+    assert_same_rows(cards, plain.page_cards(results_page({})) * 2)
 
 
 def test_repair_recovers_the_fields_that_went_missing_on_the_last_date(spark, sample_dir):

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from lintel.errors import TableExistsError, TableNotFoundError
+from lintel.errors import StaleVersionError, TableExistsError, TableNotFoundError
 from lintel.operators.merge import ON_ID_AND_PRICE
 from lintel.schema import STORED_COLUMNS
 from lintel.sources.lake import Compaction, Lake
@@ -55,6 +55,16 @@ def test_a_version_written_twice_counts_once(spark, tmp_path):
     assert ids(table.read()) == [0, 1]
     assert ids(table.read(before=1)) == [0]
     assert ids(table.read_or_empty(before=0)) == []
+    with pytest.raises(StaleVersionError):
+        table.append(spark.range(1), version=0)
+
+
+def test_rows_of_the_wrong_shape_are_refused_before_anything_is_written(spark, tmp_path):
+    table = Table(spark, str(tmp_path), "id bigint, note string")
+    for columns in (["id"], ["'one' AS id", "'' AS note"]):
+        with pytest.raises(PySparkException):
+            table.append(spark.range(1).selectExpr(*columns))
+    assert not list(tmp_path.iterdir())
 
 
 def test_upserts_keep_the_newest_row_across_folds_and_repeats(spark, tmp_path):
@@ -140,6 +150,8 @@ def test_a_rerun_replaces_or_clears_only_its_own_snapshot(spark, tmp_path, area)
 
     snapshots.write(sightings_frame(spark), covering=[(day(0), area)])
     assert_same_rows(snapshots.read(), others)
+    assert_same_rows(snapshots.read([day(1), day(2)]), others[1:])
+    assert_same_rows(snapshots.read([day(2)]), [])
 
 
 @pytest.mark.parametrize("key", [(), (day(0),), ("2024-02-05", "north")])
