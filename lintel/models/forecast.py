@@ -21,7 +21,7 @@ from lintel.sources.scratch import materialize
 _PRIOR_SPREADS = np.array([0.05, 0.02, 0.02])
 # The spread of one listing's log price, which counts as one month's evidence on the real one.
 _PRIOR_NOISE = 0.5
-# Far-off months that hold no more than this share of all prices are mistyped years.
+# Final months that together hold no more than this share of all prices are mistyped dates.
 _STRAY_SHARE = 0.001
 
 
@@ -63,12 +63,20 @@ def price_forecast(listings: DataFrame, months_ahead: int = 6, coverage: float =
 
 
 def _history(listings: DataFrame) -> DataFrame:
-    """The monthly medians, with their logarithm ``y``, without stray months at either end."""
-    months = materialize(monthly_prices(listings), "history")
-    day = F.unix_date("month_start")
-    ends = F.percentile(day, [_STRAY_SHARE, 1 - _STRAY_SHARE], F.col("n_prices"))
-    first, last = months.agg(ends).first()[0] or (0, 0)
-    return months.where(day.between(first - 31, last + 31)).withColumn("y", F.log("median_price"))
+    """The monthly medians, with their logarithm ``y``, without the months of mistyped dates."""
+    medians, month = materialize(monthly_prices(listings), "history"), month_number("month_start")
+    volumes = sorted(medians.groupBy(month).agg(F.sum("n_prices")).collect())
+    if volumes:
+        medians = medians.where(month.between(*_main_span(np.array(volumes))))
+    return medians.withColumn("y", F.log("median_price"))
+
+
+def _main_span(volumes: np.ndarray) -> tuple[int, int]:
+    """From rows of month and count: the busiest run without a year's gap, less its thin end."""
+    runs = np.split(volumes, np.flatnonzero(np.diff(volumes[:, 0]) > 12) + 1)
+    months, counts = max(runs, key=lambda run: run[:, 1].sum()).T
+    last = np.searchsorted(counts.cumsum(), (1 - _STRAY_SHARE) * counts.sum())
+    return int(months[0]), int(months[last])
 
 
 def _calendar_terms() -> list[Column]:

@@ -15,7 +15,7 @@ from lintel.models.places import PLACE, PlaceEffects, with_place
 from lintel.operators.sightings import first_sightings, priced
 from lintel.schema import LISTING_COLUMNS
 from lintel.sources.inputs import use_all_cores
-from lintel.sources.scratch import cached, materialize
+from lintel.sources.scratch import materialize, materialized
 
 # A trait's weight is pulled to zero as hard as by this many listings that show no effect.
 _PRIOR_LISTINGS = 3
@@ -67,7 +67,8 @@ class PriceModel:
             solver="normal",
         )
         encoded = rough.apply(encoder.transform(use_all_cores(rows)).drop("traits"))
-        with cached(encoded.withColumn("label", F.col("level") - F.col("place_effect"))) as rows:
+        label = F.col("level") - F.col("place_effect")
+        with materialized(encoded.withColumn("label", label), "features") as rows:
             weights = learner.fit(rows)
             residual = F.col("level") - F.col("prediction")
             places = PlaceEffects.fit(weights.transform(rows).withColumn("residual", residual))

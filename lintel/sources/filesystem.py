@@ -1,6 +1,7 @@
 """The few questions about folders that DataFrame readers and writers cannot answer."""
 
 import re
+import uuid
 
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
@@ -65,12 +66,20 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot move {source} to {target}")
 
 
-def make_temporary(spark: SparkSession, path: str) -> None:
-    """Make a new folder that goes away when the application ends."""
-    store, location = _resolve(spark, path)
-    if store.exists(location) or not store.mkdirs(location):
-        raise FileExistsError(f"cannot make a new folder at {path}")
-    store.deleteOnExit(location)
+class TemporaryFolder:
+    """A folder made here and now, under a name of its own. No other kind is ever deleted."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+        self._store, self._location = _resolve(spark, self.path)
+        if not self._store.mkdirs(self._location):
+            raise OSError(f"cannot make a folder at {self.path}")
+        self._store.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Delete the folder now, rather than when the application ends."""
+        self._store.delete(self._location, True)
+        self._store.cancelDeleteOnExit(self._location)
 
 
 def open_store(uri: str) -> tuple[arrow_fs.FileSystem, str]:

@@ -1,14 +1,13 @@
 """Working space in the cluster's shared folder, where results outlive any executor."""
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lintel.errors import NoSharedFolderError
-from lintel.sources import filesystem
+from lintel.sources.filesystem import TemporaryFolder
 from lintel.sources.parquet import parquet_writer
 
 
@@ -26,9 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder in the shared folder. It lasts as long as the application."""
-    folder = f"{shared_folder(spark)}/lintel-{purpose}-{uuid.uuid4().hex}"
-    filesystem.make_temporary(spark, folder)
-    return folder
+    return _new_folder(spark, purpose).path
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -37,16 +34,23 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage like a reliable checkpoint. Being Parquet, it also lets each later
     reader skip the columns it does not need, and tells the planner the rows' real size.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, purpose)}/rows"
-    parquet_writer(rows).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_folder(rows.sparkSession, purpose))
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows for several writes in a row. Lost partitions are recomputed from lineage."""
+def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """:func:`materialize` for the length of a ``with`` block, so that a stream leaves no pile."""
+    folder = _new_folder(rows.sparkSession, purpose)
     try:
-        yield rows.persist()
+        yield _store(rows, folder.path)
     finally:
-        rows.unpersist()
+        folder.remove()
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
+    return TemporaryFolder(spark, shared_folder(spark), f"lintel-{purpose}")
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    parquet_writer(rows).parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")

@@ -10,7 +10,7 @@ from lintel.operators.pages import check_pages, explode_cards, parse_pages
 from lintel.operators.selectors import DEFAULT_SITE, SiteSelectors
 from lintel.schema import STORED_COLUMNS, listing_ddl
 from lintel.sources.inputs import use_all_cores
-from lintel.sources.scratch import cached
+from lintel.sources.scratch import materialized
 from lintel.sources.tables import KeyedTable
 from lintel.streaming.job import StreamJob
 
@@ -50,7 +50,7 @@ class PageIngest(PageJob):
             .withColumn("error", F.coalesce("page_error", "error"))
             .select("fetch_id", "card_pos", *STORED_COLUMNS, "error")
         )
-        with cached(outcomes) as judged:
+        with materialized(outcomes, "cards") as judged:
             self.listings.append(accepted_cards(judged).drop("error"), batch_id)
             rejects = rejected(judged).select("fetch_id", "card_pos", "id", "error")
             self.quarantine.append(rejects, batch_id)

@@ -10,7 +10,7 @@ from lintel.operators.lookup import lookup
 from lintel.operators.picks import first_per_key
 from lintel.operators.sightings import ARRIVAL_ORDER, priced
 from lintel.schema import INPUT_SCHEMAS
-from lintel.sources.scratch import cached
+from lintel.sources.scratch import materialized
 from lintel.sources.tables import KeyedTable
 from lintel.streaming.job import StreamJob
 
@@ -142,7 +142,7 @@ class PriceDropAlerts(StreamJob):
         # A new low is also one within any part of its listing's prices, and few prices are.
         # So a listing with very many is thinned out by several tasks before one task sees it.
         thinned = _new_lows(offers, ["id", F.pmod(F.xxhash64("price"), F.lit(self.salts))])
-        with cached(_new_lows(thinned, ["id"])) as lows:
+        with materialized(_new_lows(thinned, ["id"]), "lows") as lows:
             drop_share = (F.col("previous_low") - F.col("price")) / F.col("previous_low")
             alerts = lows.dropna(subset=["previous_low"]).withColumn("drop_share", drop_share)
             self.alerts.append(alerts.drop("landed_at", "low"), batch_id)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lintel.operators.cards import rejected
 from lintel.operators.records import RECORD_ERRORS, conform_records
 from lintel.schema import STORED_COLUMNS, listing_ddl
-from lintel.sources.scratch import cached
+from lintel.sources.scratch import materialized
 from lintel.streaming.job import StreamJob
 
 _ENVELOPE = ("record_id", "search_id", "received_at", "received_date")
@@ -36,7 +36,7 @@ class RecordLoad(StreamJob):
         since, until = batch.agg(F.min("received_date"), F.max("received_date")).first()
         seen = self._stored(before=batch_id).where(F.col("received_date").between(since, until))
         fresh = batch.distinct().join(seen.select("record_id"), "record_id", "left_anti")
-        with cached(conform_records(fresh)) as records:
+        with materialized(conform_records(fresh), "records") as records:
             accepted = records.where(F.col("error").isNull())
             self.listings.append(accepted.select(*_ENVELOPE, *STORED_COLUMNS), batch_id)
             rejects = rejected(records).select(*_ENVELOPE, "payload", "error")

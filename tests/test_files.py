@@ -2,6 +2,7 @@
 
 import os
 from datetime import UTC, datetime
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -9,7 +10,7 @@ import pytest
 from lintel.errors import NoSharedFolderError, UnreachableFolderError
 from lintel.sources.objects import list_objects
 from lintel.sources.page_files import read_page_files, save_pages
-from lintel.sources.scratch import materialize, shared_folder
+from lintel.sources.scratch import materialize, materialized, shared_folder
 from tests.support.builders import day, fetch, pages_frame
 from tests.support.compare import assert_same_rows
 
@@ -67,6 +68,14 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in files)
 
 
+def test_a_table_for_one_block_is_gone_afterwards(spark):
+    with materialized(spark.range(3), "numbers") as rows:
+        files = [Path(path.removeprefix("file://")) for path in rows.inputFiles()]
+        assert rows.count() == 3
+        assert all(path.exists() for path in files)
+    assert not any(path.exists() for path in files)
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="spark://cluster.example:7077", getCheckpointDir=lambda: None)
     with pytest.raises(NoSharedFolderError):

@@ -267,7 +267,7 @@ def test_risk_does_not_look_at_later_sightings(spark):
     assert cuts.risk == holds.risk
 
 
-def test_forecast_finds_a_trend_and_a_cycle_despite_a_mistyped_year(spark):
+def test_forecast_finds_a_trend_and_a_cycle_despite_mistyped_dates(spark):
     rng = random.Random(3)
 
     def true_price(bedrooms, year, month):
@@ -286,9 +286,9 @@ def test_forecast_finds_a_trend_and_a_cycle_despite_a_mistyped_year(spark):
         for bedrooms in (1, 2, 3)
         for n in range(60)
     ]
-    found = price_forecast(
-        listings_frame(spark, *rows, listing("slip", listed_date="2203-01-01"))
-    ).collect()
+    rows += [listing("slip", listed_date=typed) for typed in ("2203-01-01", "2024-11-01")]
+    rows += [listing(f"undated{n}", listed_date="9999-12-31") for n in range(100)]
+    found = price_forecast(listings_frame(spark, *rows)).collect()
 
     assert sorted(row[:2] for row in found) == [
         (size, date(2024, n, 1)) for size in (1, 2, 3) for n in range(1, 7)
