@@ -4,6 +4,7 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -19,6 +20,7 @@ from lintel.sources.inputs import read_input, read_pages, read_sightings
 from lintel.sources.lake import Lake
 from lintel.sources.page_files import read_page_files
 from lintel.sources.snapshots import DatedRejects, Snapshots
+from lintel.sources.tables import Table
 from lintel.sources.warehouse import Warehouse
 from lintel.streaming.listings import CurrentListings, LakeMerge, ListingSpells
 from lintel.streaming.pages import CrawlStatus, PageIngest, PageJob
@@ -36,6 +38,13 @@ STREAMS = {
     "rolling-prices": RollingPrices,
     "price-drop-alerts": PriceDropAlerts,
 }
+STORES = {
+    "table": Table,
+    "snapshots": Snapshots,
+    "backfill-snapshots": partial(Snapshots, by_area=False),
+    "rejects": DatedRejects,
+    "warehouse": Warehouse,
+}
 
 _LOCATIONS = {
     "data": "folder with the input tables, each as <name>.parquet",
@@ -48,6 +57,7 @@ _LOCATIONS = {
     "prefix": "folder of the Parquet files to load",
     "inbox": "folder in which the stream's Parquet files land",
     "folder": "folder of the job's checkpoint and tables",
+    "path": "where it is stored; the lake is a table",
 }
 
 
@@ -90,10 +100,14 @@ def run_import_lake(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def run_compact(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Rewrite the lake into few files without copies, and list the folders it no longer needs."""
-    lake = Lake(spark, options.lake)
-    lake.compact()
-    print(*lake.table.expired_folders(), sep="\n")
+    """Rewrite the lake into few files without exact copies."""
+    Lake(spark, options.lake).compact()
+
+
+def run_expired(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the folders that reruns have replaced, for an operator to archive or delete."""
+    for folder in STORES[options.kind](spark, options.path).expired_folders():
+        print(folder)
 
 
 def run_bulk_copy(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -173,6 +187,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("compact", run_compact, "lake")
     command("bulk-copy", run_bulk_copy, "prefix", "warehouse")
     command("promote", run_promote, "warehouse")
+    command("expired", run_expired, "path").add_argument("kind", choices=STORES)
 
     stream = command("stream", run_stream, "inbox", "folder")
     stream.add_argument("name", choices=STREAMS)

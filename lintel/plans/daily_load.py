@@ -54,10 +54,11 @@ def daily_load(
     pages, reads the lake and reloads staging once rather than seven times.
     """
     spark = pages.sparkSession
-    if dates is None:
-        dates = [row.crawl_date for row in pages.select("crawl_date").distinct().collect()]
-    dates = sorted(set(dates))
-    ingested = read_crawls(pages.where(F.col("crawl_date").isin(dates)), site)
+    if dates is not None:
+        pages = pages.where(F.col("crawl_date").isin(list(dates)))
+    ingested = read_crawls(pages, site)
+    # A date without any page was not crawled again, so it keeps the snapshots that it has.
+    dates = sorted(day for (day,) in ingested.chains.select("crawl_date").distinct().collect())
     to.quarantine.replace_dates(ingested.rejects, dates)
     listings = ingested.listings.withColumnRenamed("crawl_date", "snapshot_date")
     placed = lookup(listings, searches.select("search_id", "area"), ["search_id"], "left")

@@ -1,19 +1,24 @@
-"""Plain Parquet folders in which a rerun replaces its own partitions and no others."""
+"""Parquet folders by date, in which a rerun replaces its own partitions and no others.
 
-import re
+Each write puts its files in a ``run`` folder inside every partition that it fills::
+
+    <path>/snapshot_date=2024-02-05/area=north/run=<id>/
+
+A small table of which run is current for which partition is updated afterwards. All of a
+write's partitions therefore change at once, and a bad rerun destroys nothing.
+"""
+
+import uuid
 from collections.abc import Iterable, Sequence
 from datetime import date
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lintel.sources import filesystem
 from lintel.sources.parquet import conformed, parquet_writer
-
-# The characters that Spark writes as %XX in a folder name, and its name for an empty value.
-_ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
-_EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
+from lintel.sources.tables import KeyedTable, Table
 
 
 class DatedPartitions:
@@ -23,25 +28,14 @@ class DatedPartitions:
         self.spark = spark
         self.path = path
         self.keys = tuple(keys)
-        key_columns = [f"{keys[0]} date", *[f"{key} string" for key in keys[1:]]]
-        self.schema = StructType.fromDDL(", ".join([columns, *key_columns]))
+        self._key_schema = ", ".join([f"{keys[0]} date", *[f"{key} string" for key in keys[1:]]])
+        self._schema = f"{columns}, {self._key_schema}, run string"
+        runs = Table(spark, f"{path}/_current", f"{self._key_schema}, run string")
+        self._current = KeyedTable(runs, keys)
 
-    def read(self, dates: Iterable[date] | None = None) -> DataFrame:
+    def read(self, dates: Sequence[date] | None = None) -> DataFrame:
         """All partitions, or those of some dates, in which case no other is even listed."""
-        folders = [self.path]
-        if dates is not None:
-            folders = [f"{self.path}/{name}" for name in self._date_folders(dates).values()]
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*folders).fillna("", list(self.keys))
-
-    def stored_keys(self, dates: Iterable[date]) -> list[tuple]:
-        """The partitions that exist for the dates, found from their folder names alone."""
-        deeper = "".join(f"/{key}=*" for key in self.keys[1:])
-        return [
-            (day, *map(_from_folder_name, folder.split("/")[1:]))
-            for day, name in self._date_folders(dates).items()
-            for folder in filesystem.matching(self.spark, self.path, name + deeper)
-        ]
+        return self._all_runs(dates).where(self._is_current(dates)).drop("run")
 
     def write(self, rows: DataFrame, covering: Iterable[Sequence] = ()) -> None:
         """Replace the partitions that the rows belong to, and leave all others as they are.
@@ -49,41 +43,45 @@ class DatedPartitions:
         ``covering`` lists the keys of the partitions that this run stands for. Any of those
         without rows is emptied, so a rerun that finds nothing leaves nothing stale.
         """
-        covered = set(map(self._checked, covering))
-        rows = conformed(rows, self.schema)
-        # One task per small partition gives it one file; a large one is split over several.
-        arranged = rows.hint("rebalance", *self.keys)
-        writer = parquet_writer(arranged).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite", partitionBy=list(self.keys))
-
-        if covered:
-            filled = set(map(tuple, rows.select(*self.keys).distinct().collect()))
-            nothing = rows.drop(*self.keys).limit(0)
-            for key in covered - filled:
-                folder = "/".join(map(_to_folder_name, self.keys, key))
-                nothing.write.mode("overwrite").parquet(f"{self.path}/{folder}")
-
-    def replace_dates(self, rows: DataFrame, dates: Iterable[date]) -> None:
+        keys = list(map(tuple, covering))
+        self._write(rows, self.spark.createDataFrame(keys, self._key_schema) if keys else None)
+
+    def replace_dates(self, rows: DataFrame, dates: Sequence[date]) -> None:
         """Make the rows the whole content of the dates, emptying partitions they no longer fill."""
-        self.write(rows, covering=self.stored_keys(dates))
+        self._write(rows, self._current_runs(dates).select(*self.keys))
 
-    def _date_folders(self, dates: Iterable[date]) -> dict[date, str]:
-        stored = set(filesystem.matching(self.spark, self.path, f"{self.keys[0]}=*"))
-        names = {day: _to_folder_name(self.keys[0], day) for day in dates}
-        return {day: name for day, name in names.items() if name in stored}
+    def expired_folders(self) -> list[str]:
+        """The folders of replaced and abandoned runs. Ask only while nothing is being written."""
+        folder = F.regexp_replace(F.input_file_name(), "/[^/]*$", "")
+        expired = self._all_runs().where(~self._is_current()).select(folder).distinct()
+        return sorted(unquote(name) for (name,) in expired.collect())
 
-    def _checked(self, key: Sequence) -> tuple:
-        """A key that could never equal a row's would get a partition emptied that has rows."""
-        if len(key) != len(self.keys) or type(key[0]) is not date:
-            raise ValueError(f"expected values for {self.keys}, starting with a date: {key!r}")
-        return (key[0], *map(str, key[1:]))
+    def _write(self, rows: DataFrame, covered: DataFrame | None) -> None:
+        run = F.lit(uuid.uuid4().hex)
+        rows = conformed(rows.withColumn("run", run), self._schema).fillna("", list(self.keys))
+        # One task per small partition gives it one file; a large one is split over several.
+        writer = parquet_writer(rows.hint("rebalance", *self.keys))
+        writer.parquet(self.path, mode="append", partitionBy=[*self.keys, "run"])
 
+        keys = rows.select(*self.keys)
+        keys = keys if covered is None else keys.union(covered)
+        self._current.upsert(keys.distinct().withColumn("run", run))
 
-def _to_folder_name(key: str, value: object) -> str:
-    escaped = _ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", str(value))
-    return f"{key}={escaped or _EMPTY_VALUE}"
+    def _all_runs(self, dates: Sequence[date] | None = None) -> DataFrame:
+        folders = [self.path]
+        if dates is not None:
+            wanted = {f"{self.keys[0]}={day}" for day in dates}
+            stored = filesystem.matching(self.spark, self.path, f"{self.keys[0]}=*")
+            folders = [f"{self.path}/{name}" for name in stored if name in wanted]
+        reader = self.spark.read.schema(self._schema).option("basePath", self.path)
+        # An empty text has no folder name of its own, and comes back as null.
+        return reader.parquet(*folders).fillna("", list(self.keys))
 
+    def _current_runs(self, dates: Sequence[date] | None) -> DataFrame:
+        runs = self._current.read()
+        return runs if dates is None else runs.where(F.col(self.keys[0]).isin(list(dates)))
 
-def _from_folder_name(name: str) -> str:
-    escaped = name.partition("=")[2]
-    return "" if escaped == _EMPTY_VALUE else unquote(escaped)
+    def _is_current(self, dates: Sequence[date] | None = None) -> Column:
+        """A filter on folder names, with one value per partition, so old files are never opened."""
+        label = F.concat_ws("/", "run", *self.keys)
+        return label.isin([name for (name,) in self._current_runs(dates).select(label).collect()])

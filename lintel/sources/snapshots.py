@@ -1,7 +1,5 @@
 """Dated snapshots: each batch as it was received, and the rejects that go with it."""
 
-from collections.abc import Iterable, Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from lintel.operators.merge import with_finger_print
@@ -10,15 +8,14 @@ from lintel.sources.partitions import DatedPartitions
 
 
 class Snapshots(DatedPartitions):
-    """Stored listings, in a folder for each ``snapshot_date`` and, if ``by_area``, each area."""
+    """Listings, fingerprinted as they are stored, by ``snapshot_date`` and optionally by area."""
 
     def __init__(self, spark: SparkSession, path: str, by_area: bool = True):
         keys = ["snapshot_date", "area"] if by_area else ["snapshot_date"]
         super().__init__(spark, path, listing_ddl(), keys)
 
-    def write(self, rows: DataFrame, covering: Iterable[Sequence] = ()) -> None:
-        """Fingerprint the listings, and replace the snapshots that they belong to."""
-        super().write(with_finger_print(rows), covering)
+    def _write(self, rows: DataFrame, covered: DataFrame | None) -> None:
+        super()._write(with_finger_print(rows), covered)
 
 
 class DatedRejects(DatedPartitions):

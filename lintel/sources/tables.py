@@ -141,7 +141,7 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key, kept current by a stream's upserts.
+    """A table with one row per key, kept current by upserts.
 
     An upsert writes only the changed rows, and readers take each key's newest. After
     ``fold_after`` commits the table is rewritten as one, which bounds the work of a read.
@@ -165,8 +165,8 @@ class KeyedTable:
         values = [name for name in versions.columns if name not in (*self.keys, "commit")]
         return last_per_key(versions, self.keys, ["commit"], values)
 
-    def upsert(self, changes: DataFrame, version: int) -> None:
-        """Store ``changes``, which holds at most one row per key, as the given version."""
+    def upsert(self, changes: DataFrame, version: int | None = None) -> None:
+        """Store ``changes``, which holds at most one row per key."""
         self.table.append(changes, version)
         if len(self.table.commits()) > self.fold_after:
             self.table.replace(self.read(), version)

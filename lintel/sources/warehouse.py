@@ -54,7 +54,7 @@ class Warehouse:
         """Create the typed table unless the catalog has it. An existing one is not touched."""
         if self.spark.catalog.tableExists(name):
             return
-        folder = self._current_folder(name)
+        folder = self.folder(name)
         filesystem.make_folder(self.spark, folder)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({_COLUMNS}) "
@@ -88,18 +88,29 @@ class Warehouse:
             F.lit(rows.columns).alias("column_names"),
         )
 
-    def insert(self, name: str, listings: DataFrame, replace: bool = False) -> None:
-        """Write the listings that fit into a table. Texts are checked in bytes, and never cut."""
-        fitting = fitting_rows(listings.select(*STORED_COLUMNS))
-        fitting.write.insertInto(name, overwrite=replace)
+    def insert(self, name: str, listings: DataFrame) -> None:
+        """Append the listings that fit to a table. Texts are checked in bytes, and never cut."""
+        fitting_rows(listings.select(*STORED_COLUMNS)).write.insertInto(name)
+
+    def replace(self, name: str, listings: DataFrame) -> None:
+        """Make the listings that fit the whole content of a table. They may come from it.
+
+        They are written beside the old files and the catalog is then pointed at them, so the
+        table is whole at every moment.
+        """
+        self._files(name).replace(fitting_rows(listings))
+        self.spark.sql(
+            "ALTER TABLE IDENTIFIER(:name) SET LOCATION :folder",
+            args={"name": name, "folder": self.folder(name)},
+        )
 
     def load_staging(self, listings: DataFrame) -> None:
         """Replace staging by the listings that fit, and the quarantine by the others."""
         self.ensure()
         run_together(
             self.spark,
-            lambda: self.insert(self.staging, listings, replace=True),
-            lambda: self.quarantine.replace(over_long_rows(listings.select(*STORED_COLUMNS))),
+            lambda: self.replace(self.staging, listings),
+            lambda: self.quarantine.replace(over_long_rows(listings)),
         )
 
     def bulk_copy(self, prefix: str) -> None:
@@ -110,29 +121,33 @@ class Warehouse:
         self.insert(self.staging, listings)
 
     def promote(self) -> None:
-        """Upsert staging into production: its rows replace all that share their fingerprint.
-
-        The result is written beside the old files and the catalog then pointed at it, so
-        production is whole at every moment.
-        """
+        """Upsert staging into production: its rows replace all that share their fingerprint."""
         self.ensure()
         staged = self.read(self.staging)
         kept = unmatched_rows(self.read(self.production), staged)
-        self._files(self.production).replace(kept.unionByName(staged))
-        self.spark.sql(
-            "ALTER TABLE IDENTIFIER(:name) SET LOCATION :folder",
-            args={"name": self.production, "folder": self._current_folder(self.production)},
-        )
-
-    def _files(self, name: str) -> Table:
-        return Table(self.spark, f"{self.location}/{name}")
+        self.replace(self.production, kept.unionByName(staged))
 
-    def _current_folder(self, name: str) -> str:
-        """Where a table's rows are, so that a catalog that forgets them finds them again."""
+    def folder(self, name: str) -> str:
+        """The plain Parquet folder of a table's rows, where a new catalog finds them again."""
         files = self._files(name)
         folders = [commit.folder for commit in files.commits()] or ["initial"]
         return filesystem.qualified(self.spark, f"{files.path}/{folders[-1]}")
 
+    def expired_folders(self) -> list[str]:
+        """The folders that earlier contents of the tables and the quarantine have left behind."""
+        self.ensure()
+        names = (self.production, self.staging)
+        # A replace that stopped before it reached the catalog leaves an older folder in use.
+        in_use = {
+            tuple(file.split("/")[-3:-1]) for name in names for file in self.read(name).inputFiles()
+        }
+        tables = [*map(self._files, names), self.quarantine]
+        expired = [folder for table in tables for folder in table.expired_folders()]
+        return [folder for folder in expired if tuple(folder.split("/")[-2:]) not in in_use]
+
+    def _files(self, name: str) -> Table:
+        return Table(self.spark, f"{self.location}/{name}", STORED_LISTING)
+
 
 @contextmanager
 def scratch_warehouse(spark: SparkSession) -> Iterator[Warehouse]:

@@ -138,7 +138,7 @@ def test_a_backfill_stopped_before_any_step_finishes_as_if_it_never_had(
 
     resumed = Backfill(spark, *paths)
     assert resumed.pending_dates(sightings) == [day(2), day(3)]
-    finished_files = set((tmp_path / "snapshots").glob(f"*{day(0)}/*"))
+    finished_runs = set((tmp_path / "snapshots").glob(f"*{day(0)}/*"))
     ledger = resumed.run(sightings)
 
     assert_same_rows(
@@ -147,7 +147,8 @@ def test_a_backfill_stopped_before_any_step_finishes_as_if_it_never_had(
     )
     assert_same_rows(resumed.lake.read(), WEEK_IN_THE_LAKE)
     assert_same_rows(resumed.snapshots.read(), WEEK)
-    assert finished_files and all(path.exists() for path in finished_files)
+    assert len(finished_runs) == 1
+    assert set((tmp_path / "snapshots").glob(f"*{day(0)}/*")) == finished_runs
 
 
 def test_rebuilding_the_clean_layer_replaces_it(spark, tmp_path):

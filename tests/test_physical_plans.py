@@ -15,7 +15,8 @@ from lintel.operators.merge import (
 )
 from lintel.operators.pages import check_pages
 from lintel.sources.inputs import use_all_cores
-from tests.support.builders import day
+from lintel.sources.snapshots import Snapshots
+from tests.support.builders import day, sighting, sightings_frame
 
 # Thresholds under which a few hundred thousand rows behave as a large table does.
 AS_IF_LARGE = {
@@ -116,3 +117,12 @@ def test_exact_quantiles_reduce_the_sightings_only_once(spark, odd_dir):
     percentiles.collect()
     final = plan(percentiles).partition("== Initial Plan ==")[0]
     assert final.count("FileScan") == 1
+
+
+def test_replaced_snapshots_are_not_opened(spark, tmp_path):
+    snapshots = Snapshots(spark, str(tmp_path))
+    snapshots.write(sightings_frame(spark, sighting("old")))
+    (old_file,) = tmp_path.glob("snapshot_date=*/*/*/*.parquet")
+    old_file.write_text("made up for the test: no longer Parquet")
+    snapshots.write(sightings_frame(spark, sighting("new")))
+    assert [row.id for row in snapshots.read().collect()] == ["new"]

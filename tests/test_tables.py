@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyarrow import parquet
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -143,7 +144,7 @@ def test_a_rerun_replaces_or_clears_only_its_own_snapshot(spark, tmp_path, area)
     snapshots = Snapshots(spark, str(tmp_path))
     others = [sighting("other area"), sighting("other day", on=1, area=area)]
     snapshots.write(sightings_frame(spark, sighting("old", area=area), *others))
-    assert sorted(snapshots.stored_keys([day(0)])) == sorted([(day(0), "north"), (day(0), area)])
+    assert len(list(tmp_path.glob(f"snapshot_date={day(0)}/area=*"))) == 2
 
     snapshots.write(sightings_frame(spark, sighting("new", area=area)), covering=[(day(0), area)])
     assert ids(snapshots.read().where(F.col("area") == area)) == ["new", "other day"]
@@ -152,9 +153,26 @@ def test_a_rerun_replaces_or_clears_only_its_own_snapshot(spark, tmp_path, area)
     assert_same_rows(snapshots.read(), others)
     assert_same_rows(snapshots.read([day(1), day(2)]), others[1:])
     assert_same_rows(snapshots.read([day(2)]), [])
+    expired = [Path(folder.removeprefix("file://")) for folder in snapshots.expired_folders()]
+    held = [parquet.ParquetFile(file).read() for each in expired for file in each.glob("*.parquet")]
+    assert sorted(rows["id"].to_pylist() for rows in held) == [["new"], ["old"]]
+
+
+def test_a_rerun_that_stops_midway_leaves_every_snapshot_as_it_was(spark, tmp_path, monkeypatch):
+    snapshots, before = Snapshots(spark, str(tmp_path)), [sighting("old"), sighting("old", on=1)]
+    snapshots.write(sightings_frame(spark, *before))
+
+    def stop(*_):
+        raise InterruptedError
+
+    monkeypatch.setattr(KeyedTable, "upsert", stop)
+    with pytest.raises(InterruptedError):
+        snapshots.replace_dates(sightings_frame(spark, sighting("new")), [day(0), day(1)])
+    assert_same_rows(snapshots.read(), before)
 
 
 @pytest.mark.parametrize("key", [(), (day(0),), ("2024-02-05", "north")])
 def test_a_malformed_key_empties_nothing(spark, tmp_path, key):
-    with pytest.raises(ValueError, match="expected values"):
+    with pytest.raises((ValueError, TypeError), match="LENGTH_MISMATCH|TYPE_UNACCEPTABLE"):
         Snapshots(spark, str(tmp_path)).write(sightings_frame(spark), covering=[key])
+    assert not list(tmp_path.iterdir())

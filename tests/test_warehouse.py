@@ -123,3 +123,14 @@ def test_a_catalog_that_forgot_the_tables_finds_their_rows_again(spark, warehous
         spark.sql(f"DROP TABLE {name}")
         warehouse.ensure()
         assert_same_rows(warehouse.read(name), [listing("a")])
+
+
+def test_only_folders_that_the_catalog_has_left_are_expired(spark, warehouse):
+    folders = []
+    for name in "abc":
+        warehouse.load_staging(listings_frame(spark, listing(name)))
+        folders.append(warehouse.folder(warehouse.staging).removeprefix("file:"))
+    # As if the last load had stopped just before telling the catalog.
+    spark.sql(f"ALTER TABLE {warehouse.staging} SET LOCATION '{folders[1]}'")
+    expired = [folder.removeprefix("file:") for folder in warehouse.expired_folders()]
+    assert [folder in expired for folder in folders] == [True, False, False]
