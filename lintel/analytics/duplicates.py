@@ -17,11 +17,11 @@ MIN_ADDRESS_LENGTH = 10
 MIN_DESCRIPTION_LENGTH = 40
 
 
-def similar_addresses(sightings: DataFrame, max_edits: int = 2, tile_size: int = 1000) -> DataFrame:
+def similar_addresses(sightings: DataFrame, max_edits: int = 2, tile_size: int = 256) -> DataFrame:
     """Every pair of listings of one area and size whose addresses are ``max_edits`` apart or less.
 
     The search runs on distinct spellings, and only its matches are expanded to listings.
-    The listings of a much-used spelling are expanded in tiles, each under a join key of its own.
+    The listings of a much-used spelling are expanded in tiles, which are dealt out over tasks.
     """
     spelling = [*_PEERS, "text"]
     homes = latest_sightings(sightings, [*_PEERS, "address"])
@@ -36,10 +36,13 @@ def similar_addresses(sightings: DataFrame, max_edits: int = 2, tile_size: int =
     tiled = lookup(homes, tiling, spelling).select(
         *spelling, "id", F.pmod(F.xxhash64("id"), "tiles").alias("tile")
     )
+    # Few rows go in and many come out, so Spark must not merge tasks for the size of their input.
+    tasks = int(sightings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     for side in ("a", "b"):
         pairs = (
             lookup(pairs.withColumn("text", F.col(f"text_{side}")), tiling, spelling)
             .withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+            .repartition(tasks, *spelling, "tile")
             .join(tiled.withColumnRenamed("id", side), [*spelling, "tile"])
             .drop("text", "tile", "tiles")
         )

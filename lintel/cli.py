@@ -4,7 +4,6 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
-from functools import partial
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -41,7 +40,6 @@ STREAMS = {
 STORES = {
     "table": Table,
     "snapshots": Snapshots,
-    "backfill-snapshots": partial(Snapshots, by_area=False),
     "rejects": DatedRejects,
     "warehouse": Warehouse,
 }
@@ -89,7 +87,7 @@ def run_daily_load(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def run_backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load all unfinished dates of typed listings into the snapshots and the lake."""
-    backfill = Backfill(spark, options.snapshots, options.lake, options.ledger)
+    backfill = Backfill(spark, options.snapshots, options.lake, options.ledger, by_area=True)
     ledger = backfill.run(read_sightings(spark, options.data))
     ledger.orderBy(ledger.snapshot_date.desc()).show()
 

@@ -22,7 +22,7 @@ class UnreachableFolderError(LintelError):
 
 
 class ColumnMismatchError(LintelError):
-    """Files to be loaded by position do not have the columns of their target table."""
+    """Stored files do not have the columns, or the partition keys, that they are expected to."""
 
 
 class RejectedInputError(LintelError):

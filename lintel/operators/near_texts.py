@@ -104,18 +104,21 @@ def _parity(text: Column) -> Column:
 
 
 def _compare(members: DataFrame, keys: Sequence[str], max_edits: int) -> DataFrame:
-    """Pair up each block's two sides. Parities rule out most pairs before a distance is taken."""
+    """Pair up each block's two sides, and measure the pairs whose parities and rests are near."""
 
     def side(name: str, rows: DataFrame) -> DataFrame:
-        own = [F.col(column).alias(f"{column}_{name}") for column in ("text", "parity", "surplus")]
-        return rows.select("block", *keys, *own)
+        own = ("text", "rest", "parity", "surplus")
+        return rows.select("block", *keys, *[F.col(each).alias(f"{each}_{name}") for each in own])
 
     shorter, longer = side("a", members.where("shorter")), side("b", members.where("NOT shorter"))
+    once = (F.col("surplus_b") > 0) | (F.col("text_a") < F.col("text_b"))
     flipped = F.bit_count(F.col("parity_a").bitwiseXOR(F.col("parity_b")))
-    distance = F.when(flipped <= 2 * max_edits, F.levenshtein("text_a", "text_b", max_edits))
+    # Nesting the tests keeps the optimizer from moving the dear ones to the front.
+    rests = F.when((flipped <= 2 * max_edits) & once, F.levenshtein("rest_a", "rest_b", max_edits))
+    distance = F.when(rests >= 0, F.levenshtein("text_a", "text_b", max_edits))
+    # Members compress so well that a side would pass for small enough to broadcast.
     return (
-        shorter.join(longer, ["block", *keys])
-        .where((F.col("surplus_b") > 0) | (F.col("text_a") < F.col("text_b")))
+        shorter.join(longer.hint("merge"), ["block", *keys])
         .select(*keys, "text_a", "text_b", distance.alias("distance"))
         .where(F.col("distance") >= 0)
         .distinct()

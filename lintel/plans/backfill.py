@@ -27,8 +27,10 @@ class Backfill:
     and adds nothing new to the lake, so whatever a stop leaves unrecorded is simply redone.
     """
 
-    def __init__(self, spark: SparkSession, snapshots: str, lake: str, ledger: str):
-        self.snapshots = Snapshots(spark, snapshots, by_area=False)
+    def __init__(
+        self, spark: SparkSession, snapshots: str, lake: str, ledger: str, by_area: bool = False
+    ):
+        self.snapshots = Snapshots(spark, snapshots, by_area)
         self.lake = Lake(spark, lake)
         self.ledger = Table(spark, ledger, _LEDGER_SCHEMA)
 
@@ -53,7 +55,7 @@ class Backfill:
     def write(self, sightings: DataFrame, dates: Sequence[date]) -> None:
         """Store the dates' snapshots and merge their rows into the lake."""
         rows = sightings.where(F.col("snapshot_date").isin(list(dates)))
-        self.snapshots.write(rows)
+        self.snapshots.replace_dates(rows, dates)
         create_or_merge(self.lake, as_batches(rows))
 
     def record(self, dates: Sequence[date]) -> None:

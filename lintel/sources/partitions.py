@@ -16,6 +16,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lintel.errors import ColumnMismatchError
 from lintel.sources import filesystem
 from lintel.sources.parquet import conformed, parquet_writer
 from lintel.sources.tables import KeyedTable, Table
@@ -30,7 +31,11 @@ class DatedPartitions:
         self.keys = tuple(keys)
         self._key_schema = ", ".join([f"{keys[0]} date", *[f"{key} string" for key in keys[1:]]])
         self._schema = f"{columns}, {self._key_schema}, run string"
-        runs = Table(spark, f"{path}/_current", f"{self._key_schema}, run string")
+        # Under other keys no stored run would look current, so the keys are part of the name.
+        name = "-".join(["_current", *keys])
+        if others := set(filesystem.matching(spark, path, "_current-*")) - {name}:
+            raise ColumnMismatchError(f"{path} is partitioned by {min(others).split('-')[1:]}")
+        runs = Table(spark, f"{path}/{name}", f"{self._key_schema}, run string")
         self._current = KeyedTable(runs, keys)
 
     def read(self, dates: Sequence[date] | None = None) -> DataFrame:

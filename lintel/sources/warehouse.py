@@ -92,24 +92,12 @@ class Warehouse:
         """Append the listings that fit to a table. Texts are checked in bytes, and never cut."""
         fitting_rows(listings.select(*STORED_COLUMNS)).write.insertInto(name)
 
-    def replace(self, name: str, listings: DataFrame) -> None:
-        """Make the listings that fit the whole content of a table. They may come from it.
-
-        They are written beside the old files and the catalog is then pointed at them, so the
-        table is whole at every moment.
-        """
-        self._files(name).replace(fitting_rows(listings))
-        self.spark.sql(
-            "ALTER TABLE IDENTIFIER(:name) SET LOCATION :folder",
-            args={"name": name, "folder": self.folder(name)},
-        )
-
     def load_staging(self, listings: DataFrame) -> None:
         """Replace staging by the listings that fit, and the quarantine by the others."""
         self.ensure()
         run_together(
             self.spark,
-            lambda: self.replace(self.staging, listings),
+            lambda: self._replace(self.staging, fitting_rows(listings)),
             lambda: self.quarantine.replace(over_long_rows(listings)),
         )
 
@@ -125,7 +113,7 @@ class Warehouse:
         self.ensure()
         staged = self.read(self.staging)
         kept = unmatched_rows(self.read(self.production), staged)
-        self.replace(self.production, kept.unionByName(staged))
+        self._replace(self.production, kept.unionByName(staged))
 
     def folder(self, name: str) -> str:
         """The plain Parquet folder of a table's rows, where a new catalog finds them again."""
@@ -145,6 +133,18 @@ class Warehouse:
         expired = [folder for table in tables for folder in table.expired_folders()]
         return [folder for folder in expired if tuple(folder.split("/")[-2:]) not in in_use]
 
+    def _replace(self, name: str, listings: DataFrame) -> None:
+        """Make the listings the whole content of a table. They may come from it.
+
+        They are written beside the old files and the catalog is then pointed at them, so the
+        table is whole at every moment.
+        """
+        self._files(name).replace(listings)
+        self.spark.sql(
+            "ALTER TABLE IDENTIFIER(:name) SET LOCATION :folder",
+            args={"name": name, "folder": self.folder(name)},
+        )
+
     def _files(self, name: str) -> Table:
         return Table(self.spark, f"{self.location}/{name}", STORED_LISTING)
 

@@ -118,7 +118,8 @@ def test_dates_loaded_together_equal_dates_loaded_in_turn(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("owner", "step"), [(Snapshots, "write"), (Lake, "merge_in_date_order"), (Backfill, "record")]
+    ("owner", "step"),
+    [(Snapshots, "replace_dates"), (Lake, "merge_in_date_order"), (Backfill, "record")],
 )
 def test_a_backfill_stopped_before_any_step_finishes_as_if_it_never_had(
     spark, tmp_path, monkeypatch, owner, step

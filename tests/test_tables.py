@@ -7,7 +7,12 @@ from pyarrow import parquet
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from lintel.errors import StaleVersionError, TableExistsError, TableNotFoundError
+from lintel.errors import (
+    ColumnMismatchError,
+    StaleVersionError,
+    TableExistsError,
+    TableNotFoundError,
+)
 from lintel.operators.merge import ON_ID_AND_PRICE
 from lintel.schema import STORED_COLUMNS
 from lintel.sources.lake import Compaction, Lake
@@ -176,3 +181,9 @@ def test_a_malformed_key_empties_nothing(spark, tmp_path, key):
     with pytest.raises((ValueError, TypeError), match="LENGTH_MISMATCH|TYPE_UNACCEPTABLE"):
         Snapshots(spark, str(tmp_path)).write(sightings_frame(spark), covering=[key])
     assert not list(tmp_path.iterdir())
+
+
+def test_snapshots_cannot_be_opened_under_other_keys(spark, tmp_path):
+    Snapshots(spark, str(tmp_path)).write(sightings_frame(spark, sighting("a")))
+    with pytest.raises(ColumnMismatchError, match="area"):
+        Snapshots(spark, str(tmp_path), by_area=False)
