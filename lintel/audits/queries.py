@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lintel.audits import batches, searches, site_changes, storage
-from lintel.operators.pages import cut_into_cards
+from lintel.operators.crawls import FETCH
+from lintel.operators.pages import check_pages, cut_into_cards
 from lintel.sources.inputs import read_input, read_lake, read_pages, read_sightings
 
 
@@ -29,6 +30,12 @@ def crawl_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     return searches.crawl_freshness(read_input(spark, data_dir, "searches"), sightings)
 
 
+def page_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each search's guess at its page count is too low, too high or right."""
+    fetches = check_pages(read_pages(spark, data_dir).select(*FETCH, "html"))
+    return searches.page_count_audit(read_input(spark, data_dir, "searches"), fetches)
+
+
 def search_filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings that each search returned against its own filters, counted by fault."""
     sightings = read_sightings(spark, data_dir)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lintel.operators.crawls import crawl_status
 from lintel.operators.lookup import lookup
 from lintel.operators.picks import last_per_key
 from lintel.operators.profile import head_per_group
@@ -35,6 +36,34 @@ def crawl_freshness(searches: DataFrame, sightings: DataFrame) -> DataFrame:
     )
 
 
+def page_count_audit(searches: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Each search's guess at its page count, against the furthest page that a crawl reached.
+
+    The manifest of URLs is built from the guess. With ``too_few`` pages listings are missed,
+    and with ``too_many`` fetches are wasted. Short of a complete crawl, the rest is ``unknown``.
+    """
+    reached = (
+        crawl_status(fetches)
+        .groupBy("search_id")
+        .agg(
+            F.count_if(F.col("status") == "complete").alias("n_complete"),
+            F.max("end_page").alias("pages_needed"),
+        )
+    )
+    planned = F.greatest("n_pages", F.lit(1))
+    verdict = (
+        F.when(planned < F.col("pages_needed"), "too_few")
+        .when(F.col("n_complete") == 0, "unknown")
+        .when(planned > F.col("pages_needed"), "too_many")
+        .otherwise("right")
+    )
+    return (
+        searches.join(reached, "search_id", "left")
+        .fillna(0, ["n_complete"])
+        .select("search_id", "n_pages", "n_complete", "pages_needed", verdict.alias("verdict"))
+    )
+
+
 def search_filter_audit(searches: DataFrame, sightings: DataFrame) -> DataFrame:
     """Per search, how many of its listings break the filters that it was run with."""
     latest = last_per_key(sightings, ["search_id", "id"], SIGHTING_ORDER, ["bedrooms", "terms"])

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from lintel.audits.queries import page_count_audit
 from lintel.operators import crawls, manifests, pages, queries
 from lintel.operators.ranges import explode_range
 from tests.support import plain
@@ -68,6 +69,21 @@ def test_pages_to_fetch_again(spark, data_dir, fetches):
     assert_same_rows(queries.refetch_manifest(spark, data_dir), expected)
 
 
+def test_guesses_at_the_page_count(spark, data_dir, fetches):
+    ends, expected = [plain.chain(*each)[-1] for each in plain.crawls(fetches).items()], []
+    for search in table_rows(data_dir, "searches"):
+        own = [end for end in ends if end["search_id"] == search["search_id"]]
+        n_complete = sum(not end["error"] for end in own)
+        needed = max((end["page_no"] for end in own), default=None)
+        spare = max(search["n_pages"] or 1, 1) - (needed or 0)
+        if spare < 0 or not n_complete:
+            verdict = "too_few" if spare < 0 else "unknown"
+        else:
+            verdict = "too_many" if spare else "right"
+        expected.append((search["search_id"], search["n_pages"], n_complete, needed, verdict))
+    assert_same_rows(page_count_audit(spark, data_dir), expected)
+
+
 def test_the_latest_fetch_counts_even_if_broken_and_ties_go_by_fetch_id(spark):
     more, last = page_html(has_next=True), page_html()
     saved = pages_frame(
