@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from lintel.functions.dates import strict_date
 from lintel.models.features import fit_encoder, home_traits, trait
+from lintel.models.hedonic import PriceModel
 from lintel.operators.sightings import first_sightings, last_crawl_date, priced
-from lintel.schema import ROOM_COLUMNS
+from lintel.schema import LISTING_COLUMNS
 from lintel.sources.scratch import materialize
 
 # The weight of the ridge penalty, in listings.
-_PRIOR_LISTINGS = 3.0
+_PRIOR_LISTINGS = 20
+# Ratios of the asking price to what like homes ask, at which the risk may step up.
+_MARKUP_STEPS = (0.85, 0.92, 1.0, 1.08, 1.17)
 
 
 def price_cut_risk(
@@ -21,18 +24,15 @@ def price_cut_risk(
     """The chance that each recent listing cuts its first price within ``horizon_days``.
 
     A logistic regression learns from the listings first seen at least ``settled_days`` before
-    the newest crawl, and scores all others on nothing but their first sighting.
+    the newest crawl, and scores all others on nothing but their first sighting. What like homes
+    ask is learned from those same older listings.
     """
     sightings = priced(sightings)
-    described_by = ["area", "listing_title", "listed_date", "terms", *ROOM_COLUMNS]
-    firsts = first_sightings(sightings, ["snapshot_date", "price", *described_by]).select(
-        "id",
-        F.col("snapshot_date").alias("first_seen"),
-        "price",
-        _traits().alias("traits"),
-        (F.datediff(last_crawl_date(sightings), "snapshot_date") >= settled_days).alias("settled"),
-    )
-    firsts = materialize(firsts, "first-sightings")
+    settled = F.datediff(last_crawl_date(sightings), "first_seen") >= settled_days
+    firsts = first_sightings(sightings, LISTING_COLUMNS[1:], first_seen=F.min("snapshot_date"))
+    firsts = materialize(firsts.withColumn("settled", settled), "first-sightings")
+    valued = PriceModel.fit(firsts.where("settled")).predict(firsts)
+    firsts = materialize(valued.select("id", "first_seen", "price", "settled", _traits()), "traits")
     training = materialize(_labelled(firsts.where("settled"), sightings, horizon_days), "training")
     recent = firsts.where(~F.col("settled"))
 
@@ -48,13 +48,14 @@ def price_cut_risk(
 
 
 def _traits() -> Column:
-    """Sellers cut early or not at all, so the advert's age counts, in bands that double."""
-    age = F.datediff("snapshot_date", strict_date(F.col("listed_date")))
+    """The sort of home, the advert's age in bands that double, and how much too dear it looks."""
+    age = F.datediff("first_seen", strict_date(F.col("listed_date")))
+    markup = F.col("price") / F.col("predicted_price")
     return F.concat(
-        trait("age", F.floor(F.log2(age + 1))),
-        trait("area", F.col("area")),
         home_traits(),
-    )
+        trait("age", F.floor(F.log2(age + 1))),
+        *[trait(f"markup>{step}", markup > step) for step in _MARKUP_STEPS],
+    ).alias("traits")
 
 
 def _labelled(firsts: DataFrame, sightings: DataFrame, horizon_days: int) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Pull fields out of a column of HTML. This is the one per-row step that runs in Python.
+"""Pull fields out of a column of HTML. This is the one parsing step that runs in Python.
 
 Real pages are not well-formed XML, and nesting is beyond a regular expression, so Spark's own
 functions cannot find "the first price inside this card". The helper returns raw strings only;
