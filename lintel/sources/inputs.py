@@ -1,11 +1,15 @@
 """Read the input tables of a data folder, each stored as ``<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lintel.schema import INPUT_SCHEMAS
 from lintel.sources.lake import Lake
 from lintel.sources.scratch import scratch_folder
 
+# A task with this many times a core's share of the rows holds up the whole scan.
+_UNEVEN = 2
+
 
 def input_path(data_dir: str, name: str) -> str:
     """Where the named table lies in the data folder."""
@@ -38,10 +42,17 @@ def read_pages(spark: SparkSession, data_dir: str, name: str = "listing_pages")
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a file scan that has fewer splits than there are cores.
+    """Spread a file scan whose rows would otherwise be left to a few tasks.
 
-    Markup compresses about thirtyfold, so a few splits can hide minutes of parsing. A scan
-    that already has enough splits, as any large table does, is not shuffled.
+    Splits say little: a row group cannot be split, and markup compresses about thirtyfold, so
+    one split among many can hide minutes of parsing. The rows of each task are therefore
+    counted, which reads only the files' footers. An evenly dealt scan is not shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    splits = scan.rdd.getNumPartitions()
+    if splits >= cores:
+        tasks = scan.groupBy(F.spark_partition_id()).count()
+        fullest, total = tasks.agg(F.max("count"), F.sum("count")).first()
+        if not total or fullest < _UNEVEN * total / cores:
+            return scan
+    return scan.repartition(max(splits, cores))

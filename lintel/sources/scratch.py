@@ -38,11 +38,13 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 @contextmanager
-def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+def materialized(
+    rows: DataFrame, purpose: str, compression: str | None = None
+) -> Iterator[DataFrame]:
     """:func:`materialize` for the length of a ``with`` block, so that a stream leaves no pile."""
     folder = _new_folder(rows.sparkSession, purpose)
     try:
-        yield _store(rows, folder.path)
+        yield _store(rows, folder.path, compression)
     finally:
         folder.remove()
 
@@ -51,6 +53,6 @@ def _new_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
     return TemporaryFolder(spark, shared_folder(spark), f"lintel-{purpose}")
 
 
-def _store(rows: DataFrame, folder: str) -> DataFrame:
-    parquet_writer(rows).parquet(f"{folder}/rows")
+def _store(rows: DataFrame, folder: str, compression: str | None = None) -> DataFrame:
+    parquet_writer(rows).parquet(f"{folder}/rows", compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
