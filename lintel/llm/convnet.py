@@ -25,7 +25,7 @@ class Training:
 
     widths: Sequence[int] = (1, 2, 3)
     filters_per_width: int = 8
-    dimensions: int = 8
+    dimensions: int = 4
     min_texts: int = 2
     steps: int = 500
     batch_texts: int = 32
@@ -37,11 +37,12 @@ class Training:
 
 @dataclass
 class ConvNet:
-    """Classifies texts, given as the hash buckets of their words and each text's offset.
+    """Classifies texts, given as one row of hash buckets per word, and each text's offset.
 
-    Only buckets that training has seen are stored: ``buckets[i]`` has row ``i + 1`` of
-    ``embeddings``, and row 0, all zeros, stands for any other. ``filters`` is indexed by filter,
-    place in the window and dimension; a filter is zero beyond its own width.
+    A word's embedding is those of its buckets side by side. Only buckets that training has seen
+    are stored: ``buckets[i]`` has row ``i + 1`` of ``embeddings``, and row 0, all zeros, stands
+    for any other. ``filters`` is indexed by filter, place in the window, bucket of the word and
+    dimension; a filter is zero beyond its own width.
     """
 
     buckets: pd.Index
@@ -53,7 +54,7 @@ class ConvNet:
 
     def probabilities(self, words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Each text's probability of being positive. A text without words counts as one unknown."""
-        peaks, _ = self._pool(*self._padded(self.buckets.get_indexer(words) + 1, offsets))
+        peaks, _ = self._pool(*self._padded(self._rows(words), offsets))
         return _sigmoid(self._activate(peaks) @ self.weights + self.intercept)
 
     @classmethod
@@ -64,9 +65,10 @@ class ConvNet:
         random = np.random.default_rng(training.seed)
         buckets, evidence = _word_evidence(words, offsets, labels, training.min_texts)
         widths = np.repeat(training.widths, training.filters_per_width)
-        inside = (np.arange(widths.max()) < widths[:, None])[:, :, None]
+        inside = np.zeros((len(widths), widths.max(), words.shape[1], 1))
+        inside[np.arange(widths.max()) < widths[:, None]] = 1
         network = cls._untrained(buckets, inside, labels, training, random)
-        rows, sizes = (network.buckets.get_indexer(words) + 1).astype(np.int32), np.diff(offsets)
+        rows, sizes = network._rows(words), np.diff(offsets)
         adam = _Adam([network.filters, network.biases, network.weights, network.intercept])
         for step in range(training.steps if 0 < labels.sum() < len(labels) else 0):
             batch = random.choice(len(labels), min(training.batch_texts, len(labels)), False)
@@ -88,7 +90,7 @@ class ConvNet:
         The fixed channel is read from ``evidence[label]``, which leaves out the text itself.
         """
         rows, starts = self._padded(rows, offsets)
-        fixed = evidence[np.append(labels, 0)[owners(np.append(starts, len(rows)))], rows]
+        fixed = evidence[np.append(labels, 0)[owners(np.append(starts, len(rows))), None], rows]
         peaks, places = self._pool(rows, starts, fixed)
         hidden = self._activate(peaks)
         errors = (_sigmoid(hidden @ self.weights + self.intercept) - labels) / len(labels)
@@ -96,8 +98,8 @@ class ConvNet:
         windows = places[:, :, None] + np.arange(self.filters.shape[1])
         inputs = self.embeddings[rows[windows]]
         inputs[..., 0] = fixed[windows]
-        layers = [np.einsum("tf,tfwd->fwd", back, inputs), back.sum(0), errors @ hidden]
-        return [*layers, errors.sum()], rows[windows], back[:, :, None, None] * self.filters
+        layers = [np.einsum("tf,tf...->f...", back, inputs), back.sum(0), errors @ hidden]
+        return [*layers, errors.sum()], rows[windows], back[..., None, None, None] * self.filters
 
     @classmethod
     def _untrained(
@@ -110,9 +112,9 @@ class ConvNet:
     ) -> "ConvNet":
         embeddings = random.normal(0, 0.01, (len(buckets) + 1, training.dimensions))
         embeddings[0] = 0
-        filters = random.normal(0, 0.1, (*inside.shape[:2], training.dimensions))
+        filters = random.normal(0, 0.1, (*inside.shape[:-1], training.dimensions))
         # Each filter starts out averaging the evidence under it, and fires from its own level on.
-        filters[:, :, 0] += 1 / inside.sum(1)
+        filters[..., :1] += 1 / inside.sum((1, 2), keepdims=True)
         return cls(
             buckets,
             embeddings.astype(np.float32),
@@ -122,17 +124,23 @@ class ConvNet:
             np.log([(labels.sum() + 0.5) / (len(labels) - labels.sum() + 1)]),
         )
 
+    def _rows(self, words: np.ndarray) -> np.ndarray:
+        rows = np.empty(words.shape, np.int32)
+        for column in range(words.shape[1]):
+            rows[:, column] = self.buckets.get_indexer(words[:, column])
+        return np.add(rows, 1, out=rows)
+
     def _padded(self, rows: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The rows with unknown words around every text, and the offsets of the texts' windows."""
         margin = max(self.filters.shape[1] - 1, 1)
-        padded = np.insert(rows, np.repeat(offsets, margin), 0)
+        padded = np.insert(rows, np.repeat(offsets, margin), 0, axis=0)
         return padded, offsets + margin * np.arange(len(offsets))
 
     def _pool(
         self, rows: np.ndarray, starts: np.ndarray, fixed: np.ndarray | None = None
     ) -> tuple[np.ndarray, np.ndarray]:
         """Each filter's peak in each text; in training, which gives ``fixed``, also its window."""
-        count, width, _ = self.filters.shape
+        count, width = self.filters.shape[:2]
         peaks = np.full((len(starts) - 1, count), -np.inf, np.float32)
         places = np.zeros(peaks.shape, np.int64)
         for start in range(0, starts[-1], _BLOCK_WORDS):
@@ -140,9 +148,9 @@ class ConvNet:
             block = slice(start, start + size + width - 1)
             vectors = self.embeddings.take(rows[block], axis=0)
             if fixed is not None:
-                vectors[:, 0] = fixed[block]
+                vectors[..., 0] = fixed[block]
             windows = np.hstack([vectors[place : place + size] for place in range(width)])
-            responses = self.filters.reshape(count, -1) @ windows.T
+            responses = self.filters.reshape(count, -1) @ windows.reshape(size, -1).T
             first, last = np.searchsorted(starts, [start, start + size - 1], "right") - 1
             cuts = np.clip(starts[first : last + 2] - start, 0, size)
             highest = np.maximum.reduceat(responses, cuts[:-1], axis=1).T
@@ -185,7 +193,7 @@ def _word_evidence(
     The three versions leave out a negative text that holds the word, a positive one, and none.
     Training on the first two keeps a rare word from merely repeating its own text's label.
     """
-    words, offsets = distinct_per_run(words, offsets)
+    words, offsets = distinct_per_run(words.ravel(), offsets * words.shape[1])
     in_positive = np.repeat(labels.astype(bool), np.diff(offsets))
     share = (in_positive.sum() + 1) / (len(words) + 2)
     codes, buckets = pd.factorize(words)

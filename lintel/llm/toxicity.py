@@ -1,6 +1,6 @@
 """Score texts for toxicity with a convolutional network, and reject them by language."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lintel.llm.batches import from_binary, slices, to_binary
 from lintel.llm.convnet import ConvNet, Training
 from lintel.llm.joins import attach, measured
+from lintel.llm.minhash import MinHash
 from lintel.llm.words import ALPHANUMERIC, split_words
 from lintel.sources.scratch import materialized
 
@@ -19,6 +20,7 @@ DEFAULT_THRESHOLD = 0.5
 _THRESHOLD_STEPS = 100
 # Labelled errors that a threshold must save, per unit that it lies away from the default.
 _PULL_TO_DEFAULT = 10
+_STEM_BYTES = 6
 _SLICE_BYTES = 2 << 20
 
 
@@ -63,7 +65,8 @@ def fit_toxicity_filter(
     documents = documents.select("doc_id", "text", "lang")
 
     sample = _sample(documents, labels, max_examples, max_words)
-    words, offsets = from_binary(sample["words"].combine_chunks(), np.uint32)
+    words, offsets = from_binary(sample["words"].combine_chunks(), np.uint64)
+    words = words.view(np.uint32).reshape(-1, 2)
     network = ConvNet.fit(words, offsets, sample["toxic"].to_numpy(), training)
     shared = documents.sparkSession.sparkContext.broadcast(vars(network))
 
@@ -99,29 +102,49 @@ def calibrate_thresholds(scored: DataFrame) -> DataFrame:
 
 
 def _sample(documents: DataFrame, labels: DataFrame, max_examples: int, max_words: int) -> pa.Table:
-    """The hashed ``words`` and ``toxic`` of a bounded sample, in a repeatable order."""
+    """The hashed ``words`` and ``toxic`` of a bounded sample, in a repeatable order.
 
-    @F.arrow_udf("binary")
-    def hash_words(texts: pa.Array) -> pa.Array:
-        parts = [to_binary(*_buckets(texts[rows])) for rows in slices(texts, _SLICE_BYTES)]
-        return pa.concat_arrays(parts)
+    Texts with the same least shingle hash count once per label. Otherwise every word of a
+    much-copied toxic text would come to look toxic.
+    """
+
+    @F.arrow_udf("struct<words: binary, family: bigint>")
+    def describe(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_describe(texts[rows]) for rows in slices(texts, _SLICE_BYTES)])
 
     lot = [F.xxhash64("doc_id"), F.col("doc_id")]
-    drawn = attach(documents, F.broadcast(labels.orderBy(*lot).limit(max_examples)), "doc_id", "inner")
-    hashed = drawn.select("doc_id", "toxic", hash_words("text").alias("words"))
-    one_each = hashed.groupBy("doc_id", "toxic").agg(F.max("words").alias("words"))
-    sized = one_each.withColumn("size", F.octet_length("words") / 4)
-    with materialized(sized, "toxicity-sample") as examples:
-        sizes = examples.select("doc_id", "size").where(F.col("size") <= max_words)
-        filled = sizes.withColumn("size", F.sum("size").over(Window.orderBy(*lot)))
-        fitting = F.broadcast(filled.where(F.col("size") <= max_words))
-        return examples.join(fitting, "doc_id", "left_semi").toArrow().sort_by("doc_id")
+    drawn = F.broadcast(labels.orderBy(*lot).limit(max_examples))
+    examples = (
+        attach(documents, drawn, "doc_id", "inner")
+        .select("doc_id", "toxic", describe("text").alias("text"))
+        .groupBy("toxic", "text.family")
+        .agg(F.min(F.struct("doc_id", "text.words")).alias("first"))
+        .select("toxic", "first.*", (F.octet_length("first.words") / 8).alias("size"))
+    )
+    with materialized(examples, "toxicity-sample") as examples:
+        sizes = examples.groupBy("doc_id").agg(F.sum("size").alias("size"))
+        fits = F.col("size") <= max_words
+        fitting = sizes.where(fits).withColumn("size", F.sum("size").over(Window.orderBy(*lot)))
+        chosen = examples.join(F.broadcast(fitting.where(fits)), "doc_id", "left_semi")
+        return chosen.orderBy("doc_id", "words").toArrow()
+
+
+def _describe(texts: pa.Array) -> pa.Array:
+    words, offsets = _buckets(texts)
+    shingles, starts = MinHash().shingle_sets(texts)
+    least = np.append(shingles, np.uint64(0))[starts[:-1]] * (np.diff(starts) > 0)
+    columns = [to_binary(words.view(np.uint64), offsets), pa.array(least.view(np.int64))]
+    return pa.StructArray.from_arrays(columns, ["words", "family"])
 
 
 def _buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's bucket, one of 2³², and each text's offset."""
+    """Each word's two buckets out of 2³², and each text's offset.
+
+    The second is that of the word's stem, which tells of a form that training has hardly seen.
+    """
     words = split_words(texts, ALPHANUMERIC)
-    return words.hashes().astype(np.uint32), words.offsets
+    stems = replace(words, ends=np.minimum(words.ends, words.starts + _STEM_BYTES))
+    return np.column_stack([words.hashes(), ~stems.hashes()]).astype(np.uint32), words.offsets
 
 
 def _score(network: Broadcast) -> Column:
