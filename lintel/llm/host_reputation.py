@@ -151,8 +151,7 @@ def _posteriors(nodes: DataFrame, levels: Sequence[str]) -> DataFrame:
     nodes, above = materialize(nodes, levels[0]), levels[1:]
     n, bad = F.col("n"), F.col("bad")
     correlation = _correlation(nodes, above)
-    # Pages of one node resemble each other, so a huge node tells its parent only so much.
-    worth = 1 / (1 + F.greatest(n - 1, F.lit(0)) * correlation)
+    worth = _worth(correlation)
     parents = nodes.groupBy(*above).agg(
         F.sum(n * worth).alias("n"), F.sum(bad * worth).alias("bad")
     )
@@ -171,19 +170,28 @@ def _posteriors(nodes: DataFrame, levels: Sequence[str]) -> DataFrame:
     )
 
 
+def _worth(correlation: float) -> Column:
+    """What one of a node's ``n`` pages counts. They are alike, so many tell only so much."""
+    return 1 / (1 + F.greatest(F.col("n") - 1, F.lit(0)) * correlation)
+
+
 def _correlation(nodes: DataFrame, parent: Sequence[str]) -> float:
     """How much more siblings' rates differ than chance explains, as an intraclass correlation."""
-    n, bad = F.col("n").cast("double"), F.col("bad").cast("double")
-    total, rate, freedom = F.sum(n), F.sum(bad) / F.sum(n), F.count("*") - 1
-    variance = rate * (1 - rate)
-    spread = F.sum(bad * bad / n) - total * rate * rate
+    n = F.col("n")
+    weight, rate = n * _worth(_USUAL_CORRELATION), F.col("bad") / n
+    total = F.sum(weight)
+    mean = F.sum(weight * rate) / total
+    spread = F.sum(weight * rate * rate) - total * mean * mean
+
+    def expected_spread(variance_share: Column) -> Column:
+        weighted = weight * variance_share
+        return mean * (1 - mean) * (F.sum(weighted) - F.sum(weight * weighted) / total)
+
+    by_chance, at_most = expected_spread(1 / n), expected_spread(F.lit(1))
     families = (
         nodes.where(n > 0)
         .groupBy(*parent)
-        .agg(
-            (spread - variance * freedom).alias("excess"),
-            (variance * F.greatest(total - F.sum(n * n) / total - freedom, F.lit(0))).alias("room"),
-        )
+        .agg((spread - by_chance).alias("excess"), (at_most - by_chance).alias("room"))
     )
     excess, room = families.agg(F.sum("excess"), F.sum("room")).first()
     lowest, highest = _CORRELATION_LIMITS
