@@ -110,16 +110,17 @@ class ConvNet:
         training: Training,
         random: np.random.Generator,
     ) -> "ConvNet":
-        embeddings = random.normal(0, 0.01, (len(buckets) + 1, training.dimensions))
+        embeddings = random.normal(0, 0.1, (len(buckets) + 1, training.dimensions))
         embeddings[0] = 0
         filters = random.normal(0, 0.1, (*inside.shape[:-1], training.dimensions))
-        # Each filter starts out averaging the evidence under it, and fires from its own level on.
-        filters[..., :1] += 1 / inside.sum((1, 2), keepdims=True)
+        # Every other filter starts out averaging the evidence, and fires from its own level on.
+        primed = np.arange(len(filters)) % 2 == 0
+        filters[primed, ..., :1] += 1 / inside[primed].sum((1, 2), keepdims=True)
         return cls(
             buckets,
             embeddings.astype(np.float32),
             (filters * inside).astype(np.float32),
-            -random.uniform(0, 3, len(filters)),
+            -random.uniform(0, 3, len(filters)) * primed,
             np.zeros(len(filters)),
             np.log([(labels.sum() + 0.5) / (len(labels) - labels.sum() + 1)]),
         )
