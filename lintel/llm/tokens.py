@@ -1,7 +1,8 @@
 """Turn texts into token ids inside tasks, with a tokenizer file of the ``tokenizers`` library."""
 
 import os
-from itertools import chain
+from collections.abc import Callable
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -10,16 +11,15 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from lintel.llm.arrays import offsets_of, ranges
-from lintel.llm.batches import to_lists
-
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 SLICE_BYTES = 8 << 20
 
 _REMEMBERED_WORDS = 2_000_000
-_ENCODED_AT_ONCE = 256
+_FINAL_MARKS = ".,;:!?"
+# The end of the Latin, Greek and Cyrillic blocks, whose letters never combine with each other.
+_LAST_PLAIN_LETTER = 0x52F
 # Holds every kind of ASCII white space, between every kind of neighbour.
-_PROBE = " It's  a\tnew york 1 2, .\n\nof the\r\nΟΔΟΣ é ́x\x0by\x0c<b> 's "
+_PROBE = " It's  a\tNew york 1 2, .\n\nof the\r\nΟΔΟΣ été?! \u0301x\x0by, unheardof.\x0c<b> 's "
 
 
 def default_tokenizer_path() -> str:
@@ -49,7 +49,7 @@ class TextEncoder:
 class _RememberingTokenizer:
     """Encodes each distinct word once, if the tokenizer splits at white space and drops it.
 
-    That gives the same ids several times faster. Any other tokenizer is given whole texts.
+    That gives the same ids many times faster. Any other tokenizer is given whole texts.
     """
 
     def __init__(self, definition: str):
@@ -57,21 +57,25 @@ class _RememberingTokenizer:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._words = pa.array([], pa.string())
-        self._ids = self._encode_each(self._words)
-        whole, apart = (self._encode_each(pa.array(parts)) for parts in ([_PROBE], _PROBE.split()))
-        self._splits_at_spaces = whole.flatten().equals(apart.flatten())
+        self._ids = _encode_each(self._words, self._encode_text)
+        expected = self._encode_text(_PROBE)
+        self._encode_word = next(
+            (
+                encode
+                for encode in (self._shortcut(), self._encode_text)
+                if sum(map(encode, _PROBE.split()), []) == expected
+            ),
+            None,
+        )
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if not self._splits_at_spaces:
-            encoded = self._encode_each(texts)
-            return encoded.values.to_numpy(), encoded.offsets.to_numpy().astype(np.int64)
+        if self._encode_word is None:
+            encoded = _encode_each(texts, self._encode_text)
+            return encoded.values.to_numpy(), encoded.offsets.to_numpy()
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
-        encoded, which = self._encode_distinct(words.dictionary), words.indices.to_numpy()
-        bounds = encoded.offsets.to_numpy()
-        lengths = np.diff(bounds)[which]
-        ids = encoded.values.to_numpy()[ranges(bounds[which], lengths)]
-        return ids, offsets_of(lengths)[split.offsets.to_numpy()]
+        encoded = self._encode_distinct(words.dictionary).take(words.indices)
+        return encoded.values.to_numpy(), encoded.offsets.take(split.offsets).to_numpy()
 
     def _encode_distinct(self, words: pa.Array) -> pa.Array:
         among_words = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
@@ -81,17 +85,41 @@ class _RememberingTokenizer:
         unknown = np.flatnonzero(places < 0)
         places[unknown] = len(self._words) + np.arange(len(unknown))
         new_words = words.take(unknown)
-        ids = pa.concat_arrays([self._ids, self._encode_each(new_words)])
+        ids = pa.concat_arrays([self._ids, _encode_each(new_words, self._encode_word)])
         if len(ids) <= _REMEMBERED_WORDS and ids.nbytes <= 32 * _REMEMBERED_WORDS:
             self._words, self._ids = pa.concat_arrays([self._words, new_words]), ids
         return ids.take(places)
 
-    def _encode_each(self, texts: pa.Array) -> pa.Array:
-        parts, lengths = [np.empty(0, "<u4")], []
-        for start in range(0, len(texts), _ENCODED_AT_ONCE):
-            some = texts[start : start + _ENCODED_AT_ONCE].to_pylist()
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            ids = [encoding.ids for encoding in encodings]
-            parts.append(np.fromiter(chain.from_iterable(ids), "<u4"))
-            lengths += map(len, ids)
-        return to_lists(np.concatenate(parts), offsets_of(np.array(lengths, np.int64)))
+    def _encode_text(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _shortcut(self) -> Callable[[str], list[int]]:
+        """Hands a word of plain letters straight to the tokenizer's model.
+
+        Normalising and splitting take most of the time, and such a word only has each letter
+        respelled by them. The tokenizer itself is asked which letters that holds for.
+        """
+        tokenizer, encode_marks = self._tokenizer, lru_cache(1024)(self._encode_text)
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        if not (tokenizer.normalizer and tokenizer.pre_tokenizer) or any(map(str.isalpha, added)):
+            return self._encode_text
+        spellings = {}
+        for letter in filter(str.isalpha, map(chr, range(_LAST_PLAIN_LETTER + 1))):
+            between = tokenizer.normalizer.normalize_str(f"a{letter}a")
+            (piece, _), *others = tokenizer.pre_tokenizer.pre_tokenize_str(between)
+            if not others:
+                spellings[ord(letter)] = piece[1:-1]
+        is_plain, tokenize = set(map(chr, spellings)).issuperset, tokenizer.model.tokenize
+
+        def encode(word: str) -> list[int]:
+            letters = word.rstrip(_FINAL_MARKS)
+            if not is_plain(letters):
+                return self._encode_text(word)
+            ids = [token.id for token in tokenize(letters.translate(spellings))]
+            return ids + encode_marks(word[len(letters) :])
+
+        return encode
+
+
+def _encode_each(texts: pa.Array, encode: Callable[[str], list[int]]) -> pa.Array:
+    return pa.array(map(encode, texts.to_numpy(zero_copy_only=False)), pa.list_(pa.uint32()))
