@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from lintel.llm.arrays import offsets_of, owners, ranges, run_offsets
 from lintel.llm.batches import to_lists
+from lintel.llm.joins import attach, measured
 from lintel.sources.scratch import materialize
 
 _MAX_CENTROIDS = 1024
@@ -43,7 +44,8 @@ class Cells:
         """Neighbouring cells share a shard. A cell too large for one gets several of its own."""
         counts = np.maximum(-(-sizes // shard_rows), 1)
         large = counts > 1
-        first = offsets_of(sizes * ~large)[:-1] // shard_rows
+        before = offsets_of(sizes * ~large)
+        first = before[:-1] * math.ceil(before[-1] / shard_rows) // (before[-1] + 1)
         first[large] = first[-1] + 1 + offsets_of(counts[large])[:-1]
         return cls(codebooks, sizes, first, counts)
 
@@ -139,12 +141,14 @@ class MultiIndex:
         Returns query_id, rank (from 1), vec_id and score, the exact inner product in double
         precision. Ties go to the smaller vec_id, and the entry with the query's id is left out.
         """
-        queries, dimensions = materialize(usable(queries), "queries"), self.dimensions
-        blocks = max(1, math.ceil(queries.count() / block_queries))
-        cells = queries.sparkSession.sparkContext.broadcast(vars(self.cells))
-        probes = _probes(queries, cells, max(budget, k + 1)).withColumn(
-            "block", F.pmod(F.hash("vec_id"), F.lit(blocks))
-        )
+        context, dimensions = queries.sparkSession.sparkContext, self.dimensions
+        cells = context.broadcast(vars(self.cells))
+        tasks = max(math.ceil(queries.count() / block_queries), context.defaultParallelism)
+        probes = _probes(usable(queries).repartition(tasks), cells, max(budget, k + 1))
+        probes = materialize(probes, "probes")
+        # A shard is copied once for each block of the queries that visit it, and else stays put.
+        blocks = F.ceil(F.count("*") / block_queries).alias("blocks")
+        visited = measured(probes.groupBy("shard").agg(blocks))
 
         @F.arrow_udf("bigint")
         def shard_of(cell: pa.Array, lot: pa.Array) -> pa.Array:
@@ -155,7 +159,9 @@ class MultiIndex:
             return _rerank(asking, entries, k, dimensions)
 
         entries = self.entries.withColumn("shard", shard_of("cell", F.xxhash64("vec_id")))
-        entries = entries.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        entries, probes = (attach(rows, visited, "shard", "inner") for rows in (entries, probes))
+        entries = entries.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        probes = probes.withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks"))
         tiles = probes.groupBy("shard", "block").cogroup(entries.groupBy("shard", "block"))
         found = _top(tiles.applyInArrow(rerank, _SCORES), k)
         return found.select("query_id", "rank", "vec_id", "score")
