@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lintel.functions.dates import strict_date
-from lintel.models.features import fit_encoder, home_traits, trait
+from lintel.models.features import encoder, heading_words, room_traits, trait
 from lintel.models.hedonic import PriceModel
 from lintel.operators.sightings import first_sightings, last_crawl_date, priced
 from lintel.schema import LISTING_COLUMNS
@@ -32,7 +32,9 @@ def price_cut_risk(
     firsts = first_sightings(sightings, LISTING_COLUMNS[1:], first_seen=F.min("snapshot_date"))
     firsts = materialize(firsts.withColumn("settled", settled), "first-sightings")
     valued = PriceModel.fit(firsts.where("settled")).predict(firsts)
-    firsts = materialize(valued.select("id", "first_seen", "price", "settled", _traits()), "traits")
+    encoded = encoder().transform(valued.withColumns({"traits": _traits(), "words": heading_words()}))
+    firsts = encoded.select("id", "first_seen", "price", "settled", "features")
+    firsts = materialize(firsts, "features")
     training = materialize(_labelled(firsts.where("settled"), sightings, horizon_days), "training")
     recent = firsts.where(~F.col("settled"))
 
@@ -42,24 +44,23 @@ def price_cut_risk(
     learner = LogisticRegression(
         regParam=_PRIOR_LISTINGS / n_rows, standardization=False, maxIter=40, tol=1e-4
     )
-    encoder = fit_encoder(training)
-    scored = learner.fit(encoder.transform(training)).transform(encoder.transform(recent))
+    scored = learner.fit(training).transform(recent)
     return scored.select("id", "first_seen", vector_to_array("probability")[1].alias("risk"))
 
 
 def _traits() -> Column:
-    """The sort of home, the advert's age in bands that double, and how much too dear it looks."""
+    """The room counts, the advert's age in bands that double, and how much too dear it looks."""
     age = F.datediff("first_seen", strict_date(F.col("listed_date")))
     markup = F.col("price") / F.col("predicted_price")
     return F.concat(
-        home_traits(),
+        room_traits(),
         trait("age", F.floor(F.log2(age + 1))),
         *[trait(f"markup>{step}", markup > step) for step in _MARKUP_STEPS],
-    ).alias("traits")
+    )
 
 
 def _labelled(firsts: DataFrame, sightings: DataFrame, horizon_days: int) -> DataFrame:
-    """Each listing's traits, and a ``label`` of 1 if it was seen cheaper within the horizon."""
+    """Each listing's features, and a ``label`` of 1 if it was seen cheaper within the horizon."""
     lows = (
         sightings.groupBy("id", "snapshot_date")
         .agg(F.min("price").alias("low"))
@@ -72,4 +73,4 @@ def _labelled(firsts: DataFrame, sightings: DataFrame, horizon_days: int) -> Dat
         return waited.between(1, horizon_days) & (day["low"] < F.col("price"))
 
     label = F.exists("days", is_cut).cast("double").alias("label")
-    return firsts.join(lows, "id").select("traits", label)
+    return firsts.join(lows, "id").select("features", label)

@@ -1,39 +1,42 @@
-"""Describe a listing as a set of named traits, such as ``bedrooms=3`` or ``tag=auction``."""
+"""Describe a listing by named traits, such as ``bedrooms=3``, and by the words of its texts."""
 
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import Column, DataFrame
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lintel.functions.text import words
 from lintel.schema import ROOM_COLUMNS
 
-# A model has weights for this many of the commonest traits, which bounds its size.
-MAX_TRAITS = 512
-
 
 def trait(kind: str, value: Column) -> Column:
     """One trait, as an array. A null value is a trait as well."""
     return F.array(F.concat_ws("=", F.lit(kind), value.cast("string")))
 
 
-def word_traits(kind: str, text: Column) -> Column:
-    """The words of a text as traits of one kind."""
-    return F.transform(words(text), lambda word: F.concat(F.lit(f"{kind}="), word))
+def room_traits() -> Column:
+    """The three room counts."""
+    return F.concat(*[trait(room, F.col(room)) for room in ROOM_COLUMNS])
+
+
+def heading_words() -> Column:
+    """The words of the title and of the tags, each marked with where it stands."""
+
+    def marked(column: str) -> Column:
+        return F.transform(words(F.col(column)), lambda word: F.concat(F.lit(f"{column}="), word))
 
+    return F.concat(marked("listing_title"), marked("terms"))
 
-def home_traits() -> Column:
-    """What sort of home it is, from its room counts, title and tags."""
-    return F.concat(
-        *[trait(room, F.col(room)) for room in ROOM_COLUMNS],
-        word_traits("title", F.col("listing_title")),
-        word_traits("tag", F.col("terms")),
-    )
 
+def encoder(trait_slots: int = 2**14, word_slots: int = 2**16) -> PipelineModel:
+    """Hashes ``traits`` and ``words`` into yes-or-no ``features``.
 
-def fit_encoder(rows: DataFrame) -> CountVectorizerModel:
-    """An encoder from ``traits`` to ``features``: a yes or no for each of the commonest traits."""
-    counts = rows.select(F.explode("traits").alias("trait")).groupBy("trait").count()
-    commonest = counts.orderBy(F.desc("count"), "trait").take(MAX_TRAITS)
-    return CountVectorizerModel.from_vocabulary(
-        [row.trait for row in commonest], inputCol="traits", outputCol="features", binary=True
-    )
+    Hashing bounds a model's size without dropping anything. Traits have slots of their own, so
+    no amount of text can disturb them.
+    """
+    hashers = [
+        HashingTF(numFeatures=slots, binary=True, inputCol=name, outputCol=f"hashed_{name}")
+        for name, slots in (("traits", trait_slots), ("words", word_slots))
+    ]
+    hashed = [hasher.getOutputCol() for hasher in hashers]
+    return PipelineModel([*hashers, VectorAssembler(inputCols=hashed, outputCol="features")])

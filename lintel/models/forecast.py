@@ -6,6 +6,7 @@ of them, since most counts have too few listings a month to show their own.
 
 import math
 from collections.abc import Iterable
+from datetime import date
 from statistics import NormalDist
 
 import numpy as np
@@ -21,17 +22,31 @@ from lintel.sources.scratch import materialize
 _PRIOR_SPREADS = np.array([0.05, 0.02, 0.02])
 # The spread of one listing's log price, which counts as one month's evidence on the real one.
 _PRIOR_NOISE = 0.5
-# Final months that together hold no more than this share of all prices are mistyped dates.
-_STRAY_SHARE = 0.001
+# A month with less than this share of the usual month's prices does not start a forecast.
+_THIN_SHARE = 0.1
+# Prices of this age count half. Recent ones count fully, and one dated 1970 next to nothing.
+_FADING_MONTHS = 120
 
 
-def price_forecast(listings: DataFrame, months_ahead: int = 6, coverage: float = 0.8) -> DataFrame:
+def price_forecast(
+    listings: DataFrame, months_ahead: int = 6, coverage: float = 0.8, as_of: date | None = None
+) -> DataFrame:
     """Per bedrooms and coming month: the forecast median price, its range, and the trend.
 
+    Every month up to that of ``as_of`` is fitted, and the forecast starts with the next.
+    ``n_after_as_of`` counts the prices, of any bedroom count, that are dated later. By default
+    ``as_of`` is the last month up to today that has at least a tenth of the median month's
+    prices, so that mistyped dates do not move it.
+
     The range should hold the month's actual median about ``coverage`` of the time. It is wider
     for rare bedroom counts and for months further ahead.
     """
-    history = _history(listings)
+    medians = materialize(monthly_prices(listings), "history")
+    last_month = F.trunc(F.lit(as_of or _last_busy_month(medians)), "month")
+    age = F.months_between(last_month, "month_start")
+    weight = F.col("n_prices") / (1 + (age / _FADING_MONTHS) ** 4)
+    history = medians.where(age >= 0).withColumns({"y": F.log("median_price"), "weight": weight})
+    later = medians.where(age < 0).agg(F.zeroifnull(F.sum("n_prices")))
     effects, covariance, noise = _shared_effects(history)
 
     sizes = history.groupBy("bedrooms").agg(
@@ -40,11 +55,8 @@ def price_forecast(listings: DataFrame, months_ahead: int = 6, coverage: float =
         _weighted_mean(F.col("y")).alias("level"),
         F.array(*map(_weighted_mean, _calendar_terms())).alias("centre"),
     )
-    coming = (
-        sizes.withColumn("last_month", history.agg(F.max("month_start")).scalar())
-        .withColumn("months_ahead", F.explode(F.sequence(F.lit(1), F.lit(months_ahead))))
-        .withColumn("month_start", F.add_months("last_month", F.col("months_ahead")))
-    )
+    coming = sizes.withColumn("months_ahead", F.explode(F.sequence(F.lit(1), F.lit(months_ahead))))
+    coming = coming.withColumn("month_start", F.add_months(last_month, F.col("months_ahead")))
     offsets = [term - F.col("centre")[n] for n, term in enumerate(_calendar_terms())]
     expected = F.col("level") + _dot(offsets, effects)
     sampling = noise * (F.col("n_months") + 1) / F.col("n_history")
@@ -59,24 +71,15 @@ def price_forecast(listings: DataFrame, months_ahead: int = 6, coverage: float =
         F.exp(expected + margin).alias("high_price"),
         F.lit(math.expm1(effects[0])).alias("annual_growth"),
         "n_history",
+        later.scalar().alias("n_after_as_of"),
     )
 
 
-def _history(listings: DataFrame) -> DataFrame:
-    """The monthly medians, with their logarithm ``y``, without the months of mistyped dates."""
-    medians, month = materialize(monthly_prices(listings), "history"), month_number("month_start")
-    volumes = sorted(medians.groupBy(month).agg(F.sum("n_prices")).collect())
-    if volumes:
-        medians = medians.where(month.between(*_main_span(np.array(volumes))))
-    return medians.withColumn("y", F.log("median_price"))
-
-
-def _main_span(volumes: np.ndarray) -> tuple[int, int]:
-    """From rows of month and count: the busiest run without a year's gap, less its thin end."""
-    runs = np.split(volumes, np.flatnonzero(np.diff(volumes[:, 0]) > 12) + 1)
-    months, counts = max(runs, key=lambda run: run[:, 1].sum()).T
-    last = np.searchsorted(counts.cumsum(), (1 - _STRAY_SHARE) * counts.sum())
-    return int(months[0]), int(months[last])
+def _last_busy_month(medians: DataFrame) -> date:
+    past = medians.where(F.col("month_start") <= F.current_date())
+    volumes = past.groupBy("month_start").agg(F.sum("n_prices").alias("n"))
+    busy = volumes.where(F.col("n") >= _THIN_SHARE * volumes.agg(F.median("n")).scalar())
+    return busy.agg(F.coalesce(F.max("month_start"), F.current_date())).first()[0]
 
 
 def _calendar_terms() -> list[Column]:
@@ -85,7 +88,7 @@ def _calendar_terms() -> list[Column]:
 
 
 def _weighted_mean(value: Column) -> Column:
-    return F.sum(value * F.col("n_prices")) / F.sum("n_prices")
+    return F.sum(value * F.col("weight")) / F.sum("weight")
 
 
 def _dot(columns: Iterable[Column], factors: Iterable[Column | float]) -> Column:
@@ -94,7 +97,7 @@ def _dot(columns: Iterable[Column], factors: Iterable[Column | float]) -> Column
 
 def _shared_effects(history: DataFrame) -> tuple[list[float], list[list[float]], float]:
     """The trend and cycle, their covariance, and the noise per listing, from a 4 by 4 summary."""
-    size, weight = Window.partitionBy("bedrooms"), F.col("n_prices")
+    size, weight = Window.partitionBy("bedrooms"), F.col("weight")
     values = [*_calendar_terms(), F.col("y")]
     size_weight = F.sum(weight).over(size)
     centred = [value - F.sum(value * weight).over(size) / size_weight for value in values]

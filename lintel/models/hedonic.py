@@ -1,8 +1,11 @@
 """Predict a listing's asking price, and a likely range for it, from everything else it says."""
 
+import math
 from dataclasses import dataclass
 from datetime import date
+from statistics import NormalDist
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -10,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lintel.functions.dates import strict_date
 from lintel.functions.text import words
-from lintel.models.features import fit_encoder, home_traits, trait
+from lintel.models.features import encoder, heading_words, room_traits, trait
 from lintel.models.places import PLACE, PlaceEffects, with_place
 from lintel.operators.sightings import first_sightings, priced
 from lintel.schema import LISTING_COLUMNS
@@ -19,68 +22,67 @@ from lintel.sources.scratch import materialize, materialized
 
 # A trait's weight is pulled to zero as hard as by this many listings that show no effect.
 _PRIOR_LISTINGS = 3
-# Log prices are slips if they lie outside the middle 80% by this many times its width.
-_FENCE = 1.5
-# With fewer held-out listings than this, a kind of listing takes the range of all together.
-_MIN_CALIBRATION = 50
+# However alike the middle 80% of log prices are, they count as at least this far apart.
+_LEAST_SPREAD = math.log(2)
+# Before any listing is held out, log errors are believed to have this standard deviation.
+_PRIOR_ERROR = 0.25
+# A belief about a range weighs as much as this many held-out listings.
+_PRIOR_HELD_OUT = 10
 
 
 @dataclass(frozen=True)
 class PriceModel:
     """Log price as an effect of the place plus a ridge regression on the listing's other traits.
 
-    Predictions stay within ``bounds``. Where prices hardly varied, the bounds meet and nothing
-    is fitted. Where there were none to learn from, there are no bounds and predictions are null.
+    Predictions stay within ``bounds``. Where there were no prices to learn from, they are null.
     """
 
-    bounds: tuple[float, float] | None
+    bounds: tuple[float, float] | None = None
     regression: PipelineModel | None = None
     places: PlaceEffects | None = None
     known_until: date | None = None
 
     @classmethod
-    def fit(cls, listings: DataFrame) -> "PriceModel":
+    def fit(cls, listings: DataFrame, fence: float = 1.5) -> "PriceModel":
         """Learn from priced listings. Slips and placeholders are pulled in rather than dropped.
 
-        Rough place effects are taken out first, the regression is solved from its normal
-        equations, and the places are then fitted again to its residuals: a few passes in all.
+        A log price is a slip if it lies outside the middle 80% by more than ``fence`` times their
+        width, and counts as if it were on that bound. ``math.inf`` takes every price as it is.
+
+        Rough place effects are taken out first, the sparse regression is solved by L-BFGS, and
+        the places are then fitted again to its residuals.
         """
         deciles = F.percentile_approx(F.log("price"), [0.1, 0.5, 0.9], 1000)
         latest = F.percentile_approx(strict_date(F.col("listed_date")), 0.99, 1000)
         n_rows, found, known_until = listings.agg(F.count("*"), deciles, latest).first()
         if not n_rows:
-            return cls(None)
+            return cls()
         low, typical, high = found
-        bounds = (low - _FENCE * (high - low), high + _FENCE * (high - low))
-        if low == high:
-            return cls(bounds)
+        spread = max(high - low, _LEAST_SPREAD)
+        bounds = (low - fence * spread, high + fence * spread)
 
         level = _within(F.log("price"), bounds).alias("level")
-        rows = with_place(listings).select(*PLACE, _traits(known_until), level)
-        rows = materialize(rows, "traits")
-        rough = PlaceEffects.fit(rows.withColumn("residual", F.col("level") - typical))
-        encoder = fit_encoder(rows)
-        learner = LinearRegression(
-            # Spark divides the penalty by the label's standard deviation, about 0.3 of this range.
-            regParam=_PRIOR_LISTINGS / n_rows * 0.3 * (high - low),
-            standardization=False,
-            solver="normal",
-        )
-        encoded = rough.apply(encoder.transform(use_all_cores(rows)).drop("traits"))
-        label = F.col("level") - F.col("place_effect")
-        with materialized(encoded.withColumn("label", label), "features") as rows:
-            weights = learner.fit(rows)
+        rows = encoder().transform(_described(listings, known_until))
+        with materialized(rows.select(*PLACE, "features", level), "features") as rows:
+            rough = PlaceEffects.fit(rows.withColumn("residual", F.col("level") - typical))
+            learner = LinearRegression(
+                # Spark divides the penalty by the label's deviation, about 0.3 of the spread.
+                regParam=_PRIOR_LISTINGS / n_rows * 0.3 * spread,
+                standardization=False,
+                solver="l-bfgs",
+                tol=1e-3,
+            )
+            label = F.col("level") - F.col("place_effect")
+            weights = learner.fit(rough.apply(rows).withColumn("label", label))
             residual = F.col("level") - F.col("prediction")
             places = PlaceEffects.fit(weights.transform(rows).withColumn("residual", residual))
-        return cls(bounds, PipelineModel([encoder, weights]), places, known_until)
+        return cls(bounds, PipelineModel([encoder(), weights]), places, known_until)
 
     def predict(self, listings: DataFrame) -> DataFrame:
         """Add ``predicted_price``. Neither a listing's price nor its id is looked at."""
         if self.regression is None:
-            level = F.lit(self.bounds[0] if self.bounds else None)
-            return listings.withColumn("predicted_price", F.exp(level))
-        described = with_place(listings).select("*", _traits(self.known_until))
-        scored = self.regression.transform(described)
+            return listings.withColumn("predicted_price", F.lit(None).cast("double"))
+        scored = self.regression.transform(_described(listings, self.known_until))
         level = _within(F.col("prediction") + F.col("place_effect"), self.bounds)
         predicted = F.exp(level).alias("predicted_price")
         return self.places.apply(scored).select(*listings.columns, predicted)
@@ -90,12 +92,17 @@ def _within(value: Column, bounds: tuple[float, float]) -> Column:
     return F.greatest(F.lit(bounds[0]), F.least(value, F.lit(bounds[1])))
 
 
-def _traits(known_until: date | None) -> Column:
+def _described(listings: DataFrame, known_until: date | None) -> DataFrame:
     """A listing that is newer than what was learned from is priced as of the last known quarter."""
     listed = strict_date(F.col("listed_date"))
     as_of = F.when(listed > known_until, known_until).otherwise(listed)
     quarter = trait("quarter", F.trunc(as_of, "quarter"))
-    return F.concat(quarter, home_traits(), words(F.col("description"))).alias("traits")
+    return with_place(listings).withColumns(
+        {
+            "traits": F.concat(quarter, room_traits()),
+            "words": F.concat(heading_words(), words(F.col("description"))),
+        }
+    )
 
 
 def training_rows(lake: DataFrame) -> DataFrame:
@@ -120,7 +127,8 @@ def predict_ranges(sightings: DataFrame, lake: DataFrame, coverage: float = 0.8)
 
     This is split conformal prediction: the model learns from three quarters of the lake's
     listings, and its errors on the other quarter set the range. Listings without an address
-    are harder to price, so their range is set apart.
+    are harder to price, so their range is set apart. The fewer errors there are to go by, the
+    more a kind's range leans on that of all listings, and that one on a wide prior.
     """
     rows = training_rows(lake)
     held_out = F.xxhash64("id") >= 2**62
@@ -128,12 +136,17 @@ def predict_ranges(sightings: DataFrame, lake: DataFrame, coverage: float = 0.8)
 
     tails = [(1 - coverage) / 2, (1 + coverage) / 2]
     located = F.coalesce(F.trim("address") != "", F.lit(False))
-    ratio = F.col("price") / F.col("predicted_price")
+    error = F.log(F.col("price") / F.col("predicted_price"))
     errors = model.predict(rows.where(held_out)).withColumn("located", located).rollup("located")
-    measured = errors.agg(F.count("*"), F.percentile_approx(ratio, tails, 1000)).collect()
-    ranges = {kind: ends for kind, n, ends in measured if kind is None or n >= _MIN_CALIBRATION}
-    overall = ranges.get(None) or [1.0, 1.0]
-    with_address, without = (F.lit(ranges.get(kind, overall)) for kind in (True, False))
+    measured = errors.agg(F.count(error), F.percentile_approx(error, tails, 1000)).collect()
+    measured = {kind: (n, np.array(ends)) for kind, n, ends in measured if n}
+
+    def shrunken(kind: bool | None, prior: np.ndarray) -> np.ndarray:
+        n, ends = measured.get(kind, (0, prior))
+        return (n * ends + _PRIOR_HELD_OUT * prior) / (n + _PRIOR_HELD_OUT)
+
+    overall = shrunken(None, np.array([NormalDist(0, _PRIOR_ERROR).inv_cdf(p) for p in tails]))
+    with_address, without = (F.lit(np.exp(shrunken(kind, overall))) for kind in (True, False))
     ends = F.when(located, with_address).otherwise(without)
 
     low, high = (F.col("predicted_price") * ends[n] for n in (0, 1))

@@ -18,7 +18,7 @@ from lintel.models.mix_index import mix_adjusted_index
 from lintel.models.rooms import fit_rooms_model, score_with_rooms_model
 from lintel.models.segments import market_segments
 from lintel.schema import ROOM_COLUMNS
-from tests.support.builders import listing, listings_frame, sighting, sightings_frame
+from tests.support.builders import listing, listings_frame, sighting, sightings_frame, write_tables
 from tests.support.compare import assert_same_rows, table_rows
 
 
@@ -187,9 +187,25 @@ def new_listings(data_dir):
     return {key: rows[0] for key, rows in histories(data_dir).items() if key not in held}
 
 
-def test_predictions_beat_the_median_by_bedrooms(spark, sample_dir):
-    new, train = new_listings(sample_dir), distinct_priced(sample_dir)
-    found = queries.price_prediction(spark, sample_dir).collect()
+@pytest.fixture(scope="module", params=["as given", "long-winded"])
+def learning_dir(request, sample_dir, tmp_path_factory):
+    """The sample listings, and the same with 200 meaningless words added to each description."""
+    if request.param == "as given":
+        return sample_dir
+    folder, filler = tmp_path_factory.mktemp("padded"), [f"filler{n}" for n in range(700)]
+
+    def padded(row):
+        words = random.Random(row["id"]).choices(filler, k=200)
+        return {**row, "description": " ".join([row["description"] or "", *words])}
+
+    names = ("lake_listings", "daily_listings")
+    tables = {name: list(map(padded, table_rows(sample_dir, name))) for name in names}
+    return write_tables(folder, **tables)
+
+
+def test_predictions_beat_the_median_by_bedrooms(spark, learning_dir):
+    new, train = new_listings(learning_dir), distinct_priced(learning_dir)
+    found = queries.price_prediction(spark, learning_dir).collect()
     assert sorted(row[:2] for row in found) == sorted(
         (key, row["price"]) for key, row in new.items()
     )
@@ -216,9 +232,9 @@ def test_predictions_ignore_price_and_id_and_survive_odd_texts(spark, odd_dir):
     assert 0 < found["z"] < math.inf
 
 
-def test_ranges_cover_most_new_prices_and_are_narrow(spark, sample_dir):
-    found = queries.price_ranges(spark, sample_dir).collect()
-    assert {row.id for row in found} == set(new_listings(sample_dir))
+def test_ranges_cover_most_new_prices_and_are_narrow(spark, learning_dir):
+    found = queries.price_ranges(spark, learning_dir).collect()
+    assert {row.id for row in found} == set(new_listings(learning_dir))
     for row in found:
         assert 0 < row.low_price <= row.high_price < math.inf
         _, price, low, high, _ = row
@@ -228,23 +244,32 @@ def test_ranges_cover_most_new_prices_and_are_narrow(spark, sample_dir):
     verdicts = np.array([row.verdict for row in found if row.price > 0])
     assert 0.72 <= np.mean(verdicts == "within") <= 0.88
     assert min(np.mean(verdicts == "below"), np.mean(verdicts == "above")) >= 0.05
-    low, high = np.quantile(prices(distinct_priced(sample_dir)), [0.1, 0.9])
+    low, high = np.quantile(prices(distinct_priced(learning_dir)), [0.1, 0.9])
     width = median(math.log(row.high_price / row.low_price) for row in found)
     assert width <= 0.5 * math.log(high / low)
 
 
-def test_a_lake_of_one_listing_still_gives_ranges(spark):
+def test_a_lake_of_one_listing_gives_wide_ranges(spark):
     for listing_id in "abcd":
         lake = listings_frame(spark, listing(listing_id, 500))
         (row,) = predict_ranges(sightings_frame(spark, sighting("new", 900)), lake).collect()
-        assert (row.low_price, row.high_price, row.verdict) == pytest.approx((500, 500, "above"))
+        assert 300 < row.low_price < 400 < 600 < row.high_price < 800
+        assert row.verdict == "above"
+
 
+def test_a_rare_size_is_learned_although_nearly_all_prices_are_equal(spark):
+    rows = [listing(f"h{n}", 500, description=f"word{n} " * 9) for n in range(700)]
+    rows += [listing(f"mansion{n}", 1200, bedrooms=9, description="") for n in range(30)]
+    asked = sightings_frame(spark, sighting("small", description=""), sighting("vast", bedrooms=9))
+    found = predict_prices(asked, listings_frame(spark, *rows)).orderBy("id").collect()
+    assert [row.predicted_price for row in found] == pytest.approx([500, 1200], rel=0.1)
 
-def test_listings_that_go_on_to_cut_are_given_higher_risks(spark, sample_dir):
-    seen = histories(sample_dir, priced_only=True)
+
+def test_listings_that_go_on_to_cut_are_given_higher_risks(spark, learning_dir):
+    seen = histories(learning_dir, priced_only=True)
     end = max(rows[-1]["snapshot_date"] for rows in seen.values())
     first_seen = {key: rows[0]["snapshot_date"] for key, rows in seen.items()}
-    found = queries.price_cut_risk(spark, sample_dir).collect()
+    found = queries.price_cut_risk(spark, learning_dir).collect()
     assert {row[:2] for row in found} == {
         each for each in first_seen.items() if (end - each[1]).days < 35
     }
@@ -286,7 +311,7 @@ def test_forecast_finds_a_trend_and_a_cycle_despite_mistyped_dates(spark):
         for bedrooms in (1, 2, 3)
         for n in range(60)
     ]
-    rows += [listing("slip", listed_date=typed) for typed in ("2203-01-01", "2024-11-01")]
+    rows += [listing("slip", listed_date=f"{year}-11-01") for year in (2203, 2024, 1023)]
     rows += [listing(f"undated{n}", listed_date="9999-12-31") for n in range(100)]
     found = price_forecast(listings_frame(spark, *rows)).collect()
 
@@ -298,6 +323,19 @@ def test_forecast_finds_a_trend_and_a_cycle_despite_mistyped_dates(spark):
         assert row.forecast_price == pytest.approx(truth, rel=0.015)
         assert row.low_price < truth < row.high_price
         assert row.annual_growth == pytest.approx(math.expm1(0.08), abs=0.01)
+        assert (row.n_history, row.n_after_as_of) == (1440 + (row.bedrooms == 2), 102)
+
+
+def test_forecast_starts_after_the_last_prices_however_long_the_gap_before_them(spark):
+    rows = [listing(f"a{n}", 200_000, listed_date=f"2021-{n % 12 + 1:02d}-10") for n in range(600)]
+    rows += [listing(f"b{n}", 400_000, listed_date=f"2023-{n % 11 + 2:02d}-10") for n in range(550)]
+    (latest,) = price_forecast(listings_frame(spark, *rows), 1).collect()
+    assert (latest.month_start, latest.n_history, latest.n_after_as_of) == (date(2024, 1, 1), 1150, 0)
+    assert latest.forecast_price > 400_000
+
+    (earlier,) = price_forecast(listings_frame(spark, *rows), 1, as_of=date(2021, 12, 15)).collect()
+    assert (earlier.month_start, earlier.n_after_as_of) == (date(2022, 1, 1), 550)
+    assert earlier.forecast_price == pytest.approx(200_000)
 
 
 def test_forecast_beats_the_last_median_on_held_out_months(spark, sample_dir):
