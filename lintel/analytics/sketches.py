@@ -10,6 +10,8 @@ QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 # 2^14 registers take at most 16 KB, and give a standard error of 0.8%.
 _REGISTER_BITS = 14
+# A KLL sketch of size k is off by less than 3 / k in rank, 99 times in 100.
+_RANK_ERROR = 3
 # A frequent-items sketch that tracks m items is off by less than 3 / m of all rows.
 _FREQUENCY_ERROR = 3
 # Sketches from the scan's tasks are merged by this many tasks before the final merge.
@@ -38,8 +40,12 @@ def distinct_listings(sketches: DataFrame) -> DataFrame:
 
 
 def weekly_price_quantiles(sightings: DataFrame, rank_error: float = 0.001) -> DataFrame:
-    """Quantiles of all stated prices per area and week, each within ``rank_error`` in rank."""
-    estimates = F.percentile_approx("price", list(QUANTILES.values()), round(1 / rank_error))
+    """Quantiles of all stated prices per area and week, each within about ``rank_error`` in rank.
+
+    A KLL sketch keeps prices as integers, so each estimate is exactly a price that was asked.
+    """
+    sketch = F.kll_sketch_agg_bigint("price", round(_RANK_ERROR / rank_error))
+    estimates = F.kll_sketch_get_quantile_bigint(sketch, F.lit(list(QUANTILES.values())))
     return (
         priced(sightings)
         .groupBy("area", week_start("snapshot_date").alias("week_start"))

@@ -14,6 +14,8 @@ from lintel.functions.reuse import with_value
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "_end_of_payload"
+_UP_TO_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)([-0-9][-+0-9.eE]*+)'
+_NUMBER = r"(-?[0-9]+)\.?([0-9]*)[eE]?(.*)"
 
 
 def json_object(payload: Column, fields: Iterable[str]) -> Column:
@@ -58,12 +60,28 @@ def as_integer(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
 
 
-def as_whole_number(value: Column) -> Column:
-    """The value if it is like ``3``, ``3.0``, ``3e0`` or ``"3"`` and fits 64 bits; else null."""
-    kind, text, number = F.schema_of_variant(value), value.cast("string"), value.try_cast("double")
-    whole_double = (number == F.rint(number)) & (F.abs(number) < 2.0**63)
+def number_as_written(payload: Column, name: str) -> Column:
+    """The text of a field that holds a number, read by putting every number in quotes."""
+    quoted = F.regexp_replace(payload, _UP_TO_NEXT_NUMBER, '$1"$2"')
+    return F.from_json(quoted, f"struct<{name}: string>")[name]
+
+
+def as_whole_number(value: Column, written: Column) -> Column:
+    """The value if it is like ``3``, ``3.0``, ``3e0`` or ``"3"`` and fits 64 bits; else null.
+
+    A variant rounds a number with an exponent to a double, so that one is read as ``written``.
+    """
+    text = value.cast("string")
     return (
-        F.when(kind == "DOUBLE", F.when(whole_double, number.try_cast("bigint")))
+        F.when(F.schema_of_variant(value) == "DOUBLE", with_value(written, _exactly_whole))
         # A variant prints decimals without trailing zeros, so 3.0 passes as 3 does.
         .when(text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast("bigint"))
     )
+
+
+def _exactly_whole(number: Column) -> Column:
+    whole, fraction, exponent = (F.regexp_extract(number, _NUMBER, part) for part in (1, 2, 3))
+    digits = F.rtrim(F.concat(whole, fraction), F.lit("0"))
+    zeros = F.zeroifnull(exponent.try_cast("double")) + F.length(whole) - F.length(digits)
+    padded = F.concat(digits, F.repeat(F.lit("0"), zeros.try_cast("int"))).try_cast("bigint")
+    return F.when(digits.isin("", "-"), 0).when(zeros.between(0, 18), padded)

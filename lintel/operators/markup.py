@@ -38,6 +38,7 @@ _MARKUP = re.compile(
 )
 _TAG = re.compile(r"(/?)([^\s/]+)(.*)", re.DOTALL)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_LONG_NUMBER = re.compile(r"(?<=&#)[0-9]{9,}")
 
 _IGNORED, _START, _EMPTY, _END = range(4)
 _Token = tuple[int, str, tuple[int, ...], dict[str, str]]
@@ -68,6 +69,13 @@ def page_reader(fields: Mapping[str, Find]) -> Callable[[str | None], dict]:
     return lambda html: _Page(html or "", read_token).take(fields)
 
 
+def _unescape(text: str) -> str:
+    """Decode entities. Eight digits are beyond Unicode already, and thousands would raise."""
+    if "&#" in text:
+        text = _LONG_NUMBER.sub(lambda digits: digits[0].lstrip("0")[:8] or "0", text)
+    return unescape(text)
+
+
 def _selectors(fields: Mapping[str, Find | Own]) -> Iterator[Selector]:
     for rule in fields.values():
         if isinstance(rule, Find):
@@ -100,7 +108,7 @@ def _token_reader(fields: Mapping[str, Find]) -> Callable[[str | None], _Token]:
         if kind == _END or tag not in clues or not clues[tag].search(rest):
             return kind, tag, (), {}
         pairs = _ATTRIBUTE.findall(rest)
-        attributes = {name.lower(): unescape("".join(value)) for name, *value in pairs}
+        attributes = {name.lower(): _unescape("".join(value)) for name, *value in pairs}
         hits = tuple(id(selector) for selector in by_tag[tag] if selector.accepts(attributes))
         return kind, tag, hits, attributes
 
@@ -157,4 +165,4 @@ class _Page:
             return self.tokens[element][3].get(attribute.lower())
         pieces = self.text_before[element + 1 : self.ends[element] + 1]
         text = "".join(pieces)
-        return "".join(map(unescape, pieces)) if "&" in text else text
+        return "".join(map(_unescape, pieces)) if "&" in text else text

@@ -45,15 +45,29 @@ def unmatched_rows(
 ) -> DataFrame:
     """The source rows, repeats included, that match no target row.
 
-    ``condition`` is SQL over the names ``source`` and ``target``. It should contain an
-    equality between the two, or Spark has to compare every pair of rows.
+    ``condition`` is SQL over the names ``source`` and ``target``. It must require an
+    equality between the two, since without one every pair of rows would be compared.
     """
     words = set(re.findall(r"\w+", condition.lower()))
     compared = [name for name in target.columns if name.lower() in words] or target.columns
     # The target shrinks to one row per compared value before any shuffle. Grouping by a struct
     # leaves the join a shuffle of its own, so that hot source keys can be split (see lookup).
     distinct = target.select(F.struct(*compared).alias("key")).distinct().select("key.*")
-    return source.alias("source").join(distinct.alias("target"), F.expr(condition), "left_anti")
+    if condition not in (ON_FINGER_PRINT, ON_ID_AND_PRICE):
+        _require_equality(source, distinct, condition)
+    return _anti_join(source, distinct, condition)
+
+
+def _anti_join(source: DataFrame, target: DataFrame, condition: str) -> DataFrame:
+    return source.alias("source").join(target.alias("target"), F.expr(condition), "left_anti")
+
+
+def _require_equality(source: DataFrame, target: DataFrame, condition: str) -> None:
+    """Ask the planner how it would join two bare tables of these shapes."""
+    shapes = (rows.sparkSession.createDataFrame([], rows.schema) for rows in (source, target))
+    plan = _anti_join(*shapes, condition)._jdf.queryExecution().sparkPlan().toString()
+    if "NestedLoopJoin" in plan:
+        raise ValueError(f"no equality between source and target in: {condition}")
 
 
 def unmatched_in_date_order(batches: DataFrame, target: DataFrame, date: str) -> DataFrame:

@@ -22,7 +22,8 @@ def conform_records(records: DataFrame) -> DataFrame:
     """
     values = {name: json_values.as_text(_field(name)) for name in TEXT_COLUMNS}
     for name in NUMBER_COLUMNS:
-        number = json_values.as_whole_number(_field(name))
+        written = json_values.number_as_written(F.col("payload"), name)
+        number = json_values.as_whole_number(_field(name), written)
         values[name] = F.when(_field(name).isNull(), 0).otherwise(number)
     faults = [_is_unread(name) for name in TEXT_COLUMNS]
     faults += [F.col(name).isNull() for name in NUMBER_COLUMNS]

@@ -13,9 +13,10 @@ from lintel.analytics.sketches import (
     daily_id_sketches,
     distinct_listings,
     promoted_listings,
+    weekly_price_quantiles,
 )
 from lintel.operators.quantiles import exact_quantiles
-from tests.support.builders import day
+from tests.support.builders import day, sighting, sightings_frame
 from tests.support.compare import assert_same_rows, table_rows
 
 
@@ -65,6 +66,11 @@ def test_sketches_stay_small_and_close_with_many_ids(spark):
     assert np.allclose(last[3:], [300_000, 600_000, 700_000], rtol=0.03)
 
 
+def test_a_price_quantile_is_exactly_a_price_however_large(spark):
+    (week,) = weekly_price_quantiles(sightings_frame(spark, sighting("a", 2**53 + 1))).collect()
+    assert week.p50 == 2**53 + 1
+
+
 def test_price_quantiles_are_close_in_rank(spark, data_dir):
     weeks = defaultdict(list)
     for row in table_rows(data_dir, "daily_listings"):

@@ -13,11 +13,15 @@ from tests.support.compare import assert_same_rows, table_rows
 NUMBERS = ["3", "-0", "3.000", "30e-1", "1E18", "1e19", "0.5", "1e-1", '"-03"', '" 3"', '"3\\n"']
 NUMBERS += ['""', '"425,000"', "false", "{}", "03", "+3", "3.", "Infinity", '"٣"', "100.0"]
 NUMBERS += [f"{sign}{2**63 - n}{end}" for sign in ("", "-") for n in (0, 1) for end in ("", ".0")]
+NUMBERS += ["9007199254740993e0", "1e-400", "0e999", "-0.0E-999", "1e999", "-1.50e+1", "0.0012e4"]
+NUMBERS += [f"{2**63 - 1}e0", f"-{2**63}0e-1", f"{2**63}e0", "1.0000000000000000001e2"]
+NUMBERS += ["7." + "0" * 50, "7." + "0" * 50 + "1"]
 PAYLOADS = [f'{{"id": "a", "price": {number}}}' for number in NUMBERS] + [
     ' \t{"id": ""}\r\n',
     '{"id": "\\u00e9\\ud83c\\udfe1\\n\\/"}',
     '{"\\u0069d": "a"}',
     '{"id": "a", "id": null}',
+    '{"id": "\\"1e5\\\\", "o": {"price": 1e1}, "t": [true, -2], "price": 2e0, "price": 3e2}',
     '{"id": "a", "price": null, "price": 2}',
     '{"id": "a", "other": {"x": 1, "x": 2}}',
     '{"id": "a", "terms": {"x": 1, "x": 2}}',
