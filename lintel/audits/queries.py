@@ -67,5 +67,4 @@ def selector_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def selector_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The card fields lost to renamed classes, recovered under the inferred new names."""
-    evidence = site_changes.field_evidence(read_pages(spark, data_dir))
-    return site_changes.recover_fields(evidence, site_changes.infer_classes(evidence))
+    return site_changes.recover_missing(read_pages(spark, data_dir))

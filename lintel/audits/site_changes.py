@@ -21,6 +21,8 @@ from lintel.operators.selectors import (
 from lintel.sources.scratch import materialize
 
 _CARD = ("fetch_id", "card_pos", "id")
+# Clearly more than half: a box class that the first and the next link share must not pass.
+_PAGER_AGREEMENT = 0.7
 
 
 def selector_drift(cards: DataFrame, tolerance: float = 0.05) -> DataFrame:
@@ -68,16 +70,60 @@ def infer_card_classes(pages: DataFrame, site: SiteSelectors = DEFAULT_SITE) ->
     return _elect(lookup(candidates.distinct(), known, ["id"], "left"), 2, min_confidence=0.5)
 
 
+def infer_pager_classes(pages: DataFrame, site: SiteSelectors = DEFAULT_SITE) -> DataFrame:
+    """New classes of the pager's parts, as ``field`` and ``css_class``.
+
+    A renamed next link keeps the text that it has on pages where it is still found, and its box
+    is the closest element around it. Page links are the items that say a number.
+    """
+    element = {"css_class": Own("class"), "text": Own()}
+    any_box, any_link = Selector(site.next_box.tag), Selector(site.next_link.tag)
+    box = {
+        "box_class": Own("class"),
+        "links": Find(any_link, every=True, fields=element),
+        "inner": Find(any_box, every=True, fields={"texts": Find(any_link, every=True)}),
+    }
+    parts = {
+        "next": Find(site.next_box, fields={"text": Find(site.next_link)}),
+        "boxes": Find(any_box, every=True, fields=box),
+        "numbers": Find(site.page_link, every=True),
+        "items": Find(Selector(site.page_link.tag), every=True, fields=element),
+    }
+    pagers = extract(pages.select("html"), {"pager": Find(site.pager, fields=parts)})
+    pagers, text = materialize(pagers.select("pager.*"), "pagers"), squeeze(F.col("text"))
+
+    known = pagers.select("next.text").select(text.alias("text"), F.lit(1).alias("agrees"))
+    links = (
+        pagers.where(F.col("next.text").isNull())
+        .select(F.inline("boxes"))
+        .select("box_class", F.flatten("inner.texts").alias("inner"), F.inline("links"))
+        .where(~F.array_contains("inner", F.col("text")))
+        .withColumn("text", text)
+    )
+    links = lookup(links, known.where("text != ''").distinct(), ["text"], "left")
+    items = pagers.where(F.size("numbers") == 0).select(F.inline("items"))
+    # Other links may look like the next one. Its box has to tell them apart.
+    votes = (
+        links.select(F.lit("next_box"), "box_class", F.zeroifnull("agrees"))
+        .union(links.dropna(subset="agrees").select(F.lit("next_link"), "css_class", "agrees"))
+        .union(items.select(F.lit("page_link"), "css_class", text.rlike(r"^\d+$").cast("int")))
+        .toDF("field", "css_class", "agrees")
+    )
+    shares = _classed(votes).groupBy("field", "css_class").agg(F.avg("agrees").alias("share"))
+    return shares.where(F.col("share") > _PAGER_AGREEMENT).drop("share")
+
+
 def field_evidence(pages: DataFrame, site: SiteSelectors = DEFAULT_SITE) -> DataFrame:
-    """One row per card and per field that is selected by class.
+    """One row per card and field.
 
-    ``texts`` is what the field's selector finds. Where that is nothing, ``strays`` lists the
-    card's elements that have the selector's tag, each with its class and text.
+    ``texts`` is what the field's selector finds. Where a selector by class finds nothing,
+    ``strays`` lists the card's elements that have its tag, each with its class and text.
     """
-    fields = {name: getattr(site, name) for name in CARD_FIELDS[1:] if getattr(site, name).classes}
+    fields = {name: getattr(site, name) for name in CARD_FIELDS[1:]}
     element = {"css_class": Own("class"), "text": Own()}
     card = {
         "id": Own("id"),
+        "card_class": Own("class"),
         **{name: Find(selector, every=True) for name, selector in fields.items()},
         **{
             f"any_{selector.tag}": Find(Selector(selector.tag), every=True, fields=element)
@@ -86,16 +132,21 @@ def field_evidence(pages: DataFrame, site: SiteSelectors = DEFAULT_SITE) -> Data
     }
     container = Find(site.container, fields={"cards": Find(site.card, every=True, fields=card)})
     found = extract(pages.select("fetch_id", "html"), {"container": container})
+
+    def is_lost(name: str) -> Column:
+        return (F.size(name) == 0) & F.lit(bool(fields[name].classes))
+
     per_field = [
         F.struct(
             F.lit(name).alias("field"),
             F.col(name).alias("texts"),
-            F.when(F.size(name) == 0, F.col(f"any_{selector.tag}")).alias("strays"),
+            F.when(is_lost(name), F.col(f"any_{selector.tag}")).alias("strays"),
         )
         for name, selector in fields.items()
     ]
     cards = explode_cards(found.select("fetch_id", "container.cards"))
-    return materialize(cards.select(*_CARD, F.inline(F.array(*per_field))), "evidence")
+    evidence = cards.select(*_CARD, "card_class", F.inline(F.array(*per_field)))
+    return materialize(evidence, "evidence")
 
 
 def infer_classes(
@@ -139,25 +190,52 @@ def recover_fields(evidence: DataFrame, classes: DataFrame) -> DataFrame:
         .groupBy(*_CARD, "field")
         .agg(F.sort_array(F.collect_list(found)).alias("found"))
     )
-    first, texts = F.get("found", 0), F.col("found.text")
-    taken = F.when(F.col("field").isin(*CARD_LISTS), texts).otherwise(F.slice(texts, 1, 1))
+    first = F.get("found", 0)
     return cards.select(
         *_CARD,
         "field",
         first["css_class"].alias("css_class"),
         first["confidence"].alias("confidence"),
-        taken.alias("texts"),
+        _taken(F.col("found.text")),
+    )
+
+
+def recover_missing(pages: DataFrame, site: SiteSelectors = DEFAULT_SITE) -> DataFrame:
+    """All fields that the site's selectors lose, in the form that :func:`recover_fields` gives.
+
+    A renamed card loses its unrenamed fields too. Those come back under the card's new class.
+    """
+    card_classes = materialize(infer_card_classes(pages, site), "classes")
+    evidence = field_evidence(pages, repaired_site(card_classes, site))
+    css_class = squeeze(F.col("card_class"))
+    spellings = F.array_append(F.split(css_class, " "), css_class)
+    was_found = F.arrays_overlap(spellings, F.lit(list(site.card.classes)).cast("array<string>"))
+    with_card = evidence.where(~was_found & (F.size("texts") > 0)).select(
+        *_CARD,
+        "field",
+        css_class.alias("css_class"),
+        card_classes.agg(F.min("confidence")).scalar().alias("confidence"),
+        _taken(F.col("texts")),
     )
+    renamed = recover_fields(evidence, infer_classes(evidence))
+    return renamed.unionByName(with_card.dropna(subset="confidence"))
+
+
+def _taken(texts: Column) -> Column:
+    first = F.slice(texts, 1, 1)
+    return F.when(F.col("field").isin(*CARD_LISTS), texts).otherwise(first).alias("texts")
 
 
 def repaired_site(classes: DataFrame, site: SiteSelectors = DEFAULT_SITE) -> SiteSelectors:
     """The selectors, also accepting the inferred classes, ready to be passed to an ingest."""
     for field, css_class in sorted(classes.select("field", "css_class").collect()):
-        site = replace(site, **{field: getattr(site, field).or_class(css_class)})
+        if not (selector := getattr(site, field)).accepts({"class": css_class}):
+            site = replace(site, **{field: selector.or_class(css_class)})
     return site
 
 
 def infer_site(pages: DataFrame, site: SiteSelectors = DEFAULT_SITE) -> SiteSelectors:
-    """Selectors that read the pages from before and after a renaming, of cards or of fields."""
+    """Selectors that read the pages from before and after a renaming of any of their parts."""
+    site = repaired_site(infer_pager_classes(pages, site), site)
     site = repaired_site(infer_card_classes(pages, site), site)
     return repaired_site(infer_classes(field_evidence(pages, site)), site)

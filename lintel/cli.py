@@ -6,21 +6,28 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from lintel.audits.site_changes import infer_site
 from lintel.catalog import PACKAGES, all_queries, package_queries
 from lintel.errors import LintelError
 from lintel.operators.selectors import DEFAULT_SITE, SiteSelectors
+from lintel.plans import withdrawal
+from lintel.plans.all_sources import load_all_sources
 from lintel.plans.backfill import Backfill
 from lintel.plans.daily_load import Destinations, daily_load
+from lintel.plans.guarded_load import GuardedLoad
+from lintel.plans.ingest import read_crawls
+from lintel.plans.recovery import recover_crawls
 from lintel.session import build_session
 from lintel.sources.inputs import read_input, read_pages, read_sightings
 from lintel.sources.lake import Lake
+from lintel.sources.objects import list_objects
 from lintel.sources.page_files import read_page_files
 from lintel.sources.snapshots import DatedRejects, Snapshots
 from lintel.sources.tables import Table
 from lintel.sources.warehouse import Warehouse
+from lintel.streaming.job import UpsertJob
 from lintel.streaming.listings import CurrentListings, LakeMerge, ListingSpells
 from lintel.streaming.pages import CrawlStatus, PageIngest, PageJob
 from lintel.streaming.prices import PriceDropAlerts, PriceStats, RollingPrices
@@ -55,34 +62,80 @@ _LOCATIONS = {
     "prefix": "folder of the Parquet files to load",
     "inbox": "folder in which the stream's Parquet files land",
     "folder": "folder of the job's checkpoint and tables",
+    "crawls": "folder of the crawls' snapshots and verdicts",
+    "recovered": "table for the recovered listings",
+    "bucket": "storage folder to list",
     "path": "where it is stored; the lake is a table",
 }
 
 
 def run_query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a named query over a data folder, and show or store its result."""
-    result = all_queries()[options.name](spark, options.data)
+    _show_or_store(all_queries()[options.name](spark, options.data), options)
+
+
+def run_list_objects(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List every object under a storage folder, and show or store the inventory."""
+    _show_or_store(list_objects(spark, options.bucket), options)
+
+
+def _show_or_store(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
         result.show(options.rows, truncate=40)
 
 
-def run_daily_load(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Ingest pages, write snapshots, merge into the lake and reload staging."""
+def _chosen_pages(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.html:
         pages = read_page_files(spark, options.html)
     else:
         pages = read_pages(spark, options.data)
+    return pages.where(pages.crawl_date.isin(options.date)) if options.date else pages
+
+
+def run_daily_load(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Ingest pages, write snapshots, merge into the lake and reload staging."""
     destinations = Destinations(
         Snapshots(spark, options.snapshots),
         Lake(spark, options.lake),
         Warehouse(spark, options.warehouse),
         DatedRejects(spark, options.quarantine),
     )
-    searches = read_input(spark, options.data, "searches")
-    totals = daily_load(pages, searches, destinations, options.date, options.selectors).totals
-    totals.orderBy(totals.crawl_date.desc(), "sink").show()
+    pages, searches = _chosen_pages(spark, options), read_input(spark, options.data, "searches")
+    done = daily_load(pages, searches, destinations, site=options.selectors, fail_fast=options.strict)
+    done.totals.orderBy(done.totals.crawl_date.desc(), "sink").show()
+
+
+def run_guarded_load(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load only faultless crawls, so that a bad rerun leaves a good run's rows in place."""
+    load = GuardedLoad(options.crawls, Lake(spark, options.lake), Warehouse(spark, options.warehouse))
+    totals = load.run(read_crawls(_chosen_pages(spark, options), options.selectors), options.strict)
+    totals.orderBy(totals.crawl_date.desc()).show()
+
+
+def run_recover_crawls(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Ingest the restyled pages under selectors repaired with the help of the earlier pages."""
+    pages = [read_pages(spark, options.data, name) for name in ("restyled_pages", "listing_pages")]
+    recover_crawls(*pages, options.recovered, options.quarantine, options.selectors).show()
+
+
+def run_load_all(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge pages, card texts, JSON records and typed batches into the lake."""
+    pages = read_pages(spark, options.data)
+    names = ("raw_cards", "listing_records", "daily_listings")
+    tables = [read_input(spark, options.data, name) for name in names]
+    added = load_all_sources(options.lake, options.quarantine, pages, *tables, options.selectors)
+    added.groupBy("source").count().show()
+
+
+def run_load_runs(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge typed batches into the lake, and take the runs that landed again back out of it."""
+    lake = Lake(spark, options.lake, origin=withdrawal.RUN_ORIGIN)
+    sightings = read_sightings(spark, options.data)
+    runs = withdrawal.superseded_runs(sightings)
+    withdrawal.withdraw_runs(lake, runs, sightings).groupBy("action").count().show()
+    withdrawal.load_runs(lake, sightings.join(runs, runs.columns, "left_anti"))
 
 
 def run_backfill(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -135,6 +188,8 @@ def run_stream(spark: SparkSession, options: argparse.Namespace) -> None:
         spark.streams.awaitAnyTermination()
     else:
         job.catch_up(stream)
+        if options.fold and isinstance(job, UpsertJob):
+            job.fold()
 
 
 def run_repair_selectors(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -171,15 +226,23 @@ def build_parser() -> argparse.ArgumentParser:
 
     query = command("query", run_query, "data")
     query.add_argument("name", choices=all_queries(), metavar="name", help="see: lintel list")
-    query.add_argument("--output", help="new folder to write the result to, as Parquet")
-    query.add_argument("--rows", type=int, default=20, help="rows to show otherwise")
-
-    load = command(
-        "daily-load", run_daily_load, "data", "snapshots", "lake", "warehouse", "quarantine"
+    for reports in (query, command("list-objects", run_list_objects, "bucket")):
+        reports.add_argument("--output", help="new folder to write the result to, as Parquet")
+        reports.add_argument("--rows", type=int, default=20, help="rows to show otherwise")
+
+    sinks = ("lake", "warehouse")
+    loads = (
+        command("daily-load", run_daily_load, "data", "snapshots", *sinks, "quarantine"),
+        command("guarded-load", run_guarded_load, "data", "crawls", *sinks),
     )
-    load.add_argument("--date", type=date.fromisoformat, nargs="+", help="default: all crawl dates")
-    load.add_argument("--html", help="read pages from this folder of HTML files instead")
-
+    for load in loads:
+        load.add_argument("--date", type=date.fromisoformat, nargs="+", help="default: all dates")
+        load.add_argument("--html", help="read pages from this folder of HTML files instead")
+        load.add_argument("--strict", action="store_true", help="store nothing if any input is bad")
+
+    recover = command("recover-crawls", run_recover_crawls, "data", "recovered", "quarantine")
+    load_all = command("load-all", run_load_all, "data", "lake", "quarantine")
+    command("load-runs", run_load_runs, "data", "lake")
     command("backfill", run_backfill, "data", "snapshots", "lake", "ledger")
     command("import-lake", run_import_lake, "source", "lake")
     command("compact", run_compact, "lake")
@@ -192,8 +255,10 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--lake", help="the table for lake-merge; default: in the job's folder")
     stream.add_argument("--every", help="time between batches, such as '1 minute'")
     stream.add_argument("--max-files", type=int, help="most files to take in one batch")
+    stream.add_argument("--fold", action="store_true", help="once caught up, merge its upserts")
 
-    for reads_pages in (load, stream, command("repair-selectors", run_repair_selectors, "data")):
+    repair = command("repair-selectors", run_repair_selectors, "data")
+    for reads_pages in (*loads, recover, load_all, stream, repair):
         reads_pages.add_argument(
             "--selectors", type=selectors_file, default=DEFAULT_SITE, help=selectors_file.__doc__
         )

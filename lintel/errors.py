@@ -21,6 +21,10 @@ class UnreachableFolderError(LintelError):
     """A storage folder is missing, is not a folder, or cannot be reached."""
 
 
+class AmbiguousFolderError(LintelError):
+    """A folder holds both current and replaced files, and nothing that tells them apart."""
+
+
 class ColumnMismatchError(LintelError):
     """Stored files do not have the columns, or the partition keys, that they are expected to."""
 

@@ -4,7 +4,7 @@ The input is a table of fetches with ``has_next`` and ``error``. A crawl is foll
 aggregation alone, never in order, so even one that holds most of the pages is spread out.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lintel.operators.lookup import lookup
@@ -68,15 +68,20 @@ def follow_chains(fetches: DataFrame) -> DataFrame:
     )
 
 
-def crawl_status(fetches: DataFrame) -> DataFrame:
-    """Each crawl as ``complete``, ``waiting`` for a page, or ``broken`` by a bad one."""
-    status = (
-        F.when(F.col("end_error").isNull(), "complete")
-        .when(F.col("end_error") == MISSING_PAGE, "waiting")
+def status_after(end_error: Column) -> Column:
+    """A crawl as ``complete``, ``waiting`` for a page, or ``broken`` by a bad one."""
+    return (
+        F.when(end_error.isNull(), "complete")
+        .when(end_error == MISSING_PAGE, "waiting")
         .otherwise("broken")
     )
+
+
+def crawl_status(fetches: DataFrame) -> DataFrame:
+    """Each crawl's totals, the page at which it ends, and the :func:`status_after` that page."""
+    status = status_after(F.col("end_error")).alias("status")
     ends = crawl_ends(page_slots(fetches))
-    return ends.select(*CRAWL, "n_fetches", "n_pages", "end_page", status.alias("status"))
+    return ends.select(*CRAWL, "n_fetches", "n_pages", "end_page", status)
 
 
 def pages_to_refetch(fetches: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 import operator
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lintel.schema import TEXT_COLUMNS, TEXT_LIMIT_BYTES
@@ -19,13 +19,6 @@ def fits_warehouse() -> Column:
     return ~reduce(operator.or_, map(is_too_long, TEXT_COLUMNS))
 
 
-def fitting_rows(listings: DataFrame) -> DataFrame:
-    """The listings that the warehouse can hold uncut."""
-    return listings.where(fits_warehouse())
-
-
-def over_long_rows(listings: DataFrame) -> DataFrame:
-    """The other listings, with the names of the offending columns in ``too_long_columns``."""
-    names = [F.when(is_too_long(name), name) for name in TEXT_COLUMNS]
-    offending = F.array_compact(F.array(*names))
-    return listings.where(~fits_warehouse()).withColumn("too_long_columns", offending)
+def too_long_columns() -> Column:
+    """The names of a stored listing's texts that exceed the limit."""
+    return F.array_compact(F.array(*[F.when(is_too_long(name), name) for name in TEXT_COLUMNS]))

@@ -61,20 +61,15 @@ class Backfill:
     def record(self, dates: Sequence[date]) -> None:
         """Enter written dates in the ledger, with figures read back from what is stored."""
         these = F.col("snapshot_date").isin(list(dates))
-        stored = self.snapshots.read(dates).select("snapshot_date")
-        inserted = self.lake.read_with_dates().select(
-            F.col(BATCH_DATE).alias("snapshot_date"), "price", F.lit(True).alias("in_lake")
-        )
-        per_date = (
-            stored.unionByName(inserted, allowMissingColumns=True)
-            .groupBy("snapshot_date")
-            .agg(
-                F.count_if(F.col("in_lake").isNull()).alias("snapshot_rows"),
-                F.count("in_lake").alias("inserted_rows"),
-                F.zeroifnull(F.sum("price")).alias("inserted_price_sum"),
-            )
-        )
+        stored = self.snapshots.read(dates).groupBy("snapshot_date").count()
+        inserted = self.lake.batch_totals().withColumnRenamed(BATCH_DATE, "snapshot_date")
         # One row per date. The rows that the lake began with have no date, and sort first.
-        lake_rows = F.sum("inserted_rows").over(Window.orderBy("snapshot_date"))
-        self.ledger.append(per_date.withColumn("lake_rows", lake_rows).where(these))
+        per_date = stored.join(inserted, "snapshot_date", "full").select(
+            "snapshot_date",
+            F.zeroifnull("count").alias("snapshot_rows"),
+            F.zeroifnull("n_rows").alias("inserted_rows"),
+            F.zeroifnull("price_sum").try_cast("bigint").alias("inserted_price_sum"),
+            F.sum("growth").over(Window.orderBy("snapshot_date")).alias("lake_rows"),
+        )
+        self.ledger.append(per_date.where(these))
         logger.info("finished %d dates", len(dates))

@@ -3,17 +3,18 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lintel.concurrency import run_together
+from lintel.operators.cards import fail_on_any
 from lintel.operators.limits import fits_warehouse
 from lintel.operators.lookup import lookup
 from lintel.operators.profile import TableReport
 from lintel.operators.selectors import DEFAULT_SITE, SiteSelectors
-from lintel.plans.ingest import read_crawls
+from lintel.plans.ingest import CARD, read_crawls
 from lintel.plans.store import as_batches, create_or_merge, report
 from lintel.sources.lake import BATCH_DATE, Lake
 from lintel.sources.snapshots import DatedRejects, Snapshots
@@ -47,16 +48,22 @@ def daily_load(
     to: Destinations,
     dates: Sequence[date] | None = None,
     site: SiteSelectors = DEFAULT_SITE,
+    fail_fast: bool = False,
 ) -> LoadResult:
     """Load the given crawl dates, or all that the pages have. A rerun changes nothing.
 
     Dates take effect in order but share their passes, so catching up on a week parses the
     pages, reads the lake and reloads staging once rather than seven times.
+
+    A bad page or card costs only itself. With ``fail_fast``, it raises
+    :class:`RejectedInputError` instead and nothing is stored.
     """
     spark = pages.sparkSession
     if dates is not None:
         pages = pages.where(F.col("crawl_date").isin(list(dates)))
     ingested = read_crawls(pages, site)
+    if fail_fast:
+        fail_on_any(ingested.rejects, list(CARD))
     # A date without any page was not crawled again, so it keeps the snapshots that it has.
     dates = sorted(day for (day,) in ingested.chains.select("crawl_date").distinct().collect())
     to.quarantine.replace_dates(ingested.rejects, dates)
@@ -68,43 +75,64 @@ def daily_load(
     snapshots = to.snapshots.read(dates)
     create_or_merge(to.lake, as_batches(snapshots))
     lake = to.lake.read_with_dates()
-    to.warehouse.load_staging(lake)
+    to.warehouse.load_staging(lake, to.lake.edition())
 
-    stored = (
-        snapshots.drop(*to.snapshots.keys),
-        lake.drop(BATCH_DATE),
-        to.warehouse.read(to.warehouse.staging),
-        to.warehouse.quarantine.read(),
-    )
+    staging = to.warehouse.read(to.warehouse.staging)
+    too_long = to.warehouse.quarantine(to.warehouse.staging)
+    stored = (snapshots.drop(*to.snapshots.keys), lake.drop(BATCH_DATE), staging, too_long)
     reports = run_together(spark, *[partial(report, *sink) for sink in zip(SINKS, stored)])
-    return LoadResult(reports, sink_totals(snapshots, lake, dates))
+    return LoadResult(reports, sink_totals(snapshots, lake, staging, too_long, dates))
 
 
-def sink_totals(snapshots: DataFrame, lake: DataFrame, dates: list[date]) -> DataFrame:
+def sink_totals(
+    snapshots: DataFrame,
+    lake: DataFrame,
+    staging: DataFrame,
+    too_long: DataFrame,
+    dates: list[date],
+) -> DataFrame:
     """Rows, distinct ids and price total of each sink as it stood after each of the dates.
 
-    An id is counted on the date it first entered a sink, so running sums over the dates give
-    exact distinct counts from one pass over the lake.
+    Each sink is counted from the ids and prices that it really holds. For an earlier date, the
+    lake's rows of later dates are then taken off again; only their texts are read.
     """
-    # Each date's snapshot is a series of its own; the other sinks each add up from the start.
+    # Each date's snapshot is a series of its own, and so is each other sink as a whole.
     series = ["sink", "snapshot_date"]
     in_warehouse = F.when(fits_warehouse(), "staging").otherwise("too_long")
-    rows = lake.select(
+    later = lake.where(F.col(BATCH_DATE) > min(dates, default=date.max)).select(
         F.explode(F.array(F.lit("lake"), in_warehouse)).alias("sink"),
-        F.lit(None).cast("date").alias("snapshot_date"),
-        F.coalesce(BATCH_DATE, F.lit(date.min.isoformat()).cast("date")).alias("entered"),
+        F.col(BATCH_DATE).alias("entered"),
         "id",
         "price",
-    ).union(snapshots.select(F.lit("snapshot"), "snapshot_date", "snapshot_date", "id", "price"))
+    )
+    held = [
+        rows.select(F.lit(sink).alias("sink"), "id", "price", *set(series) & set(rows.columns))
+        for sink, rows in zip(SINKS, (snapshots, lake, staging, too_long))
+    ]
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), held, later)
 
-    per_date = F.grouping("id") == 1
     groupings = [[*series, "id"], [*series, "entered"]]
-    gains = rows.groupingSets(groupings, *series, "id", "entered").agg(
-        F.min("entered").alias("crawl_date"),
-        F.when(per_date, F.count("*")).alias("n_rows"),
-        F.when(~per_date, 1).alias("n_ids"),
-        F.when(per_date, F.sum("price")).alias("price_sum"),
+    groups = rows.groupingSets(groupings, *series, "id", "entered").agg(
+        (F.grouping("entered") == 1).alias("is_id"),
+        (F.count("*") > 2 * F.count("entered")).alias("held_earlier"),
+        F.min("entered").alias("day"),
+        F.count("*").alias("n"),
+        F.sum("price").alias("total"),
+    )
+
+    def gain(day: Column, *figures: Column | int) -> Column:
+        values = [F.lit(value).cast("bigint").alias(name) for name, value in zip(_FIGURES, figures)]
+        return F.struct(day.alias("crawl_date"), *values)
+
+    # What is held counts from the start, which has no date. A later row moves to its own date,
+    # and so does an id whose rows are all later ones.
+    start, day, n, total = F.lit(None).cast("date"), F.col("day"), F.col("n"), F.col("total")
+    moves = (
+        F.when(F.col("is_id"), F.array(gain(F.when(~F.col("held_earlier"), day), 0, 1, 0)))
+        .when(day.isNull(), F.array(gain(start, n, 0, total)))
+        .otherwise(F.array(gain(start, -n, 0, -total), gain(day, n, 0, total)))
     )
+    gains = groups.select(*series, F.inline(moves))
     every_sink_and_date = (
         lake.sparkSession.range(1, numPartitions=1)
         .select(F.explode(F.lit(dates).cast("array<date>")).alias("crawl_date"))

@@ -37,7 +37,10 @@ class Ingested:
         return cards.unionByName(pages, allowMissingColumns=True)
 
     def verdicts(self) -> DataFrame:
-        """One row per crawl: ``ok`` with its totals, or ``failed`` with its first error."""
+        """One row per crawl: ``ok`` with its totals, or ``failed`` with its first error.
+
+        A ``price_sum`` beyond 64 bits is null, and stops no other crawl.
+        """
         events = self.cards.select(*CARD, "price", "error").unionByName(
             self.chains.select(*PAGE, "error"), allowMissingColumns=True
         )
@@ -45,7 +48,7 @@ class Ingested:
         crawls = events.groupBy(*CRAWL).agg(
             F.min(fault).alias("fault"),
             F.count("price").alias("n_listings"),
-            F.zeroifnull(F.sum("price")).alias("price_sum"),
+            F.zeroifnull(F.sum(F.col("price").cast("decimal(38,0)"))).alias("price_sum"),
         )
         sound = F.col("fault").isNull()
         return crawls.select(
@@ -55,23 +58,31 @@ class Ingested:
             F.col("fault.page_no").alias("error_page"),
             F.col("fault.card_pos").alias("error_pos"),
             F.when(sound, F.col("n_listings")).otherwise(0).alias("n_listings"),
-            F.when(sound, F.col("price_sum")).otherwise(0).alias("price_sum"),
+            F.when(sound, F.col("price_sum").try_cast("bigint")).otherwise(0).alias("price_sum"),
         )
 
 
 def read_crawls(pages: DataFrame, site: SiteSelectors = DEFAULT_SITE) -> Ingested:
-    """Parse and validate the pages, and follow each crawl from its first page.
+    """Parse and validate the pages, and follow each crawl from its first page."""
+    return follow_crawls(judge_fetches(pages, site))
+
+
+def judge_fetches(pages: DataFrame, site: SiteSelectors = DEFAULT_SITE) -> DataFrame:
+    """A stored row for each card of each fetch, typed and judged, and one for a fetch without any.
 
-    Pages are parsed, and their cards typed, in the tasks that scan them, so markup is read
-    once and never shuffled. Crawls are then followed on a few narrow columns of the result.
+    Pages are parsed, and their cards typed, in the tasks that scan them, so markup is read once.
     """
     parsed = parse_pages(pages.select(*FETCH, "html"), site)
     parsed = parsed.withColumnRenamed("error", "page_error")
     judged = judge_cards(explode_cards(parsed, keep_empty=True))
-    judged = materialize(
+    return materialize(
         judged.select(*FETCH, "has_next", "page_error", "card_pos", *STORED_COLUMNS, "error"),
         "cards",
     )
+
+
+def follow_crawls(judged: DataFrame) -> Ingested:
+    """Follow each crawl through some of the fetches, on a few narrow columns of their rows."""
     fetches = judged.where(F.zeroifnull("card_pos") == 0).select(
         *FETCH, "has_next", F.col("page_error").alias("error")
     )

@@ -4,15 +4,22 @@ The input tables are only read. Whatever a job stores goes to a scratch folder,
 changes the lake or the warehouse works on a copy there.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lintel.analytics import prices
+from lintel.operators.crawls import PAGE
 from lintel.operators.merge import ON_ID_AND_PRICE, with_finger_print
-from lintel.plans import ingest, store
+from lintel.operators.picks import first_per_key
+from lintel.plans import ingest, store, withdrawal
+from lintel.plans.all_sources import load_all_sources
 from lintel.plans.backfill import Backfill
 from lintel.plans.cleaning import build_clean_layer
 from lintel.plans.daily_load import Destinations, daily_load
+from lintel.plans.guarded_load import GuardedLoad
+from lintel.plans.recovery import recover_crawls
 from lintel.sources.inputs import (
     copy_of_lake,
     read_input,
@@ -22,7 +29,7 @@ from lintel.sources.inputs import (
     use_all_cores,
 )
 from lintel.sources.lake import Lake
-from lintel.sources.scratch import scratch_folder
+from lintel.sources.scratch import materialize, scratch_folder
 from lintel.sources.snapshots import DatedRejects, Snapshots
 from lintel.sources.tables import publish
 from lintel.sources.warehouse import scratch_warehouse
@@ -137,6 +144,50 @@ def job_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
         return daily_load(pages, searches, destinations).totals
 
 
+def job_guarded_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load each date twice, stopping faulty crawls: from the earliest fetches, then from all."""
+    judged = ingest.judge_fetches(read_pages(spark, data_dir))
+    earliest = first_per_key(judged, PAGE, ["fetched_at", "fetch_id"], ["fetch_id"])
+    at_first = materialize(judged.join(earliest.select("fetch_id"), "fetch_id", "left_semi"), "cards")
+    dates = sorted(day for (day,) in judged.select("crawl_date").distinct().collect())
+    totals = []
+    with scratch_warehouse(spark) as warehouse:
+        load = GuardedLoad(scratch_folder(spark, "crawls"), copy_of_lake(spark, data_dir), warehouse)
+        for day in dates or [None]:
+            for run_no, seen in enumerate([at_first, judged], start=1):
+                after = load.run(ingest.follow_crawls(seen.where(F.col("crawl_date") == day)))
+                after = after.select("crawl_date", F.lit(run_no).alias("run_no"), *after.columns[1:])
+                totals.append(materialize(after, "totals"))
+    return reduce(DataFrame.union, totals)
+
+
+def job_recover_crawls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each crawl of the restyled site, before and after repairing the selectors."""
+    pages, earlier = read_pages(spark, data_dir, "restyled_pages"), read_pages(spark, data_dir)
+    folder = scratch_folder(spark, "recovery")
+    return recover_crawls(pages, earlier, f"{folder}/listings", f"{folder}/rejects")
+
+
+def job_load_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that pages, cards, records and typed batches add to the lake, with their source."""
+    return load_all_sources(
+        lake=copy_of_lake(spark, data_dir).path,
+        quarantine=scratch_folder(spark, "rejects"),
+        pages=read_pages(spark, data_dir),
+        cards=use_all_cores(read_input(spark, data_dir, "raw_cards")),
+        records=read_input(spark, data_dir, "listing_records"),
+        typed=read_sightings(spark, data_dir),
+    )
+
+
+def job_withdraw_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lake's rows that go, or give way to later sightings, when superseded runs are undone."""
+    sightings = read_sightings(spark, data_dir)
+    lake = Lake(spark, copy_of_lake(spark, data_dir).path, origin=withdrawal.RUN_ORIGIN)
+    withdrawal.load_runs(lake, sightings)
+    return withdrawal.withdraw_runs(lake, withdrawal.superseded_runs(sightings), sightings)
+
+
 def job_resume_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: the ledger of a backfill that stops with dates written but unrecorded.
 

@@ -37,13 +37,16 @@ def listing_ddl(columns: tuple[str, ...] = STORED_COLUMNS, text_type: str = "str
     )
 
 
+_FETCHES = (
+    "fetch_id bigint, search_id bigint, crawl_date date, page_no int, "
+    "fetched_at timestamp_ntz, url string, html string"
+)
+
 INPUT_SCHEMAS = {
     "areas": "area string, area_name string, county string",
     "searches": "search_id bigint, location string, area string, minimum_beds int, n_pages int",
-    "listing_pages": (
-        "fetch_id bigint, search_id bigint, crawl_date date, page_no int, "
-        "fetched_at timestamp_ntz, url string, html string"
-    ),
+    "listing_pages": _FETCHES,
+    "restyled_pages": _FETCHES,
     "raw_cards": (
         "card_id bigint, search_id bigint, crawl_date date, page_no int, card_pos int, "
         "id string, listing_title string, description string, address string, "

@@ -1,5 +1,6 @@
 """The lake table: the history of listings, with a row for each listing and asking price."""
 
+import hashlib
 import logging
 import math
 from dataclasses import dataclass
@@ -24,6 +25,7 @@ TARGET_FILE_BYTES = 128 * 2**20
 LARGE_TABLE_BYTES = 2**30
 
 _SCHEMA = f"{listing_ddl()}, {BATCH_DATE} date"
+_TOTALS_SCHEMA = f"{BATCH_DATE} date, n_rows bigint, price_sum decimal(38,0), growth bigint"
 
 logger = logging.getLogger(__name__)
 
@@ -43,13 +45,20 @@ class Lake:
     folder named for it, so what a date added can be read back without scanning the rest.
     A table written by something else can be read, but must be copied to be changed: plain
     Parquet, or a Delta table if the session has that connector.
+
+    ``origin`` declares further columns that say where each row came from. They are null in rows
+    that were stored without them, and a lake opened without them neither sees nor keeps them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, large_bytes: int = LARGE_TABLE_BYTES):
+    def __init__(
+        self, spark: SparkSession, path: str, large_bytes: int = LARGE_TABLE_BYTES, origin: str = ""
+    ):
         self.spark = spark
         self.path = path
         self.large_bytes = large_bytes
-        self.table = Table(spark, path, _SCHEMA, partition_by=[BATCH_DATE])
+        schema = ", ".join(filter(None, [listing_ddl(), origin, f"{BATCH_DATE} date"]))
+        self.table = Table(spark, path, schema, partition_by=[BATCH_DATE])
+        self._folded_totals = Table(spark, f"{path}/_batch_totals", _TOTALS_SCHEMA)
 
     def exists(self) -> bool:
         """Whether there is a table. Failing to find out is an error, never a "no"."""
@@ -66,24 +75,63 @@ class Lake:
             return self.table.scan(commits).drop("commit")
         # A Delta folder also holds files that its log has removed, so it is no plain Parquet.
         if filesystem.is_folder(self.spark, f"{self.path}/_delta_log"):
-            return _as_stored(self.spark.read.format("delta").load(self.path))
+            delta = self.spark.read.format("delta").load(self.path)
+            return _as_stored(delta.select(*STORED_COLUMNS))
         plain = self.spark.read.schema(_SCHEMA).parquet(self.path)
         return plain.select(*STORED_COLUMNS, BATCH_DATE)
 
+    def edition(self) -> str:
+        """A word that changes whenever the table's rows do. A merge that adds none leaves it."""
+        filled = filesystem.matching(self.spark, self.path, f"commit=*/{BATCH_DATE}=*")
+        filled = {folder.partition("/")[0] for folder in filled}
+        live = [commit.folder for commit in self.table.commits() if commit.folder in filled]
+        sizes = [filesystem.size_bytes(self.spark, f"{self.path}/{folder}") for folder in live[-1:]]
+        return hashlib.sha256(repr((self.path, live, sizes)).encode()).hexdigest()[:32]
+
+    def batch_totals(self) -> DataFrame:
+        """For each ``batch_date``, the ``n_rows`` that it added and their ``price_sum``.
+
+        The figures outlast a compaction. ``growth`` adds up to the table's size: it is ``n_rows``,
+        less the copies that a compaction dropped since the date before.
+        """
+        each_row = [BATCH_DATE, F.lit(1), F.col("price").cast("decimal(38,0)"), F.lit(1)]
+        rows, commits = self.read_with_dates().select(*each_row), self.table.commits()
+        folded = commits and self._folded_totals.commits(before=commits[0].version + 1)
+        if folded and folded[-1].version == commits[0].version:
+            rows = self._folded_totals.scan(folded).drop("commit")
+            dropped = F.zeroifnull(F.sum("growth")) - self.table.scan(commits[:1]).count()
+            day_after = F.date_add(F.max(BATCH_DATE), 1)
+            rows = rows.union(rows.agg(day_after, F.lit(0), F.lit(0), -dropped))
+            if commits[1:]:
+                rows = rows.union(self.table.scan(commits[1:]).select(*each_row))
+        figures = ("n_rows", "price_sum", "growth")
+        by_date = rows.toDF(BATCH_DATE, *figures).groupBy(BATCH_DATE)
+        return by_date.agg(*[F.sum(name).alias(name) for name in figures])
+
     def create(self, rows: DataFrame) -> "Lake":
         """Store the rows as a new table. Raises :class:`TableExistsError` if there is one."""
         self._refuse_foreign()
         self.table.create(_as_stored(rows))
         return self
 
+    def insert(self, rows: DataFrame) -> Commit:
+        """Add rows that are known to be new, without reading the table. It need not exist yet."""
+        self._refuse_foreign()
+        return self.table.append(_as_stored(rows))
+
+    def replace(self, rows: DataFrame) -> Commit:
+        """Make the rows, each with its ``batch_date``, the whole table. They may come from it."""
+        self._refuse_foreign()
+        return self.table.replace(rows)
+
     def merge(self, source: DataFrame, condition: str = ON_FINGER_PRINT) -> Commit:
         """Insert the source rows that match no stored row under ``condition``."""
         target = self._target_for(source) if condition == ON_FINGER_PRINT else self.read()
-        return self._insert(unmatched_rows(source, target, condition))
+        return self.insert(unmatched_rows(source, target, condition))
 
     def merge_in_date_order(self, batches: DataFrame) -> Commit:
         """Merge on the fingerprint as if each ``batch_date`` came in turn, in one pass."""
-        return self._insert(unmatched_in_date_order(batches, self._target_for(batches), BATCH_DATE))
+        return self.insert(unmatched_in_date_order(batches, self._target_for(batches), BATCH_DATE))
 
     def inserted_by(self, *merges: Commit) -> DataFrame:
         """The rows that the merges added, as stored."""
@@ -96,7 +144,8 @@ class Lake:
     def compact(self, file_bytes: int = TARGET_FILE_BYTES) -> Compaction:
         """Rewrite the table as files of about ``file_bytes`` that hold each distinct row once.
 
-        Batch dates are not kept, since a folder for each is what makes files small.
+        Rows lose their batch dates, since a folder for each is what makes files small. What each
+        date added is noted first, for :meth:`batch_totals`.
         """
         self._refuse_foreign()
         rows = self.read()
@@ -107,7 +156,9 @@ class Lake:
         distinct = rows.distinct()
         if files > int(self.spark.conf.get("spark.sql.shuffle.partitions")):
             distinct = distinct.repartition(files)
-        self.table.replace(_as_stored(distinct.coalesce(files)))
+        version = self.table.next_version()
+        self._folded_totals.replace(self.batch_totals(), version)
+        self.table.replace(_as_stored(distinct.coalesce(files)), version)
         done = Compaction(rows.count(), self.read().count())
         logger.info("compacted %s from %d to %d rows", self.path, done.rows_before, done.rows_after)
         return done
@@ -119,10 +170,6 @@ class Lake:
             return rows
         return narrowed_to_source(rows, source)
 
-    def _insert(self, rows: DataFrame) -> Commit:
-        self._refuse_foreign()
-        return self.table.append(_as_stored(rows))
-
     def _is_foreign(self) -> bool:
         if filesystem.is_file(self.spark, self.path):
             return True
@@ -139,6 +186,6 @@ class Lake:
 
 def _as_stored(rows: DataFrame) -> DataFrame:
     if BATCH_DATE not in rows.columns:
-        return rows.select(*STORED_COLUMNS, F.lit(None).cast("date").alias(BATCH_DATE))
+        return rows.withColumn(BATCH_DATE, F.lit(None).cast("date"))
     # Without this every task would write a file per date. Large dates are still split.
-    return rows.select(*STORED_COLUMNS, BATCH_DATE).hint("rebalance", BATCH_DATE)
+    return rows.hint("rebalance", BATCH_DATE)

@@ -4,6 +4,8 @@ Spark's own file sources gather the whole listing in one process and skip empty
 are just what an audit of uploads has to see.
 """
 
+import math
+import re
 from collections.abc import Iterator
 from functools import reduce
 
@@ -18,13 +20,16 @@ from lintel.sources.filesystem import open_store
 from lintel.sources.scratch import materialize
 
 _ENTRY = "object_key string, is_folder boolean, size_bytes bigint, last_modified timestamp_ntz"
+# What Hadoop writes beside data: the mark of a finished job, of an empty folder, and checksums.
+_BOOKKEEPING = re.compile(r"_SUCCESS|.*_\$folder\$|.*\.crc", re.DOTALL)
+_BATCH_ENTRIES = 10_000
 
 
 def list_objects(spark: SparkSession, folder: str) -> DataFrame:
     """``object_key``, ``prefix``, ``size_bytes`` and ``last_modified`` (UTC) of every file.
 
     The key is the path below the folder, and the prefix its first part, or ``''`` at the top.
-    Markers and checksums, whose names start with ``_`` or ``.``, are left out. Each level of
+    Every folder is entered, and only Hadoop's markers and checksums are left out. Each level of
     subfolders is dealt out over the cluster afresh, so a lopsided tree is listed evenly.
     """
     if not filesystem.is_folder(spark, folder):
@@ -35,7 +40,7 @@ def list_objects(spark: SparkSession, folder: str) -> DataFrame:
         store, base = open_store(root)
         for batch in batches:
             for key in batch.column("object_key").to_pylist():
-                yield _entries(store, base, key)
+                yield from _entries(store, base, key)
 
     def contents(folders: DataFrame) -> DataFrame:
         return materialize(folders.mapInArrow(list_folders, _ENTRY), "listing")
@@ -49,18 +54,28 @@ def list_objects(spark: SparkSession, folder: str) -> DataFrame:
     return files.select("object_key", prefix.alias("prefix"), "size_bytes", "last_modified")
 
 
-def _entries(store: arrow_fs.FileSystem, base: str, key: str) -> pa.RecordBatch:
-    """The visible files and subfolders directly inside one folder."""
+def _entries(store: arrow_fs.FileSystem, base: str, key: str) -> Iterator[pa.RecordBatch]:
+    """The files and subfolders directly inside one folder."""
     listed = store.get_file_info(arrow_fs.FileSelector(f"{base}/{key}" if key else base))
-    visible = [entry for entry in listed if not entry.base_name.startswith(("_", "."))]
-    keys = [f"{key}/{entry.base_name}" if key else entry.base_name for entry in visible]
-    return pa.record_batch(
-        {
-            "object_key": pa.array(keys, pa.string()),
-            "is_folder": pa.array(
-                [entry.type == arrow_fs.FileType.Directory for entry in visible], pa.bool_()
-            ),
-            "size_bytes": pa.array([entry.size for entry in visible], pa.int64()),
-            "last_modified": pa.array([entry.mtime for entry in visible], pa.timestamp("us")),
-        }
-    )
+    for start in range(0, len(listed), _BATCH_ENTRIES):
+        entries = [
+            entry
+            for entry in listed[start : start + _BATCH_ENTRIES]
+            if not (entry.is_file and _BOOKKEEPING.fullmatch(entry.base_name))
+        ]
+        keys = [f"{key}/{entry.base_name}" if key else entry.base_name for entry in entries]
+        is_folder = [entry.type == arrow_fs.FileType.Directory for entry in entries]
+        yield pa.record_batch(
+            {
+                "object_key": pa.array(keys, pa.string()),
+                "is_folder": pa.array(is_folder, pa.bool_()),
+                "size_bytes": pa.array([entry.size for entry in entries], pa.int64()),
+                "last_modified": pa.array([entry.mtime for entry in entries], pa.timestamp("us")),
+            }
+        )
+
+
+def deal_by_size(files: DataFrame, task_bytes: int) -> DataFrame:
+    """Spread rows of an inventory over enough tasks for each to read about ``task_bytes``."""
+    tasks = math.ceil((files.agg(F.sum("size_bytes")).first()[0] or 0) / task_bytes)
+    return files.repartition(max(tasks, files.sparkSession.sparkContext.defaultParallelism))

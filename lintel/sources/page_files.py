@@ -1,6 +1,10 @@
 """Saved pages as a folder of HTML files, one for each fetch.
 
-A file's path holds the page's keys: ``<crawl_date>/<search_id>_<page_no>_<fetch_id>.html``.
+A file's path holds the page's keys and when it was fetched, which decides between fetches::
+
+    <crawl_date>/<shard>/<search_id>_<page_no>_<fetch_id>_<yyyyMMddTHHmmss[.fraction]>.html
+
+The shard only keeps folders small enough to list quickly; a reader ignores it.
 """
 
 import posixpath
@@ -11,15 +15,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lintel.errors import RejectedInputError
 from lintel.sources import filesystem
 from lintel.sources.filesystem import open_store
+from lintel.sources.objects import deal_by_size, list_objects
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _PATH_KEYS = {"crawl_date": "date", "search_id": "bigint", "page_no": "int", "fetch_id": "bigint"}
-_PATH_PATTERN = r"/(\d{4}-\d\d-\d\d)/(-?\d+)_(-?\d+)_(-?\d+)\.html\z"
+_PATH_PATTERN = r"/(\d{4}-\d\d-\d\d)/(?:[^/]+/)?(-?\d+)_(-?\d+)_(-?\d+)_(\d{8}T[\d.]+)\.html\z"
+_AS_ISO_TIME = (r"(....)(..)(..)T(..)(..)", "$1-$2-$3 $4:$5:")
+_TASK_BYTES = 64 * 2**20
 
 
-def save_pages(pages: DataFrame, folder: str) -> int:
+def save_pages(pages: DataFrame, folder: str, shards: int = 256) -> int:
     """Write each non-empty ``html`` as a UTF-8 file, byte for byte, and return how many.
 
     Spark's text writer would add a line end and name the files itself, so tasks write them
@@ -41,7 +48,11 @@ def save_pages(pages: DataFrame, folder: str) -> int:
                 store.move(draft, path)
             yield pa.record_batch({"n_files": [len(paths)]})
 
-    key = F.format_string("%s/%s_%s_%s.html", *[F.col(name).cast("string") for name in _PATH_KEYS])
+    day, *keys = (F.col(name).cast("string") for name in _PATH_KEYS)
+    shard = F.pmod(F.xxhash64("fetch_id"), F.lit(shards))
+    # As text, a time without a zone does not pass through the session's zone.
+    fetched_at = F.translate(F.col("fetched_at").cast("string"), " -:", "T")
+    key = F.format_string("%s/%s/%s_%s_%s_%s.html", day, shard, *keys, fetched_at)
     files = pages.where(F.col("html") != "").select(key.alias("key"), "html")
     return files.mapInArrow(write_files, "n_files bigint").agg(F.sum("n_files")).first()[0] or 0
 
@@ -49,22 +60,27 @@ def save_pages(pages: DataFrame, folder: str) -> int:
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files below ``folder`` as a table of pages that can be ingested, a whole file per row.
 
-    ``fetched_at`` is the time the file was written. Files named otherwise are ignored. Spark
-    plans a scan from the list of its files, so pass one date's folder when there are very many.
+    Tasks list the folder and open the files, and a filter on the keys opens no other file.
+    An ``.html`` file whose path lacks the keys raises :class:`RejectedInputError`.
     """
-    files = (
-        spark.read.format("binaryFile")
-        .schema(_FILE_SCHEMA)
-        .options(recursiveFileLookup=True, pathGlobFilter="*.html")
-        .load(folder)
-    )
-    # Filters on values taken from the metadata column skip whole files without opening them.
-    path = F.col("_metadata.file_path")
-    keys = [
-        F.regexp_extract(path, _PATH_PATTERN, group).try_cast(data_type).alias(name)
-        for group, (name, data_type) in enumerate(_PATH_KEYS.items(), start=1)
-    ]
-    written_at = F.convert_timezone(None, F.lit("UTC"), "modificationTime")
-    return files.where(path.rlike(_PATH_PATTERN)).select(
-        *keys, written_at.alias("fetched_at"), F.col("content").cast("string").alias("html")
-    )
+    root = filesystem.qualified(spark, folder)
+    path = F.concat(F.lit(f"{root}/"), "object_key")
+    *keys, time = (F.regexp_extract(path, _PATH_PATTERN, n + 1) for n in range(len(_PATH_KEYS) + 1))
+    values = {name: key.try_cast(kind) for (name, kind), key in zip(_PATH_KEYS.items(), keys)}
+    values["fetched_at"] = F.regexp_replace(time, *_AS_ISO_TIME).try_cast("timestamp_ntz")
+    files = list_objects(spark, folder).where(path.endswith(".html")).withColumns(values)
+    for file in files.where(F.array_contains(F.array(*map(F.isnull, values)), True)).take(1):
+        raise RejectedInputError(f"{file.object_key} is not named as a saved page")
+
+    @F.arrow_udf("binary")
+    def content(keys: pa.Array) -> pa.Array:
+        store, base = open_store(root)
+
+        def read(key: str) -> bytes:
+            with store.open_input_file(f"{base}/{key}") as file:
+                return file.read()
+
+        return pa.array(map(read, keys.to_pylist()), pa.binary())
+
+    html = content("object_key").cast("string").alias("html")
+    return deal_by_size(files, _TASK_BYTES).select(*values, html)

@@ -9,7 +9,7 @@ write's partitions therefore change at once, and a bad rerun destroys nothing.
 """
 
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import date
 from urllib.parse import unquote
 
@@ -21,6 +21,9 @@ from lintel.sources import filesystem
 from lintel.sources.parquet import conformed, parquet_writer
 from lintel.sources.tables import KeyedTable, Table
 
+# The name that Spark gives the folder of an empty text.
+_IF_EMPTY = (r"\A\z", "__HIVE_DEFAULT_PARTITION__")
+
 
 class DatedPartitions:
     """Rows with the given ``columns`` under a path, partitioned by a date and any text keys."""
@@ -55,11 +58,19 @@ class DatedPartitions:
         """Make the rows the whole content of the dates, emptying partitions they no longer fill."""
         self._write(rows, self._current_runs(dates).select(*self.keys))
 
-    def expired_folders(self) -> list[str]:
+    def current_folders(self) -> DataFrame:
+        """The ``folder`` below the path of each partition's current run, without escapes."""
+        names = [
+            F.concat(F.lit(f"{name}="), F.regexp_replace(F.col(name).cast("string"), *_IF_EMPTY))
+            for name in (*self.keys, "run")
+        ]
+        return self._current.read().select(F.concat_ws("/", *names).alias("folder"))
+
+    def expired_folders(self) -> Iterator[str]:
         """The folders of replaced and abandoned runs. Ask only while nothing is being written."""
         folder = F.regexp_replace(F.input_file_name(), "/[^/]*$", "")
         expired = self._all_runs().where(~self._is_current()).select(folder).distinct()
-        return sorted(unquote(name) for (name,) in expired.collect())
+        return (unquote(name) for (name,) in expired.orderBy(1).toLocalIterator())
 
     def _write(self, rows: DataFrame, covered: DataFrame | None) -> None:
         run = F.lit(uuid.uuid4().hex)
@@ -78,6 +89,8 @@ class DatedPartitions:
             wanted = {f"{self.keys[0]}={day}" for day in dates}
             stored = filesystem.matching(self.spark, self.path, f"{self.keys[0]}=*")
             folders = [f"{self.path}/{name}" for name in stored if name in wanted]
+        if not folders:
+            return self.spark.createDataFrame([], self._schema).limit(0)
         reader = self.spark.read.schema(self._schema).option("basePath", self.path)
         # An empty text has no folder name of its own, and comes back as null.
         return reader.parquet(*folders).fillna("", list(self.keys))

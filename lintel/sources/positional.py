@@ -1,64 +1,76 @@
-"""Read a prefix of Parquet files by column position, as a warehouse's bulk load does."""
+"""Read a prefix of Parquet files by column position, as a warehouse's bulk load does.
 
-from collections.abc import Iterator, Sequence
-from functools import reduce
+Spark's reader matches columns by name, skips files by theirs, and gathers all paths in one
+process. Here tasks list the files, check their footers and read their row groups.
+"""
+
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import parquet
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from lintel.errors import ColumnMismatchError
 from lintel.sources import filesystem
 from lintel.sources.filesystem import open_store
-from lintel.sources.objects import list_objects
+from lintel.sources.live_files import list_live_files
+from lintel.sources.objects import deal_by_size
 from lintel.sources.scratch import materialize
 
+_ROW_GROUPS = "object_key string, row_group bigint, size_bytes bigint, fault string"
+_TASK_BYTES = 256 * 2**20
+_BATCH_ROWS = 10_000
+
 
 def read_by_position(spark: SparkSession, prefix: str, schema: StructType) -> DataFrame:
-    """Every ``.parquet`` file below the prefix, with its n-th column as the schema's n-th.
+    """Every live file below the prefix, whatever its name, with its n-th column as the n-th.
 
-    Spark matches columns by name and fills absent ones with nulls, so tasks first read each
-    file's footer. A file with another number of columns raises :class:`ColumnMismatchError`.
+    A file that is not Parquet, or has another number of columns, or has text where the schema
+    has numbers or the reverse, raises :class:`ColumnMismatchError` before any row is read.
     """
-    root = filesystem.qualified(spark, prefix)
-    files = materialize(_column_names(spark, root), "footers")
-    layouts = files.groupBy("names").agg(F.min("object_key")).collect()
-    for names, example in layouts:
-        if len(names) != len(schema):
-            raise ColumnMismatchError(
-                f"{example} has {len(names)} columns, but the table has {len(schema)}"
-            )
-
-    def read(names: Sequence[str], paths: Sequence[str]) -> DataFrame:
-        stored = [StructField(name, field.dataType) for name, field in zip(names, schema)]
-        reader = spark.read.schema(StructType(stored))
-        rows = reader.parquet(*paths, recursiveFileLookup=True, pathGlobFilter="*.parquet")
-        return rows.toDF(*schema.names)
-
-    def paths_with(names: Sequence[str]) -> list[str]:
-        keys = files.where(F.col("names") == F.lit(names)).select("object_key")
-        return [f"{root}/{key}" for (key,) in keys.toLocalIterator()]
-
-    if len(layouts) <= 1:
-        return read(layouts[0].names if layouts else schema.names, [root])
-    return reduce(DataFrame.union, [read(names, paths_with(names)) for names, _ in layouts])
-
-
-def _column_names(spark: SparkSession, root: str) -> DataFrame:
+    root, wanted = filesystem.qualified(spark, prefix), to_arrow_schema(schema)
+    row_groups = materialize(_row_groups(spark, root, wanted), "footers")
+    for file in row_groups.where(F.col("fault").isNotNull()).orderBy("object_key").take(1):
+        raise ColumnMismatchError(f"{file.object_key} {file.fault}")
+
+    def read_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, base = open_store(root)
+        for part in (part for batch in batches for part in batch.to_pylist()):
+            with parquet.ParquetFile(f"{base}/{part['object_key']}", filesystem=store) as file:
+                for rows in file.iter_batches(_BATCH_ROWS, [part["row_group"]], use_threads=False):
+                    yield rows.rename_columns(wanted.names).cast(wanted)
+
+    return deal_by_size(row_groups, _TASK_BYTES).mapInArrow(read_rows, schema)
+
+
+def _row_groups(spark: SparkSession, root: str, wanted: pa.Schema) -> DataFrame:
+    """One row for each row group of a fitting file, and one with the ``fault`` of any other."""
+    layout = to_arrow_schema(StructType.fromDDL(_ROW_GROUPS))
+
     def read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = open_store(root)
-        for batch in batches:
-            names = [
-                parquet.read_schema(f"{base}/{key}", filesystem=store).names
-                for key in batch.column("object_key").to_pylist()
-            ]
-            yield batch.append_column("names", pa.array(names, pa.list_(pa.string())))
-
-    keys = list_objects(spark, root).select("object_key")
-    return (
-        keys.where(F.col("object_key").endswith(".parquet"))
-        .repartition(spark.sparkContext.defaultParallelism)
-        .mapInArrow(read_footers, "object_key string, names array<string>")
-    )
+        for key in (key for batch in batches for key in batch["object_key"].to_pylist()):
+            with store.open_input_file(f"{base}/{key}") as file:
+                rows = [{"object_key": key, **part} for part in _parts(file, wanted)]
+            yield pa.RecordBatch.from_pylist(rows, layout)
+
+    files = deal_by_size(list_live_files(spark, root), _TASK_BYTES)
+    return files.select("object_key").mapInArrow(read_footers, _ROW_GROUPS)
+
+
+def _parts(file: pa.NativeFile, wanted: pa.Schema) -> list[dict]:
+    try:
+        footer = parquet.read_metadata(file)
+    except pa.ArrowInvalid:
+        return [{"fault": "is not a Parquet file"}]
+    stored = footer.schema.to_arrow_schema()
+    if len(stored) != len(wanted):
+        return [{"fault": f"has {len(stored)} columns, but the table has {len(wanted)}"}]
+    for held, column in zip(stored.types, wanted):
+        if pa.types.is_integer(held) != pa.types.is_integer(column.type) and held != pa.null():
+            return [{"fault": f"has {held} where the table has {column.name}"}]
+    sizes = [footer.row_group(n).total_byte_size for n in range(footer.num_row_groups)]
+    return [{"row_group": n, "size_bytes": size} for n, size in enumerate(sizes)]

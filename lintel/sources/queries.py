@@ -31,7 +31,10 @@ def sink_dated_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sink_ensure_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The warehouse's rows, moved into a newly created typed table and read back from it."""
+    """The warehouse's rows, moved into a newly created typed table and read back from it.
+
+    Any that are too long for its columns go to the table's quarantine instead.
+    """
     with scratch_warehouse(spark) as warehouse:
         warehouse.ensure_table(warehouse.production)
         warehouse.insert(warehouse.production, read_input(spark, data_dir, "warehouse_listings"))

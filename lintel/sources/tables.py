@@ -14,6 +14,7 @@ seeing the files it started with. A table takes one writer at a time.
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,10 +57,14 @@ class Table:
         """Whether any write has finished."""
         return any(map(self._is_finished, reversed(self._started())))
 
-    def commits(self, before: int | None = None) -> list[Commit]:
-        """The commits that make up the table, oldest first."""
+    def next_version(self) -> int:
+        """The version that the next write gets unless it names one."""
+        return max((commit.version + 1 for commit in self._started()), default=0)
+
+    def commits(self, before: int | None = None, since: int = 0) -> list[Commit]:
+        """The commits that make up the table, oldest first. None before ``since`` is looked at."""
         live: list[Commit] = []
-        for commit in reversed(self._started()):
+        for commit in takewhile(lambda each: each.version >= since, reversed(self._started())):
             if (before is None or commit.version < before) and self._is_finished(commit):
                 live.append(commit)
                 before = commit.version
@@ -145,21 +150,19 @@ class KeyedTable:
 
     An upsert writes only the changed rows, and readers take each key's newest. After
     ``fold_after`` commits the table is rewritten as one, which bounds the work of a read.
+    Without that bound, an upsert never looks at earlier ones, and folding is up to the caller.
     """
 
     table: Table
     keys: Sequence[str]
-    fold_after: int = 16
+    fold_after: int | None = 16
 
-    def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
-        """The current row of every key, or only of the keys found in ``among``."""
+    def read(self, before: int | None = None) -> DataFrame:
+        """The row of every key, now or as it stood before a version was written."""
         commits = self.table.commits(before)
         if not commits:
             return self.table.read_or_empty(before)
         versions = self.table.scan(commits)
-        if among is not None:
-            wanted = among.select(*self.keys).distinct()
-            versions = versions.join(wanted, list(self.keys), "left_semi")
         if len(commits) == 1:
             return versions.drop("commit")
         values = [name for name in versions.columns if name not in (*self.keys, "commit")]
@@ -168,5 +171,10 @@ class KeyedTable:
     def upsert(self, changes: DataFrame, version: int | None = None) -> None:
         """Store ``changes``, which holds at most one row per key."""
         self.table.append(changes, version)
-        if len(self.table.commits()) > self.fold_after:
-            self.table.replace(self.read(), version)
+        if self.fold_after and len(self.table.commits()) > self.fold_after:
+            self.fold()
+
+    def fold(self) -> None:
+        """Rewrite the table as one commit, under its last version."""
+        if len(self.table.commits()) > 1:
+            self.table.replace(self.read(), self.table.next_version() - 1)

@@ -1,4 +1,10 @@
-"""The warehouse: a production and a staging table in the session's catalog."""
+"""The warehouse: a production and a staging table in the session's catalog.
+
+Each load is written once, into folders by what is wrong with a row::
+
+    <location>/<table>/<commit>/too_long=nothing/        the table itself
+    <location>/<table>/<commit>/too_long=address,terms/  set aside, whole
+"""
 
 import logging
 import uuid
@@ -9,17 +15,20 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lintel.concurrency import run_together
-from lintel.operators.limits import fitting_rows, over_long_rows
+from lintel.errors import TableExistsError
+from lintel.operators.limits import too_long_columns
 from lintel.operators.merge import unmatched_rows
 from lintel.operators.profile import PREVIEW_ROWS
 from lintel.schema import STORED_COLUMNS, STORED_LISTING, TEXT_LIMIT_BYTES, listing_ddl
 from lintel.sources import filesystem
+from lintel.sources.parquet import conformed, parquet_writer
 from lintel.sources.positional import read_by_position
 from lintel.sources.scratch import scratch_folder
 from lintel.sources.tables import Table
 
 _COLUMNS = listing_ddl(text_type=f"varchar({TEXT_LIMIT_BYTES})")
+_TOO_LONG, _NOTHING = "too_long", "nothing"
+_FILE_SCHEMA = f"{listing_ddl()}, {_TOO_LONG} string"
 
 logger = logging.getLogger(__name__)
 
@@ -44,15 +53,15 @@ class Warehouse:
     production: str = "listings"
     staging: str = "listings_staging"
 
-    @property
-    def quarantine(self) -> Table:
-        """The rows that are not in staging because they are too long for it."""
-        schema = f"{listing_ddl()}, too_long_columns array<string>"
-        return Table(self.spark, f"{self.location}/too_long", schema)
-
     def ensure_table(self, name: str) -> None:
-        """Create the typed table unless the catalog has it. An existing one is not touched."""
+        """Create the typed table unless the catalog has it. An existing one is not touched.
+
+        Raises :class:`TableExistsError` if the name is taken by a table at another location.
+        """
         if self.spark.catalog.tableExists(name):
+            own = filesystem.qualified(self.spark, self._files(name).path)
+            if not (found := self._catalog_folder(name)).startswith(f"{own}/"):
+                raise TableExistsError(f"the catalog's {name} lies at {found}, not under {own}")
             return
         folder = self.folder(name)
         filesystem.make_folder(self.spark, folder)
@@ -88,24 +97,37 @@ class Warehouse:
             F.lit(rows.columns).alias("column_names"),
         )
 
+    def quarantine(self, name: str) -> DataFrame:
+        """The rows that are too long for a table, with their ``too_long_columns``."""
+        files = self.spark.read.schema(_FILE_SCHEMA).parquet(self._load_folder(name))
+        offending = F.split(_TOO_LONG, ",").alias("too_long_columns")
+        return files.where(F.col(_TOO_LONG) != _NOTHING).select(*STORED_COLUMNS, offending)
+
     def insert(self, name: str, listings: DataFrame) -> None:
-        """Append the listings that fit to a table. Texts are checked in bytes, and never cut."""
-        fitting_rows(listings.select(*STORED_COLUMNS)).write.insertInto(name)
+        """Append the listings that fit to a table, and quarantine the others. No text is cut."""
+        self.ensure_table(name)
+        writer = parquet_writer(_sorted_out(listings))
+        writer.parquet(self._load_folder(name), mode="append", partitionBy=_TOO_LONG)
+        self._point_catalog(name)
+
+    def load_staging(self, listings: DataFrame, edition: str | None = None) -> None:
+        """Replace staging by the listings that fit, and its quarantine by the others.
 
-    def load_staging(self, listings: DataFrame) -> None:
-        """Replace staging by the listings that fit, and the quarantine by the others."""
+        ``edition`` is a word that changes whenever the listings do. If staging was last loaded
+        from that edition and has neither gained nor lost a byte since, it is left as it is.
+        """
         self.ensure()
-        run_together(
-            self.spark,
-            lambda: self._replace(self.staging, fitting_rows(listings)),
-            lambda: self.quarantine.replace(over_long_rows(listings)),
-        )
+        if edition and filesystem.is_folder(self.spark, self._receipt(edition)):
+            logger.info("%s is up to date", self.staging)
+            return
+        self._replace(self.staging, listings)
+        if edition:
+            filesystem.make_folder(self.spark, self._receipt(edition))
 
     def bulk_copy(self, prefix: str) -> None:
         """Append all Parquet files under a prefix to staging, matching columns by position."""
         listings = read_by_position(self.spark, prefix, STORED_LISTING)
         self.ensure()
-        self.quarantine.append(over_long_rows(listings))
         self.insert(self.staging, listings)
 
     def promote(self) -> None:
@@ -113,25 +135,23 @@ class Warehouse:
         self.ensure()
         staged = self.read(self.staging)
         kept = unmatched_rows(self.read(self.production), staged)
-        self._replace(self.production, kept.unionByName(staged))
+        set_aside = self.quarantine(self.production).select(*STORED_COLUMNS)
+        self._replace(self.production, kept.unionByName(staged).unionByName(set_aside))
 
     def folder(self, name: str) -> str:
         """The plain Parquet folder of a table's rows, where a new catalog finds them again."""
-        files = self._files(name)
-        folders = [commit.folder for commit in files.commits()] or ["initial"]
-        return filesystem.qualified(self.spark, f"{files.path}/{folders[-1]}")
+        return f"{self._load_folder(name)}/{_TOO_LONG}={_NOTHING}"
 
     def expired_folders(self) -> list[str]:
-        """The folders that earlier contents of the tables and the quarantine have left behind."""
+        """The folders that earlier contents of the tables have left behind."""
         self.ensure()
-        names = (self.production, self.staging)
-        # A replace that stopped before it reached the catalog leaves an older folder in use.
-        in_use = {
-            tuple(file.split("/")[-3:-1]) for name in names for file in self.read(name).inputFiles()
-        }
-        tables = [*map(self._files, names), self.quarantine]
-        expired = [folder for table in tables for folder in table.expired_folders()]
-        return [folder for folder in expired if tuple(folder.split("/")[-2:]) not in in_use]
+        expired = []
+        for name in (self.production, self.staging):
+            # A replace that stopped before it reached the catalog leaves an older folder in use.
+            in_use = self._catalog_folder(name).split("/")[-2]
+            folders = self._files(name).expired_folders()
+            expired += [folder for folder in folders if not folder.endswith(in_use)]
+        return expired
 
     def _replace(self, name: str, listings: DataFrame) -> None:
         """Make the listings the whole content of a table. They may come from it.
@@ -139,14 +159,39 @@ class Warehouse:
         They are written beside the old files and the catalog is then pointed at them, so the
         table is whole at every moment.
         """
-        self._files(name).replace(listings)
+        self._files(name).replace(_sorted_out(listings))
+        self._point_catalog(name)
+
+    def _point_catalog(self, name: str) -> None:
+        folder = self.folder(name)
+        filesystem.make_folder(self.spark, folder)
         self.spark.sql(
             "ALTER TABLE IDENTIFIER(:name) SET LOCATION :folder",
-            args={"name": name, "folder": self.folder(name)},
+            args={"name": name, "folder": folder},
         )
 
+    def _catalog_folder(self, name: str) -> str:
+        facts = self.spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", args={"name": name})
+        location = {fact.col_name: fact.data_type for fact in facts.collect()}.get("Location", "/")
+        return filesystem.qualified(self.spark, location)
+
+    def _load_folder(self, name: str) -> str:
+        files = self._files(name)
+        folders = [commit.folder for commit in files.commits()] or ["initial"]
+        return filesystem.qualified(self.spark, f"{files.path}/{folders[-1]}")
+
+    def _receipt(self, edition: str) -> str:
+        folder = self._load_folder(self.staging)
+        return f"{folder}/_loaded-{edition}-{filesystem.size_bytes(self.spark, folder)}"
+
     def _files(self, name: str) -> Table:
-        return Table(self.spark, f"{self.location}/{name}", STORED_LISTING)
+        return Table(self.spark, f"{self.location}/{name}", _FILE_SCHEMA, [_TOO_LONG])
+
+
+def _sorted_out(listings: DataFrame) -> DataFrame:
+    offending = F.nullif(F.array_join(too_long_columns(), ","), F.lit(""))
+    rows = conformed(listings, STORED_LISTING)
+    return rows.withColumn(_TOO_LONG, F.coalesce(offending, F.lit(_NOTHING)))
 
 
 @contextmanager

@@ -5,31 +5,30 @@ from collections.abc import Sequence
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lintel.schema import INPUT_SCHEMAS
-from lintel.sources.tables import Table
+from lintel.sources import filesystem
+from lintel.sources.parquet import conformed
+from lintel.sources.tables import KeyedTable, Table
 
 
 class StreamJob(ABC):
     """A streaming job whose checkpoint and tables all lie in one folder.
 
-    Spark runs a batch again if it stopped before recording it. So a job writes each table under
-    the batch's id and reads its own tables as they were before that id, which makes a second
-    run give the same result as the first, and replace it.
+    A job's memory is Spark's state store. A batch never reads what earlier ones wrote, so it
+    costs the same after a year as on the first day.
     """
 
     input_name: ClassVar[str] = "daily_listings"
     arrival_time: ClassVar[str] = "landed_at"
     output_mode: ClassVar[str] = "append"
+    schema: ClassVar[str]
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-
-    def table(self, name: str, schema: str, partition_by: Sequence[str] = ()) -> Table:
-        """A table in the job's folder."""
-        return Table(self.spark, f"{self.folder}/{name}", schema, partition_by)
+        self.output = f"{folder}/output"
 
     def read_inbox(self, inbox: str, max_files_per_batch: int | None = None) -> DataFrame:
         """The Parquet files that land below a folder, oldest first, under the declared schema."""
@@ -38,13 +37,13 @@ class StreamJob(ABC):
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
         return reader.parquet(inbox, recursiveFileLookup=True)
 
+    @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the job that runs on the stream itself, with Spark keeping any state."""
-        return stream
 
     @abstractmethod
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply one batch of the prepared stream to the job's tables."""
+    def sink(self, prepared: DataFrame) -> DataStreamWriter:
+        """Where the prepared stream goes."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -52,7 +51,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> list[StreamingQuery]:
         """Start or resume the job, with a trigger such as ``processingTime="1 minute"``."""
-        writer = self.prepare(stream).writeStream.foreachBatch(self.process).trigger(**trigger)
+        writer = self.sink(self.prepare(stream)).trigger(**trigger)
         checkpoint = f"{self.folder}/checkpoint"
         return [writer.start(outputMode=self.output_mode, checkpointLocation=checkpoint)]
 
@@ -65,3 +64,52 @@ class StreamJob(ABC):
         finally:
             for query in queries:
                 query.stop()
+
+
+class AppendJob(StreamJob):
+    """Appends rows of its ``schema`` through Spark's file sink, which stores each batch once."""
+
+    partition_by: ClassVar[Sequence[str]] = ()
+
+    def sink(self, prepared: DataFrame) -> DataStreamWriter:
+        writer = conformed(prepared, self.schema).writeStream.partitionBy(*self.partition_by)
+        return writer.format("parquet").option("path", self.output)
+
+    def stored(self) -> DataFrame:
+        """The rows of all finished batches."""
+        if not filesystem.is_folder(self.spark, self.output):
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        return self.spark.read.schema(self.schema).parquet(self.output)
+
+
+class PublishJob(StreamJob):
+    """Replaces a small table of its ``schema`` after every batch."""
+
+    output_mode = "complete"
+
+    @property
+    def table(self) -> Table:
+        return Table(self.spark, self.output, self.schema)
+
+    def sink(self, prepared: DataFrame) -> DataStreamWriter:
+        return prepared.writeStream.foreachBatch(self.publish)
+
+    def publish(self, batch: DataFrame, batch_id: int) -> None:
+        self.table.replace(batch, batch_id)
+
+
+class UpsertJob(StreamJob):
+    """Upserts rows of its ``schema`` by ``keys``. A batch that is run again replaces itself."""
+
+    keys: ClassVar[Sequence[str]]
+
+    @property
+    def table(self) -> KeyedTable:
+        return KeyedTable(Table(self.spark, self.output, self.schema), self.keys, fold_after=None)
+
+    def sink(self, prepared: DataFrame) -> DataStreamWriter:
+        return prepared.writeStream.foreachBatch(self.table.upsert)
+
+    def fold(self) -> None:
+        """Rewrite the upserts as one table, which readers find quicker. Catch up first."""
+        self.table.fold()

@@ -1,106 +1,188 @@
 """Jobs that keep tables of listings current as crawls land."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import logging
+from datetime import date
+from functools import partial
+from operator import itemgetter
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from lintel.operators.merge import with_finger_print
-from lintel.operators.picks import first_per_key
+from lintel.errors import StaleVersionError
+from lintel.operators.merge import unmatched_rows, with_finger_print
 from lintel.operators.sightings import ARRIVAL_ORDER, latest_sightings
 from lintel.schema import LISTING_COLUMNS, listing_ddl
+from lintel.sources import filesystem
 from lintel.sources.lake import Lake
-from lintel.sources.tables import KeyedTable
-from lintel.streaming.job import StreamJob
+from lintel.sources.parquet import parquet_writer
+from lintel.sources.scratch import materialized
+from lintel.sources.tables import Commit, Table
+from lintel.streaming.job import StreamJob, UpsertJob
+from lintel.streaming.state import folded
+
+logger = logging.getLogger(__name__)
 
 
 class LakeMerge(StreamJob):
     """Adds the first arrival of each new fingerprint to a lake table.
 
-    The lake is the only memory: a batch that runs again finds its rows there and adds nothing.
+    The state store counts each fingerprint, and one is new when the batch holds all of that
+    count. What the lake held before, or gains from another job, is counted in once as it is found.
+
+    The lake only takes inserts, so a row that should have come before a stored one cannot take
+    its place. Such a row goes to ``out_of_order``. To avoid any, move each landing into the inbox
+    whole, as one file or one folder; a batch always takes everything that has landed.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, folder: str, lake: Lake | None = None):
         super().__init__(spark, folder)
         self.lake = lake or Lake(spark, f"{folder}/lake")
+        arrival = f"landed_at timestamp_ntz, row_id bigint, {listing_ddl()}"
+        self.out_of_order = Table(spark, f"{folder}/out_of_order", arrival)
+        self._held, self._merged = f"{folder}/held", f"{folder}/merged"
+        self._last_batch, self._next_version = -1, 0
+        self._uncounted: list[Commit] = []
+
+    def read_inbox(self, inbox: str, max_files_per_batch: int | None = None) -> DataFrame:
+        if max_files_per_batch:
+            logger.warning("ignoring the limit on files, which could split a landing")
+        return super().read_inbox(inbox)
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        arrivals = with_finger_print(batch)
-        firsts = first_per_key(arrivals, ["finger_print"], ARRIVAL_ORDER, LISTING_COLUMNS)
-        if self.lake.exists():
-            self.lake.merge(firsts)
-        else:
-            self.lake.create(firsts)
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The arriving rows, and beside them the running totals of their fingerprints."""
+        receipts = filesystem.matching(self.spark, self._merged, "*")
+        progress = [tuple(map(int, name.split("-"))) for name in receipts]
+        self._last_batch, self._next_version = max(progress, default=(-1, 0))
+        filesystem.make_folder(self.spark, self._held)
+        self._note_other_writes()
+
+        arrivals = with_finger_print(stream).select(
+            "finger_print", F.struct(*ARRIVAL_ORDER).alias("arrival"), *LISTING_COLUMNS
+        )
+        held = self.spark.readStream.schema("finger_print string").parquet(self._held)
+        first = F.when(F.count("arrival.row_id") == F.count("*"), F.min("arrival"))
+        totals = (
+            arrivals.unionByName(held, allowMissingColumns=True)
+            .groupBy("finger_print")
+            .agg(F.count("*").alias("n_ever"), first.alias("first_ever"))
+        )
+        return arrivals.unionByName(totals, allowMissingColumns=True)
+
+    def sink(self, prepared: DataFrame) -> DataStreamWriter:
+        return prepared.writeStream.foreachBatch(self._merge)
 
     def result(self) -> DataFrame:
         return self.lake.read()
 
-
-class CurrentListings(StreamJob):
+    def _merge(self, batch: DataFrame, batch_id: int) -> None:
+        if batch_id < self._last_batch:
+            raise StaleVersionError(f"{self.folder} is at batch {self._last_batch}, past {batch_id}")
+        firsts = (
+            batch.groupBy("finger_print")
+            .agg(
+                F.min("arrival").alias("arrival"),
+                F.min_by(F.struct(*LISTING_COLUMNS), "arrival").alias("listing"),
+                F.min("first_ever").alias("first_ever"),
+                (F.count("arrival") == F.max("n_ever")).alias("is_new"),
+            )
+            .where(F.col("arrival") == F.col("first_ever"))
+            .select("finger_print", "arrival.*", "listing.*", "is_new")
+        )
+        # This is what advances the state, so it is done even for a batch that was merged before.
+        with materialized(firsts, "arrivals") as firsts:
+            if batch_id == self._last_batch:
+                return
+            if not (overtaken := firsts.where(~F.col("is_new"))).isEmpty():
+                logger.warning("batch %d holds rows that came out of order", batch_id)
+                self.out_of_order.append(overtaken, batch_id)
+            self._note_other_writes()
+            new = firsts.where("is_new")
+            if self._uncounted:
+                new = unmatched_rows(new, self.lake.inserted_by(*self._uncounted))
+            self._next_version, self._uncounted = self.lake.insert(new).version + 1, []
+        filesystem.make_folder(self.spark, f"{self._merged}/{batch_id}-{self._next_version}")
+
+    def _note_other_writes(self) -> None:
+        """Feed the stream what the lake has gained without a receipt from this job.
+
+        That may be this job's own write, if it stopped just before the receipt. Only the next
+        batch will count those fingerprints, so the present one is checked against them directly.
+        """
+        if commits := self.lake.table.commits(since=self._next_version):
+            held = self.lake.inserted_by(*commits).select("finger_print")
+            parquet_writer(held).parquet(self._held, mode="append")
+            self._next_version = commits[-1].version + 1
+            self._uncounted += commits
+
+
+class CurrentListings(UpsertJob):
     """Keeps each listing's row from its newest crawl. A late crawl counts but replaces nothing."""
 
     output_mode = "update"
-
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        seen = "area string, first_seen date, last_seen date, n_rows bigint"
-        self.current = KeyedTable(self.table("current", f"{listing_ddl()}, {seen}"), ["id"])
+    schema = f"{listing_ddl()}, area string, first_seen date, last_seen date, n_rows bigint"
+    keys = ("id",)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return latest_sightings(
+        latest = latest_sightings(
             stream,
             [*LISTING_COLUMNS[1:], "area"],
             first_seen=F.min("snapshot_date"),
             last_seen=F.max("snapshot_date"),
             n_rows=F.count("*"),
         )
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.current.upsert(with_finger_print(batch), batch_id)
+        return with_finger_print(latest)
 
     def result(self) -> DataFrame:
-        return self.current.read()
+        return self.table.read()
 
 
-class ListingSpells(StreamJob):
+class ListingSpells(UpsertJob):
     """Groups each listing's sightings into spells on the market, parted by long absences.
 
-    A session window would need a watermark, and so drop late crawls. Instead, each batch's
-    days are merged into the stored spells of its listings, where they may join two into one.
+    A session window would need a watermark, and so drop late crawls. Instead, each sighting is
+    merged into the remembered spells of its listing, where it may join two into one.
     """
 
+    schema = (
+        "id string, spells "
+        "array<struct<spell_start: date, spell_end: date, n_rows: bigint, lowest_price: bigint>>"
+    )
+    keys = ("id",)
+
     def __init__(self, spark: SparkSession, folder: str, max_gap_days: int = 14):
         super().__init__(spark, folder)
         self.max_gap_days = max_gap_days
-        spell = "struct<spell_start: date, spell_end: date, n_rows: bigint, lowest_price: bigint>"
-        self.spells = KeyedTable(self.table("spells", f"id string, spells array<{spell}>"), ["id"])
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        days = batch.groupBy("id", F.col("snapshot_date").alias("spell_start")).agg(
-            F.max("snapshot_date").alias("spell_end"),
-            F.count("*").alias("n_rows"),
-            F.min(F.when(F.col("price") > 0, F.col("price"))).alias("lowest_price"),
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        days = stream.select(
+            "id",
+            F.col("snapshot_date").alias("spell_start"),
+            F.col("snapshot_date").alias("spell_end"),
+            F.lit(1).cast("bigint").alias("n_rows"),
+            F.when(F.col("price") > 0, F.col("price")).alias("lowest_price"),
         )
-        stored = self.spells.read(before=batch_id, among=batch).select("id", F.inline("spells"))
-        self.spells.upsert(self._join_up(days.unionByName(stored)), batch_id)
+        spells = folded(days, self.keys, partial(_join_up, self.max_gap_days))
+        return spells.withColumnRenamed("after", "spells")
 
     def result(self) -> DataFrame:
-        return self.spells.read().select("id", F.inline("spells"))
-
-    def _join_up(self, pieces: DataFrame) -> DataFrame:
-        """Merge the pieces that overlap or nearly touch. A listing has at most two for each day."""
-        in_order = Window.partitionBy("id").orderBy("spell_start")
-        reached = F.max("spell_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        return (
-            pieces.withColumn("returns", F.datediff("spell_start", reached) > self.max_gap_days)
-            .withColumn("spell_no", F.count_if("returns").over(in_order))
-            .groupBy("id", "spell_no")
-            .agg(
-                F.struct(
-                    F.min("spell_start").alias("spell_start"),
-                    F.max("spell_end").alias("spell_end"),
-                    F.sum("n_rows").alias("n_rows"),
-                    F.min("lowest_price").alias("lowest_price"),
-                ).alias("spell")
-            )
-            .groupBy("id")
-            .agg(F.collect_list("spell").alias("spells"))
-        )
+        return self.table.read().select("id", F.inline("spells"))
+
+
+def _join_up(max_gap_days: int, pieces: list[dict]) -> list[dict]:
+    """Merge the pieces that overlap or nearly touch."""
+    first, *others = sorted(pieces, key=itemgetter("spell_start"))
+    spells = [first]
+    for piece in others:
+        spell = spells[-1]
+        gap = date.fromisoformat(piece["spell_start"]) - date.fromisoformat(spell["spell_end"])
+        if gap.days > max_gap_days:
+            spells.append(piece)
+            continue
+        prices = filter(None, (spell["lowest_price"], piece["lowest_price"]))
+        spell["spell_end"] = max(spell["spell_end"], piece["spell_end"])
+        spell["n_rows"] += piece["n_rows"]
+        spell["lowest_price"] = min(prices, default=None)
+    return spells

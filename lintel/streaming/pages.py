@@ -1,18 +1,17 @@
 """Jobs on result pages, which arrive one by one and in no particular order."""
 
-from pyspark.sql import DataFrame, SparkSession
+from operator import itemgetter
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lintel.operators.cards import accepted_cards, judge_cards, rejected
-from lintel.operators.crawls import CRAWL, FETCH, crawl_status
-from lintel.operators.lookup import lookup
+from lintel.operators.cards import FREE_TEXTS, judge_cards
+from lintel.operators.crawls import CRAWL, FETCH, MISSING_PAGE, status_after
 from lintel.operators.pages import check_pages, explode_cards, parse_pages
 from lintel.operators.selectors import DEFAULT_SITE, SiteSelectors
-from lintel.schema import STORED_COLUMNS, listing_ddl
-from lintel.sources.inputs import use_all_cores
-from lintel.sources.scratch import materialized
-from lintel.sources.tables import KeyedTable
-from lintel.streaming.job import StreamJob
+from lintel.schema import listing_ddl
+from lintel.streaming.job import AppendJob, StreamJob, UpsertJob
+from lintel.streaming.state import folded
 
 
 class PageJob(StreamJob):
@@ -25,63 +24,102 @@ class PageJob(StreamJob):
         super().__init__(spark, folder)
         self.site = site
 
+    def spread(self, pages: DataFrame) -> DataFrame:
+        """Deal the pages over all cores, however few files a batch has."""
+        return pages.repartition(self.spark.sparkContext.defaultParallelism, "fetch_id")
+
 
-class PageIngest(PageJob):
+class PageIngest(PageJob, AppendJob):
     """Appends each page's listings as it arrives, without waiting for its crawl to end.
 
     Every fetch stands alone, so stale pages and repeated fetches count too.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, site: SiteSelectors = DEFAULT_SITE):
-        super().__init__(spark, folder, site)
-        place = "fetch_id bigint, card_pos int"
-        self.listings = self.table("listings", f"{place}, {listing_ddl()}")
-        self.quarantine = self.table("quarantine", f"{place}, id string, error string")
+    schema = f"fetch_id bigint, card_pos int, {listing_ddl()}, error string, outcome string"
+    partition_by = ("outcome",)
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        pages = parse_pages(use_all_cores(batch.select("fetch_id", "html")), self.site).select(
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        pages = parse_pages(self.spread(stream.select("fetch_id", "html")), self.site).select(
             "fetch_id",
             F.col("error").alias("page_error"),
             F.when(F.col("error").isNull(), F.col("cards")).alias("cards"),
         )
-        outcomes = (
+        return (
             judge_cards(explode_cards(pages, keep_empty=True))
             .where(F.col("card_pos").isNotNull() | F.col("page_error").isNotNull())
+            .fillna("", list(FREE_TEXTS))
             .withColumn("error", F.coalesce("page_error", "error"))
-            .select("fetch_id", "card_pos", *STORED_COLUMNS, "error")
+            .withColumn("outcome", F.nvl2("error", F.lit("rejected"), F.lit("accepted")))
         )
-        with materialized(outcomes, "cards") as judged:
-            self.listings.append(accepted_cards(judged).drop("error"), batch_id)
-            rejects = rejected(judged).select("fetch_id", "card_pos", "id", "error")
-            self.quarantine.append(rejects, batch_id)
 
     def result(self) -> DataFrame:
-        return self.listings.read_or_empty()
+        return self.stored().where("outcome = 'accepted'").drop("error", "outcome")
 
+    def quarantine(self) -> DataFrame:
+        """The pages and cards turned away. A page has no ``card_pos`` and no ``id``."""
+        rejects = self.stored().where("outcome = 'rejected'")
+        return rejects.select("fetch_id", "card_pos", "id", "error")
 
-class CrawlStatus(PageJob):
+
+class CrawlStatus(PageJob, UpsertJob):
     """Keeps each crawl's status current, so that its load can start once it is complete.
 
-    Each page's verdict is logged, and the crawls that a batch touches are judged afresh from
-    the log. A late fetch can therefore mend a crawl or break it, however late it is.
+    The latest verdict on every page is remembered, so a fetch can mend a crawl or break it however
+    late it is. Pages are remembered and judged in stretches, which spreads even an endless crawl.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, site: SiteSelectors = DEFAULT_SITE):
-        super().__init__(spark, folder, site)
-        crawl = "search_id bigint, crawl_date date"
-        fetch = f"{crawl}, page_no int, fetch_id bigint, fetched_at timestamp_ntz"
-        verdict = "has_next boolean, error string"
-        status = "n_fetches bigint, n_pages bigint, end_page int, status string"
-        self.fetches = self.table("fetches", f"{fetch}, {verdict}", partition_by=["crawl_date"])
-        self.status = KeyedTable(self.table("status", f"{crawl}, {status}"), CRAWL)
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        checked = check_pages(use_all_cores(batch.select(*FETCH, "html")), self.site)
-        arrived = self.fetches.scan([self.fetches.append(checked, batch_id)])
-        dates = [row.crawl_date for row in arrived.select("crawl_date").distinct().collect()]
-        logged = self.fetches.read().where(F.col("crawl_date").isin(dates))
-        touched = lookup(logged, arrived.select(*CRAWL).distinct(), CRAWL, "left_semi")
-        self.status.upsert(crawl_status(touched), batch_id)
+    schema = (
+        "search_id bigint, crawl_date date, first_page bigint, "
+        "n_fetches bigint, n_pages bigint, end_page bigint, status string"
+    )
+    keys = (*CRAWL, "first_page")
+    stretch_pages = 1024
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        page_no = F.col("page_no").cast("bigint")
+        fetches = check_pages(self.spread(stream.select(*FETCH, "html")), self.site).withColumns(
+            {
+                "page_no": page_no,
+                "first_page": page_no - F.pmod(page_no - 1, F.lit(self.stretch_pages)),
+                "n_fetches": F.lit(1).cast("bigint"),
+            }
+        )
+        pages = F.col("after")
+        leading_on = F.filter(pages, lambda page: page["has_next"])["page_no"]
+        led_to = F.array_prepend(F.transform(leading_on, lambda n: n + 1), F.col("first_page"))
+        end = F.get(F.filter(pages, lambda page: page["page_no"] == F.col("end_page")), 0)
+        return (
+            folded(fetches, self.keys, _latest_fetches)
+            .withColumn("end_page", F.array_min(F.array_except(led_to, leading_on)))
+            .withColumns(
+                {
+                    "n_fetches": F.reduce(pages["n_fetches"], F.expr("0L"), lambda a, b: a + b),
+                    "n_pages": F.size(pages),
+                    "status": status_after(F.nvl2(end, end["error"], F.lit(MISSING_PAGE))),
+                }
+            )
+        )
 
     def result(self) -> DataFrame:
-        return self.status.read()
+        def follow(reached: Column, stretch: Column) -> Column:
+            enters = reached["end_page"] == stretch["first_page"]
+            return F.when(enters, stretch.dropFields("first_page")).otherwise(reached)
+
+        start = F.struct(F.expr("1L").alias("end_page"), F.lit("waiting").alias("status"))
+        stretches = F.sort_array(F.collect_list(F.struct("first_page", "end_page", "status")))
+        crawls = self.table.read().groupBy(*CRAWL).agg(
+            F.sum("n_fetches").alias("n_fetches"),
+            F.sum("n_pages").alias("n_pages"),
+            F.reduce(stretches, start, follow).alias("end"),
+        )
+        end_page = F.col("end.end_page").cast("int").alias("end_page")
+        return crawls.select(*CRAWL, "n_fetches", "n_pages", end_page, "end.status")
+
+
+def _latest_fetches(fetches: list[dict]) -> list[dict]:
+    """The latest fetch of each page, counting all."""
+    pages = {}
+    for fetch in sorted(fetches, key=itemgetter("page_no", "fetched_at", "fetch_id")):
+        fetch["n_fetches"] += pages.get(fetch["page_no"], {}).get("n_fetches", 0)
+        pages[fetch["page_no"]] = fetch
+    return list(pages.values())

@@ -1,18 +1,16 @@
 """Jobs that keep price statistics current, and raise alerts, as crawls land."""
 
 from collections.abc import Sequence
+from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lintel.operators.lookup import lookup
-from lintel.operators.picks import first_per_key
 from lintel.operators.sightings import ARRIVAL_ORDER, priced
 from lintel.schema import INPUT_SCHEMAS
-from lintel.sources.scratch import materialized
-from lintel.sources.tables import KeyedTable
-from lintel.streaming.job import StreamJob
+from lintel.streaming.job import AppendJob, PublishJob
+from lintel.streaming.state import first_copies, folded
 
 # Totals are exact, so that a mean does not depend on how the stream was cut into batches.
 _TOTALS_SCHEMA = "n bigint, min bigint, max bigint, total decimal(38,0)"
@@ -38,37 +36,23 @@ def _mean() -> Column:
     return F.col("total").cast("double") / F.col("n")
 
 
-class PriceStats(StreamJob):
+class PriceStats(PublishJob):
     """Keeps price statistics per bedroom count, counting each price of a listing once."""
 
-    output_mode = "update"
-
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.totals = self.table("totals", f"bedrooms bigint, {_TOTALS_SCHEMA}")
+    schema = f"bedrooms bigint, {_TOTALS_SCHEMA}"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        # dropDuplicates would send every copy of a promoted advert to one task, whereas an
-        # aggregation combines them first. The clock stands still during a batch, so a price is
-        # new exactly when it was first and last seen at the same time.
-        return (
-            stream.withColumn("batch_time", F.current_timestamp())
-            .groupBy("id", "price", "bedrooms")
-            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        )
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        new = batch.where("is_new").select("bedrooms", *_as_totals())
-        both = new.unionByName(self.totals.read_or_empty(before=batch_id))
-        self.totals.replace(_add_up(both, ["bedrooms"]), batch_id)
+        asked = ["id", "price", "bedrooms"]
+        new = first_copies(stream.select(*asked), asked)
+        return _add_up(new.select("bedrooms", *_as_totals()), ["bedrooms"])
 
     def result(self) -> DataFrame:
-        return self.totals.read_or_empty().select(
+        return self.table.read_or_empty().select(
             "bedrooms", F.col("n").alias("n_prices"), "min", "max", _mean().alias("mean")
         )
 
 
-class RollingPrices(StreamJob):
+class RollingPrices(PublishJob):
     """Keeps price statistics per area for every run of ``period_days`` crawl dates.
 
     A row that lands more than ``max_delay_days`` after its crawl goes to a side table. That
@@ -76,7 +60,7 @@ class RollingPrices(StreamJob):
     The state is one row per area and day, from which the overlapping periods are added up.
     """
 
-    output_mode = "complete"
+    schema = f"area string, period_start date, {_TOTALS_SCHEMA}"
 
     def __init__(
         self, spark: SparkSession, folder: str, period_days: int = 7, max_delay_days: int = 3
@@ -84,7 +68,6 @@ class RollingPrices(StreamJob):
         super().__init__(spark, folder)
         self.period_days = period_days
         self.max_delay_days = max_delay_days
-        self.periods = self.table("periods", f"area string, period_start date, {_TOTALS_SCHEMA}")
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> list[StreamingQuery]:
         delay = F.datediff(F.col("landed_at").cast("date"), "snapshot_date")
@@ -101,10 +84,10 @@ class RollingPrices(StreamJob):
         day = ["area", "snapshot_date"]
         return _add_up(priced(stream).select(*day, *_as_totals()), day)
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def publish(self, batch: DataFrame, batch_id: int) -> None:
         starts = F.sequence(F.date_sub("snapshot_date", self.period_days - 1), "snapshot_date")
         periods = batch.withColumn("period_start", F.explode(starts))
-        self.periods.replace(_add_up(periods, ["area", "period_start"]), batch_id)
+        super().publish(_add_up(periods, ["area", "period_start"]), batch_id)
 
     def too_late(self) -> DataFrame:
         """The rows that were set aside."""
@@ -112,7 +95,7 @@ class RollingPrices(StreamJob):
         return reader.parquet(f"{self.folder}/too_late")
 
     def result(self) -> DataFrame:
-        return self.periods.read_or_empty().select(
+        return self.table.read_or_empty().select(
             "area",
             "period_start",
             F.col("n").alias("n_rows"),
@@ -122,39 +105,46 @@ class RollingPrices(StreamJob):
         )
 
 
-class PriceDropAlerts(StreamJob):
-    """Appends an alert whenever a listing arrives at a price below all its earlier ones."""
+class PriceDropAlerts(AppendJob):
+    """Appends an alert whenever a listing arrives at a price below all its earlier ones.
 
-    def __init__(self, spark: SparkSession, folder: str, salts: int = 256):
-        super().__init__(spark, folder)
-        self.salts = salts
-        self.lows = KeyedTable(self.table("lows", "id string, low bigint"), ["id"])
-        self.alerts = self.table(
-            "alerts",
-            "row_id bigint, id string, area string, snapshot_date date, price bigint, "
-            "previous_low bigint, drop_share double",
-        )
+    Each listing's falling run of lows is remembered. A row that is read after one that landed
+    later, as when a landing is split over batches, takes its proper place in that run. Any alert
+    that it overturns is appended again as ``withdrawn``, so the result never depends on the order.
+    """
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        details = [*ARRIVAL_ORDER, "area", "snapshot_date"]
-        offers = first_per_key(priced(batch), ["id", "price"], ARRIVAL_ORDER, details)
-        offers = lookup(offers, self.lows.read(before=batch_id, among=batch), ["id"], "left")
-        # A new low is also one within any part of its listing's prices, and few prices are.
-        # So a listing with very many is thinned out by several tasks before one task sees it.
-        thinned = _new_lows(offers, ["id", F.pmod(F.xxhash64("price"), F.lit(self.salts))])
-        with materialized(_new_lows(thinned, ["id"]), "lows") as lows:
-            drop_share = (F.col("previous_low") - F.col("price")) / F.col("previous_low")
-            alerts = lows.dropna(subset=["previous_low"]).withColumn("drop_share", drop_share)
-            self.alerts.append(alerts.drop("landed_at", "low"), batch_id)
-            self.lows.upsert(lows.groupBy("id").agg(F.min("price").alias("low")), batch_id)
+    schema = (
+        "row_id bigint, id string, area string, snapshot_date date, price bigint, "
+        "previous_low bigint, drop_share double, withdrawn boolean"
+    )
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        offers = priced(stream).select("id", *ARRIVAL_ORDER, "area", "snapshot_date", "price")
+        old, new = _alerts(F.col("before")), _alerts(F.col("after"))
+        changes = F.array(F.array_except(new, old), F.array_except(old, new))
+        drop = F.col("previous_low") - F.col("price")
+        return (
+            folded(offers, ["id"], _falling_lows)
+            .select("id", F.posexplode(changes).alias("nth", "alerts"))
+            .select("id", (F.col("nth") == 1).alias("withdrawn"), F.inline("alerts"))
+            .withColumn("drop_share", drop / F.col("previous_low"))
+        )
 
     def result(self) -> DataFrame:
-        return self.alerts.read_or_empty()
+        log, withdrawn = self.stored(), F.col("withdrawn")
+        return log.where(~withdrawn).drop(withdrawn).exceptAll(log.where(withdrawn).drop(withdrawn))
+
+
+def _falling_lows(offers: list[dict]) -> list[dict]:
+    """The offers that undercut every earlier one, in order of arrival."""
+    lows = []
+    for offer in sorted(offers, key=itemgetter(*ARRIVAL_ORDER)):
+        if not lows or offer["price"] < lows[-1]["price"]:
+            lows.append(offer)
+    return lows
 
 
-def _new_lows(offers: DataFrame, within: Sequence[Column | str]) -> DataFrame:
-    """The offers that undercut the stored ``low`` and every earlier offer of their group."""
-    in_order = Window.partitionBy(*within).orderBy(*ARRIVAL_ORDER)
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    compared = offers.withColumn("previous_low", F.least("low", F.min("price").over(earlier)))
-    return compared.where(F.col("previous_low").isNull() | (F.col("price") < F.col("previous_low")))
+def _alerts(lows: Column) -> Column:
+    """Every low but the first, with the price of the one before it."""
+    later = F.slice(lows, 2, F.size(lows))
+    return F.transform(later, lambda low, nth: low.withField("previous_low", lows[nth]["price"]))

@@ -1,52 +1,53 @@
 """Load the record feed, which may deliver any record more than once."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lintel.operators.cards import rejected
 from lintel.operators.records import RECORD_ERRORS, conform_records
 from lintel.schema import STORED_COLUMNS, listing_ddl
-from lintel.sources.scratch import materialized
-from lintel.streaming.job import StreamJob
+from lintel.streaming.job import AppendJob
+from lintel.streaming.state import first_copies
 
 _ENVELOPE = ("record_id", "search_id", "received_at", "received_date")
 
 
-class RecordLoad(StreamJob):
+class RecordLoad(AppendJob):
     """Stores each record exactly once: as a listing, or in quarantine with its payload.
 
-    The stored tables are themselves the memory of what was seen, so a record is recognised
-    however late it comes again, which no watermark could promise.
+    Ids are remembered for good, so a record is recognised however late it comes again, which no
+    watermark could promise.
     """
 
     input_name = "listing_records"
     arrival_time = "received_at"
-
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        envelope = (
-            "record_id bigint, search_id bigint, received_at timestamp_ntz, received_date date"
+    schema = (
+        f"record_id bigint, search_id bigint, received_at timestamp_ntz, {listing_ddl()}, "
+        "payload string, error string, outcome string, received_date date"
+    )
+    partition_by = ("outcome", "received_date")
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return conform_records(first_copies(stream, ["record_id"])).withColumns(
+            {
+                "payload": F.when(F.col("error").isNotNull(), F.col("payload")),
+                "outcome": F.nvl2("error", F.lit("rejected"), F.lit("accepted")),
+                "received_date": F.col("received_at").cast("date"),
+            }
         )
-        self.listings = self.table("listings", f"{envelope}, {listing_ddl()}")
-        self.quarantine = self.table("quarantine", f"{envelope}, payload string, error string")
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("received_date", F.col("received_at").cast("date"))
-        # A copy keeps its date, so Parquet's statistics rule out most of the history unread.
-        since, until = batch.agg(F.min("received_date"), F.max("received_date")).first()
-        seen = self._stored(before=batch_id).where(F.col("received_date").between(since, until))
-        fresh = batch.distinct().join(seen.select("record_id"), "record_id", "left_anti")
-        with materialized(conform_records(fresh), "records") as records:
-            accepted = records.where(F.col("error").isNull())
-            self.listings.append(accepted.select(*_ENVELOPE, *STORED_COLUMNS), batch_id)
-            rejects = rejected(records).select(*_ENVELOPE, "payload", "error")
-            self.quarantine.append(rejects, batch_id)
+
+    def listings(self) -> DataFrame:
+        """The accepted records."""
+        return self.stored().where("outcome = 'accepted'").select(*_ENVELOPE, *STORED_COLUMNS)
+
+    def quarantine(self) -> DataFrame:
+        """The rejected records, with their payloads and reasons."""
+        return self.stored().where("outcome = 'rejected'").select(*_ENVELOPE, "payload", "error")
 
     def result(self) -> DataFrame:
         """Accepted and rejected records, and the accepted prices' total, per hour received."""
         error = F.col("error")
         return (
-            self._stored()
+            self.stored()
             .groupBy("received_date", F.hour("received_at").alias("received_hour"))
             .agg(
                 F.count_if(error.isNull()).alias("n_accepted"),
@@ -54,7 +55,3 @@ class RecordLoad(StreamJob):
                 F.zeroifnull(F.sum("price")).alias("price_sum"),
             )
         )
-
-    def _stored(self, before: int | None = None) -> DataFrame:
-        accepted = self.listings.read_or_empty(before)
-        return accepted.unionByName(self.quarantine.read_or_empty(before), allowMissingColumns=True)

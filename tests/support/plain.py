@@ -121,6 +121,12 @@ def judge(card):
     return {**card, **parsed, **derived, "error": None}
 
 
+def judge_stored(card):
+    """:func:`judge` for a stored card, whose lists may be null or hold nulls."""
+    lists = {name: [text for text in card[name] or [] if text is not None] for name in ("tags", "chips")}
+    return judge({**card, **lists})
+
+
 def _date(card):
     if card["date_text"] is None:
         return {"listed_date": ""}

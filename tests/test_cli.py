@@ -81,6 +81,31 @@ def test_a_stream_carries_on_from_a_backfill(spark, run, tmp_path):
     assert_same_rows(Lake(spark, str(tmp_path / "lake")).read().select("price"), [(3,), (2,)])
 
 
+def test_a_bucket_is_listed(run, tmp_path, capsys):
+    (tmp_path / "bucket" / "_log").mkdir(parents=True)
+    (tmp_path / "bucket" / "_log" / "0.json").write_text("{}")
+    run("list-objects", "bucket")
+    assert "_log/0.json" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(
+    ("load", "locations"), [("daily", ["snapshots", "quarantine"]), ("guarded", ["crawls"])]
+)
+def test_a_strict_load_ends_with_the_first_fault(spark, run, tmp_path, load, locations):
+    save_pages(pages_frame(spark, fetch("Access denied")), str(tmp_path / "html"))
+    with pytest.raises(SystemExit, match="no_container"):
+        run(f"{load}-load --strict", "data", "html", "lake", "warehouse", *locations)
+
+
+def test_runs_and_other_sources_go_into_one_lake(spark, run, tmp_path):
+    run(f"import-lake --source={tmp_path}/data/lake_listings.parquet", "lake")
+    run("load-runs", "data", "lake")
+    run("load-all", "data", "lake", "quarantine")
+    run("recover-crawls", "data", "recovered", "quarantine")
+    prices = Lake(spark, str(tmp_path / "lake")).read().select("price")
+    assert_same_rows(prices, [(7,), (7,), (3,)])
+
+
 def test_printed_selectors_can_be_passed_back(run, tmp_path, capsys):
     (tmp_path / "selectors").write_text('{"card": {"tag": "article", "classes": ["tile"]}}')
     run("repair-selectors", "data", "selectors")

@@ -7,11 +7,13 @@ from types import SimpleNamespace
 
 import pytest
 
-from lintel.errors import NoSharedFolderError, UnreachableFolderError
+from lintel.errors import NoSharedFolderError, RejectedInputError, UnreachableFolderError
+from lintel.plans.ingest import read_crawls
+from lintel.sources.inputs import read_pages
 from lintel.sources.objects import list_objects
 from lintel.sources.page_files import read_page_files, save_pages
 from lintel.sources.scratch import materialize, materialized, shared_folder
-from tests.support.builders import day, fetch, pages_frame
+from tests.support.builders import day, fetch, moment, pages_frame
 from tests.support.compare import assert_same_rows
 
 WRITTEN_AT = datetime(2024, 7, 1, 12, 30)
@@ -29,23 +31,41 @@ def test_pages_survive_the_round_trip_byte_for_byte(spark, tmp_path):
 
     assert [save_pages(pages, str(folder)) for _ in range(2)] == [5, 5]
 
-    assert (folder / "2024-02-05" / "1_-1_1.html").read_bytes() == contents[0].encode()
-    for path in folder.glob("*/*"):
-        backdate(path)
-    (folder / "index.html").write_text("not a saved page")
-    expected = [(day(0), 1, -1, n, WRITTEN_AT, html) for n, html in enumerate(contents, start=1)]
-    assert_same_rows(read_page_files(spark, str(folder)), expected)
+    (first,) = folder.glob("2024-02-05/*/1_-1_1_20240205T000000.html")
+    assert first.read_bytes() == contents[0].encode()
+    (folder / "notes.txt").write_text("not a saved page")
+    expected = [(day(0), 1, -1, n, moment(0), html) for n, html in enumerate(contents, start=1)]
+    for place in (folder, folder / "2024-02-05"):
+        assert_same_rows(read_page_files(spark, str(place)), expected)
+
+    (folder / "index.html").write_text("a page of unknown origin")
+    with pytest.raises(RejectedInputError, match="index.html"):
+        read_page_files(spark, str(folder))
+
+
+def test_a_fetch_time_survives_to_the_microsecond_even_where_the_clocks_change(spark, tmp_path):
+    skipped = datetime(2024, 3, 10, 2, 30, 0, 120)
+    save_pages(pages_frame(spark, {**fetch("page"), "fetched_at": skipped}), str(tmp_path))
+    assert read_page_files(spark, str(tmp_path)).first().fetched_at == skipped
+
+
+def test_saved_files_give_the_listings_that_their_table_gives(spark, tmp_path, sample_dir):
+    pages = read_pages(spark, sample_dir).where("html != ''")
+    save_pages(pages, str(tmp_path))
+    from_files = read_crawls(read_page_files(spark, str(tmp_path))).listings
+    assert_same_rows(from_files, read_crawls(pages).listings.collect())
 
 
 def test_a_filter_on_the_date_opens_no_other_file(spark, tmp_path):
     save_pages(pages_frame(spark, fetch("first"), fetch("second", on=1)), str(tmp_path))
     pages = read_page_files(spark, str(tmp_path))
-    (tmp_path / "2024-02-05" / "1_1_1.html").unlink()
+    next(tmp_path.glob("2024-02-05/*/*.html")).unlink()
     assert_same_rows(pages.where(pages.crawl_date == day(1)).select("html"), [("second",)])
 
 
 def test_the_inventory_has_every_file_at_any_depth_even_empty_ones(spark, tmp_path):
     sizes = {"top.json": 3, "a/empty.parquet": 0, "a/b c/é/deep (copy)": 7}
+    sizes |= {"_export.csv": 1, ".settings": 2, "a/_log/0.json": 4, "a/_SUCCESS.txt": 5}
     for key, size in {**sizes, "a/_SUCCESS": 0, "a/.empty.parquet.crc": 8}.items():
         (tmp_path / key).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / key).write_bytes(b"x" * size)

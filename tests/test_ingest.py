@@ -100,6 +100,15 @@ def test_only_faultless_crawls_are_written(spark, tmp_path):
     assert_same_rows(Table(spark, str(tmp_path)).read().select("search_id", "id"), [(2, "good")])
 
 
+def test_absurd_prices_in_one_crawl_stop_no_other(spark, tmp_path):
+    dear = card_html("dear", price_text=str(2**63 - 1))
+    crawls = [(dear, dear, card_html(None)), (dear, dear), (card_html("a", price_text="£5"),)]
+    pages = [fetch(page_html(*cards), search_id=n) for n, cards in enumerate(crawls)]
+    verdicts = ingest_whole_crawls(pages_frame(spark, *pages), str(tmp_path))
+    expected = [("failed", 0), ("ok", None), ("ok", 5)]
+    assert_same_rows(verdicts.select("status", "price_sum"), expected)
+
+
 def test_failing_fast_writes_nothing(spark, tmp_path):
     pages = pages_frame(spark, fetch(page_html(GOOD)), fetch(page_html(GOOD, BAD), search_id=2))
     with pytest.raises(RejectedInputError, match="bad_price at search_id=2.*card_pos=1"):

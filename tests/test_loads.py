@@ -5,21 +5,28 @@ from statistics import fmean
 
 import pytest
 
-from lintel.plans import queries
+from lintel.errors import RejectedInputError
+from lintel.plans import queries, withdrawal
+from lintel.plans.all_sources import load_all_sources
 from lintel.plans.backfill import Backfill
 from lintel.plans.cleaning import build_clean_layer
 from lintel.plans.daily_load import SINKS, Destinations, daily_load
+from lintel.plans.guarded_load import GuardedLoad
+from lintel.plans.ingest import read_crawls
 from lintel.plans.store import as_batches, create_or_merge
 from lintel.sources.lake import Lake
 from lintel.sources.snapshots import DatedRejects, Snapshots
 from lintel.sources.tables import Table
-from lintel.sources.warehouse import scratch_warehouse
+from lintel.sources.warehouse import Warehouse, scratch_warehouse
 from tests.support import plain
 from tests.support.builders import (
     card_html,
     day,
     fetch,
     frame,
+    listing,
+    listings_frame,
+    moment,
     page_html,
     pages_frame,
     sighting,
@@ -98,7 +105,7 @@ def test_daily_load_day_by_day_then_again_then_with_a_day_withdrawn(spark, tmp_p
             )
             assert_same_rows(lake.read().select("id"), [("short",), ("long",)])
             assert_same_rows(warehouse.read(warehouse.staging).select("id"), [("short",)])
-            assert_same_rows(warehouse.quarantine.read().select("id"), [("long",)])
+            assert_same_rows(warehouse.quarantine(warehouse.staging).select("id"), [("long",)])
             assert_same_rows(to.quarantine.read().select("error"), [("no_id",)])
 
         daily_load(pages_frame(spark, fetch(page_html())), searches, to)
@@ -106,6 +113,159 @@ def test_daily_load_day_by_day_then_again_then_with_a_day_withdrawn(spark, tmp_p
         assert to.quarantine.read().isEmpty()
 
 
+@pytest.fixture
+def load_pages(spark, tmp_path):
+    """Runs the daily load on some pages, always into the same destinations."""
+    with scratch_warehouse(spark) as warehouse:
+        snapshots, lake = Snapshots(spark, str(tmp_path / "s")), Lake(spark, str(tmp_path / "l"))
+        to = Destinations(snapshots, lake, warehouse, DatedRejects(spark, str(tmp_path / "q")))
+
+        def load(*pages, **options):
+            done = daily_load(pages_frame(spark, *pages), frame(spark, "searches", []), to, **options)
+            sizes = {row.sink: row.n_rows for row in done.totals.collect()}
+            return sizes, warehouse.folder(warehouse.staging)
+
+        yield load
+
+
+def test_staging_is_written_again_only_when_the_lake_has_changed(load_pages):
+    pages = [fetch(page_html(card_html(name))) for name in "aab"]
+    first, unchanged, grown = (load_pages(page) for page in pages)
+    assert first == unchanged
+    assert grown[0]["staging"] == 2
+
+
+def test_the_totals_show_a_staging_load_that_lost_rows(load_pages, monkeypatch):
+    def lossy(warehouse, listings, edition, real=Warehouse.load_staging):
+        real(warehouse, listings.where("id = 'a'"), edition)
+
+    monkeypatch.setattr(Warehouse, "load_staging", lossy)
+    cards = card_html("a"), card_html("b"), card_html("c", address="x" * 300)
+    sizes, _ = load_pages(fetch(page_html(*cards)))
+    assert sizes == {"snapshot": 3, "lake": 3, "staging": 1, "too_long": 0}
+
+
+def test_a_strict_load_of_blocked_pages_writes_nothing(load_pages, tmp_path):
+    with pytest.raises(RejectedInputError, match="no_container"):
+        load_pages(fetch("Access denied"), fail_fast=True)
+    assert not list(tmp_path.iterdir())
+
+
+def test_guarded_runs(spark, data_dir):
+    lake, expected = table_rows(data_dir, "lake_listings"), []
+    pages = table_rows(data_dir, "listing_pages")
+    for date in sorted({page["crawl_date"] for page in pages}):
+        crawls, stored = plain.crawls([page for page in pages if page["crawl_date"] == date]), {}
+        for run_no, seen in ((1, slice(1)), (2, slice(None))):
+            outcomes = {
+                crawl: plain.ingest([each for fetches in saved.values() for each in fetches[seen]])
+                for crawl, saved in crawls.items()
+            }
+            passed = {key: rows for key, rows in outcomes.items() if not any(row["error"] for row in rows)}
+            verdicts = len(passed), len(crawls) - len(passed), len(stored.keys() - passed.keys())
+            stored |= passed
+            lake = plain.merge(lake, sum(passed.values(), []))
+            prices = [row["price"] for rows in stored.values() for row in rows]
+            sizes = len(prices), sum(prices), len(lake), sum(map(plain.fits, lake))
+            expected.append((date, run_no, *verdicts, *sizes))
+    assert_same_rows(queries.job_guarded_load(spark, data_dir), expected)
+
+
+def test_a_blocked_rerun_is_reported_or_refused_and_wipes_out_nothing(spark, tmp_path):
+    good, blocked = (
+        read_crawls(pages_frame(spark, fetch(html))) for html in (page_html(card_html("a")), "Denied")
+    )
+    with scratch_warehouse(spark) as warehouse:
+        load = GuardedLoad(str(tmp_path), Lake(spark, str(tmp_path / "lake")), warehouse)
+        with pytest.raises(RejectedInputError):
+            load.run(blocked, fail_fast=True)
+        assert not list(tmp_path.iterdir())
+        for crawls in (blocked, good, blocked):
+            load.run(crawls)
+        verdicts = load.verdicts.read().select("status", "error", "error_page", "ever_passed")
+        assert_same_rows(verdicts, [("failed", "no_container", 1, True)])
+        for table in (load.snapshots.read(), load.lake.read(), warehouse.read(warehouse.staging)):
+            assert_same_rows(table.select("id"), [("a",)])
+
+
+def test_all_sources(spark, data_dir):
+    records = {row["record_id"]: row for row in table_rows(data_dir, "listing_records")}.values()
+    sources = {
+        "pages": plain.ingest(table_rows(data_dir, "listing_pages")),
+        "cards": map(plain.judge_stored, table_rows(data_dir, "raw_cards")),
+        "records": [
+            {**row, **plain.conform(row["payload"]), "crawl_date": row["received_at"].date()}
+            for row in records
+        ],
+        "typed": [
+            {**row, "finger_print": f"{row['id']}{row['price']}", "crawl_date": row["snapshot_date"]}
+            for row in table_rows(data_dir, "daily_listings")
+        ],
+    }
+    batches = defaultdict(list)
+    for source, rows in sources.items():
+        for row in rows:
+            if not row.get("error"):
+                date = row["crawl_date"]
+                batches[date].append({**row, "source": source, "seen_date": date})
+    lake = table_rows(data_dir, "lake_listings")
+    for date in sorted(batches):
+        lake = plain.merge(lake, batches[date])
+    added = [row for row in lake if "source" in row]
+    assert {row["source"] for row in added} == set(sources)
+    assert_same_rows(queries.job_load_all_sources(spark, data_dir), added)
+
+
+def test_loading_all_sources_again_adds_nothing(spark, tmp_path):
+    record = {"search_id": 2, "received_at": moment(1)}
+    sources = [
+        pages_frame(spark, fetch(page_html(card_html("a"), card_html(None)))),
+        frame(spark, "raw_cards", [{"search_id": 3, "crawl_date": day(0), "id": "b"}]),
+        frame(spark, "listing_records", [{**record, "payload": text} for text in ('{"id":"a"}', "")]),
+        sightings_frame(spark, sighting("a", 0)),
+    ]
+    for _ in range(2):
+        added = load_all_sources(str(tmp_path / "lake"), str(tmp_path / "rejects"), *sources)
+        assert_same_rows(added.select("source", "id"), [("pages", "a"), ("cards", "b"), ("typed", "a")])
+    assert_same_rows(
+        Table(spark, str(tmp_path / "rejects")).read(),
+        [
+            ("pages", 1, day(0), '{"page_no":1,"card_pos":1}', "no_id"),
+            ("records", 2, day(1), '{"record_id":2}', "bad_json"),
+        ],
+    )
+
+
+def test_a_withdrawal_leaves_the_lake_as_if_the_run_had_never_landed(spark, tmp_path):
+    first = [sighting(name) for name in ("held", "again", "only once")]
+    second = [sighting("again", landed_at=moment(0, 5), description="second run")]
+    sightings = sightings_frame(spark, *first, *second)
+    Lake(spark, str(tmp_path)).create(listings_frame(spark, listing("held")))
+    lake = Lake(spark, str(tmp_path), origin=withdrawal.RUN_ORIGIN)
+    withdrawal.load_runs(lake, sightings)
+    lake.compact()
+
+    editions = []
+    for expected in ([("again", "replaced"), (None, "deleted")], []):
+        changes = withdrawal.withdraw_runs(lake, withdrawal.superseded_runs(sightings), sightings)
+        assert_same_rows(changes.select("id", "action"), expected)
+        assert_same_rows(Lake(spark, lake.path).read(), [listing("held"), *second])
+        editions.append(lake.edition())
+    assert editions[0] == editions[1]
+
+
+def test_a_compaction_between_a_stop_and_the_restart_leaves_the_ledger_right(spark, tmp_path):
+    backfill = Backfill(spark, *[str(tmp_path / name) for name in ("snapshots", "lake", "ledger")])
+    sightings = sightings_frame(spark, *WEEK)
+    backfill.write(sightings, [day(0), day(1)])
+    for _ in range(2):
+        backfill.lake.compact()
+    assert_same_rows(
+        backfill.run(sightings),
+        [(day(0), 2, 2, 20, 2), (day(1), 1, 1, 9, 3), (day(2), 3, 2, 10, 4), (day(3), 1, 0, 0, 4)],
+    )
+
+
 def test_dates_loaded_together_equal_dates_loaded_in_turn(spark, tmp_path):
     together, in_turn = Lake(spark, str(tmp_path / "a")), Lake(spark, str(tmp_path / "b"))
     batches = as_batches(sightings_frame(spark, *WEEK))

@@ -2,7 +2,9 @@
 
 import re
 
+import pyarrow as pa
 import pytest
+from pyarrow import parquet
 from pyspark.sql import functions as F
 
 from lintel.catalog import all_queries
@@ -112,6 +114,17 @@ def test_pages_are_parsed_once_and_not_shuffled_when_they_fill_the_cores(spark):
     assert "Exchange" not in text
 
 
+def test_one_large_row_group_is_parsed_by_every_core(spark, tmp_path):
+    pages = pa.table({"html": [f"<p>page {n}</p>" * 9 for n in range(4000)]})
+    parquet.write_table(pages, tmp_path / "pages.parquet", compression="none")
+    session, cores = spark.newSession(), spark.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.files.maxPartitionBytes", 400_000 // (2 * cores))
+    scan = session.read.parquet(str(tmp_path))
+    assert scan.rdd.getNumPartitions() > cores
+    tasks = use_all_cores(scan).groupBy(F.spark_partition_id()).count().collect()
+    assert max(task["count"] for task in tasks) <= 4000 / cores
+
+
 def test_exact_quantiles_reduce_the_sightings_only_once(spark, odd_dir):
     percentiles = all_queries()["price_percentiles"](spark, odd_dir)
     percentiles.collect()

@@ -1,19 +1,25 @@
 """Noticing renamed classes, and recovering from them."""
 
+import re
 from collections import defaultdict
 
+import pytest
+
 from lintel.audits import queries
 from lintel.audits.site_changes import (
     field_evidence,
     infer_classes,
     infer_site,
     recover_fields,
+    recover_missing,
     repaired_site,
 )
-from lintel.operators.pages import cut_into_cards
+from lintel.operators.pages import count_page_links, cut_into_cards
 from lintel.operators.selectors import CARD_FIELDS, DEFAULT_SITE, SiteSelectors
+from lintel.plans.ingest import read_crawls
+from lintel.plans.queries import job_recover_crawls
 from tests.support import plain
-from tests.support.builders import card_html, fetch, page_html, pages_frame
+from tests.support.builders import NEXT_LINK, card_html, fetch, page_html, pages_frame
 from tests.support.compare import assert_same_rows, table_rows
 
 RENAMED = {"m6hnz62 _194zg6t9": "where", "_1wickv1": "chip x9", "jlg7241": "when"}
@@ -97,3 +103,74 @@ def test_repair_recovers_the_fields_that_went_missing_on_the_last_date(spark, sa
         (old_class,) = getattr(DEFAULT_SITE, row.field).classes
         restored = plain.page_cards(page["html"].replace(row.css_class, old_class))[row.card_pos]
         assert restored[row.field] == (row.texts if row.field == "chips" else row.texts[0])
+
+
+@pytest.mark.parametrize("renamed", [RENAMED, {}])
+def test_all_fields_of_a_renamed_card_are_recovered(spark, renamed):
+    redesign = results_page({**renamed, "dkr2t82": "tile"})
+    pages = pages_frame(spark, fetch(results_page({})), fetch(redesign, on=1))
+    assert_same_rows(
+        recover_missing(pages).where("id = 'h2'").select("fetch_id", "field", "texts"),
+        [
+            (2, "address", ["2 High Street"]),
+            (2, "chips", ["2 beds", "1 bath"]),
+            (2, "date_text", ["Listed on 2 Mar 2024"]),
+        ],
+    )
+
+
+def test_ingest_gets_past_a_renamed_pager_and_takes_no_other_link_for_the_next(spark):
+    def redesigned(*cards, target=""):
+        return (
+            f'<div data-testid="regular-listings">{"".join(cards)}</div>'
+            '<div data-testid="pagination"><div class="bar">'
+            '<div class="back"><a class="button" href="?pn=1">First</a></div>'
+            '<li class="number">1</li><li class="number now">2</li><li class="gap">…</li>'
+            f'<div class="onward"><a class="button" {target}> Next </a></div></div></div>'
+        )
+
+    pages = pages_frame(
+        spark,
+        fetch(page_html()),
+        fetch(redesigned(card_html("a"), target='href="?pn=2"'), on=1),
+        fetch(redesigned(card_html("b")), page_no=2, on=1),
+    )
+    site = infer_site(pages)
+    assert site.next_box.classes[1:] == ("onward",)
+    assert read_crawls(pages, site).rejects.isEmpty()
+    assert_same_rows(read_crawls(pages, site).listings.select("id"), [("a",), ("b",)])
+    assert_same_rows(count_page_links(pages, site).select("n_links"), [(1,), (2,), (2,)])
+
+
+def with_old_classes(html):
+    """A sample page as it was before any release, going by where each element stands."""
+    places = [
+        (r'(<div class=)"[^"]*"(?=><a [^>]*>Next)', "_14xj7k72"),
+        (r'(<a class=)"[^"]*"', NEXT_LINK),
+        (r"""(<address class=)["'][^"']*["']""", "m6hnz62 _194zg6t9"),
+        (r"""(<p class=)["']\w+\s+\w+["']""", "m6hnz63 _194zg6t9"),
+        (r"""(<div class=)["']\w+\s+\w+\s+\w+["']""", "jc64990 jc64994 _194zg6tb"),
+        (r"""(<li class=)["']\w+["'](?=><span)""", "_1wickv1"),
+        (r"""(<li class=)["']\w+["'](?=>[^<]|></li)""", "jlg7241"),
+    ]
+    for card_class in re.findall(r"<style>\.(\w+)>p", html or ""):
+        html = html.replace(card_class, "dkr2t82")
+        for pattern, css_class in places:
+            html = re.sub(pattern, rf'\1"{css_class}"', html, flags=re.IGNORECASE)
+    return html
+
+
+def test_the_sample_crawls_come_back_as_if_no_class_had_changed(spark, sample_dir):
+    crawls, expected = defaultdict(list), []
+    for page in table_rows(sample_dir, "restyled_pages"):
+        crawls[page["search_id"], page["crawl_date"]].append(page)
+    for crawl, pages in crawls.items():
+        versions = pages, [{**page, "html": with_old_classes(page["html"])} for page in pages]
+        errors = [plain.chain(crawl, plain.crawls(each)[crawl])[-1]["error"] for each in versions]
+        before, after = ([row for row in plain.ingest(each) if not row["error"]] for each in versions)
+        texts = ["description", "address", "listed_date", "terms"]
+        stated = [sum(row[name] not in ("", "[]") for row in after) for name in texts]
+        rooms = sum(row["bedrooms"] + row["bathrooms"] + row["livingrooms"] for row in after)
+        prices = sum(row["price"] for row in after)
+        expected.append((*crawl, *errors, len(before), len(after), *stated, prices, rooms))
+    assert_same_rows(job_recover_crawls(spark, sample_dir), expected)

@@ -1,23 +1,37 @@
 """Streams give the same tables however their input is cut up, and wherever they are stopped."""
 
+import os
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 from pyarrow import parquet
 from pyspark.errors import StreamingQueryException
 
 from lintel.operators.records import RECORD_ERRORS
+from lintel.sources import filesystem
 from lintel.sources.inputs import copy_of_lake
 from lintel.sources.tables import Table
 from lintel.sql_files import load_sql
 from lintel.streaming import queries
+from lintel.streaming.job import AppendJob
 from lintel.streaming.listings import CurrentListings, LakeMerge, ListingSpells
 from lintel.streaming.pages import CrawlStatus, PageIngest
 from lintel.streaming.prices import PriceDropAlerts, PriceStats, RollingPrices
 from lintel.streaming.records import RecordLoad
 from tests.support import plain
-from tests.support.builders import arrow_table, day, fetch, page_html, sighting
+from tests.support.builders import (
+    arrow_table,
+    card_html,
+    day,
+    fetch,
+    listing,
+    listings_frame,
+    moment,
+    page_html,
+    sighting,
+)
 from tests.support.compare import assert_matches_sql, assert_same_rows, table_rows
 
 
@@ -49,17 +63,27 @@ def run_with_a_crash(spark, tmp_path, deliver, monkeypatch):
 
         third = len(rows) // 3
         deliver(new_job(), rows[:third])
-        with monkeypatch.context() as patched, pytest.raises(
-            StreamingQueryException, match="Interrupted"
-        ):
-            patched.setattr(Table, "_write", write_then_die)
+        if issubclass(job_type, AppendJob):
             deliver(new_job(), rows[third : 2 * third])
+            forget_batch(new_job(), 1)
+        else:
+            with monkeypatch.context() as patched, pytest.raises(
+                StreamingQueryException, match="Interrupted"
+            ):
+                patched.setattr(Table, "_write", write_then_die)
+                deliver(new_job(), rows[third : 2 * third])
         deliver(new_job(), rows[2 * third :])
         return new_job()
 
     return run
 
 
+def forget_batch(job, batch_id):
+    """Leave a checkpoint as if the job had stopped with the batch written but not recorded."""
+    for name in (str(batch_id), f".{batch_id}.crc"):
+        Path(job.folder, "checkpoint", "commits", name).unlink()
+
+
 def shuffled(data_dir, name):
     rows = table_rows(data_dir, name)
     return random.Random(5).sample(rows, len(rows))
@@ -122,9 +146,63 @@ def test_rolling_prices_set_late_rows_aside(run_with_a_crash, odd_dir):
     assert_same_rows(job.too_late(), late)
 
 
-def test_each_alert_is_raised_once(run_with_a_crash, odd_dir):
-    job = run_with_a_crash(PriceDropAlerts, in_arrival_order(odd_dir), salts=2)
+@pytest.mark.parametrize("in_order", [True, False])
+def test_each_alert_stands_once_and_only_disorder_withdraws_any(run_with_a_crash, odd_dir, in_order):
+    rows = in_arrival_order(odd_dir) if in_order else shuffled(odd_dir, "daily_listings")
+    job = run_with_a_crash(PriceDropAlerts, rows)
     assert_matches_sql(job.result(), load_sql("streaming", "stream_price_drop_alerts"), odd_dir)
+    assert job.stored().where("withdrawn").isEmpty() == in_order
+
+
+@pytest.mark.parametrize(
+    ("job_type", "expected"),
+    [(PriceDropAlerts, [("a", 5)]), (LakeMerge, [("a", 9), ("a", 5), ("b1", 23)])],
+)
+def test_a_landing_in_two_files_that_are_read_in_the_wrong_order(spark, tmp_path, job_type, expected):
+    offers = [sighting("a", 9), sighting("b1", 23), sighting("a", 5), sighting("b12", 3)]
+    landing, inbox = arrow_table("daily_listings", offers), tmp_path / "inbox"
+    inbox.mkdir()
+    for age, start in enumerate([2, 0], start=1):
+        parquet.write_table(landing[start : start + 2], inbox / f"{age}.parquet")
+        os.utime(inbox / f"{age}.parquet", (age, age))
+    job = job_type(spark, str(tmp_path / "job"))
+    job.catch_up(job.read_inbox(str(inbox), max_files_per_batch=1))
+    assert_same_rows(job.result().select("id", "price"), expected)
+
+
+def test_a_merge_allows_for_other_writers_repeated_batches_and_disorder(spark, tmp_path, deliver):
+    job = LakeMerge(spark, str(tmp_path / "job"))
+    deliver(job, [sighting("first", on=1)])
+    forget_batch(job, 0)
+    job.lake.merge(listings_frame(spark, listing("loaded"), listing("also loaded")))
+    deliver(job, [sighting("loaded", on=2), sighting("first", on=0, description="overtaken")])
+    job.lake.compact()
+    deliver(job, [sighting(name, on=3) for name in ("also loaded", "first", "new")])
+    assert_same_rows(job.result(), map(listing, ["first", "loaded", "also loaded", "new"]))
+    assert_same_rows(job.out_of_order.read().select("description"), [("overtaken",)])
+
+
+@pytest.mark.parametrize(
+    "job_type",
+    [LakeMerge, CurrentListings, ListingSpells, PriceDropAlerts, PageIngest, CrawlStatus, RecordLoad],
+)
+def test_a_batch_neither_reads_nor_probes_what_earlier_ones_wrote(
+    spark, tmp_path, deliver, monkeypatch, job_type
+):
+    job, calls, real = job_type(spark, str(tmp_path / "job")), Counter(), filesystem._resolve
+
+    def counted(*arguments):
+        calls[batch] += 1
+        return real(*arguments)
+
+    monkeypatch.setattr(filesystem, "_resolve", counted)
+    for batch in range(3):
+        record = {"record_id": batch, "received_at": moment(0), "payload": '{"id": "a"}'}
+        page = {**fetch(page_html(card_html("a"))), "fetch_id": batch}
+        deliver(job, [{**sighting("a", 9 - batch, on=batch), **page, **record}])
+        for written in Path(job.folder).rglob("*.parquet"):
+            written.write_text("made up for the test: no longer Parquet")
+    assert calls[2] == calls[1]
 
 
 def test_the_lake_keeps_its_rows_and_gains_each_fingerprint_once(spark, run_with_a_crash, odd_dir):
@@ -137,10 +215,11 @@ def test_pages_are_ingested_or_quarantined_once(run_with_a_crash, odd_dir):
     pages = shuffled(odd_dir, "listing_pages")
     job, outcomes = run_with_a_crash(PageIngest, pages), page_outcomes(pages)
     assert_same_rows(job.result(), [row for row in outcomes if not row["error"]])
-    assert_same_rows(job.quarantine.read(), [row for row in outcomes if row["error"]])
+    assert_same_rows(job.quarantine(), [row for row in outcomes if row["error"]])
 
 
-def test_crawl_status_with_pages_in_any_order(run_with_a_crash, odd_dir):
+def test_crawl_status_with_pages_in_any_order(run_with_a_crash, odd_dir, monkeypatch):
+    monkeypatch.setattr(CrawlStatus, "stretch_pages", 2)
     pages = shuffled(odd_dir, "listing_pages")
     assert_same_rows(run_with_a_crash(CrawlStatus, pages).result(), crawl_statuses(pages))
 
@@ -149,8 +228,8 @@ def test_redelivered_records_are_loaded_once(run_with_a_crash, odd_dir):
     records = shuffled(odd_dir, "listing_records")
     job = run_with_a_crash(RecordLoad, records)
     assert_same_rows(job.result(), hourly_counts(records))
-    assert_same_rows(job.listings.read(), [row for row in conformed(records) if not row["error"]])
-    assert_same_rows(job.quarantine.read(), [row for row in conformed(records) if row["error"]])
+    assert_same_rows(job.listings(), [row for row in conformed(records) if not row["error"]])
+    assert_same_rows(job.quarantine(), [row for row in conformed(records) if row["error"]])
 
 
 def test_replayed_pages_and_records(spark, sample_dir):
@@ -179,6 +258,8 @@ def test_a_late_sighting_joins_two_spells(spark, tmp_path, deliver):
     deliver(job, [sighting("a", 0, on=0), sighting("a", 7, on=28), sighting("a", 0, on=43)])
     assert job.result().count() == 3
     deliver(job, [sighting("a", 9, on=14)])
+    job.fold()
+    assert len(job.table.table.commits()) == 1
     assert_same_rows(job.result(), [("a", day(0), day(28), 3, 7), ("a", day(43), day(43), 1, None)])
 
 

@@ -79,7 +79,7 @@ def test_upserts_keep_the_newest_row_across_folds_and_repeats(spark, tmp_path):
         keyed.upsert(spark.range(version, version + 2).withColumn("n", F.lit(version)), version)
         assert len(keyed.table.commits()) <= 2
     assert_same_rows(keyed.read(), [(0, 0), (1, 1), (2, 2), (3, 3), (4, 4), (5, 4)])
-    assert_same_rows(keyed.read(before=4, among=spark.range(4, 9)), [(4, 3)])
+    assert_same_rows(keyed.read(before=4).where("id >= 4"), [(4, 3)])
 
 
 def test_a_missing_lake_is_told_from_an_unreadable_one(spark, tmp_path):
@@ -126,11 +126,13 @@ def test_what_a_merge_on_the_fingerprint_adds(spark, tmp_path, large_bytes):
     assert_same_rows(lake.read(), [*held, *new, colliding])
 
 
-def test_a_merge_takes_any_condition(spark, tmp_path):
+def test_a_merge_takes_any_condition_with_an_equality(spark, tmp_path):
     lake = Lake(spark, str(tmp_path)).create(listings_frame(spark, listing("A", 100)))
     condition = "source.id = lower(target.`ID`) AND abs(source.price - target.price) < 10"
     lake.merge(listings_frame(spark, listing("a", 105), listing("a", 110)), condition)
     assert_same_rows(lake.read().select("id", "price"), [("A", 100), ("a", 110)])
+    with pytest.raises(ValueError, match="no equality"):
+        lake.merge(listings_frame(spark), "source.id = target.id OR source.price < target.price")
 
 
 def test_compaction_drops_only_exact_copies(spark, tmp_path):

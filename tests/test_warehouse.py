@@ -1,12 +1,29 @@
 """The warehouse's tables: creating, probing, loading and promoting."""
 
+from dataclasses import replace
+
 import pytest
+from pyarrow import parquet
 from pyspark.sql import functions as F
 
-from lintel.errors import ColumnMismatchError, UnreachableFolderError
+from lintel.errors import (
+    AmbiguousFolderError,
+    ColumnMismatchError,
+    TableExistsError,
+    UnreachableFolderError,
+)
 from lintel.schema import STORED_COLUMNS
+from lintel.sources.lake import Lake
+from lintel.sources.snapshots import Snapshots
 from lintel.sources.warehouse import scratch_warehouse
-from tests.support.builders import listing, listings_frame
+from tests.support.builders import (
+    arrow_table,
+    day,
+    listing,
+    listings_frame,
+    sighting,
+    sightings_frame,
+)
 from tests.support.compare import assert_same_rows
 
 ALL_NULL = dict.fromkeys(STORED_COLUMNS)
@@ -44,9 +61,9 @@ def test_staging_takes_what_fits_in_bytes_and_quarantines_the_rest(spark, wareho
 
     assert spark.catalog.tableExists(warehouse.production)
     assert_same_rows(warehouse.read(warehouse.staging), fitting)
-    assert_same_rows(warehouse.quarantine.read().drop("too_long_columns"), too_long)
+    assert_same_rows(warehouse.quarantine(warehouse.staging).drop("too_long_columns"), too_long)
     assert_same_rows(
-        warehouse.quarantine.read().select("id", "too_long_columns"),
+        warehouse.quarantine(warehouse.staging).select("id", "too_long_columns"),
         [("c", ["address"]), ("d", ["address", "terms"])],
     )
 
@@ -64,7 +81,7 @@ def test_bulk_copy_appends_by_position_whatever_the_names(spark, warehouse, tmp_
         warehouse.bulk_copy(str(tmp_path))
 
     assert_same_rows(warehouse.read(warehouse.staging), rows[:2] * 2)
-    assert_same_rows(warehouse.quarantine.read().select("id"), [("c",)] * 2)
+    assert_same_rows(warehouse.quarantine(warehouse.staging).select("id"), [("c",)] * 2)
 
 
 @pytest.mark.parametrize("n_columns", [10, 12])
@@ -80,6 +97,58 @@ def test_one_file_of_another_width_refuses_the_whole_copy(spark, warehouse, tmp_
     assert warehouse.read(warehouse.staging).isEmpty()
 
 
+def test_parquet_files_load_whatever_they_are_called_and_other_files_refuse(warehouse, tmp_path):
+    names = ["a.parquet", "000000_0", "b.parq", "_export"]
+    (tmp_path / "_temporary").mkdir()
+    for name in [*names, "_temporary/unfinished"]:
+        rows = arrow_table("lake_listings", [listing(name)] * 3)
+        parquet.write_table(rows, tmp_path / name, row_group_size=2)
+    (tmp_path / "_SUCCESS").touch()
+    warehouse.bulk_copy(str(tmp_path))
+
+    (tmp_path / "notes.txt").write_text("made up for the test: not Parquet")
+    with pytest.raises(ColumnMismatchError, match="notes.txt is not a Parquet file"):
+        warehouse.bulk_copy(str(tmp_path))
+    assert_same_rows(warehouse.read(warehouse.staging), map(listing, names * 3))
+
+
+def test_only_the_live_rows_of_lakes_and_snapshots_are_copied(spark, warehouse, tmp_path):
+    lake = Lake(spark, str(tmp_path / "lake")).create(listings_frame(spark, *[listing("old")] * 2))
+    lake.compact()
+    lake.merge(listings_frame(spark, listing("merged")))
+    snapshots, areas = Snapshots(spark, str(tmp_path / "100%41")), ["", "a/b=c%41+ é"]
+    for name in ("replaced", "rerun"):
+        rows = [sighting(name, area=area) for area in areas]
+        snapshots.write(sightings_frame(spark, *rows, sighting("cleared", on=1)))
+    snapshots.replace_dates(sightings_frame(spark), [day(1)])
+
+    warehouse.bulk_copy(str(tmp_path))
+    warehouse.bulk_copy(lake.path)
+
+    assert_same_rows(warehouse.read(warehouse.staging), map(listing, ["old", "merged", "rerun"] * 2))
+    with pytest.raises(AmbiguousFolderError):
+        warehouse.bulk_copy(f"{snapshots.path}/snapshot_date={day(0)}")
+
+
+def test_an_insert_quarantines_what_does_not_fit_and_a_promotion_keeps_that(spark, warehouse):
+    rows = [listing("a"), listing("b", terms="x" * 256)]
+    warehouse.insert(warehouse.production, listings_frame(spark, *rows))
+    for _ in range(2):
+        assert_same_rows(warehouse.read(warehouse.production), rows[:1])
+        turned_away = warehouse.quarantine(warehouse.production)
+        assert_same_rows(turned_away, [{**rows[1], "too_long_columns": ["terms"]}])
+        warehouse.promote()
+
+
+def test_two_warehouses_never_share_a_table(spark, warehouse, tmp_path):
+    elsewhere = replace(warehouse, location=str(tmp_path / "another place"))
+    for _ in range(2):
+        elsewhere.load_staging(listings_frame(spark, listing("a")))
+    with pytest.raises(TableExistsError, match="another place"):
+        warehouse.load_staging(listings_frame(spark, listing("b")))
+    assert_same_rows(elsewhere.read(elsewhere.staging), [listing("a")])
+
+
 def test_an_empty_prefix_loads_nothing_and_a_missing_one_is_an_error(warehouse, tmp_path):
     warehouse.bulk_copy(str(tmp_path))
     assert warehouse.read(warehouse.staging).isEmpty()
@@ -133,4 +202,4 @@ def test_only_folders_that_the_catalog_has_left_are_expired(spark, warehouse):
     # As if the last load had stopped just before telling the catalog.
     spark.sql(f"ALTER TABLE {warehouse.staging} SET LOCATION '{folders[1]}'")
     expired = [folder.removeprefix("file:") for folder in warehouse.expired_folders()]
-    assert [folder in expired for folder in folders] == [True, False, False]
+    assert [folder.rpartition("/")[0] in expired for folder in folders] == [True, False, False]
