@@ -56,7 +56,7 @@ def components(links: DataFrame) -> DataFrame:
     """The connected components of ``links`` (node, root), as (node, root) without the roots.
 
     Tasks first contract a bounded share of the links each, which leaves the distributed
-    passes much less to do.
+    passes much less to do. Links are dealt by their greater end, so a hub fills no task.
     """
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,7 +68,7 @@ def components(links: DataFrame) -> DataFrame:
 
     with materialized(links.distinct(), "links") as links:
         tasks = max(1, math.ceil(links.count() / _LINKS_PER_TASK))
-        dealt = links.repartition(2 * tasks, F.pmod(F.xxhash64("root"), F.lit(tasks)))
+        dealt = links.repartition(2 * tasks, F.pmod(F.xxhash64("node"), F.lit(tasks)))
         return connected_components(dealt.mapInArrow(contract, _LINKS))
 
 
