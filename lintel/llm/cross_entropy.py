@@ -21,7 +21,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lintel.llm.arrays import GOLDEN, mix, offsets_of, owners, run_offsets
+from lintel.llm.arrays import GOLDEN, mix, offsets_of, run_offsets
 from lintel.llm.batches import bounded
 from lintel.llm.words import ALPHANUMERIC_OR_MARKS, split_words
 
@@ -98,7 +98,8 @@ def _census(documents: DataFrame) -> tuple[int, int, int]:
                 sizes.append(np.diff(offsets))
             words, sizes = pd.unique(np.concatenate(seen)).view(np.int64), np.concatenate(sizes)
             in_target = sizes[batch["is_target"].to_numpy(zero_copy_only=False)]
-            yield pa.record_batch({"words": [words], "all": [sizes.sum()], "target": [in_target.sum()]})
+            totals = {"all": [sizes.sum()], "target": [in_target.sum()]}
+            yield pa.record_batch({"words": [words], **totals})
 
     counted = documents.mapInArrow(count, "words array<bigint>, all bigint, target bigint")
     words = counted.select(F.posexplode("words").alias("place", "word"), "all", "target")
@@ -197,7 +198,7 @@ def _losses(counts: np.ndarray, offsets: np.ndarray, models: _Models) -> np.ndar
 
 
 def _pack(*columns: np.ndarray) -> bytes:
-    """Compress columns of whole numbers byte plane by byte plane, so that small ones cost little."""
+    """Compress columns of whole numbers by byte planes, so that small ones cost little."""
     numbers = np.stack([column.astype("<u8") for column in columns])
     planes = numbers.view(np.uint8).reshape(len(columns), -1, 8).transpose(0, 2, 1)
     return zstandard.compress(planes.tobytes(), 1)

@@ -1,4 +1,4 @@
-"""Bring narrow per-key results to wide rows, without shuffling the rows where that can be spared."""
+"""Bring narrow per-key results to wide rows, without shuffling the rows if that can be spared."""
 
 import operator
 from collections.abc import Mapping

@@ -19,7 +19,6 @@ from lintel.llm.batches import bounded, from_binary, to_binary, to_lists
 from lintel.llm.joins import attach, measured
 from lintel.llm.linking import PairTest, components, link_within_groups
 from lintel.llm.minhash import SLICE_BYTES, MinHash, ShingleSets, survives_pruning
-from lintel.operators.lookup import lookup
 from lintel.sources.scratch import materialize, materialized
 
 

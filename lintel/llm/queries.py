@@ -122,7 +122,8 @@ def quality_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each document reads like those labelled good, rather than like the whole corpus."""
     labels = read_table(spark, data_dir, "labels").where(F.col("quality") == 1)
     good = labels.select("doc_id").dropna().distinct().withColumn("is_target", F.lit(True))
-    return cross_entropy_difference(attach(read_documents(spark, data_dir), measured(good), "doc_id"))
+    documents = attach(read_documents(spark, data_dir), measured(good), "doc_id")
+    return cross_entropy_difference(documents)
 
 
 def _count(array: str) -> Column:

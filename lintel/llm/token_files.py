@@ -70,7 +70,8 @@ def write_token_files(
 
         files = max(math.ceil(counts.sum() / file_tokens), spark.sparkContext.defaultParallelism)
         rows = tokenised.where(F.col("check").isNotNull()).select("doc_id", "check", "ids")
-        ordered = rows.repartitionByRange(files, "doc_id", "check").sortWithinPartitions(rows.columns)
+        dealt = rows.repartitionByRange(files, "doc_id", "check")
+        ordered = dealt.sortWithinPartitions(rows.columns)
         task_files.commit(ordered.mapInArrow(write, _MANIFEST), folder)
 
 

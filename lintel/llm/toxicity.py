@@ -88,7 +88,8 @@ def calibrate_thresholds(scored: DataFrame) -> DataFrame:
     histogram = scored.groupBy("lang", step.alias("step")).agg(
         F.sum(2 * F.col("toxic") - 1).alias("saved")
     )
-    languages = histogram.groupBy("lang").agg(F.collect_list(F.struct("step", "saved")).alias("bins"))
+    bins = F.collect_list(F.struct("step", "saved")).alias("bins")
+    languages = histogram.groupBy("lang").agg(bins)
 
     def rated(cut: Column) -> Column:
         threshold = cut / _THRESHOLD_STEPS

@@ -57,8 +57,8 @@ def very_long_text():
 def documents_frame(spark, rows):
     """Rows of (doc_id, text), spread over a few partitions."""
     doc_ids, texts = zip(*rows) if (rows := list(rows)) else ((), ())
-    table = pa.table({"doc_id": pa.array(doc_ids, pa.int64()), "text": pa.array(texts, pa.string())})
-    return spark.createDataFrame(table).repartition(3)
+    columns = {"doc_id": pa.array(doc_ids, pa.int64()), "text": pa.array(texts, pa.string())}
+    return spark.createDataFrame(pa.table(columns)).repartition(3)
 
 
 def with_clashing(rows, *names):

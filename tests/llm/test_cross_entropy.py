@@ -25,7 +25,8 @@ START, END = "<start>", "<end>"
 
 
 def tokens(text):
-    return [*re.findall(r"[0-9a-z\x80-\U0010ffff]+|[^\s0-9a-z\x80-\U0010ffff]+", ascii_lower(text), re.ASCII), END]
+    letters = r"0-9a-z\x80-\U0010ffff"
+    return [*re.findall(rf"[{letters}]+|[^\s{letters}]+", ascii_lower(text), re.ASCII), END]
 
 
 def plain_scores(rows, order, smoothing):
@@ -86,7 +87,7 @@ def test_without_a_target_every_score_is_zero_and_texts_are_shuffled_once(spark)
 
 
 def test_poor_sample_documents_score_higher_than_good_ones(spark, sample_dir):
-    scores = {row.doc_id: row.score for row in queries.quality_likeness(spark, sample_dir).collect()}
+    scores = dict(queries.quality_likeness(spark, sample_dir).select("doc_id", "score").collect())
     assert len(scores) == len(table_rows(sample_dir, "documents"))
     poor, good = (
         [scores[row["doc_id"]] for row in table_rows(sample_dir, "labels") if row["quality"] == n]

@@ -89,6 +89,6 @@ def test_shrunken_rates_are_nearer_the_truth_and_their_bounds_hold(spark):
 def test_the_lower_bound_is_the_beta_quantile(spark):
     shapes = [(a, b) for a in (0.01, 0.6, 1.0, 3.0, 40.0, 1e6) for b in (1.0, 5.0, 300.0)]
     bound = beta_lower_bound(F.col("a"), F.col("b"), 0.95)
-    for a, b, found in spark.createDataFrame(shapes, "a double, b double").select("*", bound).collect():
+    for a, b, found in spark.createDataFrame(shapes, ["a", "b"]).select("*", bound).collect():
         drawn = np.random.default_rng(0).beta(a, b, 100_000)
         assert found == pytest.approx(np.quantile(drawn, 0.05), abs=0.01)

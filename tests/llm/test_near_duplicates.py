@@ -68,7 +68,7 @@ def test_dropping_keeps_the_first_of_a_group_with_all_its_columns(spark):
 def test_tiles_lose_no_link(spark):
     rng = random.Random(9)
     values = {node: rng.randint(0, 600) for node in range(300)}
-    members = [(group, node, 1) for group in range(4) for node in rng.sample(range(300), 40 * group)]
+    members = [(n, node, 1) for n in range(4) for node in rng.sample(range(300), 40 * n)]
     links = [
         (one, other)
         for (group, one, _), (other_group, other, _) in combinations(members, 2)

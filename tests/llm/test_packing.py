@@ -60,7 +60,8 @@ def test_odd_rows_in_several_groups_can_be_assembled(spark):
     placed = packing.place_pieces(with_clashing(pieces, "group", "row", "offset"), 3, 16)
 
     found = placed.collect()
-    assert_same_rows([row[:7] for row in found], [(*row, "mine", "mine") for row in plain_pieces(rows, 16)])
+    expected = [(*piece, "mine", "mine") for piece in plain_pieces(rows, 16)]
+    assert_same_rows([row[:7] for row in found], expected)
     assert_same_rows(
         packing.assemble_sequences(placed).select("sequence_id", "doc_ids", "ids"),
         [
@@ -90,7 +91,8 @@ def test_each_piece_goes_where_the_sum_of_squares_is_least(lengths):
 def test_remembering_words_changes_no_id(spark, name):
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
     encoder = TextEncoder(spark, 7, path)
-    parts = st.sampled_from([*" \n\t\x0b\x1c\x85\xa0'sΣİ\u0301", "<|endoftext|>", "re"]) | st.text()
+    parts = st.sampled_from([*" \n\t\x0b\x1c\x85\xa0'sΣİ\u0301.,!", "<|endoftext|>", "re"])
+    parts |= st.text() | st.text(st.characters(max_codepoint=0x600), max_size=3)
 
     @given(st.lists(st.none() | st.lists(parts, max_size=12).map("".join), max_size=5))
     @settings(deadline=None)
@@ -100,3 +102,9 @@ def test_remembering_words_changes_no_id(spark, name):
         assert found == [token_ids(text, 7, path) for text in texts]
 
     check()
+
+
+def test_every_plain_letter_is_spelled_as_the_tokenizer_spells_it(spark):
+    letters = filter(str.isalpha, map(chr, range(0x600)))
+    text = " ".join(f"{letter} {letter * 2}. A{letter}b" for letter in letters)
+    assert TextEncoder(spark, 0).encode(pa.array([text]))[0].tolist() == token_ids(text, 0)

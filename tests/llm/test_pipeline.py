@@ -1,17 +1,26 @@
 """The whole pipeline on a made-up corpus with planted cases, and every query on empty tables."""
 
-import inspect
 import random
+from functools import partial
 
 import pyarrow as pa
 import pytest
 from pyarrow import parquet
 
 import corpus_pipeline
-from lintel.llm import queries
+from lintel.concurrency import run_together
+from lintel.llm.__main__ import QUERIES, main
 from lintel.llm.tables import read_documents
 from lintel.sources.scratch import materialize
-from tests.llm.support import ODD_TEXTS, as_bytes, edited, insulting, prose, token_ids, with_clashing
+from tests.llm.support import (
+    ODD_TEXTS,
+    as_bytes,
+    edited,
+    insulting,
+    prose,
+    token_ids,
+    with_clashing,
+)
 from tests.support.compare import assert_same_rows
 
 NUMBER, TEXT = pa.int64(), pa.string()
@@ -22,11 +31,6 @@ TABLES = {
     "pages": {"page_id": NUMBER, "url": TEXT, "html": TEXT},
     "embeddings": {"vec_id": NUMBER, "embedding": pa.list_(pa.float32())},
 }
-QUERIES = [
-    query
-    for name, query in inspect.getmembers(queries, inspect.isfunction)
-    if query.__module__ == queries.__name__ and not name.startswith("_")
-]
 
 
 def write_corpus(folder, **tables):
@@ -46,12 +50,9 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     question, own_line = prose(rng, 12), prose(rng, 30)
     texts[500], texts[501] = texts[1], f"{own_line}\n{texts[2]}"
     texts[502], texts[503] = edited(rng, texts[3], 1), f"{prose(rng, 50)} {question}"
-    folder = write_corpus(
-        tmp_path,
-        documents=[(n, text, ["en", None][n % 2], None, len(text or "")) for n, text in texts.items()],
-        labels=[(n, 1, int(n in toxic)) for n in range(250)],
-        benchmark=[(1, question)],
-    )
+    rows = [(n, text, ["en", None][n % 2], None, len(text or "")) for n, text in texts.items()]
+    labels = [(n, 1, int(n in toxic)) for n in range(250)]
+    folder = write_corpus(tmp_path, documents=rows, labels=labels, benchmark=[(1, question)])
 
     clashing = ["row", "score", "rejected", "removed_lines", "node", "n_words", "hit_words"]
     docs = with_clashing(read_documents(spark, folder), *clashing)
@@ -70,6 +71,17 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     assert_same_rows(packed, [(n, as_bytes(token_ids(text, 0))) for n, text in texts.items()])
 
 
-@pytest.mark.parametrize("query", [*QUERIES, corpus_pipeline.run])
-def test_empty_tables(spark, tmp_path, query):
-    assert query(spark, write_corpus(tmp_path)).collect() == []
+def test_empty_tables_give_empty_results(spark, tmp_path):
+    folder = write_corpus(tmp_path)
+
+    def rows_of(query):
+        return query(spark, folder).collect()
+
+    runs = [partial(rows_of, query) for query in [*QUERIES.values(), corpus_pipeline.run]]
+    assert run_together(spark, *runs) == [[]] * 11
+
+
+def test_the_command_line_stores_a_result(spark, tmp_path):
+    folder = write_corpus(tmp_path, documents=[(1, "two words")])
+    main(["benchmark_overlap", f"--data={folder}", f"--output={folder}/result"])
+    assert spark.read.parquet(f"{folder}/result").first().n_words == 2

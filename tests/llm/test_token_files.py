@@ -51,7 +51,7 @@ def test_odd_rows_in_many_files_and_blocks_and_then_with_a_damaged_one(spark, tm
         read_token_files(spark, str(tmp_path)).count()
 
 
-@given(size=st.integers(0, 5000), alphabet=st.sampled_from([1, 2, 300, 70_000]), seed=st.integers(0))
+@given(st.integers(0, 5000), st.sampled_from([1, 2, 300, 70_000]), st.integers(0))
 @settings(deadline=None, max_examples=30)
 def test_any_symbols_come_back(size, alphabet, seed):
     symbols = np.random.default_rng(seed).zipf(1.3, size) % alphabet
@@ -60,7 +60,7 @@ def test_any_symbols_come_back(size, alphabet, seed):
 
 
 def test_a_symbol_seen_once_in_a_trillion_can_be_coded_and_an_unseen_one_cannot():
-    coder, symbols = Coder(scale_frequencies(np.array([10**12, 1, 0]))), np.array([1, 1, 0, 1] * 400)
+    coder, symbols = Coder(scale_frequencies(np.array([10**12, 1, 0]))), np.tile([1, 1, 0], 500)
     assert coder.decode(*coder.encode(symbols), len(symbols)).tolist() == symbols.tolist()
     with pytest.raises(ValueError, match="missing"):
         coder.encode(np.array([2]))

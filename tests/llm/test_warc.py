@@ -104,7 +104,7 @@ def test_url_keys(spark):
 
 def test_histories_are_in_global_order_although_one_url_spans_many_ranges(spark):
     rng = random.Random(4)
-    paths = ["hot" if n % 3 == 0 else rng.choice("aé🏡\uff5e") * rng.randint(1, 9) for n in range(900)]
+    paths = [rng.choice("aé🏡\uff5e") * rng.randint(1, 9) if n % 3 else "hot" for n in range(900)]
     rows = [(path, NOON + timedelta(hours=rng.randint(0, 40))) for path in paths] + [("hot", None)]
     captures = spark.createDataFrame(
         [(f"http://a.example/{path}", time) for path, time in rows],
