@@ -121,7 +121,7 @@ def host_reputation(
 def beta_lower_bound(alpha: Column, beta: Column, confidence: float) -> Column:
     """The value that a Beta variable exceeds with that probability, by Paulson's approximation.
 
-    The approximation needs shapes of a half or more; below that the bound errs towards 0.
+    For small shapes it errs towards 0: a little around 1, and much below a half.
     """
     z = NormalDist().inv_cdf(confidence)
     beta = F.greatest(beta, F.lit(0.5))

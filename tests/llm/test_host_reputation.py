@@ -3,7 +3,6 @@
 import re
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from lintel.llm import queries
@@ -52,10 +51,11 @@ def test_odd_urls_without_any_outcomes(spark):
     assert_same_rows(found, [(*row, "mine", "mine", "mine") for row in expected])
 
 
-def test_hosts_are_judged_by_their_own_record_and_else_by_their_relatives(spark, either_join):
+def test_a_long_record_speaks_for_itself_and_a_short_one_leans_on_relatives(spark, either_join):
     records = [(f"h{n}.site{n // 4}.com", 30, n % 3) for n in range(60)]
     records += [(f"h{n}.spam.co.uk", 30, 29) for n in range(8)]
-    records += [("unlucky.site1.com", 1, 1), ("hacked.site2.com", 3000, 2900)]
+    records += [("unlucky.site1.com", 2, 2), ("me@new.spam.co.uk.:8080", 2, 2)]
+    records += [("hacked.site2.com", 3000, 2900)]
     expected = {
         "h0.site0.com": ("site0.com", "com", "allow"),
         "unlucky.site1.com": ("site1.com", "com", "allow"),
@@ -86,9 +86,9 @@ def test_shrunken_rates_are_nearer_the_truth_and_their_bounds_hold(spark):
     assert 0.88 < np.mean([truth[row.host] > row.bad_rate_bound for row in rated]) < 0.99
 
 
-def test_the_lower_bound_is_the_beta_quantile(spark):
+def test_the_lower_bound_is_the_beta_quantile_or_for_small_shapes_a_little_less(spark):
     shapes = [(a, b) for a in (0.01, 0.6, 1.0, 3.0, 40.0, 1e6) for b in (1.0, 5.0, 300.0)]
     bound = beta_lower_bound(F.col("a"), F.col("b"), 0.95)
     for a, b, found in spark.createDataFrame(shapes, ["a", "b"]).select("*", bound).collect():
         drawn = np.random.default_rng(0).beta(a, b, 100_000)
-        assert found == pytest.approx(np.quantile(drawn, 0.05), abs=0.01)
+        assert -0.003 < np.quantile(drawn, 0.05) - found < (0.003 if min(a, b) >= 3 else 0.02)
