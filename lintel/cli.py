@@ -103,13 +103,14 @@ def run_daily_load(spark: SparkSession, options: argparse.Namespace) -> None:
         DatedRejects(spark, options.quarantine),
     )
     pages, searches = _chosen_pages(spark, options), read_input(spark, options.data, "searches")
-    done = daily_load(pages, searches, destinations, site=options.selectors, fail_fast=options.strict)
+    done = daily_load(pages, searches, destinations, None, options.selectors, options.strict)
     done.totals.orderBy(done.totals.crawl_date.desc(), "sink").show()
 
 
 def run_guarded_load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load only faultless crawls, so that a bad rerun leaves a good run's rows in place."""
-    load = GuardedLoad(options.crawls, Lake(spark, options.lake), Warehouse(spark, options.warehouse))
+    lake, warehouse = Lake(spark, options.lake), Warehouse(spark, options.warehouse)
+    load = GuardedLoad(options.crawls, lake, warehouse)
     totals = load.run(read_crawls(_chosen_pages(spark, options), options.selectors), options.strict)
     totals.orderBy(totals.crawl_date.desc()).show()
 

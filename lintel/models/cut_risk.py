@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lintel.functions.dates import strict_date
-from lintel.models.features import encoder, heading_words, room_traits, trait
+from lintel.models.features import heading_words, room_traits, trait, with_features
 from lintel.models.hedonic import PriceModel
 from lintel.operators.sightings import first_sightings, last_crawl_date, priced
 from lintel.schema import LISTING_COLUMNS
@@ -32,9 +32,8 @@ def price_cut_risk(
     firsts = first_sightings(sightings, LISTING_COLUMNS[1:], first_seen=F.min("snapshot_date"))
     firsts = materialize(firsts.withColumn("settled", settled), "first-sightings")
     valued = PriceModel.fit(firsts.where("settled")).predict(firsts)
-    encoded = encoder().transform(valued.withColumns({"traits": _traits(), "words": heading_words()}))
-    firsts = encoded.select("id", "first_seen", "price", "settled", "features")
-    firsts = materialize(firsts, "features")
+    described = [_traits().alias("traits"), heading_words().alias("words")]
+    firsts = with_features(valued.select("id", "first_seen", "price", "settled", *described))
     training = materialize(_labelled(firsts.where("settled"), sightings, horizon_days), "training")
     recent = firsts.where(~F.col("settled"))
 

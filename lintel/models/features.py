@@ -1,12 +1,14 @@
 """Describe a listing by named traits, such as ``bedrooms=3``, and by the words of its texts."""
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import HashingTF, VectorAssembler
-from pyspark.sql import Column
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lintel.functions.text import words
 from lintel.schema import ROOM_COLUMNS
+from lintel.sources.parquet import parquet_writer
+from lintel.sources.scratch import scratch_folder
 
 
 def trait(kind: str, value: Column) -> Column:
@@ -28,15 +30,28 @@ def heading_words() -> Column:
     return F.concat(marked("listing_title"), marked("terms"))
 
 
-def encoder(trait_slots: int = 2**14, word_slots: int = 2**16) -> PipelineModel:
-    """Hashes ``traits`` and ``words`` into yes-or-no ``features``.
+def with_features(rows: DataFrame, trait_slots: int = 2**14, word_slots: int = 2**16) -> DataFrame:
+    """Store the rows with their ``traits`` and ``words`` hashed into yes-or-no ``features``.
 
     Hashing bounds a model's size without dropping anything. Traits have slots of their own, so
     no amount of text can disturb them.
     """
-    hashers = [
-        HashingTF(numFeatures=slots, binary=True, inputCol=name, outputCol=f"hashed_{name}")
-        for name, slots in (("traits", trait_slots), ("words", word_slots))
-    ]
-    hashed = [hasher.getOutputCol() for hasher in hashers]
-    return PipelineModel([*hashers, VectorAssembler(inputCols=hashed, outputCol="features")])
+
+    def slots(name: str, first: int, count: int) -> Column:
+        return F.transform(name, lambda value: first + F.pmod(F.hash(value), F.lit(count)))
+
+    filled = F.array_union(slots("traits", 0, trait_slots), slots("words", trait_slots, word_slots))
+    # This is how Parquet holds a sparse vector. Joining two with VectorAssembler would put a
+    # name for every slot into the schema, which makes each later step take many seconds.
+    vector = F.struct(
+        F.lit(0).cast("tinyint").alias("type"),
+        F.lit(trait_slots + word_slots).alias("size"),
+        F.col("indices"),
+        F.array_repeat(F.lit(1.0), F.size("indices")).alias("values"),
+    )
+    kept = rows.drop("traits", "words").schema
+    path = f"{scratch_folder(rows.sparkSession, 'features')}/rows"
+    hashed = rows.withColumn("indices", F.sort_array(filled))
+    parquet_writer(hashed.select(*kept.names, vector.alias("features"))).parquet(path)
+    schema = StructType(list(kept)).add("features", VectorUDT())
+    return rows.sparkSession.read.schema(schema).parquet(path)

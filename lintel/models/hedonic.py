@@ -6,14 +6,13 @@ from datetime import date
 from statistics import NormalDist
 
 import numpy as np
-from pyspark.ml import PipelineModel
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lintel.functions.dates import strict_date
 from lintel.functions.text import words
-from lintel.models.features import encoder, heading_words, room_traits, trait
+from lintel.models.features import heading_words, room_traits, trait, with_features
 from lintel.models.places import PLACE, PlaceEffects, with_place
 from lintel.operators.sightings import first_sightings, priced
 from lintel.schema import LISTING_COLUMNS
@@ -38,19 +37,19 @@ class PriceModel:
     """
 
     bounds: tuple[float, float] | None = None
-    regression: PipelineModel | None = None
+    regression: LinearRegressionModel | None = None
     places: PlaceEffects | None = None
     known_until: date | None = None
 
     @classmethod
-    def fit(cls, listings: DataFrame, fence: float = 1.5) -> "PriceModel":
+    def fit(cls, listings: DataFrame, fence: float = 1.5, passes: int = 30) -> "PriceModel":
         """Learn from priced listings. Slips and placeholders are pulled in rather than dropped.
 
         A log price is a slip if it lies outside the middle 80% by more than ``fence`` times their
         width, and counts as if it were on that bound. ``math.inf`` takes every price as it is.
 
-        Rough place effects are taken out first, the sparse regression is solved by L-BFGS, and
-        the places are then fitted again to its residuals.
+        Rough place effects are taken out first, the sparse regression is solved by that many
+        ``passes`` of L-BFGS, and the places are then fitted again to its residuals.
         """
         deciles = F.percentile_approx(F.log("price"), [0.1, 0.5, 0.9], 1000)
         latest = F.percentile_approx(strict_date(F.col("listed_date")), 0.99, 1000)
@@ -62,27 +61,28 @@ class PriceModel:
         bounds = (low - fence * spread, high + fence * spread)
 
         level = _within(F.log("price"), bounds).alias("level")
-        rows = encoder().transform(_described(listings, known_until))
-        with materialized(rows.select(*PLACE, "features", level), "features") as rows:
-            rough = PlaceEffects.fit(rows.withColumn("residual", F.col("level") - typical))
-            learner = LinearRegression(
-                # Spark divides the penalty by the label's deviation, about 0.3 of the spread.
-                regParam=_PRIOR_LISTINGS / n_rows * 0.3 * spread,
-                standardization=False,
-                solver="l-bfgs",
-                tol=1e-3,
-            )
-            label = F.col("level") - F.col("place_effect")
-            weights = learner.fit(rough.apply(rows).withColumn("label", label))
-            residual = F.col("level") - F.col("prediction")
-            places = PlaceEffects.fit(weights.transform(rows).withColumn("residual", residual))
-        return cls(bounds, PipelineModel([encoder(), weights]), places, known_until)
+        described = _described(listings, known_until)
+        rows = with_features(described.select(*PLACE, "traits", "words", level))
+        rough = PlaceEffects.fit(rows.withColumn("residual", F.col("level") - typical))
+        learner = LinearRegression(
+            # Spark divides the penalty by the label's standard deviation, about 0.3 of the spread.
+            regParam=_PRIOR_LISTINGS / n_rows * 0.3 * spread,
+            standardization=False,
+            solver="l-bfgs",
+            maxIter=passes,
+        )
+        labelled = rough.apply(rows).withColumn("label", F.col("level") - F.col("place_effect"))
+        with materialized(labelled.select("features", "label"), "labelled") as labelled:
+            regression = learner.fit(labelled)
+        residual = F.col("level") - F.col("prediction")
+        places = PlaceEffects.fit(regression.transform(rows).withColumn("residual", residual))
+        return cls(bounds, regression, places, known_until)
 
     def predict(self, listings: DataFrame) -> DataFrame:
         """Add ``predicted_price``. Neither a listing's price nor its id is looked at."""
         if self.regression is None:
             return listings.withColumn("predicted_price", F.lit(None).cast("double"))
-        scored = self.regression.transform(_described(listings, self.known_until))
+        scored = self.regression.transform(with_features(_described(listings, self.known_until)))
         level = _within(F.col("prediction") + F.col("place_effect"), self.bounds)
         predicted = F.exp(level).alias("predicted_price")
         return self.places.apply(scored).select(*listings.columns, predicted)

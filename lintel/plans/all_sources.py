@@ -64,7 +64,8 @@ def load_all_sources(
     table = Lake(spark, lake, origin=SOURCE_ORIGIN)
     create_or_merge(table, reduce(DataFrame.union, good).withColumnRenamed("seen_date", BATCH_DATE))
     added = table.read_with_dates().dropna(subset=[BATCH_DATE, "source"])
-    return added.select("source", "search_id", F.col(BATCH_DATE).alias("seen_date"), *STORED_COLUMNS)
+    seen_date = F.col(BATCH_DATE).alias("seen_date")
+    return added.select("source", "search_id", seen_date, *STORED_COLUMNS)
 
 
 def _origin(source: str, date: str) -> list[Column | str]:

@@ -147,17 +147,17 @@ def job_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def job_guarded_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each date twice, stopping faulty crawls: from the earliest fetches, then from all."""
     judged = ingest.judge_fetches(read_pages(spark, data_dir))
-    earliest = first_per_key(judged, PAGE, ["fetched_at", "fetch_id"], ["fetch_id"])
-    at_first = materialize(judged.join(earliest.select("fetch_id"), "fetch_id", "left_semi"), "cards")
+    earliest = first_per_key(judged, PAGE, ["fetched_at", "fetch_id"], ["fetch_id"]).drop(*PAGE)
+    at_first = judged.join(materialize(earliest, "fetches"), "fetch_id", "left_semi")
     dates = sorted(day for (day,) in judged.select("crawl_date").distinct().collect())
-    totals = []
+    lake, totals = copy_of_lake(spark, data_dir), []
     with scratch_warehouse(spark) as warehouse:
-        load = GuardedLoad(scratch_folder(spark, "crawls"), copy_of_lake(spark, data_dir), warehouse)
+        load = GuardedLoad(scratch_folder(spark, "crawls"), lake, warehouse)
         for day in dates or [None]:
             for run_no, seen in enumerate([at_first, judged], start=1):
                 after = load.run(ingest.follow_crawls(seen.where(F.col("crawl_date") == day)))
-                after = after.select("crawl_date", F.lit(run_no).alias("run_no"), *after.columns[1:])
-                totals.append(materialize(after, "totals"))
+                columns = ["crawl_date", F.lit(run_no).alias("run_no"), *after.columns[1:]]
+                totals.append(materialize(after.select(columns), "totals"))
     return reduce(DataFrame.union, totals)
 
 

@@ -38,7 +38,8 @@ def withdraw_runs(lake: Lake, runs: DataFrame, sightings: DataFrame) -> DataFram
     Returns a row for each stored row taken out, as ``deleted``, or as ``replaced`` together with
     its successor. The lake is rewritten in one step, and not at all if it holds no such row.
     """
-    runs, stored = materialize(runs.select(*RUN).dropna().distinct(), "runs"), lake.read_with_dates()
+    runs = materialize(runs.select(*RUN).dropna().distinct(), "runs")
+    stored = lake.read_with_dates()
     removed = lookup(stored.dropna(subset=list(RUN)), runs, RUN, "left_semi")
     removed = materialize(removed.select("finger_print", "row_id"), "removed")
     remaining = with_finger_print(lookup(sightings, runs, RUN, "left_anti"))
@@ -48,8 +49,8 @@ def withdraw_runs(lake: Lake, runs: DataFrame, sightings: DataFrame) -> DataFram
         kept = lookup(stored, removed, removed.columns, "left_anti")
         lake.replace(kept.unionByName(heirs, allowMissingColumns=True))
 
-    changes = removed.withColumnRenamed("row_id", "removed_row_id").join(heirs, "finger_print", "left")
-    return changes.select(
+    removed = removed.withColumnRenamed("row_id", "removed_row_id")
+    return removed.join(heirs, "finger_print", "left").select(
         "finger_print",
         F.nvl2("row_id", F.lit("replaced"), F.lit("deleted")).alias("action"),
         "removed_row_id",

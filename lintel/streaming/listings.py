@@ -79,7 +79,7 @@ class LakeMerge(StreamJob):
 
     def _merge(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id < self._last_batch:
-            raise StaleVersionError(f"{self.folder} is at batch {self._last_batch}, past {batch_id}")
+            raise StaleVersionError(f"{self.folder} is already past batch {batch_id}")
         firsts = (
             batch.groupBy("finger_print")
             .agg(

@@ -123,7 +123,8 @@ def judge(card):
 
 def judge_stored(card):
     """:func:`judge` for a stored card, whose lists may be null or hold nulls."""
-    lists = {name: [text for text in card[name] or [] if text is not None] for name in ("tags", "chips")}
+    lists = {name: card[name] or [] for name in ("tags", "chips")}
+    lists = {name: [text for text in texts if text is not None] for name, texts in lists.items()}
     return judge({**card, **lists})
 
 

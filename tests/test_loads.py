@@ -121,7 +121,8 @@ def load_pages(spark, tmp_path):
         to = Destinations(snapshots, lake, warehouse, DatedRejects(spark, str(tmp_path / "q")))
 
         def load(*pages, **options):
-            done = daily_load(pages_frame(spark, *pages), frame(spark, "searches", []), to, **options)
+            searches = frame(spark, "searches", [])
+            done = daily_load(pages_frame(spark, *pages), searches, to, **options)
             sizes = {row.sink: row.n_rows for row in done.totals.collect()}
             return sizes, warehouse.folder(warehouse.staging)
 
@@ -161,8 +162,9 @@ def test_guarded_runs(spark, data_dir):
                 crawl: plain.ingest([each for fetches in saved.values() for each in fetches[seen]])
                 for crawl, saved in crawls.items()
             }
-            passed = {key: rows for key, rows in outcomes.items() if not any(row["error"] for row in rows)}
-            verdicts = len(passed), len(crawls) - len(passed), len(stored.keys() - passed.keys())
+            failed = {key for key, rows in outcomes.items() if any(row["error"] for row in rows)}
+            passed = {key: rows for key, rows in outcomes.items() if key not in failed}
+            verdicts = len(passed), len(failed), len(failed & stored.keys())
             stored |= passed
             lake = plain.merge(lake, sum(passed.values(), []))
             prices = [row["price"] for rows in stored.values() for row in rows]
@@ -172,9 +174,8 @@ def test_guarded_runs(spark, data_dir):
 
 
 def test_a_blocked_rerun_is_reported_or_refused_and_wipes_out_nothing(spark, tmp_path):
-    good, blocked = (
-        read_crawls(pages_frame(spark, fetch(html))) for html in (page_html(card_html("a")), "Denied")
-    )
+    pages = fetch(page_html(card_html("a"))), fetch("Access denied")
+    good, blocked = (read_crawls(pages_frame(spark, page)) for page in pages)
     with scratch_warehouse(spark) as warehouse:
         load = GuardedLoad(str(tmp_path), Lake(spark, str(tmp_path / "lake")), warehouse)
         with pytest.raises(RejectedInputError):
@@ -198,7 +199,7 @@ def test_all_sources(spark, data_dir):
             for row in records
         ],
         "typed": [
-            {**row, "finger_print": f"{row['id']}{row['price']}", "crawl_date": row["snapshot_date"]}
+            dict(row, finger_print=f"{row['id']}{row['price']}", crawl_date=row["snapshot_date"])
             for row in table_rows(data_dir, "daily_listings")
         ],
     }
@@ -218,15 +219,17 @@ def test_all_sources(spark, data_dir):
 
 def test_loading_all_sources_again_adds_nothing(spark, tmp_path):
     record = {"search_id": 2, "received_at": moment(1)}
+    records = [{**record, "payload": payload} for payload in ('{"id":"a"}', "")]
     sources = [
         pages_frame(spark, fetch(page_html(card_html("a"), card_html(None)))),
         frame(spark, "raw_cards", [{"search_id": 3, "crawl_date": day(0), "id": "b"}]),
-        frame(spark, "listing_records", [{**record, "payload": text} for text in ('{"id":"a"}', "")]),
+        frame(spark, "listing_records", records),
         sightings_frame(spark, sighting("a", 0)),
     ]
     for _ in range(2):
         added = load_all_sources(str(tmp_path / "lake"), str(tmp_path / "rejects"), *sources)
-        assert_same_rows(added.select("source", "id"), [("pages", "a"), ("cards", "b"), ("typed", "a")])
+        expected = [("pages", "a"), ("cards", "b"), ("typed", "a")]
+        assert_same_rows(added.select("source", "id"), expected)
     assert_same_rows(
         Table(spark, str(tmp_path / "rejects")).read(),
         [

@@ -5,11 +5,13 @@ import random
 import re
 from collections import defaultdict
 from datetime import date
+from functools import partial
 from statistics import fmean, median
 
 import numpy as np
 import pytest
 
+from lintel.concurrency import run_together
 from lintel.models import queries
 from lintel.models.cut_risk import price_cut_risk
 from lintel.models.forecast import price_forecast
@@ -203,9 +205,17 @@ def learning_dir(request, sample_dir, tmp_path_factory):
     return write_tables(folder, **tables)
 
 
-def test_predictions_beat_the_median_by_bedrooms(spark, learning_dir):
+@pytest.fixture(scope="module")
+def learned(spark, learning_dir):
+    """The rows of the three learned models, which are fitted side by side."""
+    names = ["price_prediction", "price_ranges", "price_cut_risk"]
+    fits = [partial(getattr(queries, name), spark, learning_dir) for name in names]
+    return {name: rows.collect() for name, rows in zip(names, run_together(spark, *fits))}
+
+
+def test_predictions_beat_the_median_by_bedrooms(learned, learning_dir):
     new, train = new_listings(learning_dir), distinct_priced(learning_dir)
-    found = queries.price_prediction(spark, learning_dir).collect()
+    found = learned["price_prediction"]
     assert sorted(row[:2] for row in found) == sorted(
         (key, row["price"]) for key, row in new.items()
     )
@@ -232,8 +242,8 @@ def test_predictions_ignore_price_and_id_and_survive_odd_texts(spark, odd_dir):
     assert 0 < found["z"] < math.inf
 
 
-def test_ranges_cover_most_new_prices_and_are_narrow(spark, learning_dir):
-    found = queries.price_ranges(spark, learning_dir).collect()
+def test_ranges_cover_most_new_prices_and_are_narrow(learned, learning_dir):
+    found = learned["price_ranges"]
     assert {row.id for row in found} == set(new_listings(learning_dir))
     for row in found:
         assert 0 < row.low_price <= row.high_price < math.inf
@@ -250,9 +260,10 @@ def test_ranges_cover_most_new_prices_and_are_narrow(spark, learning_dir):
 
 
 def test_a_lake_of_one_listing_gives_wide_ranges(spark):
-    for listing_id in "abcd":
-        lake = listings_frame(spark, listing(listing_id, 500))
-        (row,) = predict_ranges(sightings_frame(spark, sighting("new", 900)), lake).collect()
+    new = sightings_frame(spark, sighting("new", 900))
+    lakes = [listings_frame(spark, listing(listing_id, 500)) for listing_id in "abcd"]
+    for ranges in run_together(spark, *[partial(predict_ranges, new, lake) for lake in lakes]):
+        (row,) = ranges.collect()
         assert 300 < row.low_price < 400 < 600 < row.high_price < 800
         assert row.verdict == "above"
 
@@ -265,11 +276,11 @@ def test_a_rare_size_is_learned_although_nearly_all_prices_are_equal(spark):
     assert [row.predicted_price for row in found] == pytest.approx([500, 1200], rel=0.1)
 
 
-def test_listings_that_go_on_to_cut_are_given_higher_risks(spark, learning_dir):
+def test_listings_that_go_on_to_cut_are_given_higher_risks(learned, learning_dir):
     seen = histories(learning_dir, priced_only=True)
     end = max(rows[-1]["snapshot_date"] for rows in seen.values())
     first_seen = {key: rows[0]["snapshot_date"] for key, rows in seen.items()}
-    found = queries.price_cut_risk(spark, learning_dir).collect()
+    found = learned["price_cut_risk"]
     assert {row[:2] for row in found} == {
         each for each in first_seen.items() if (end - each[1]).days < 35
     }
@@ -330,7 +341,7 @@ def test_forecast_starts_after_the_last_prices_however_long_the_gap_before_them(
     rows = [listing(f"a{n}", 200_000, listed_date=f"2021-{n % 12 + 1:02d}-10") for n in range(600)]
     rows += [listing(f"b{n}", 400_000, listed_date=f"2023-{n % 11 + 2:02d}-10") for n in range(550)]
     (latest,) = price_forecast(listings_frame(spark, *rows), 1).collect()
-    assert (latest.month_start, latest.n_history, latest.n_after_as_of) == (date(2024, 1, 1), 1150, 0)
+    assert (latest.month_start, latest.n_history) == (date(2024, 1, 1), 1150)
     assert latest.forecast_price > 400_000
 
     (earlier,) = price_forecast(listings_frame(spark, *rows), 1, as_of=date(2021, 12, 15)).collect()

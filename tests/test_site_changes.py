@@ -167,7 +167,8 @@ def test_the_sample_crawls_come_back_as_if_no_class_had_changed(spark, sample_di
     for crawl, pages in crawls.items():
         versions = pages, [{**page, "html": with_old_classes(page["html"])} for page in pages]
         errors = [plain.chain(crawl, plain.crawls(each)[crawl])[-1]["error"] for each in versions]
-        before, after = ([row for row in plain.ingest(each) if not row["error"]] for each in versions)
+        outcomes = map(plain.ingest, versions)
+        before, after = ([row for row in rows if not row["error"]] for rows in outcomes)
         texts = ["description", "address", "listed_date", "terms"]
         stated = [sum(row[name] not in ("", "[]") for row in after) for name in texts]
         rooms = sum(row["bedrooms"] + row["bathrooms"] + row["livingrooms"] for row in after)

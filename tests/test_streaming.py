@@ -147,7 +147,7 @@ def test_rolling_prices_set_late_rows_aside(run_with_a_crash, odd_dir):
 
 
 @pytest.mark.parametrize("in_order", [True, False])
-def test_each_alert_stands_once_and_only_disorder_withdraws_any(run_with_a_crash, odd_dir, in_order):
+def test_alerts_come_once_and_only_disorder_withdraws_any(run_with_a_crash, odd_dir, in_order):
     rows = in_arrival_order(odd_dir) if in_order else shuffled(odd_dir, "daily_listings")
     job = run_with_a_crash(PriceDropAlerts, rows)
     assert_matches_sql(job.result(), load_sql("streaming", "stream_price_drop_alerts"), odd_dir)
@@ -158,7 +158,7 @@ def test_each_alert_stands_once_and_only_disorder_withdraws_any(run_with_a_crash
     ("job_type", "expected"),
     [(PriceDropAlerts, [("a", 5)]), (LakeMerge, [("a", 9), ("a", 5), ("b1", 23)])],
 )
-def test_a_landing_in_two_files_that_are_read_in_the_wrong_order(spark, tmp_path, job_type, expected):
+def test_a_landing_in_two_files_that_lie_in_the_wrong_order(spark, tmp_path, job_type, expected):
     offers = [sighting("a", 9), sighting("b1", 23), sighting("a", 5), sighting("b12", 3)]
     landing, inbox = arrow_table("daily_listings", offers), tmp_path / "inbox"
     inbox.mkdir()
@@ -184,7 +184,15 @@ def test_a_merge_allows_for_other_writers_repeated_batches_and_disorder(spark, t
 
 @pytest.mark.parametrize(
     "job_type",
-    [LakeMerge, CurrentListings, ListingSpells, PriceDropAlerts, PageIngest, CrawlStatus, RecordLoad],
+    [
+        LakeMerge,
+        CurrentListings,
+        ListingSpells,
+        PriceDropAlerts,
+        PageIngest,
+        CrawlStatus,
+        RecordLoad,
+    ],
 )
 def test_a_batch_neither_reads_nor_probes_what_earlier_ones_wrote(
     spark, tmp_path, deliver, monkeypatch, job_type
