@@ -82,7 +82,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the runs of lines that came earlier in the corpus."""
-    shortened = remove_repeated_runs(read_documents(spark, data_dir))
+    shortened = remove_repeated_runs(read_table(spark, data_dir, "documents"))
     return shortened.select("doc_id", "text", _count("removed_lines").alias("n_removed_lines"))
 
 
