@@ -77,7 +77,7 @@ def cross_entropy_difference(
     def score(chunk: pa.Table, replies: pa.Table) -> pa.Table:
         return _scores(chunk, replies, models)
 
-    # Both uses of the chunks read one shuffle.
+    # Copies under different ids are spread too. Both uses of the chunks read one shuffle.
     chunk = F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts))
     chunks = documents.withColumn("chunk", chunk).groupBy("chunk")
     requests = chunks.applyInArrow(ask, "shard bigint, chunk bigint, counts binary")
