@@ -39,6 +39,7 @@ def withdraw_runs(lake: Lake, runs: DataFrame, sightings: DataFrame) -> DataFram
     its successor. The lake is rewritten in one step, and not at all if it holds no such row.
     """
     runs = materialize(runs.select(*RUN).dropna().distinct(), "runs")
+    lake = lake.with_all_origins()
     stored = lake.read_with_dates()
     removed = lookup(stored.dropna(subset=list(RUN)), runs, RUN, "left_semi")
     removed = materialize(removed.select("finger_print", "row_id"), "removed")

@@ -4,6 +4,7 @@ import hashlib
 import logging
 import math
 from dataclasses import dataclass
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,7 +48,7 @@ class Lake:
     Parquet, or a Delta table if the session has that connector.
 
     ``origin`` declares further columns that say where each row came from. They are null in rows
-    that were stored without them, and a lake opened without them neither sees nor keeps them.
+    that were stored without them, and a lake that is opened without them does not show them.
     """
 
     def __init__(
@@ -56,7 +57,8 @@ class Lake:
         self.spark = spark
         self.path = path
         self.large_bytes = large_bytes
-        schema = ", ".join(filter(None, [listing_ddl(), origin, f"{BATCH_DATE} date"]))
+        self._origin = origin.split(", ") if origin else []
+        schema = ", ".join([listing_ddl(), *self._origin, f"{BATCH_DATE} date"])
         self.table = Table(spark, path, schema, partition_by=[BATCH_DATE])
         self._folded_totals = Table(spark, f"{path}/_batch_totals", _TOTALS_SCHEMA)
 
@@ -80,6 +82,12 @@ class Lake:
         plain = self.spark.read.schema(_SCHEMA).parquet(self.path)
         return plain.select(*STORED_COLUMNS, BATCH_DATE)
 
+    def with_all_origins(self) -> "Lake":
+        """This lake with every origin column that any job has stored, as a rewrite needs it."""
+        stored = map(unquote, filesystem.matching(self.spark, f"{self.path}/_origin", "*"))
+        origin = ", ".join(dict.fromkeys([*self._origin, *stored]))
+        return Lake(self.spark, self.path, self.large_bytes, origin)
+
     def edition(self) -> str:
         """A word that changes whenever the table's rows do. A merge that adds none leaves it."""
         filled = filesystem.matching(self.spark, self.path, f"commit=*/{BATCH_DATE}=*")
@@ -110,18 +118,18 @@ class Lake:
 
     def create(self, rows: DataFrame) -> "Lake":
         """Store the rows as a new table. Raises :class:`TableExistsError` if there is one."""
-        self._refuse_foreign()
+        self._prepare_write()
         self.table.create(_as_stored(rows))
         return self
 
     def insert(self, rows: DataFrame) -> Commit:
         """Add rows that are known to be new, without reading the table. It need not exist yet."""
-        self._refuse_foreign()
+        self._prepare_write()
         return self.table.append(_as_stored(rows))
 
     def replace(self, rows: DataFrame) -> Commit:
         """Make the rows, each with its ``batch_date``, the whole table. They may come from it."""
-        self._refuse_foreign()
+        self._prepare_write()
         return self.table.replace(rows)
 
     def merge(self, source: DataFrame, condition: str = ON_FINGER_PRINT) -> Commit:
@@ -147,8 +155,9 @@ class Lake:
         Rows lose their batch dates, since a folder for each is what makes files small. What each
         date added is noted first, for :meth:`batch_totals`.
         """
-        self._refuse_foreign()
-        rows = self.read()
+        self._prepare_write()
+        whole = self.with_all_origins()
+        rows = whole.read()
         size, cores = self.table.size_bytes(), self.spark.sparkContext.defaultParallelism
         # Files may come out smaller than asked for, down to a sixteenth, to keep cores busy.
         files = max(math.ceil(size / file_bytes), min(cores, 16 * size // file_bytes), 1)
@@ -158,7 +167,7 @@ class Lake:
             distinct = distinct.repartition(files)
         version = self.table.next_version()
         self._folded_totals.replace(self.batch_totals(), version)
-        self.table.replace(_as_stored(distinct.coalesce(files)), version)
+        whole.table.replace(_as_stored(distinct.coalesce(files)), version)
         done = Compaction(rows.count(), self.read().count())
         logger.info("compacted %s from %d to %d rows", self.path, done.rows_before, done.rows_after)
         return done
@@ -176,12 +185,14 @@ class Lake:
         entries = filesystem.matching(self.spark, self.path, "[!._]*")
         return any(not entry.startswith("commit=") for entry in entries)
 
-    def _refuse_foreign(self) -> None:
+    def _prepare_write(self) -> None:
         if self._is_foreign():
             raise TableExistsError(
                 f"{self.path} holds data that this library did not write; "
                 "create a lake from it at another path"
             )
+        for column in self._origin:
+            filesystem.make_folder(self.spark, f"{self.path}/_origin/{quote(column, safe=' ')}")
 
 
 def _as_stored(rows: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 
 from lintel.errors import RejectedInputError
 from lintel.plans import queries, withdrawal
-from lintel.plans.all_sources import load_all_sources
+from lintel.plans.all_sources import SOURCE_ORIGIN, load_all_sources
 from lintel.plans.backfill import Backfill
 from lintel.plans.cleaning import build_clean_layer
 from lintel.plans.daily_load import SINKS, Destinations, daily_load
@@ -243,10 +243,12 @@ def test_a_withdrawal_leaves_the_lake_as_if_the_run_had_never_landed(spark, tmp_
     first = [sighting(name) for name in ("held", "again", "only once")]
     second = [sighting("again", landed_at=moment(0, 5), description="second run")]
     sightings = sightings_frame(spark, *first, *second)
-    Lake(spark, str(tmp_path)).create(listings_frame(spark, listing("held")))
+    sourced = Lake(spark, str(tmp_path), origin=SOURCE_ORIGIN)
+    held = listings_frame(spark, listing("held"))
+    sourced.create(held.selectExpr("*", "'cards' AS source", "1L AS search_id"))
     lake = Lake(spark, str(tmp_path), origin=withdrawal.RUN_ORIGIN)
     withdrawal.load_runs(lake, sightings)
-    lake.compact()
+    Lake(spark, lake.path).compact()
 
     editions = []
     for expected in ([("again", "replaced"), (None, "deleted")], []):
@@ -255,6 +257,7 @@ def test_a_withdrawal_leaves_the_lake_as_if_the_run_had_never_landed(spark, tmp_
         assert_same_rows(Lake(spark, lake.path).read(), [listing("held"), *second])
         editions.append(lake.edition())
     assert editions[0] == editions[1]
+    assert_same_rows(sourced.read().select("id", "source"), [("held", "cards"), ("again", None)])
 
 
 def test_a_compaction_between_a_stop_and_the_restart_leaves_the_ledger_right(spark, tmp_path):
