@@ -6,9 +6,22 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 from lintel.llm.arrays import offsets_of, run_offsets
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession, size: str = "8m") -> None:
+    """Limit the session's batches, unless it has a limit of its own.
+
+    A batch is held several times over, outside the heap, on its way to Python. At Spark's usual
+    64 MB, batches of whole documents so take hundreds of megabytes for each core.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, size)
+
 
 def slices(values: pa.Array, max_bytes: int) -> Iterator[slice]:
     """Cut a text or binary column into slices that pass ``max_bytes`` by one value at most.

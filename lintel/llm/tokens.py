@@ -14,7 +14,8 @@ from tokenizers import Tokenizer
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 SLICE_BYTES = 8 << 20
 
-_REMEMBERED_WORDS = 2_000_000
+_KNOWN = pa.schema({"word": pa.string(), "ids": pa.list_(pa.uint32())})
+_REMEMBERED_BYTES = 32 << 20
 _FINAL_MARKS = ".,;:!?"
 # The end of the Latin, Greek and Cyrillic blocks, whose letters never combine with each other.
 _LAST_PLAIN_LETTER = 0x52F
@@ -56,8 +57,7 @@ class _RememberingTokenizer:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words = pa.array([], pa.string())
-        self._ids = _encode_each(self._words, self._encode_text)
+        self._known = _KNOWN.empty_table()
         expected = self._encode_text(_PROBE)
         self._encode_word = next(
             (
@@ -73,22 +73,25 @@ class _RememberingTokenizer:
             encoded = _encode_each(texts, self._encode_text)
             return encoded.values.to_numpy(), encoded.offsets.to_numpy()
         split = pc.ascii_split_whitespace(texts)
-        words = split.flatten().dictionary_encode()
+        words, starts = split.flatten().dictionary_encode(), split.offsets
+        del split
         encoded = self._encode_distinct(words.dictionary).take(words.indices)
-        return encoded.values.to_numpy(), encoded.offsets.take(split.offsets).to_numpy()
+        pa.default_memory_pool().release_unused()
+        return encoded.values.to_numpy(), encoded.offsets.take(starts).to_numpy()
 
     def _encode_distinct(self, words: pa.Array) -> pa.Array:
-        among_words = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
-        known = np.flatnonzero(among_words >= 0)
-        places = np.full(len(words), -1)
-        places[among_words[known]] = known
-        unknown = np.flatnonzero(places < 0)
-        places[unknown] = len(self._words) + np.arange(len(unknown))
+        among_words = pc.index_in(self._known["word"], value_set=words)
+        known = among_words.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(words)), known)
         new_words = words.take(unknown)
-        ids = pa.concat_arrays([self._ids, _encode_each(new_words, self._encode_word)])
-        if len(ids) <= _REMEMBERED_WORDS and ids.nbytes <= 32 * _REMEMBERED_WORDS:
-            self._words, self._ids = pa.concat_arrays([self._words, new_words]), ids
-        return ids.take(places)
+        new_ids = _encode_each(new_words, self._encode_word)
+        known_ids = self._known["ids"].filter(among_words.is_valid())
+        if len(unknown) and self._known.nbytes < _REMEMBERED_BYTES:
+            learned = pa.table([new_words, new_ids], schema=_KNOWN)
+            self._known = pa.concat_tables([self._known, learned])
+        places = np.empty(len(words), np.int32)
+        places[np.concatenate([known, unknown])] = np.arange(len(words))
+        return pa.concat_arrays([*known_ids.chunks, new_ids]).take(places)
 
     def _encode_text(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
