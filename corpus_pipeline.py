@@ -9,6 +9,7 @@ from contextlib import ExitStack
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lintel.llm.batches import use_small_batches
 from lintel.llm.decontamination import find_benchmark_passages
 from lintel.llm.near_duplicates import drop_near_duplicates
 from lintel.llm.packing import pack_documents
@@ -21,6 +22,7 @@ from lintel.sources.scratch import materialize, materialized
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose toxicity reaches their language's threshold."""
+    use_small_batches(spark)
     labels = read_table(spark, sf_dir, "labels").where(~is_held_out(F.col("doc_id")))
     judged = fit_toxicity_filter(docs, labels).judge(_beside_row(docs, "text", "lang"))
     return judged.where(~F.col("rejected")).select("row.*")
@@ -39,11 +41,13 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that shares 80% of its five-word shingles."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold ten consecutive words of a benchmark item."""
+    use_small_batches(spark)
     benchmark = read_table(spark, sf_dir, "benchmark")
     searched = find_benchmark_passages(_beside_row(docs, "text"), benchmark)
     return searched.where(F.size("hit_words") == 0).select("row.*")
@@ -51,6 +55,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents' token ids in pieces, each with its place in a sequence of 2048."""
+    use_small_batches(spark)
     return pack_documents(docs, TextEncoder(spark, end_id=0))
 
 
