@@ -9,11 +9,12 @@ find a few telling words in a long text from few examples.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import compress, pairwise
 
 import numpy as np
 import pandas as pd
 
-from lintel.llm.arrays import distinct_per_run, offsets_of, owners, ranges
+from lintel.llm.arrays import offsets_of, owners, ranges
 
 _EVIDENCE_PRIOR = 4.0
 _BLOCK_WORDS = 1 << 14
@@ -127,9 +128,10 @@ class ConvNet:
 
     def _rows(self, words: np.ndarray) -> np.ndarray:
         rows = np.empty(words.shape, np.int32)
-        for column in range(words.shape[1]):
-            rows[:, column] = self.buckets.get_indexer(words[:, column])
-        return np.add(rows, 1, out=rows)
+        for start in range(0, len(words), _BLOCK_WORDS):
+            block = slice(start, start + _BLOCK_WORDS)
+            rows[block].flat = self.buckets.get_indexer(words[block].ravel()) + 1
+        return rows
 
     def _padded(self, rows: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The rows with unknown words around every text, and the offsets of the texts' windows."""
@@ -194,13 +196,12 @@ def _word_evidence(
     The three versions leave out a negative text that holds the word, a positive one, and none.
     Training on the first two keeps a rare word from merely repeating its own text's label.
     """
-    words, offsets = distinct_per_run(words.ravel(), offsets * words.shape[1])
-    in_positive = np.repeat(labels.astype(bool), np.diff(offsets))
-    share = (in_positive.sum() + 1) / (len(words) + 2)
-    codes, buckets = pd.factorize(words)
-    texts = np.bincount(codes)
+    held = [np.unique(words[start:end]) for start, end in pairwise(offsets)]
+    buckets, texts = np.unique(np.concatenate([words[:0, 0], *held]), return_counts=True)
+    in_positive = np.concatenate([words[:0, 0], *compress(held, labels)])
+    share = (len(in_positive) + 1) / (texts.sum() + 2)
     known = texts >= min_texts
-    positives = np.bincount(codes[in_positive], minlength=len(buckets))[known]
+    positives = np.bincount(np.searchsorted(buckets, in_positive), minlength=len(buckets))[known]
     negatives = texts[known] - positives
     evidence = np.zeros((3, known.sum() + 1), np.float32)
     for version, (less_positive, less_negative) in enumerate([(0, 1), (1, 0), (0, 0)]):

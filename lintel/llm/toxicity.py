@@ -64,10 +64,7 @@ def fit_toxicity_filter(
     labels = measured(labels.join(documents.select("doc_id").distinct(), "doc_id", "left_semi"))
     documents = documents.select("doc_id", "text", "lang")
 
-    sample = _sample(documents, labels, max_examples, max_words)
-    words, offsets = from_binary(sample["words"].combine_chunks(), np.uint64)
-    words = words.view(np.uint32).reshape(-1, 2)
-    network = ConvNet.fit(words, offsets, sample["toxic"].to_numpy(), training)
+    network = ConvNet.fit(*_sample(documents, labels, max_examples, max_words), training)
     shared = documents.sparkSession.sparkContext.broadcast(vars(network))
 
     scored = attach(documents, labels, "doc_id", "inner").withColumn("score", _score(shared))
@@ -102,8 +99,10 @@ def calibrate_thresholds(scored: DataFrame) -> DataFrame:
     return languages.select("lang", best["threshold"].alias("threshold"))
 
 
-def _sample(documents: DataFrame, labels: DataFrame, max_examples: int, max_words: int) -> pa.Table:
-    """The hashed ``words`` and ``toxic`` of a bounded sample, in a repeatable order.
+def _sample(
+    documents: DataFrame, labels: DataFrame, max_examples: int, max_words: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words' buckets, the texts' offsets and the labels of a bounded, repeatable sample.
 
     Texts with the same least shingle hash count once per label. Otherwise every word of a
     much-copied toxic text would come to look toxic.
@@ -127,7 +126,9 @@ def _sample(documents: DataFrame, labels: DataFrame, max_examples: int, max_word
         fits = F.col("size") <= max_words
         fitting = sizes.where(fits).withColumn("size", F.sum("size").over(Window.orderBy(*lot)))
         chosen = examples.join(F.broadcast(fitting.where(fits)), "doc_id", "left_semi")
-        return chosen.orderBy("doc_id", "words").toArrow()
+        sample = chosen.orderBy("doc_id", "words").toArrow()
+    words, offsets = from_binary(sample["words"].combine_chunks(), np.uint64)
+    return words.view(np.uint32).reshape(-1, 2), offsets, np.array(sample["toxic"].to_pylist(), int)
 
 
 def _describe(texts: pa.Array) -> pa.Array:
