@@ -20,15 +20,16 @@ from lintel.llm.batches import bounded, whole_groups
 from lintel.llm.joins import attach, measured
 from lintel.operators.components import connected_components
 from lintel.operators.lookup import lookup
-from lintel.sources.scratch import materialized
+from lintel.sources.scratch import materialize, materialized
 
 # A judge takes a batch of rows, and gives a test that says which pairs of row numbers are linked.
 PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
 Judge = Callable[[pa.RecordBatch], PairTest]
 
+LINKS_PER_TASK = 2_000_000
+
 _TILE = ("group", "low", "high")
 _LINKS = "node bigint, root bigint"
-_LINKS_PER_TASK = 2_000_000
 _BATCH_BYTES = 2 << 20
 
 
@@ -40,13 +41,17 @@ def link_within_groups(
     ``members`` holds group, node and weight, and a node may be in many groups. ``payloads``
     holds node and what the judge needs of it, with the widest column last.
     """
-    blocks = F.ceil(F.sum("weight") / block_weight).alias("blocks")
-    sizes = members.groupBy("group").agg(blocks, F.count("*").alias("size"))
-    sizes = measured(sizes.where(F.col("size") > 1).drop("size"))
+    sizes = members.groupBy("group").agg(F.sum("weight").alias("total"), F.count("*").alias("n"))
+    sizes = measured(sizes.where(F.col("n") > 1).drop("n"))
+    # Blocks shrink, down to a sixteenth, if there would otherwise be fewer of them than tasks.
+    total, largest = (weight or 0 for weight in sizes.agg(F.sum("total"), F.max("total")).first())
+    fair_share = total / _task_count(members)
+    block_weight = math.ceil(min(max(fair_share, block_weight / 16), block_weight))
+    sizes = sizes.select("group", F.ceil(F.col("total") / block_weight).alias("blocks"))
     with materialized(attach(members, sizes, "group", "inner"), "members") as members:
         roots = components(_link_tiles(_chained_tiles(members), payloads, judge))
         # In a group of two blocks, the first pass has already brought every pair together.
-        if sizes.where(F.col("blocks") > 2).count():
+        if largest > 2 * block_weight:
             seats = _remaining_tiles(members.where(F.col("blocks") > 2), roots, block_weight)
             roots = components(roots.unionByName(_link_tiles(seats, payloads, judge)))
     return roots
@@ -55,33 +60,36 @@ def link_within_groups(
 def components(links: DataFrame) -> DataFrame:
     """The connected components of ``links`` (node, root), as (node, root) without the roots.
 
-    Tasks first contract a bounded share of the links each, which leaves the distributed
-    passes much less to do. Links are dealt by their greater end, so a hub fills no task.
+    Tasks first contract a bounded, even share of the links each. The distributed passes then
+    only have to join up what different tasks hold.
     """
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ends = [np.stack([batch["node"], batch["root"]]) for batch in batches]
-        if ends:
+        if ends := [np.stack([batch["node"], batch["root"]]) for batch in batches]:
             nodes, ends = np.unique(np.hstack(ends), return_inverse=True)
-            roots = _least_connected(len(nodes), *ends.reshape(2, -1))
-            yield pa.record_batch({"node": nodes, "root": nodes[roots]})
+            yield _stars(nodes, ends.reshape(2, -1))
 
-    with materialized(links.distinct(), "links") as links:
-        tasks = max(1, math.ceil(links.count() / _LINKS_PER_TASK))
-        dealt = links.repartition(2 * tasks, F.pmod(F.xxhash64("node"), F.lit(tasks)))
-        return connected_components(dealt.mapInArrow(contract, _LINKS))
+    with materialized(links, "links") as links:
+        tasks = max(1, math.ceil(links.count() / LINKS_PER_TASK))
+        stars = links.repartition(tasks).mapInArrow(contract, _LINKS)
+        return connected_components(stars) if tasks > 1 else materialize(stars, "links")
 
 
-def _least_connected(size: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """For nodes numbered from 0, the least one that each can reach over the links."""
-    roots = np.arange(size)
+def _stars(nodes: np.ndarray, links: np.ndarray) -> pa.RecordBatch:
+    """Link each of the sorted nodes to the least that it reaches. ``links`` pairs their places."""
+    (one, other), roots = links, np.arange(len(nodes))
     while len(one):
         np.minimum.at(roots, np.maximum(one, other), np.minimum(one, other))
         while not np.array_equal(above := roots[roots], roots):
             roots = above
         apart = roots[one] != roots[other]
         one, other = roots[one[apart]], roots[other[apart]]
-    return roots
+    moved = np.flatnonzero(roots != np.arange(len(nodes)))
+    return pa.record_batch({"node": nodes[moved], "root": nodes[roots[moved]]})
+
+
+def _task_count(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _block(count: Column) -> Column:
@@ -136,7 +144,10 @@ def _link_tiles(seats: DataFrame, payloads: DataFrame, judge: Judge) -> DataFram
         for tiles in whole_groups(bounded(batches, widest, _BATCH_BYTES), _TILE):
             yield _spanning_links(tiles, judge)
 
-    seated = lookup(seats, payloads, ["node"]).repartition(*_TILE)
+    # A group's tiles go to one task after another; by hash alone, some would share one.
+    tasks = _task_count(seats)
+    task = F.pmod(F.hash("group", F.col("high") - F.col("low")) + F.col("high"), F.lit(tasks))
+    seated = lookup(seats, payloads, ["node"]).repartitionById(tasks, task.cast("int"))
     return seated.sortWithinPartitions(*_TILE, F.desc("leads"), "node").mapInArrow(link, _LINKS)
 
 
@@ -166,6 +177,4 @@ def _spanning_links(tiles: pa.RecordBatch, judge: Judge) -> pa.RecordBatch:
             part = merged[part]
         unsettled = np.isin(leader, left[~linked], kind="table")
         leader, end = leader[unsettled] + 1, end[unsettled]
-    roots = _least_connected(len(labels), *np.hstack(links))
-    moved = np.flatnonzero(roots != np.arange(len(labels)))
-    return pa.record_batch({"node": labels[moved], "root": labels[roots[moved]]})
+    return _stars(labels, np.hstack(links))

@@ -65,7 +65,8 @@ def test_dropping_keeps_the_first_of_a_group_with_all_its_columns(spark):
     assert_same_rows(kept.select("doc_id", "node"), [(key, "mine") for key in (2, 4, None, 5)])
 
 
-def test_tiles_lose_no_link(spark):
+def test_neither_tiles_nor_many_contracting_tasks_lose_a_link(spark, monkeypatch):
+    monkeypatch.setattr(linking, "LINKS_PER_TASK", 20)
     rng = random.Random(9)
     values = {node: rng.randint(0, 600) for node in range(300)}
     members = [(n, node, 1) for n in range(4) for node in rng.sample(range(300), 40 * n)]
