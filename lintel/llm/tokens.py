@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 _KNOWN = pa.schema({"word": pa.string(), "ids": pa.list_(pa.uint32())})
 _REMEMBERED_BYTES = 32 << 20
