@@ -5,9 +5,8 @@ are n-gram models of one order over one vocabulary, which is every word of the c
 Dirichlet smoothing of MacKay and Peto (1995). Nothing is pruned or sampled: to match the two in
 size, the background's counts are scaled down to the target's.
 
-The counts grow with the corpus, so they are never gathered. Documents are dealt into *chunks*
-and n-grams into *shards*. Each chunk sends every shard its distinct n-grams with their counts,
-and gets their totals back. However common an n-gram is, it travels once per chunk.
+The counts grow with the corpus, so they are never gathered. Documents are dealt into *chunks*.
+Each counts its own n-grams, and learns their totals through a :class:`CountExchange`.
 """
 
 import math
@@ -17,12 +16,12 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lintel.llm.arrays import GOLDEN, mix, offsets_of, run_offsets
+from lintel.llm.arrays import GOLDEN, mix
 from lintel.llm.batches import bounded
+from lintel.llm.count_exchange import MESSAGES, CountExchange
 from lintel.llm.words import ALPHANUMERIC_OR_MARKS, split_words
 
 # Ends every document, and is the context of its first word.
@@ -41,11 +40,14 @@ class _Models:
     target_tokens: int
     share: float
     key_bits: int
-    shards: int
 
 
 def cross_entropy_difference(
-    documents: DataFrame, order: int = 2, smoothing: float = 500.0, chunk_tokens: int = 750_000
+    documents: DataFrame,
+    order: int = 2,
+    smoothing: float = 500.0,
+    chunk_tokens: int = 750_000,
+    fan_out: int = 512,
 ) -> DataFrame:
     """Score each row of ``documents`` (doc_id, text, is_target); lower is more like the target.
 
@@ -58,6 +60,7 @@ def cross_entropy_difference(
     Returns doc_id, n_tokens, ``target_loss`` and ``background_loss`` in bits per token, and their
     difference as ``score``. Without any target row, every score is 0. N-grams are told apart by
     hashes, wide enough that about one in a million shares its counts with another.
+    ``chunk_tokens`` and ``fan_out`` size the work of a task; they do not change the result.
     """
     documents = documents.select(
         F.col("doc_id").cast("bigint"),
@@ -69,20 +72,20 @@ def cross_entropy_difference(
     parts = max(math.ceil(tokens / chunk_tokens), cores)
     key_bits = min(max((order * tokens).bit_length() + 20, 48), 64)
     share = target_tokens / max(tokens, 1)
-    models = _Models(order, smoothing, vocabulary, target_tokens, share, key_bits, parts)
+    models = _Models(order, smoothing, vocabulary, target_tokens, share, key_bits)
+    exchange = CountExchange.among(parts, fan_out, key_bits, tallies=2)
 
     def ask(chunk: pa.Table) -> pa.Table:
-        return _requests(chunk, models)
+        return exchange.ask(chunk["chunk"][0].as_py(), *_counts(chunk, models))
 
     def score(chunk: pa.Table, replies: pa.Table) -> pa.Table:
-        return _scores(chunk, replies, models)
+        return _scores(chunk, exchange.totals(replies).astype(np.float64), models)
 
     # Copies under different ids are spread too. Both uses of the chunks read one shuffle.
     chunk = F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts))
     chunks = documents.withColumn("chunk", chunk).groupBy("chunk")
-    requests = chunks.applyInArrow(ask, "shard bigint, chunk bigint, counts binary")
-    replies = requests.groupBy("shard").applyInArrow(_replies, requests.schema)
-    scores = chunks.cogroup(replies.groupBy("chunk")).applyInArrow(score, _SCORES)
+    replies = exchange.answer(chunks.applyInArrow(ask, MESSAGES))
+    scores = chunks.cogroup(replies.groupBy("asker")).applyInArrow(score, _SCORES)
     return scores.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
@@ -125,42 +128,20 @@ def _ngrams(chunk: pa.Table, models: _Models) -> tuple[np.ndarray, np.ndarray, n
     return np.stack(keys) >> np.uint64(64 - models.key_bits), offsets, in_target
 
 
-def _requests(chunk: pa.Table, models: _Models) -> pa.Table:
-    """For each shard, the chunk's n-grams there: steps between keys, and counts in both models."""
+def _counts(chunk: pa.Table, models: _Models) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted keys of the chunk's n-grams, and their counts in the target and in all rows."""
     keys, _, in_target = _ngrams(chunk, models)
     distinct, background = np.unique(keys, return_counts=True)
     target_keys, counts = np.unique(keys[:, in_target], return_counts=True)
     target = np.zeros_like(background)
     target[np.searchsorted(distinct, target_keys)] = counts
-    leading = distinct >> np.uint64(models.key_bits - 32)
-    shards = (leading * np.uint64(models.shards) >> np.uint64(32)).view(np.int64)
-    bounds = run_offsets(shards)
-    packed = [
-        _pack(np.diff(distinct[rows], prepend=np.uint64(0)), target[rows], background[rows])
-        for rows in map(slice, bounds, bounds[1:])
-    ]
-    own = pa.repeat(chunk["chunk"][0], len(packed))
-    return pa.table({"shard": shards[bounds[:-1]], "chunk": own, "counts": packed})
-
-
-def _replies(requests: pa.Table) -> pa.Table:
-    """For each request to one shard, the corpus-wide counts of its n-grams, in its own order."""
-    asked = [_unpack(packed, 3) for packed in requests["counts"].to_pylist()]
-    which, _ = pd.factorize(np.concatenate([each[0].cumsum() for each in asked]))
-    target, background = (
-        np.bincount(which, np.concatenate([each[model] for each in asked]))[which]
-        for model in (1, 2)
-    )
-    bounds = offsets_of([each.shape[1] for each in asked])
-    packed = [_pack(target[rows], background[rows]) for rows in map(slice, bounds, bounds[1:])]
-    return pa.table({"shard": requests["shard"], "chunk": requests["chunk"], "counts": packed})
+    return distinct, np.stack([target, background])
 
 
-def _scores(chunk: pa.Table, replies: pa.Table, models: _Models) -> pa.Table:
+def _scores(chunk: pa.Table, totals: np.ndarray, models: _Models) -> pa.Table:
     keys, offsets, in_target = _ngrams(chunk, models)
     which, own = _locate(keys, offsets)
-    packed = replies.sort_by("shard")["counts"].to_pylist()
-    target, background = np.hstack([_unpack(each, 2) for each in packed]).astype(np.float64)
+    target, background = totals
     return pa.table(
         {
             "doc_id": chunk["doc_id"],
@@ -195,15 +176,3 @@ def _losses(counts: np.ndarray, offsets: np.ndarray, models: _Models) -> np.ndar
         context[first] = counts[0][last]
         probability = (longer + models.smoothing * probability) / (context + models.smoothing)
     return -np.add.reduceat(np.log2(probability), first) / np.diff(offsets)
-
-
-def _pack(*columns: np.ndarray) -> bytes:
-    """Compress columns of whole numbers by byte planes, so that small ones cost little."""
-    numbers = np.stack([column.astype("<u8") for column in columns])
-    planes = numbers.view(np.uint8).reshape(len(columns), -1, 8).transpose(0, 2, 1)
-    return zstandard.compress(planes.tobytes(), 1)
-
-
-def _unpack(packed: bytes, columns: int) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(columns, 8, -1)
-    return planes.transpose(0, 2, 1).copy().view("<u8")[:, :, 0]

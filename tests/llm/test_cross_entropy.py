@@ -66,8 +66,8 @@ def plain_scores(rows, order, smoothing):
         yield doc_id, len(tokens(text)), in_target, in_background, in_target - in_background
 
 
-@pytest.mark.parametrize("order", [1, 2, 3])
-def test_odd_rows_over_many_chunks_and_shards(spark, order):
+@pytest.mark.parametrize(("order", "fan_out"), [(1, 512), (2, 512), (3, 512), (2, 3)])
+def test_odd_rows_over_many_chunks_and_shards(spark, order, fan_out):
     rng = random.Random(order)
     texts = [" ".join(rng.choices("aabbcD.,", k=rng.randint(1, 40))) for _ in range(120)]
     texts += [*ODD_TEXTS, prose(rng, 20_000), *["a common line"] * 60]
@@ -75,7 +75,7 @@ def test_odd_rows_over_many_chunks_and_shards(spark, order):
     rows += [(None, "a b", True), rows[0], rows[0]]
     documents = spark.createDataFrame(rows, "doc_id bigint, text string, is_target boolean")
     documents = with_clashing(documents, "chunk", "score", "counts")
-    found = cross_entropy_difference(documents, order, smoothing=3.0, chunk_tokens=1000)
+    found = cross_entropy_difference(documents, order, 3.0, chunk_tokens=1000, fan_out=fan_out)
     assert_same_rows(found, plain_scores(rows, order, 3.0))
 
 
