@@ -3,16 +3,18 @@
 Every task sorts its own captures into a *run* of CDXJ lines (``url_key timestamp {json}``), which
 order as plain bytes. Runs are cut at common splitters, and one task merges the slices of one
 range with a tree of losers (Knuth, The Art of Computer Programming, vol. 3, 5.4.1). Splitters are
-whole lines, so even the captures of a single URL are spread over ranges.
+whole lines and may repeat, so the captures of one URL, even equal ones, are spread over ranges.
 """
 
 import math
+import random
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator, Sequence
 from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -76,14 +78,11 @@ def merge_index(lines: DataFrame, range_lines: int) -> DataFrame:
     shared = context.broadcast(_splitters(lines, total, count))
 
     def cut_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        splitters = shared.value
-        for batch in batches:
-            run, start = batch["line"].to_pylist(), 0
-            while start < len(run):
-                part = bisect_left(splitters, run[start])
-                end = bisect_right(run, splitters[part]) if part < len(splitters) else len(run)
-                yield pa.record_batch({"part": [part], "lines": [run[start:end]]})
-                start = end
+        # Seeded, so that a task that is run again cuts its run in the same way.
+        lots = random.Random(TaskContext.get().partitionId())
+        for batch in filter(len, batches):
+            parts, slices = zip(*_cut(batch["line"].to_pylist(), shared.value, lots))
+            yield pa.record_batch({"part": parts, "lines": slices})
 
     def merge(slices: pa.Table) -> pa.Table:
         merged = list(loser_tree_merge(slices["lines"].to_pylist()))
@@ -121,10 +120,25 @@ def loser_tree_merge(runs: Sequence[Iterable[Item]]) -> Iterator[Item]:
             node //= 2
 
 
+def _cut(run: list[str], splitters: list[str], lots: random.Random) -> Iterator[tuple[int, list]]:
+    """The run's slices, each with its range. A repeated splitter's copies share its ranges."""
+    start = 0
+    while start < len(run):
+        first, last = bisect_left(splitters, run[start]), bisect_right(splitters, run[start])
+        if first == last:
+            end = bisect_left(run, splitters[first]) if first < len(splitters) else len(run)
+            parts = [first]
+        else:
+            end = bisect_right(run, run[start])
+            parts = lots.sample(range(first, last), min(last - first, end - start))
+        for turn, part in enumerate(parts):
+            yield part, run[start + turn : end : len(parts)]
+        start = end
+
+
 def _splitters(lines: DataFrame, total: int, ranges: int) -> list[str]:
     """About ``ranges`` sorted lines that divide all lines evenly."""
-    every = max(1, total // (ranges * _SAMPLES_PER_RANGE))
-    sample = lines.where(F.pmod(F.xxhash64("line"), F.lit(every)) == 0).distinct()
+    sample = lines.sample(min(1.0, ranges * _SAMPLES_PER_RANGE / max(total, 1)), seed=0)
     ranked = sample.withColumn("rank", F.row_number().over(Window.orderBy("line")))
     chosen = ranked.where(F.col("rank") % _SAMPLES_PER_RANGE == 0)
     return sorted(row.line for row in chosen.collect())

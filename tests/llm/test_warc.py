@@ -13,8 +13,9 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from lintel.errors import TableExistsError, TableNotFoundError
-from lintel.llm import queries, warc
+from lintel.llm import capture_index, queries, warc
 from lintel.llm.capture_index import capture_histories, loser_tree_merge, url_key
+from lintel.sources.scratch import materialize
 from lintel.sql_files import load_sql
 from tests.llm.support import very_long_text, with_clashing
 from tests.support.compare import assert_matches_sql, assert_same_rows
@@ -121,6 +122,20 @@ def test_histories_are_in_global_order_although_one_url_spans_many_ranges(spark)
     assert_same_rows(found, [(*row, "mine", "mine") for row in expected])
 
 
+def test_copies_of_one_line_are_merged_by_many_tasks(spark, monkeypatch):
+    stored = []
+
+    def keep(rows, purpose):
+        stored.append(materialize(rows, purpose))
+        return stored[-1]
+
+    monkeypatch.setattr(capture_index, "materialize", keep)
+    lines = [f"{n:04}" if n % 3 else "3000" for n in range(6000)]
+    frame = spark.createDataFrame([(line,) for line in lines], "line string")
+    assert_same_rows(capture_index.merge_index(frame, 200), enumerate(sorted(lines)))
+    assert max(Counter(row.part for row in stored[0].collect()).values()) < 400
+
+
 @given(st.lists(st.lists(st.integers(0, 9)).map(sorted), max_size=11))
 def test_the_loser_tree_merges_any_number_of_runs(runs):
     assert list(loser_tree_merge(runs)) == sorted(sum(runs, []))
