@@ -15,25 +15,35 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from lintel.llm.arrays import offsets_of, owners, ranges
 from lintel.llm.batches import bounded, to_binary
+from lintel.llm.joins import ROW_BYTES
 from lintel.llm.tokens import SLICE_BYTES, TextEncoder
 
 SEQUENCE_TOKENS = 2048
-GROUP_DOCUMENTS = 50_000
 
 _PLACE = ("sequence_id", "offset")
 
 
 def pack_documents(
-    documents: DataFrame, encoder: TextEncoder, capacity: int = SEQUENCE_TOKENS
+    documents: DataFrame,
+    encoder: TextEncoder,
+    capacity: int = SEQUENCE_TOKENS,
+    group_bytes: int = 32 << 20,
 ) -> DataFrame:
-    """The pieces of :func:`cut_pieces`, each with its place from :func:`place_pieces`."""
+    """The pieces of :func:`cut_pieces`, each with its place from :func:`place_pieces`.
+
+    A task sorts a group with all its ids, so groups are smaller than bare lengths would allow.
+    """
     pieces = cut_pieces(documents, encoder, capacity)
-    return place_pieces(pieces, packing_groups(documents), capacity)
+    return place_pieces(pieces, packing_groups(documents, group_bytes), capacity)
 
 
-def packing_groups(documents: DataFrame) -> int:
-    """How many groups to pack side by side. Each ends with a few sequences that are not full."""
-    return max(1, math.ceil(documents.count() / GROUP_DOCUMENTS))
+def packing_groups(documents: DataFrame, group_bytes: int = 128 << 20) -> int:
+    """How many groups to pack side by side, so that each stands for ``group_bytes`` of text.
+
+    Each group ends with a few sequences that are not full.
+    """
+    size = F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES
+    return max(1, math.ceil((documents.agg(F.sum(size)).first()[0] or 0) / group_bytes))
 
 
 def cut_pieces(
@@ -74,10 +84,9 @@ def place_pieces(pieces: DataFrame, groups: int, capacity: int = SEQUENCE_TOKENS
     only its open sequences are held in memory.
     """
     pieces = pieces.drop(*_PLACE)
-    group = F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(groups))
+    group = F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(groups)).cast("int")
     dealt = pieces.select(group.alias("group"), F.struct("*").alias("row"))
-    # Twice as many tasks as groups, because hashing puts some groups together.
-    ordered = dealt.repartition(2 * groups, "group").sortWithinPartitions(
+    ordered = dealt.repartitionById(groups, "group").sortWithinPartitions(
         "group", F.desc("row.length"), "row.doc_id", "row.piece"
     )
 

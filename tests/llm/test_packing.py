@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from lintel.llm import packing, queries
 from lintel.llm.tokens import TextEncoder
@@ -71,6 +72,18 @@ def test_odd_rows_in_several_groups_can_be_assembled(spark):
     )
 
 
+def test_a_few_long_documents_are_packed_by_many_tasks(spark):
+    rng = random.Random(2)
+    rows = [(n, prose(rng, 8000)) for n in range(3)]
+    documents, size = documents_frame(spark, rows), sum(len(text) for _, text in rows)
+    placed = packing.pack_documents(documents, TextEncoder(spark, 0), 16, group_bytes=size // 10)
+
+    found = placed.withColumn("task", F.spark_partition_id()).collect()
+    assert_same_rows([row[:5] for row in found], plain_pieces(rows, 16))
+    gapless_sequences(found, 16)
+    assert max(Counter(row.task for row in found).values()) < len(found) / 8
+
+
 @given(st.lists(st.integers(1, 12), max_size=60))
 def test_each_piece_goes_where_the_sum_of_squares_is_least(lengths):
     packer, gaps = packing.SumOfSquaresPacker(12), {}
