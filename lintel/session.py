@@ -1,6 +1,6 @@
 """A Spark session with the settings that suit these jobs.
 
-Any session works. Nothing else in the library changes the settings of the one it is given.
+Any session works. The jobs on listings never change the settings of the one they are given.
 """
 
 from collections.abc import Mapping
