@@ -1,6 +1,7 @@
 """Numpy helpers for ragged data: many runs of values laid end to end, with their offsets."""
 
 import numpy as np
+import zstandard
 
 # The constants of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -57,3 +58,16 @@ def distinct_per_run(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarra
     is_new[offsets] = True
     kept = np.flatnonzero(is_new)
     return values[kept[:-1]], np.searchsorted(kept, offsets)
+
+
+def pack_columns(*columns: np.ndarray) -> bytes:
+    """Compress columns of whole numbers by byte planes, so that small ones cost little."""
+    numbers = np.stack([column.astype("<u8") for column in columns])
+    planes = numbers.view(np.uint8).reshape(len(columns), -1, 8).transpose(0, 2, 1)
+    return zstandard.compress(planes.tobytes(), 1)
+
+
+def unpack_columns(packed: bytes, columns: int) -> np.ndarray:
+    """The columns that :func:`pack_columns` was given, as the rows of one array."""
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(columns, 8, -1)
+    return planes.transpose(0, 2, 1).copy().view("<u8")[:, :, 0]

@@ -15,10 +15,9 @@ from itertools import count
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 
-from lintel.llm.arrays import offsets_of, run_offsets
+from lintel.llm.arrays import offsets_of, pack_columns, run_offsets, unpack_columns
 
 MESSAGES = "shard bigint, asker bigint, counts binary"
 
@@ -52,7 +51,7 @@ class CountExchange:
     def totals(self, replies: pa.Table) -> np.ndarray:
         """The replies to one asker, laid out like the counts with which it asked."""
         packed = replies.sort_by("shard")["counts"].to_pylist()
-        return np.hstack([_unpack(each, self.tallies) for each in packed])
+        return np.hstack([unpack_columns(each, self.tallies) for each in packed])
 
     def _answer(self, requests: DataFrame, span: int) -> DataFrame:
         """The replies of the shards that serve neighbourhoods of ``span`` chunks."""
@@ -81,7 +80,7 @@ class CountExchange:
         shards = (leading * np.uint64(span) >> np.uint64(32)).view(np.int64) + asker // span * span
         bounds = run_offsets(shards)
         packed = [
-            _pack(np.diff(keys[rows], prepend=np.uint64(0)), *counts[:, rows])
+            pack_columns(np.diff(keys[rows], prepend=np.uint64(0)), *counts[:, rows])
             for rows in map(slice, bounds, bounds[1:])
         ]
         askers = np.full(len(packed), asker, np.int64)
@@ -91,7 +90,7 @@ class CountExchange:
         self, heard: pa.Table, sort: bool
     ) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
         """A shard's distinct keys, their summed counts, and the places of each request's keys."""
-        asked = [_unpack(each, 1 + self.tallies) for each in heard["counts"].to_pylist()]
+        asked = [unpack_columns(each, 1 + self.tallies) for each in heard["counts"].to_pylist()]
         places, keys = pd.factorize(np.concatenate([each[0].cumsum() for each in asked]), sort=sort)
         sums = [
             np.bincount(places, np.concatenate([each[1 + tally] for each in asked]))
@@ -102,17 +101,5 @@ class CountExchange:
 
 
 def _replies(heard: pa.Table, totals: np.ndarray, places: list[np.ndarray]) -> pa.Table:
-    packed = [_pack(*totals.take(each, axis=1)) for each in places]
+    packed = [pack_columns(*totals.take(each, axis=1)) for each in places]
     return pa.table({"shard": heard["shard"], "asker": heard["asker"], "counts": packed})
-
-
-def _pack(*columns: np.ndarray) -> bytes:
-    """Compress columns of whole numbers by byte planes, so that small ones cost little."""
-    numbers = np.stack([column.astype("<u8") for column in columns])
-    planes = numbers.view(np.uint8).reshape(len(columns), -1, 8).transpose(0, 2, 1)
-    return zstandard.compress(planes.tobytes(), 1)
-
-
-def _unpack(packed: bytes, columns: int) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(columns, 8, -1)
-    return planes.transpose(0, 2, 1).copy().view("<u8")[:, :, 0]

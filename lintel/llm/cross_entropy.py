@@ -5,8 +5,8 @@ are n-gram models of one order over one vocabulary, which is every word of the c
 Dirichlet smoothing of MacKay and Peto (1995). Nothing is pruned or sampled: to match the two in
 size, the background's counts are scaled down to the target's.
 
-The counts grow with the corpus, so they are never gathered. Documents are dealt into *chunks*.
-Each counts its own n-grams, and learns their totals through a :class:`CountExchange`.
+The counts grow with the corpus, so they are never gathered. Texts are tokenised once, into stored
+*chunks*. Each counts its own n-grams, and learns their totals through a :class:`CountExchange`.
 """
 
 import math
@@ -19,14 +19,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lintel.llm.arrays import GOLDEN, mix
-from lintel.llm.batches import bounded
+from lintel.llm.arrays import GOLDEN, mix, offsets_of
 from lintel.llm.count_exchange import MESSAGES, CountExchange
-from lintel.llm.words import ALPHANUMERIC_OR_MARKS, split_words
+from lintel.llm.word_chunks import ChunkReader, store_chunks
+from lintel.operators.lookup import lookup
+from lintel.sources.scratch import materialize
 
-# Ends every document, and is the context of its first word.
-_BOUNDARY = GOLDEN
-_SLICE_BYTES = 2 << 20
+_CHUNKS_PER_TASK = 8
 _SCORES = "doc_id bigint, n_tokens bigint, target_loss double, background_loss double"
 
 
@@ -44,93 +43,95 @@ class _Models:
 
 def cross_entropy_difference(
     documents: DataFrame,
+    target: DataFrame,
     order: int = 2,
     smoothing: float = 500.0,
     chunk_tokens: int = 750_000,
     fan_out: int = 512,
 ) -> DataFrame:
-    """Score each row of ``documents`` (doc_id, text, is_target); lower is more like the target.
+    """Score each row of ``documents`` (doc_id, text); lower is more like the ``target`` (doc_id).
 
-    The target model counts the rows where ``is_target`` is true, and the background model all
-    rows. Tokens are words and runs of punctuation, with A to Z in lower case, and an end mark,
-    which is all that a null or empty text has. A row's own n-grams are left out of the counts
-    that score it, so being in the target earns it nothing. ``smoothing`` is the weight, in
-    tokens, that a context gives to the next shorter one.
+    The background model counts all rows, repeated ones too. The target model counts those whose
+    id is in ``target``, however often it is there; null is an id like any other. Tokens are words
+    and runs of punctuation, with A to Z in lower case, and an end mark, which is all that a null
+    or empty text has. A row's own n-grams are left out of the counts that score it, so being in
+    the target earns it nothing. ``smoothing`` is the weight, in tokens, that a context gives to
+    the next shorter one.
 
     Returns doc_id, n_tokens, ``target_loss`` and ``background_loss`` in bits per token, and their
     difference as ``score``. Without any target row, every score is 0. N-grams are told apart by
     hashes, wide enough that about one in a million shares its counts with another.
     ``chunk_tokens`` and ``fan_out`` size the work of a task; they do not change the result.
     """
-    documents = documents.select(
-        F.col("doc_id").cast("bigint"),
-        "text",
-        F.coalesce(F.col("is_target").cast("boolean"), F.lit(False)).alias("is_target"),
-    )
-    vocabulary, tokens, target_tokens = _census(documents)
+    chunks, reader = store_chunks(documents, chunk_tokens)
+    chunks = materialize(_with_targets(chunks, target), "chunks")
+    sizes = chunks.agg(F.count("*"), F.sum("tokens"), F.sum("target_tokens")).first()
+    n_chunks, tokens, target_tokens = (size or 0 for size in sizes)
     cores = documents.sparkSession.sparkContext.defaultParallelism
-    parts = max(math.ceil(tokens / chunk_tokens), cores)
+    tasks = max(math.ceil(n_chunks / _CHUNKS_PER_TASK), cores)
+    dealt = chunks.drop("doc_ids").repartitionById(tasks, (F.col("chunk") % tasks).cast("int"))
+
     key_bits = min(max((order * tokens).bit_length() + 20, 48), 64)
     share = target_tokens / max(tokens, 1)
+    vocabulary = _vocabulary_size(dealt, reader)
     models = _Models(order, smoothing, vocabulary, target_tokens, share, key_bits)
-    exchange = CountExchange.among(parts, fan_out, key_bits, tallies=2)
+    exchange = CountExchange.among(n_chunks, fan_out, key_bits, tallies=2)
 
-    def ask(chunk: pa.Table) -> pa.Table:
-        return exchange.ask(chunk["chunk"][0].as_py(), *_counts(chunk, models))
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk in batch.to_pylist():
+                counts = _counts(chunk, reader.tokens(chunk), models)
+                yield from exchange.ask(chunk["chunk"], *counts).to_batches()
 
-    def score(chunk: pa.Table, replies: pa.Table) -> pa.Table:
-        return _scores(chunk, exchange.totals(replies).astype(np.float64), models)
+    def score(described: pa.Table, replies: pa.Table) -> pa.Table:
+        (chunk,) = described.to_pylist()
+        totals = exchange.totals(replies).astype(np.float64)
+        return _scores(chunk, reader.tokens(chunk), totals, models)
 
-    # Copies under different ids are spread too. Both uses of the chunks read one shuffle.
-    chunk = F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts))
-    chunks = documents.withColumn("chunk", chunk).groupBy("chunk")
-    replies = exchange.answer(chunks.applyInArrow(ask, MESSAGES))
-    scores = chunks.cogroup(replies.groupBy("asker")).applyInArrow(score, _SCORES)
+    replies = exchange.answer(dealt.mapInArrow(ask, MESSAGES))
+    scores = chunks.groupBy("chunk").cogroup(replies.groupBy("asker")).applyInArrow(score, _SCORES)
     return scores.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
-def _census(documents: DataFrame) -> tuple[int, int, int]:
-    """The sizes of the shared vocabulary, of the whole corpus and of the target, in tokens."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            seen, sizes = [], []
-            for rows in bounded([batch], "text", _SLICE_BYTES):
-                tokens, offsets = _tokens(rows["text"])
-                seen.append(pd.unique(tokens))
-                sizes.append(np.diff(offsets))
-            words, sizes = pd.unique(np.concatenate(seen)).view(np.int64), np.concatenate(sizes)
-            in_target = sizes[batch["is_target"].to_numpy(zero_copy_only=False)]
-            totals = {"all": [sizes.sum()], "target": [in_target.sum()]}
-            yield pa.record_batch({"words": [words], **totals})
+def _with_targets(chunks: DataFrame, target: DataFrame) -> DataFrame:
+    """Add the places of each chunk's ``targets``, and their tokens. Only ids are joined for it."""
+    members = chunks.select("chunk", F.posexplode(F.arrays_zip("doc_ids", "lengths")))
+    members = members.select("chunk", "pos", "col.*").toDF("chunk", "place", "doc_id", "length")
+    ids = target.select(F.col("doc_id").cast("bigint")).distinct()
+    targets = (
+        lookup(members, ids, ["doc_id"], "left_semi")
+        .groupBy("chunk")
+        .agg(F.collect_list("place").alias("targets"), F.sum("length").alias("target_tokens"))
+    )
+    return lookup(chunks, targets, ["chunk"], "left")
 
-    counted = documents.mapInArrow(count, "words array<bigint>, all bigint, target bigint")
-    words = counted.select(F.posexplode("words").alias("place", "word"), "all", "target")
-    once = [F.sum(F.when(F.col("place") == 0, F.col(name))) for name in ("all", "target")]
-    return tuple(size or 0 for size in words.agg(F.count_distinct("word"), *once).first())
 
+def _vocabulary_size(chunks: DataFrame, reader: ChunkReader) -> int:
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            seen = np.concatenate([reader.words(chunk) for chunk in batch.to_pylist()])
+            yield pa.record_batch({"word": pd.unique(seen).view(np.int64)})
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    words = split_words(texts, ALPHANUMERIC_OR_MARKS)
-    tokens = np.insert(words.hashes(), words.offsets[1:], _BOUNDARY)
-    return tokens, words.offsets + np.arange(len(words.offsets))
+    return chunks.mapInArrow(words, "word bigint").distinct().count()
 
 
-def _ngrams(chunk: pa.Table, models: _Models) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _ngrams(
+    chunk: dict, tokens: np.ndarray, models: _Models
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """By length and token, the key of the n-gram that ends there; offsets; the target's tokens."""
-    tokens, offsets = _tokens(chunk["text"].combine_chunks())
-    keys = [tokens]
+    keys, offsets = [tokens], offsets_of(chunk["lengths"])
     for _ in range(1, models.order):
         context = np.roll(keys[-1], 1)
         context[offsets[:-1]] = len(keys)
         keys.append(mix(context * GOLDEN + tokens))
-    in_target = np.repeat(chunk["is_target"].to_numpy(), np.diff(offsets))
+    is_target = np.isin(np.arange(len(offsets) - 1), chunk["targets"] or [])
+    in_target = np.repeat(is_target, np.diff(offsets))
     return np.stack(keys) >> np.uint64(64 - models.key_bits), offsets, in_target
 
 
-def _counts(chunk: pa.Table, models: _Models) -> tuple[np.ndarray, np.ndarray]:
+def _counts(chunk: dict, tokens: np.ndarray, models: _Models) -> tuple[np.ndarray, np.ndarray]:
     """The sorted keys of the chunk's n-grams, and their counts in the target and in all rows."""
-    keys, _, in_target = _ngrams(chunk, models)
+    keys, _, in_target = _ngrams(chunk, tokens, models)
     distinct, background = np.unique(keys, return_counts=True)
     target_keys, counts = np.unique(keys[:, in_target], return_counts=True)
     target = np.zeros_like(background)
@@ -138,13 +139,13 @@ def _counts(chunk: pa.Table, models: _Models) -> tuple[np.ndarray, np.ndarray]:
     return distinct, np.stack([target, background])
 
 
-def _scores(chunk: pa.Table, totals: np.ndarray, models: _Models) -> pa.Table:
-    keys, offsets, in_target = _ngrams(chunk, models)
+def _scores(chunk: dict, tokens: np.ndarray, totals: np.ndarray, models: _Models) -> pa.Table:
+    keys, offsets, in_target = _ngrams(chunk, tokens, models)
     which, own = _locate(keys, offsets)
     target, background = totals
     return pa.table(
         {
-            "doc_id": chunk["doc_id"],
+            "doc_id": pa.array(chunk["doc_ids"], pa.int64()),
             "n_tokens": np.diff(offsets),
             "target_loss": _losses(target[which] - own * in_target, offsets, models),
             "background_loss": _losses((background[which] - own) * models.share, offsets, models),

@@ -8,7 +8,6 @@ from lintel.llm.capture_index import capture_histories
 from lintel.llm.cross_entropy import cross_entropy_difference
 from lintel.llm.decontamination import find_benchmark_passages
 from lintel.llm.host_reputation import Rule, judge_urls, url_path
-from lintel.llm.joins import attach, measured
 from lintel.llm.minhash import MinHash
 from lintel.llm.multi_index import nearest_neighbours
 from lintel.llm.near_duplicates import near_duplicate_components
@@ -120,10 +119,8 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each document reads like those labelled good, rather than like the whole corpus."""
-    labels = read_table(spark, data_dir, "labels").where(F.col("quality") == 1)
-    good = labels.select("doc_id").dropna().distinct().withColumn("is_target", F.lit(True))
-    documents = attach(read_documents(spark, data_dir), measured(good), "doc_id")
-    return cross_entropy_difference(documents)
+    good = read_table(spark, data_dir, "labels").where(F.col("quality") == 1).select("doc_id")
+    return cross_entropy_difference(read_documents(spark, data_dir), good.dropna())
 
 
 def _count(array: str) -> Column:

@@ -75,15 +75,20 @@ def test_odd_rows_over_many_chunks_and_shards(spark, order, fan_out):
     rows += [(None, "a b", True), rows[0], rows[0]]
     documents = spark.createDataFrame(rows, "doc_id bigint, text string, is_target boolean")
     documents = with_clashing(documents, "chunk", "score", "counts")
-    found = cross_entropy_difference(documents, order, 3.0, chunk_tokens=1000, fan_out=fan_out)
+    found = cross_entropy_difference(
+        documents, documents.where("is_target"), order, 3.0, chunk_tokens=1000, fan_out=fan_out
+    )
     assert_same_rows(found, plain_scores(rows, order, 3.0))
 
 
-def test_without_a_target_every_score_is_zero_and_texts_are_shuffled_once(spark):
-    documents = documents_frame(spark, enumerate(ODD_TEXTS)).withColumn("is_target", F.lit(None))
-    scores = cross_entropy_difference(documents)
+def test_without_a_target_every_score_is_zero_and_no_later_step_sees_a_text(
+    spark, either_join, stored_plans
+):
+    documents = documents_frame(spark, enumerate(ODD_TEXTS))
+    scores = cross_entropy_difference(documents, documents.where(F.col("doc_id") < 0))
     assert [row.score for row in scores.collect()] == [0] * len(ODD_TEXTS)
-    assert "ReusedExchange" in executed_plan(scores)
+    steps = "\n".join([*stored_plans, executed_plan(scores)]).splitlines()
+    assert not [step for step in steps if "text#" in step and "Scan" not in step]
 
 
 def test_poor_sample_documents_score_higher_than_good_ones(spark, sample_dir):
