@@ -12,6 +12,7 @@ The counts grow with the corpus, so they are never gathered. Texts are tokenised
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -25,7 +26,7 @@ from lintel.llm.word_chunks import ChunkReader, store_chunks
 from lintel.operators.lookup import lookup
 from lintel.sources.scratch import materialize
 
-_CHUNKS_PER_TASK = 8
+_CHUNKS_AT_ONCE = 8
 _SCORES = "doc_id bigint, n_tokens bigint, target_loss double, background_loss double"
 
 
@@ -67,9 +68,7 @@ def cross_entropy_difference(
     chunks = materialize(_with_targets(chunks, target), "chunks")
     sizes = chunks.agg(F.count("*"), F.sum("tokens"), F.sum("target_tokens")).first()
     n_chunks, tokens, target_tokens = (size or 0 for size in sizes)
-    cores = documents.sparkSession.sparkContext.defaultParallelism
-    tasks = max(math.ceil(n_chunks / _CHUNKS_PER_TASK), cores)
-    dealt = chunks.drop("doc_ids").repartitionById(tasks, (F.col("chunk") % tasks).cast("int"))
+    dealt = _deal(chunks.drop("doc_ids"), n_chunks)
 
     key_bits = min(max((order * tokens).bit_length() + 20, 48), 64)
     share = target_tokens / max(tokens, 1)
@@ -78,10 +77,9 @@ def cross_entropy_difference(
     exchange = CountExchange.among(n_chunks, fan_out, key_bits, tallies=2)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk in batch.to_pylist():
-                counts = _counts(chunk, reader.tokens(chunk), models)
-                yield from exchange.ask(chunk["chunk"], *counts).to_batches()
+        for chunk in chain.from_iterable(_few_at_a_time(batches)):
+            counts = _counts(chunk, reader.tokens(chunk), models)
+            yield from exchange.ask(chunk["chunk"], *counts).to_batches()
 
     def score(described: pa.Table, replies: pa.Table) -> pa.Table:
         (chunk,) = described.to_pylist()
@@ -106,10 +104,25 @@ def _with_targets(chunks: DataFrame, target: DataFrame) -> DataFrame:
     return lookup(chunks, targets, ["chunk"], "left")
 
 
+def _deal(chunks: DataFrame, n_chunks: int) -> DataFrame:
+    """Spread the chunks evenly. Their rows are small, so Spark cannot tell the work they make."""
+    spark = chunks.sparkSession
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(math.ceil(n_chunks / _CHUNKS_AT_ONCE), most)
+    tasks = max(tasks, spark.sparkContext.defaultParallelism)
+    return chunks.repartitionById(tasks, (F.col("chunk") % tasks).cast("int"))
+
+
+def _few_at_a_time(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
+    for batch in batches:
+        for start in range(0, len(batch), _CHUNKS_AT_ONCE):
+            yield batch.slice(start, _CHUNKS_AT_ONCE).to_pylist()
+
+
 def _vocabulary_size(chunks: DataFrame, reader: ChunkReader) -> int:
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            seen = np.concatenate([reader.words(chunk) for chunk in batch.to_pylist()])
+        for few in _few_at_a_time(batches):
+            seen = np.concatenate([reader.words(chunk) for chunk in few])
             yield pa.record_batch({"word": pd.unique(seen).view(np.int64)})
 
     return chunks.mapInArrow(words, "word bigint").distinct().count()
