@@ -1,6 +1,7 @@
 """Tables, the lake and dated partitions: what a rerun, a stop or an odd name does to them."""
 
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyarrow import parquet
@@ -15,9 +16,10 @@ from lintel.errors import (
 )
 from lintel.operators.merge import ON_ID_AND_PRICE
 from lintel.schema import STORED_COLUMNS
+from lintel.sources import filesystem
 from lintel.sources.lake import Compaction, Lake
 from lintel.sources.snapshots import Snapshots
-from lintel.sources.tables import KeyedTable, Table
+from lintel.sources.tables import Commit, KeyedTable, Table
 from tests.support.builders import day, listing, listings_frame, sighting, sightings_frame
 from tests.support.compare import assert_same_rows
 
@@ -189,3 +191,26 @@ def test_snapshots_cannot_be_opened_under_other_keys(spark, tmp_path):
     Snapshots(spark, str(tmp_path)).write(sightings_frame(spark, sighting("a")))
     with pytest.raises(ColumnMismatchError, match="area"):
         Snapshots(spark, str(tmp_path), by_area=False)
+
+
+@pytest.mark.parametrize("kind", ["lake", "keyed"])
+def test_a_write_makes_as_many_storage_calls_after_500_commits_as_after_10(spark, tmp_path, kind):
+    rows = listings_frame(spark, listing("a"))
+
+    def storage_calls(history):
+        path = tmp_path / str(history)
+        for version in range(history):
+            folder = path / Commit(version, 0, "append").folder
+            folder.mkdir(parents=True)
+            (folder / "_SUCCESS").touch()
+            # Made up for the test: a write that read its history would fail on this.
+            (folder / "part-0.parquet").write_text("unreadable")
+        with patch.object(filesystem, "_resolve", wraps=filesystem._resolve) as calls:
+            if kind == "lake":
+                Lake(spark, str(path)).insert(rows)
+            else:
+                KeyedTable(Table(spark, str(path)), ["id"], fold_after=None).upsert(rows)
+        assert Table(spark, str(path)).commits(since=history) == [Commit(history, 0, "append")]
+        return calls.call_count
+
+    assert 0 < storage_calls(10) == storage_calls(500)
