@@ -27,7 +27,7 @@ def remove_repeated_runs(
 
     Rows of ``documents`` (doc_id, text) get the shortened ``text``, and the numbers from 0 of
     the deleted lines as ``removed_lines``. Lines are compared without the white space at their
-    ends. Blank lines are skipped in comparing, and go only from inside a deleted window.
+    ends. Blank lines are skipped in comparing, and go only from inside a deleted run.
 
     Earlier means a smaller doc_id, null being the smallest, or a higher place in the same text.
     Different texts with one id are ordered by their hash; rows equal in both are one document
@@ -117,16 +117,21 @@ def _shared_fingerprints(hashed: DataFrame) -> DataFrame:
 
 
 def _extend(anchored: DataFrame, min_lines: int) -> DataFrame:
-    """Extend each anchor backwards and forwards, to every whole window that selected it.
+    """Extend each anchor to every window that selected it, and each window on, line by line.
 
-    The windows of neighbouring anchors overlap or touch, and so cover a repeat of any length.
+    A repeat of up to ``min_lines`` lines is one of these stretches. A longer one is covered to
+    both ends by those of ``min_lines`` lines, or of two at least, so as to span its blank lines.
     """
-    lines = F.col("lines")
+    lines, widest = F.col("lines"), max(min_lines, 2)
 
     def starts(anchor: Column) -> Column:
         reach = F.sequence(F.greatest(anchor - (min_lines - 1), F.lit(0)), anchor)
         return F.filter(reach, lambda start: lines[start]["selects"] == anchor)
 
+    def grown(start: Column) -> Column:
+        widths = F.sequence(lines[start]["width"], F.least(F.lit(widest), F.size(lines) - start))
+        return F.transform(widths, lambda width: describe(F.slice(lines, start + 1, width)))
+
     def describe(window: Column) -> Column:
         return F.struct(
             F.xxhash64(window["hash"]).alias("hash"),
@@ -135,18 +140,16 @@ def _extend(anchored: DataFrame, min_lines: int) -> DataFrame:
             F.element_at(window, -1)["number"].alias("last"),
         )
 
-    windows = F.transform(
-        F.flatten(F.transform("anchors", starts)),
-        lambda start: F.slice(lines, start + 1, lines[start]["width"]),
-    )
-    return anchored.select(*_DOCUMENT, F.inline(F.transform(windows, describe)))
+    stretches = F.flatten(F.transform(F.flatten(F.transform("anchors", starts)), grown))
+    return anchored.select(*_DOCUMENT, F.inline(stretches))
 
 
 def _later_copies(matches: DataFrame) -> DataFrame:
     """For each document, the ``removed_lines`` of its windows that are not the first of a kind."""
     content = {name: F.col(name) for name in ("hash", "check")}
     place = F.struct(*_DOCUMENT, "first")
-    originals = measured(matches.groupBy(*content).agg(F.min(place).alias("original")))
+    kinds = matches.groupBy(*content).agg(F.min(place).alias("original"), F.max(place).alias("end"))
+    originals = measured(kinds.where(F.col("original") < F.col("end")).drop("end"))
     return (
         attach(matches, originals, content, "inner")
         .where(place > F.col("original"))

@@ -1,7 +1,9 @@
-"""Winnowing against remembering every window of every document."""
+"""Winnowing against following every pair of equal lines to the ends of their run."""
 
+import operator
 import random
 import re
+from itertools import takewhile
 
 import pytest
 
@@ -17,19 +19,26 @@ from tests.llm.support import (
 from tests.support.compare import assert_same_rows, table_rows
 
 
+def maximal_runs(lines, seen):
+    """(start, end) of each match with an earlier place that cannot be extended either way."""
+    for start, line in enumerate(lines):
+        for earlier, at in seen.setdefault(line, []):
+            if not (start and at and lines[start - 1] == earlier[at - 1]):
+                same = takewhile(bool, map(operator.eq, lines[start:], earlier[at:]))
+                yield start, start + sum(same)
+        seen[line].append((lines, start))
+
+
 def plain_removal(rows, min_lines=3, min_bytes=100):
-    seen = set()
+    seen = {}
     for doc_id, text in rows:
         lines, removed = (text or "").split("\n"), set()
-        filled = [(n, bare) for n, line in enumerate(lines) if (bare := line.strip(" \t\r\f\v"))]
-        for start, (first, _) in enumerate(filled):
-            window = ()
-            for last, line in filled[start : start + min_lines]:
-                window += (line,)
-                if len(window) == min_lines or len("".join(window).encode()) >= min_bytes:
-                    removed.update(range(first, last + 1) if window in seen else ())
-                    seen.add(window)
-                    break
+        filled = {n: bare for n, line in enumerate(lines) if (bare := line.strip(" \t\r\f\v"))}
+        numbers, contents = list(filled), list(filled.values())
+        for start, end in set(maximal_runs(contents, seen)):
+            run = contents[start:end]
+            if len(run) >= min_lines or len("".join(run).encode()) >= min_bytes:
+                removed.update(range(numbers[start], numbers[end - 1] + 1))
         kept = "\n".join(line for n, line in enumerate(lines) if n not in removed)
         yield doc_id, text and kept, sorted(removed)
 
@@ -53,6 +62,20 @@ def test_few_distinct_lines_in_every_order(spark, either_join, min_lines, min_by
     assert_same_rows(found, plain_removal(rows, min_lines, min_bytes))
 
 
+def test_short_and_blank_lines_go_with_the_long_line_of_their_run(spark):
+    long, other = "x" * 100, "y" * 100
+    texts = [
+        (f"a\n{long}\nb\nc\n{other}\n\n{other}z", []),
+        (f"{long}\nb", [0, 1]),
+        (f"new\na\n{long}\nb\nc\nend", [1, 2, 3, 4]),
+        (f"{long}\nc", [0]),
+        (f"top\n\n{other}\n\n{other}z\n\nb", [2, 3, 4]),
+    ]
+    documents = documents_frame(spark, enumerate(text for text, _ in texts))
+    found = remove_repeated_runs(documents).select("doc_id", "removed_lines")
+    assert_same_rows(found, list(enumerate(removed for _, removed in texts)))
+
+
 def test_a_very_long_repeat_goes_whole_and_its_surroundings_stay(spark):
     rows = [(1, very_long_text()), (2, f"before\n{very_long_text()}\nafter")]
     found = remove_repeated_runs(documents_frame(spark, rows)).select("doc_id", "text")
