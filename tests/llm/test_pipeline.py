@@ -71,6 +71,21 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     assert_same_rows(packed, [(n, as_bytes(token_ids(text, 0))) for n, text in texts.items()])
 
 
+def test_a_copy_that_ends_in_short_lines_leaves_no_stub_to_pack(spark, tmp_path):
+    rng = random.Random(3)
+    clean = {n: prose(rng, 100) for n in range(300) if n % 6}
+    toxic = {n: insulting(rng, prose(rng, 100)) for n in range(0, 300, 6)}
+    for n, line_words in enumerate([(9, 20, 90, 2), (90, 2, 2), (90, 0, 40, 0, 1)], start=400):
+        clean[n] = "\n".join(prose(rng, count) for count in line_words)
+    copies = {n + 100: clean[n] for n in (400, 401, 402)}
+    rows = [(n, text, "en", None, len(text)) for n, text in (clean | toxic | copies).items()]
+    labels = [(n, 1, int(n in toxic)) for n in range(300)]
+    folder = write_corpus(tmp_path, documents=rows, labels=labels)
+
+    packed = corpus_pipeline.run(spark, folder).select("doc_id", "ids")
+    assert_same_rows(packed, [(n, as_bytes(token_ids(text, 0))) for n, text in clean.items()])
+
+
 def test_empty_tables_give_empty_results(spark, tmp_path):
     folder = write_corpus(tmp_path)
 
