@@ -3,12 +3,15 @@
 Matches are found by winnowing; see Schleimer, Wilkerson and Aiken, "Winnowing: Local Algorithms
 for Document Fingerprinting" (2003). A *window* is the shortest run from some line on that is
 long enough to count as a repeat, and its least line hash is its fingerprint. Equal windows
-select equal fingerprints, so no repeat can be missed.
+select equal fingerprints, so no repeat can be missed. A line that many documents share is
+boilerplate however short it is, and is found by counting.
 
 Copies are never paired with each other. Each is only compared with the first place that reads
 the same, which an aggregation finds, so a footer on a third of all pages costs nothing extra.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,13 +21,17 @@ from lintel.sources.scratch import materialized
 
 # The text's hash tells apart documents that share an id.
 _DOCUMENT = ("doc_id", "version")
+_CONTENT = ("hash", "check")
 
 
 def remove_repeated_runs(
-    documents: DataFrame, min_lines: int = 3, min_bytes: int = 100
+    documents: DataFrame, min_lines: int = 3, min_bytes: int = 100, min_documents: int = 10
 ) -> DataFrame:
     """Delete the later copies of every run of ``min_lines`` lines, or of ``min_bytes`` in fewer.
 
+    A shorter run, even a lone line, counts too if one of its lines is in ``min_documents``
+    documents of the whole corpus.
+
     Rows of ``documents`` (doc_id, text) get the shortened ``text``, and the numbers from 0 of
     the deleted lines as ``removed_lines``. Lines are compared without the white space at their
     ends. Blank lines are skipped in comparing, and go only from inside a deleted run.
@@ -43,7 +50,7 @@ def remove_repeated_runs(
         ),
     )
     with materialized(hashed, "line-hashes") as hashed:
-        matches = _extend(_shared_fingerprints(hashed), min_lines)
+        matches = _extend(_anchored(hashed, min_documents), min_lines)
         removed = measured(_later_copies(matches), 4 * F.size("removed_lines"))
 
     gone = F.col("removed_lines")
@@ -99,7 +106,7 @@ def _winnow(lines: Column, min_lines: int, min_bytes: int) -> Column:
 
 
 def _shared_fingerprints(hashed: DataFrame) -> DataFrame:
-    """The documents with a fingerprint that is selected elsewhere too, and those ``anchors``."""
+    """The document and ``place`` of each fingerprint that is selected elsewhere too."""
     lines = F.col("lines")
     selected = F.transform(
         F.array_distinct(F.array_compact(lines["selects"])),
@@ -107,12 +114,31 @@ def _shared_fingerprints(hashed: DataFrame) -> DataFrame:
     )
     positions = hashed.select(*_DOCUMENT, F.inline(selected))
     shared = positions.groupBy("fingerprint").count().where(F.col("count") > 1).drop("count")
+    return attach(positions, measured(shared), "fingerprint", "inner").drop("fingerprint")
+
+
+def _common_lines(hashed: DataFrame, min_documents: int) -> DataFrame:
+    """The document and ``common_place`` of each short line that is in ``min_documents``."""
+    short = (
+        hashed.select(*_DOCUMENT, F.posexplode("lines").alias("common_place", "line"))
+        .where(~F.col("line.width").eqNullSafe(1))
+        .select(*_DOCUMENT, "common_place", "line.hash", "line.check")
+    )
+    content = {name: F.col(name) for name in _CONTENT}
+    holders = short.drop("common_place").distinct().groupBy(*content).count()
+    common = holders.where(F.col("count") >= min_documents).drop("count")
+    return attach(short, measured(common), content, "inner").drop(*content)
+
+
+def _anchored(hashed: DataFrame, min_documents: int) -> DataFrame:
+    """The documents that have shared fingerprints, at ``anchors``, or ``common`` lines."""
     anchors = (
-        attach(positions, measured(shared), "fingerprint", "inner")
+        _shared_fingerprints(hashed)
+        .unionByName(_common_lines(hashed, min_documents), allowMissingColumns=True)
         .groupBy(*_DOCUMENT)
-        .agg(F.collect_set("place").alias("anchors"))
+        .agg(F.collect_set("place").alias("anchors"), F.collect_set("common_place").alias("common"))
     )
-    anchors = measured(anchors, 4 * F.size("anchors"))
+    anchors = measured(anchors, 4 * (F.size("anchors") + F.size("common")))
     return attach(hashed, anchors, {name: F.col(name) for name in _DOCUMENT}, "inner")
 
 
@@ -121,15 +147,22 @@ def _extend(anchored: DataFrame, min_lines: int) -> DataFrame:
 
     A repeat of up to ``min_lines`` lines is one of these stretches. A longer one is covered to
     both ends by those of ``min_lines`` lines, or of two at least, so as to span its blank lines.
+    A common line is extended to every stretch that holds it.
     """
     lines, widest = F.col("lines"), max(min_lines, 2)
 
-    def starts(anchor: Column) -> Column:
-        reach = F.sequence(F.greatest(anchor - (min_lines - 1), F.lit(0)), anchor)
-        return F.filter(reach, lambda start: lines[start]["selects"] == anchor)
+    def reach(place: Column) -> Column:
+        return F.sequence(F.greatest(place - (min_lines - 1), F.lit(0)), place)
+
+    def around_anchor(anchor: Column) -> Column:
+        starts = F.filter(reach(anchor), lambda start: lines[start]["selects"] == anchor)
+        return _flat_map(starts, lambda start: grown(start, lines[start]["width"]))
+
+    def around_common(place: Column) -> Column:
+        return _flat_map(reach(place), lambda start: grown(start, place - start + 1))
 
-    def grown(start: Column) -> Column:
-        widths = F.sequence(lines[start]["width"], F.least(F.lit(widest), F.size(lines) - start))
+    def grown(start: Column, narrowest: Column) -> Column:
+        widths = F.sequence(narrowest, F.least(F.lit(widest), F.size(lines) - start))
         return F.transform(widths, lambda width: describe(F.slice(lines, start + 1, width)))
 
     def describe(window: Column) -> Column:
@@ -140,13 +173,17 @@ def _extend(anchored: DataFrame, min_lines: int) -> DataFrame:
             F.element_at(window, -1)["number"].alias("last"),
         )
 
-    stretches = F.flatten(F.transform(F.flatten(F.transform("anchors", starts)), grown))
-    return anchored.select(*_DOCUMENT, F.inline(stretches))
+    stretches = _flat_map("anchors", around_anchor), _flat_map("common", around_common)
+    return anchored.select(*_DOCUMENT, F.inline(F.concat(*stretches)))
+
+
+def _flat_map(values: Column | str, to_array: Callable[[Column], Column]) -> Column:
+    return F.flatten(F.transform(values, to_array))
 
 
 def _later_copies(matches: DataFrame) -> DataFrame:
     """For each document, the ``removed_lines`` of its windows that are not the first of a kind."""
-    content = {name: F.col(name) for name in ("hash", "check")}
+    content = {name: F.col(name) for name in _CONTENT}
     place = F.struct(*_DOCUMENT, "first")
     kinds = matches.groupBy(*content).agg(F.min(place).alias("original"), F.max(place).alias("end"))
     originals = measured(kinds.where(F.col("original") < F.col("end")).drop("end"))

@@ -3,6 +3,7 @@
 import operator
 import random
 import re
+from collections import Counter
 from itertools import takewhile
 
 import pytest
@@ -29,15 +30,22 @@ def maximal_runs(lines, seen):
         seen[line].append((lines, start))
 
 
-def plain_removal(rows, min_lines=3, min_bytes=100):
+def filled_lines(text):
+    lines = enumerate((text or "").split("\n"))
+    return {n: bare for n, line in lines if (bare := line.strip(" \t\r\f\v"))}
+
+
+def plain_removal(rows, min_lines=3, min_bytes=100, min_documents=10):
     seen = {}
+    holders = Counter(line for _, text in rows for line in set(filled_lines(text).values()))
     for doc_id, text in rows:
         lines, removed = (text or "").split("\n"), set()
-        filled = {n: bare for n, line in enumerate(lines) if (bare := line.strip(" \t\r\f\v"))}
+        filled = filled_lines(text)
         numbers, contents = list(filled), list(filled.values())
         for start, end in set(maximal_runs(contents, seen)):
             run = contents[start:end]
-            if len(run) >= min_lines or len("".join(run).encode()) >= min_bytes:
+            is_common = any(holders[line] >= min_documents for line in run)
+            if is_common or len(run) >= min_lines or len("".join(run).encode()) >= min_bytes:
                 removed.update(range(numbers[start], numbers[end - 1] + 1))
         kept = "\n".join(line for n, line in enumerate(lines) if n not in removed)
         yield doc_id, text and kept, sorted(removed)
@@ -52,14 +60,17 @@ def test_the_sample_corpus_and_no_python_anywhere(spark, sample_dir, stored_plan
     assert not re.search("Python|Arrow|NestedLoop", "".join([*stored_plans, executed_plan(found)]))
 
 
-@pytest.mark.parametrize(("min_lines", "min_bytes"), [(1, 100), (5, 30)])
-def test_few_distinct_lines_in_every_order(spark, either_join, min_lines, min_bytes):
+# No line is in 1000 documents, so there only length makes a run. Just "a" is in 230.
+@pytest.mark.parametrize(
+    ("min_lines", "min_bytes", "min_documents"), [(1, 100, 1000), (5, 30, 1000), (4, 50, 230)]
+)
+def test_few_distinct_lines_in_every_order(spark, either_join, min_lines, min_bytes, min_documents):
     rng = random.Random(min_lines)
     pool = ["", " ", "a", " a\r", "b", "c", "d", "e", "é" * 8, "x" * 25, "y" * 40]
     texts = ["\n".join(rng.choices(pool, k=rng.randint(1, 25))) for _ in range(300)]
     rows = list(enumerate([*ODD_TEXTS, "same\n" * 20, *texts, *ODD_TEXTS]))
-    found = remove_repeated_runs(documents_frame(spark, rows), min_lines, min_bytes)
-    assert_same_rows(found, plain_removal(rows, min_lines, min_bytes))
+    found = remove_repeated_runs(documents_frame(spark, rows), min_lines, min_bytes, min_documents)
+    assert_same_rows(found, plain_removal(rows, min_lines, min_bytes, min_documents))
 
 
 def test_short_and_blank_lines_go_with_the_long_line_of_their_run(spark):
@@ -76,6 +87,15 @@ def test_short_and_blank_lines_go_with_the_long_line_of_their_run(spark):
     assert_same_rows(found, list(enumerate(removed for _, removed in texts)))
 
 
+def test_a_lone_short_line_goes_once_ten_documents_hold_it(spark):
+    common = [(n, f"top {n}\nShare this\nend {n}") for n in range(1, 9)]
+    rare = [(n, f"Thanks\nmiddle {n}\nThanks") for n in range(10, 19)]
+    untouched = [(None, "Share this\nbye"), *rare, rare[0]]
+    rows = [*untouched, *common, (9, "Share this\nbye")]
+    found = remove_repeated_runs(documents_frame(spark, rows)).select("doc_id", "text")
+    assert_same_rows(found, [*untouched, *((n, f"top {n}\nend {n}") for n, _ in common), (9, "")])
+
+
 def test_a_very_long_repeat_goes_whole_and_its_surroundings_stay(spark):
     rows = [(1, very_long_text()), (2, f"before\n{very_long_text()}\nafter")]
     found = remove_repeated_runs(documents_frame(spark, rows)).select("doc_id", "text")
