@@ -1,22 +1,25 @@
 """Find the passages of benchmark items in a corpus, so that test questions stay out of training."""
 
+import pickle
 from collections.abc import Iterator
-from functools import reduce
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lintel.llm import task_files
 from lintel.llm.arrays import offsets_of, ranges, run_offsets
 from lintel.llm.batches import slices, to_lists
-from lintel.llm.joins import attach, measured
+from lintel.llm.joins import attach, part_starts
 from lintel.llm.words import ALPHANUMERIC, Words, split_words
 from lintel.llm.wu_manber import PatternTable
-from lintel.sources.scratch import materialize
+from lintel.sources.scratch import scratch_folder
 
-_FINDINGS = "struct<n_words: bigint, hit_words: array<int>, item_ids: array<string>>"
+_FINDINGS = "array<struct<n_words: bigint, hit_words: array<int>, item_ids: array<string>>>"
+_MANIFEST = "file string"
+_PARTS = 4096
 _SLICE_BYTES = 4 << 20
 
 
@@ -34,32 +37,18 @@ def find_benchmark_passages(
     - ``item_ids``, the items that occur, as sorted strings. Rows of ``benchmark`` (item_id,
       text) with one id are one item. An item without an id hits words but is not listed.
 
-    The benchmark is broadcast in shards of ``shard_bytes`` of text, or of one item if that is
-    longer. Each shard takes one scan of the documents, and only findings are shuffled.
+    Tasks index the benchmark into the shared folder, in shards that pass ``shard_bytes`` of text
+    by one item at most. The documents are scanned once and never shuffled: each batch of them is
+    searched with one shard after another.
     """
-    context = documents.sparkSession.sparkContext
-    shards = (context.broadcast(_index(items, window)) for items in _shards(benchmark, shard_bytes))
-    first, digest = next(shards), F.sha2("text", 256)
-
-    further = []
-    for shard in shards:
-        found = documents.select(digest.alias("digest"), _findings(shard).alias("found"))
-        found = found.where(F.size("found.hit_words") > 0).distinct()
-        further.append(materialize(found, "benchmark-hits"))
-        shard.destroy()
-
-    # The findings of all shards wait under the name of a result column, so they displace nothing.
-    findings = F.array(_findings(first))
-    if further:
-        found = reduce(DataFrame.unionByName, further).groupBy("digest")
-        found = found.agg(F.collect_list("found").alias("item_ids"))
-        found = measured(found, 4 * F.octet_length(F.to_json("item_ids")))
-        documents = attach(documents, found, {"digest": digest})
-        findings = F.concat(findings, F.coalesce("item_ids", F.array()))
+    spark = documents.sparkSession
+    folder = task_files.claim_folder(spark, scratch_folder(spark, "benchmark-index"))
+    findings = _findings(folder, _write_indexes(_sharded(benchmark, shard_bytes), window, folder))
 
     def merged(field: str) -> Column:
         return F.sort_array(F.array_distinct(F.flatten(F.col("item_ids")[field])))
 
+    # The findings of all shards wait under the name of a result column, so they displace nothing.
     return documents.withColumn("item_ids", findings).withColumns(
         {
             "n_words": F.col("item_ids")[0]["n_words"],
@@ -69,25 +58,38 @@ def find_benchmark_passages(
     )
 
 
-def _shards(benchmark: DataFrame, shard_bytes: int) -> Iterator[list[Row]]:
-    """The distinct items, in one or more lists of bounded size."""
+def _sharded(benchmark: DataFrame, shard_bytes: int) -> DataFrame:
+    """The distinct items, each with the number of its ``shard``. There is always a shard 0."""
     items = benchmark.select(F.col("item_id").cast("string"), "text").where(F.col("text") != "")
-    shard, size = [], 0
-    for item in items.distinct().withColumn("size", F.octet_length("text")).toLocalIterator():
-        if shard and size + item.size > shard_bytes:
-            yield shard
-            shard, size = [], 0
-        shard.append(item)
-        size += item.size
-    yield shard
+    items = items.distinct().withColumn("part", F.pmod(F.xxhash64("item_id", "text"), _PARTS))
+    size = F.octet_length("text")
+    within = F.sum(size).over(Window.partitionBy("part").orderBy("item_id", "text")) - size
+    sharded = attach(items, part_starts(items, "part", size, "start"), "part").select(
+        "item_id", "text", F.floor((F.col("start") + within) / shard_bytes).alias("shard")
+    )
+    return sharded.union(benchmark.sparkSession.sql("SELECT CAST(NULL AS string), '', 0L"))
 
 
-def _index(items: list[Row], window: int) -> dict:
+def _write_indexes(sharded: DataFrame, window: int, folder: str) -> list[str]:
+    """Have a task store the :func:`_index` of each shard, and return the names of the files."""
+
+    def write(items: pa.Table) -> pa.Table:
+        name, file = task_files.new_file(folder, ".index")
+        with file:
+            pickle.dump(_index(items, window), file, pickle.HIGHEST_PROTOCOL)
+        return pa.table({"file": [name]})
+
+    task_files.commit(sharded.groupBy("shard").applyInArrow(write, _MANIFEST), folder)
+    manifest = task_files.read_manifest(sharded.sparkSession, folder, _MANIFEST)
+    return [row.file for row in manifest.collect()]
+
+
+def _index(items: pa.Table, window: int) -> dict:
     """A shard's search tables, as plain data that executors can load without this package.
 
     Equal windows make one pattern. ``patterns`` and ``items`` pair it with all that hold it.
     """
-    source = split_words(pa.array([item.text for item in items], pa.string()), ALPHANUMERIC)
+    source = split_words(items["text"].combine_chunks(), ALPHANUMERIC)
     spellings = source.spellings().dictionary_encode().indices.to_numpy()
     n_words = np.diff(source.offsets)
     lengths = np.minimum(n_words, window)
@@ -106,15 +108,26 @@ def _index(items: list[Row], window: int) -> dict:
         "tables": tables,
         "patterns": patterns,
         "items": holders,
-        "item_ids": pa.array([item.item_id for item in items], pa.string()),
+        "item_ids": items["item_id"].combine_chunks().cast(pa.string()),
     }
 
 
-def _findings(shard: Broadcast) -> Column:
+def _findings(folder: str, names: list[str]) -> Column:
+    """For each text, what each of the stored shards finds in it."""
+
     @F.arrow_udf(_FINDINGS)
-    def search_benchmark(texts: pa.Array) -> pa.Array:
-        parts = [_search(texts[rows], shard.value) for rows in slices(texts, _SLICE_BYTES)]
-        return pa.concat_arrays(parts)
+    def search_benchmark(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        @lru_cache(maxsize=1)
+        def load(name: str) -> dict:
+            with task_files.open_file(folder, name) as file:
+                return pickle.loads(file.read_buffer())
+
+        for texts in filter(len, batches):
+            cuts = list(slices(texts, _SLICE_BYTES))
+            parts = [_search(texts[rows], load(name)) for name in names for rows in cuts]
+            by_text = np.arange(len(names) * len(texts)).reshape(len(names), -1).T.ravel()
+            offsets = len(names) * np.arange(len(texts) + 1)
+            yield to_lists(pa.concat_arrays(parts).take(by_text), offsets)
 
     # Or else a filter on the findings is pushed below them, and every text searched twice.
     return search_benchmark.asNondeterministic()("text")

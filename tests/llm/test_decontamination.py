@@ -7,8 +7,9 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 
-from lintel.llm import queries
+from lintel.llm import decontamination, queries
 from lintel.llm.decontamination import find_benchmark_passages
 from lintel.llm.words import ALPHANUMERIC, Words, split_words
 from lintel.llm.wu_manber import PatternTable
@@ -88,6 +89,31 @@ def test_an_empty_benchmark_hits_nothing_and_a_filter_searches_once_without_a_sh
     assert "Exchange" not in executed_plan(clean)
 
 
+def test_many_shards_are_indexed_by_tasks_and_searched_in_one_scan(spark, monkeypatch):
+    rng = random.Random(4)
+    items = [(n, prose(rng, 15).ljust(100)) for n in range(20)]
+    indexed, scanned = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+    real_index = decontamination._index
+
+    def counted_index(*arguments):
+        indexed.add(int(TaskContext.get() is not None))
+        return real_index(*arguments)
+
+    def counted_scan(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(decontamination, "_index", counted_index)
+    documents = documents_frame(spark, items)
+    documents = documents.mapInArrow(counted_scan, documents.schema)
+
+    found = find_benchmark_passages(documents, items_frame(spark, items), 10, 500).collect()
+
+    assert {row.doc_id: row.item_ids for row in found} == {n: [str(n)] for n, _ in items}
+    assert (indexed.value, scanned.value) == (4, 20)
+
+
 @given(
     source=st.text("abc", min_size=9, max_size=14),
     texts=st.lists(st.text("abcd", max_size=300), max_size=3),
