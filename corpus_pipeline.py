@@ -9,7 +9,7 @@ from contextlib import ExitStack
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lintel.llm.batches import use_small_batches
+from lintel.batches import use_small_batches
 from lintel.llm.decontamination import find_benchmark_passages
 from lintel.llm.near_duplicates import drop_near_duplicates
 from lintel.llm.packing import pack_documents

@@ -9,9 +9,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lintel.batches import slices
 from lintel.llm import task_files
 from lintel.llm.arrays import offsets_of, ranges, run_offsets
-from lintel.llm.batches import slices, to_lists
+from lintel.llm.batches import to_lists
 from lintel.llm.joins import attach, part_starts
 from lintel.llm.words import ALPHANUMERIC, Words, split_words
 from lintel.llm.wu_manber import PatternTable

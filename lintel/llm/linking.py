@@ -15,8 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lintel.batches import bounded
 from lintel.llm.arrays import owners, ranges, run_offsets
-from lintel.llm.batches import bounded, whole_groups
+from lintel.llm.batches import whole_groups
 from lintel.llm.joins import attach, measured
 from lintel.operators.components import connected_components
 from lintel.operators.lookup import lookup

@@ -13,8 +13,8 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
+from lintel.batches import slices
 from lintel.llm.arrays import GOLDEN, distinct_per_run, mix, offsets_of, ranges, run_offsets
-from lintel.llm.batches import slices
 from lintel.llm.words import BETWEEN_SPACES, split_words
 
 SLICE_BYTES = 1 << 19

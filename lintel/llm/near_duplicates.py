@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lintel.llm.batches import bounded, from_binary, to_binary, to_lists
+from lintel.batches import bounded
+from lintel.llm.batches import from_binary, to_binary, to_lists
 from lintel.llm.joins import attach, measured
 from lintel.llm.linking import PairTest, components, link_within_groups
 from lintel.llm.minhash import SLICE_BYTES, MinHash, ShingleSets, survives_pruning

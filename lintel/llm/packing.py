@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from lintel.batches import bounded
 from lintel.llm.arrays import offsets_of, owners, ranges
-from lintel.llm.batches import bounded, to_binary
+from lintel.llm.batches import to_binary
 from lintel.llm.joins import ROW_BYTES
 from lintel.llm.tokens import SLICE_BYTES, TextEncoder
 

@@ -25,9 +25,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lintel.batches import bounded
 from lintel.llm import task_files
 from lintel.llm.arrays import offsets_of
-from lintel.llm.batches import bounded, from_binary, to_binary
+from lintel.llm.batches import from_binary, to_binary
 from lintel.llm.joins import attach, part_starts
 from lintel.llm.rans import Coder, scale_frequencies
 from lintel.llm.tokens import SLICE_BYTES, TextEncoder

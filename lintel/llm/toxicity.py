@@ -8,7 +8,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lintel.llm.batches import from_binary, slices, to_binary
+from lintel.batches import slices
+from lintel.llm.batches import from_binary, to_binary
 from lintel.llm.convnet import ConvNet, Training
 from lintel.llm.joins import attach, measured
 from lintel.llm.minhash import MinHash

@@ -16,9 +16,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lintel.batches import bounded
 from lintel.llm import task_files
 from lintel.llm.arrays import GOLDEN, pack_columns, run_offsets, unpack_columns
-from lintel.llm.batches import bounded, from_binary, to_binary, to_lists, whole_groups
+from lintel.llm.batches import from_binary, to_binary, to_lists, whole_groups
 from lintel.llm.joins import attach, part_starts
 from lintel.llm.words import ALPHANUMERIC_OR_MARKS, split_words
 from lintel.sources.scratch import scratch_folder

@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit these jobs.
 
-Any session works. The jobs on listings never change the settings of the one they are given.
+Any session works. The jobs on listings change one setting at most: those that parse pages lower
+the size of Arrow batches, unless the session has set one.
 """
 
 from collections.abc import Mapping

@@ -7,7 +7,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lintel.llm.batches import slices, whole_groups
+from lintel.batches import slices
+from lintel.llm.batches import whole_groups
 from lintel.llm.words import ALPHANUMERIC, BETWEEN_SPACES, split_words
 from tests.llm.support import alphanumeric_words, spaced_words
 
