@@ -8,6 +8,7 @@ from tests.support.builders import card_html, fetch, page_html, write_tables
 QUERIES = [
     "job_guarded_load",
     "selector_repair",
+    "extract_text_fields",
 ]
 
 
