@@ -9,6 +9,7 @@ QUERIES = [
     "job_guarded_load",
     "selector_repair",
     "extract_text_fields",
+    "ingest_rejects",
 ]
 
 
