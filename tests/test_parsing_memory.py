@@ -10,6 +10,7 @@ QUERIES = [
     "selector_repair",
     "extract_text_fields",
     "ingest_rejects",
+    "job_pages_to_price_chart",
 ]
 
 
