@@ -1,5 +1,6 @@
 """Notice when the site renames its classes, and work out the new names from the pages."""
 
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
@@ -48,34 +49,33 @@ def selector_drift(cards: DataFrame, tolerance: float = 0.05) -> DataFrame:
     )
 
 
-def infer_card_classes(pages: DataFrame, site: SiteSelectors = DEFAULT_SITE) -> DataFrame:
-    """New classes of the card itself, in the form that :func:`infer_classes` gives.
+def read_clues(pages: DataFrame, site: SiteSelectors = DEFAULT_SITE) -> DataFrame:
+    """A stored row per page with what its pager and cards show, for the inferences to share.
 
-    A renamed card raises no error: its pages just look empty. On such pages, a class marks
-    cards if the ids of its elements are mostly those of listings found on other pages.
+    Fields are read from each element that has a card's tag and an id, whatever its class, so no
+    page has to be parsed again once a renamed card has been recognised.
     """
+    any_card, fields = replace(site.card, classes=()), _field_clues(_found_by_class(site))
+    cards = Find(any_card, every=True, fields=fields, having="id")
+    candidates = Find(site.container, fields={"cards": cards})
+    return _read(pages, {**_pager_clues(site), **_card_clues(site), "candidates": candidates})
+
+
+def _read(pages: DataFrame, clues: Mapping[str, Find]) -> DataFrame:
+    return materialize(extract(pages.select("html"), clues), "clues")
+
+
+def _card_clues(site: SiteSelectors) -> dict[str, Find]:
     identity = {"id": Own("id"), "css_class": Own("class")}
+    any_card = Selector(site.card.tag)
     inside = {
         "ids": Find(site.card, every=True, attribute="id"),
-        "elements": Find(Selector(site.card.tag), every=True, fields=identity),
+        "strays": Find(any_card, every=True, fields=identity, having="id", unless=("ids",)),
     }
-    found = extract(pages.select("html"), {"container": Find(site.container, fields=inside)})
-    ids, elements = F.col("container.ids"), F.col("container.elements")
-    strays = F.when(F.size(ids) == 0, elements).alias("strays")
-    found = materialize(found.select(ids, strays), "card-ids")
-
-    known = found.select(F.explode("ids").alias("id"), F.lit(1).alias("agrees")).distinct()
-    candidates = _classed(found.select(F.lit("card").alias("field"), F.inline("strays"))).dropna()
-    # New listings keep appearing, so not all of a true card's ids can be known ones.
-    return _elect(lookup(candidates.distinct(), known, ["id"], "left"), 2, min_confidence=0.5)
+    return {"card_ids": Find(site.container, fields=inside)}
 
 
-def infer_pager_classes(pages: DataFrame, site: SiteSelectors = DEFAULT_SITE) -> DataFrame:
-    """New classes of the pager's parts, as ``field`` and ``css_class``.
-
-    A renamed next link keeps the text that it has on pages where it is still found, and its box
-    is the closest element around it. Page links are the items that say a number.
-    """
+def _pager_clues(site: SiteSelectors) -> dict[str, Find]:
     element = {"css_class": Own("class"), "text": Own()}
     any_box, any_link = Selector(site.next_box.tag), Selector(site.next_link.tag)
     box = {
@@ -89,8 +89,55 @@ def infer_pager_classes(pages: DataFrame, site: SiteSelectors = DEFAULT_SITE) ->
         "numbers": Find(site.page_link, every=True),
         "items": Find(Selector(site.page_link.tag), every=True, fields=element),
     }
-    pagers = extract(pages.select("html"), {"pager": Find(site.pager, fields=parts)})
-    pagers, text = materialize(pagers.select("pager.*"), "pagers"), squeeze(F.col("text"))
+    return {"pager": Find(site.pager, fields=parts)}
+
+
+def _found_by_class(site: SiteSelectors) -> dict[str, Selector]:
+    return {name: getattr(site, name) for name in CARD_FIELDS[1:] if getattr(site, name).classes}
+
+
+def _field_clues(fields: Mapping[str, Selector]) -> dict[str, Find | Own]:
+    element = {"css_class": Own("class"), "text": Own()}
+
+    def strays(tag: str) -> Find:
+        names = tuple(name for name, selector in fields.items() if selector.tag == tag)
+        return Find(Selector(tag), every=True, fields=element, having="class", unless=names)
+
+    return {
+        "id": Own("id"),
+        "card_class": Own("class"),
+        **{name: Find(selector, every=True) for name, selector in fields.items()},
+        **{f"any_{selector.tag}": strays(selector.tag) for selector in fields.values()},
+    }
+
+
+def infer_card_classes(
+    pages: DataFrame, site: SiteSelectors = DEFAULT_SITE, clues: DataFrame | None = None
+) -> DataFrame:
+    """New classes of the card itself, in the form that :func:`infer_classes` gives.
+
+    A renamed card raises no error: its pages just look empty. On such pages, a class marks
+    cards if the ids of its elements are mostly those of listings found on other pages.
+    Given their ``clues`` from :func:`read_clues`, the pages are not parsed again.
+    """
+    found = (_read(pages, _card_clues(site)) if clues is None else clues).select("card_ids.*")
+    known = found.select(F.explode("ids").alias("id"), F.lit(1).alias("agrees")).distinct()
+    candidates = _classed(found.select(F.lit("card").alias("field"), F.inline("strays"))).dropna()
+    # New listings keep appearing, so not all of a true card's ids can be known ones.
+    return _elect(lookup(candidates.distinct(), known, ["id"], "left"), 2, min_confidence=0.5)
+
+
+def infer_pager_classes(
+    pages: DataFrame, site: SiteSelectors = DEFAULT_SITE, clues: DataFrame | None = None
+) -> DataFrame:
+    """New classes of the pager's parts, as ``field`` and ``css_class``.
+
+    A renamed next link keeps the text that it has on pages where it is still found, and its box
+    is the closest element around it. Page links are the items that say a number.
+    Given their ``clues`` from :func:`read_clues`, the pages are not parsed again.
+    """
+    pagers = (_read(pages, _pager_clues(site)) if clues is None else clues).select("pager.*")
+    text = squeeze(F.col("text"))
 
     known = pagers.select("next.text").select(text.alias("text"), F.lit(1).alias("agrees"))
     links = (
@@ -117,22 +164,17 @@ def field_evidence(pages: DataFrame, site: SiteSelectors = DEFAULT_SITE) -> Data
     """One row per card and field.
 
     ``texts`` is what the field's selector finds. Where a selector by class finds nothing,
-    ``strays`` lists the card's elements that have its tag, each with its class and text.
+    ``strays`` lists the card's elements that have its tag and a class, with that and their text.
     """
     fields = {name: getattr(site, name) for name in CARD_FIELDS[1:]}
-    element = {"css_class": Own("class"), "text": Own()}
-    card = {
-        "id": Own("id"),
-        "card_class": Own("class"),
-        **{name: Find(selector, every=True) for name, selector in fields.items()},
-        **{
-            f"any_{selector.tag}": Find(Selector(selector.tag), every=True, fields=element)
-            for selector in fields.values()
-        },
-    }
-    container = Find(site.container, fields={"cards": Find(site.card, every=True, fields=card)})
+    cards = Find(site.card, every=True, fields=_field_clues(fields))
+    container = Find(site.container, fields={"cards": cards})
     found = extract(pages.select("fetch_id", "html"), {"container": container})
+    found = explode_cards(found.select("fetch_id", "container.cards"))
+    return materialize(found.select(*_CARD, "card_class", _per_field(fields)), "evidence")
+
 
+def _per_field(fields: Mapping[str, Selector]) -> Column:
     def is_lost(name: str) -> Column:
         return (F.size(name) == 0) & F.lit(bool(fields[name].classes))
 
@@ -144,9 +186,7 @@ def field_evidence(pages: DataFrame, site: SiteSelectors = DEFAULT_SITE) -> Data
         )
         for name, selector in fields.items()
     ]
-    cards = explode_cards(found.select("fetch_id", "container.cards"))
-    evidence = cards.select(*_CARD, "card_class", F.inline(F.array(*per_field)))
-    return materialize(evidence, "evidence")
+    return F.inline(F.array(*per_field))
 
 
 def infer_classes(
@@ -158,10 +198,14 @@ def infer_classes(
     went missing, its elements say what that field says for the same listing on other pages.
     ``confidence`` is the share of such listings that agree; each listing has one vote.
     """
-    known = evidence.select("field", "id", F.explode("texts").alias("text")).dropna().distinct()
-    strays = _classed(evidence.select("field", "id", F.inline("strays")))
-    testable = lookup(strays.distinct(), known.select("field", "id").distinct(), ["field", "id"])
-    votes = lookup(testable, known.withColumn("agrees", F.lit(1)), ["field", "id", "text"], "left")
+    # Joins sort much faster by a hash than by names and ids, whose first bytes are all alike.
+    keys = ["_hash", "field", "id"]
+    evidence = evidence.withColumn("_hash", F.xxhash64("field", "id"))
+    known = evidence.select(*keys, F.explode("texts").alias("text")).dropna().distinct()
+    known = materialize(known, "known-texts")
+    strays = _classed(evidence.select(*keys, F.inline("strays")))
+    testable = lookup(strays.distinct(), known.select(*keys).distinct(), keys)
+    votes = lookup(testable, known.withColumn("agrees", F.lit(1)), [*keys, "text"], "left")
     return _elect(votes, min_listings, min_confidence)
 
 
@@ -208,9 +252,7 @@ def recover_missing(pages: DataFrame, site: SiteSelectors = DEFAULT_SITE) -> Dat
     card_classes = materialize(infer_card_classes(pages, site), "classes")
     evidence = field_evidence(pages, repaired_site(card_classes, site))
     css_class = squeeze(F.col("card_class"))
-    spellings = F.array_append(F.split(css_class, " "), css_class)
-    was_found = F.arrays_overlap(spellings, F.lit(list(site.card.classes)).cast("array<string>"))
-    with_card = evidence.where(~was_found & (F.size("texts") > 0)).select(
+    with_card = evidence.where(~_has_card_class(site) & (F.size("texts") > 0)).select(
         *_CARD,
         "field",
         css_class.alias("css_class"),
@@ -221,6 +263,13 @@ def recover_missing(pages: DataFrame, site: SiteSelectors = DEFAULT_SITE) -> Dat
     return renamed.unionByName(with_card.dropna(subset="confidence"))
 
 
+def _has_card_class(site: SiteSelectors) -> Column:
+    css_class = squeeze(F.col("card_class"))
+    spellings = F.array_append(F.split(css_class, " "), css_class)
+    wanted = F.lit([" ".join(each.split()) for each in site.card.classes]).cast("array<string>")
+    return F.array_contains(wanted, F.col("card_class")) | F.arrays_overlap(spellings, wanted)
+
+
 def _taken(texts: Column) -> Column:
     first = F.slice(texts, 1, 1)
     return F.when(F.col("field").isin(*CARD_LISTS), texts).otherwise(first).alias("texts")
@@ -235,7 +284,15 @@ def repaired_site(classes: DataFrame, site: SiteSelectors = DEFAULT_SITE) -> Sit
 
 
 def infer_site(pages: DataFrame, site: SiteSelectors = DEFAULT_SITE) -> SiteSelectors:
-    """Selectors that read the pages from before and after a renaming of any of their parts."""
-    site = repaired_site(infer_pager_classes(pages, site), site)
-    site = repaired_site(infer_card_classes(pages, site), site)
-    return repaired_site(infer_classes(field_evidence(pages, site)), site)
+    """Selectors that read the pages from before and after a renaming of any of their parts.
+
+    The pages are parsed once for all three inferences.
+    """
+    clues, fields = read_clues(pages, site), _found_by_class(site)
+    site = repaired_site(infer_pager_classes(pages, site, clues), site)
+    site = repaired_site(infer_card_classes(pages, site, clues), site)
+    if not fields:
+        return site
+    cards = explode_cards(clues.select("candidates.cards"))
+    cards = cards.where(_has_card_class(site)) if site.card.classes else cards
+    return repaired_site(infer_classes(cards.select("id", _per_field(fields))), site)

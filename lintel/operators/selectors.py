@@ -49,12 +49,16 @@ class Find:
 
     What is taken is an ``attribute``, or a struct of the ``fields`` found inside the element,
     or else its text. Without a match the result is null, or an empty array for ``every``.
+    With ``having``, only elements that have this attribute count.
+    A fallback names earlier fields in ``unless``: where all of those are found, it is left null.
     """
 
     selector: Selector
     every: bool = False
     attribute: str | None = None
     fields: Mapping[str, "Find | Own"] = field(default_factory=dict)
+    having: str | None = None
+    unless: tuple[str, ...] = ()
 
     @property
     def data_type(self) -> DataType:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lintel.audits.site_changes import infer_site
+from lintel.concurrency import run_together
 from lintel.operators.crawls import CRAWL
 from lintel.operators.selectors import DEFAULT_SITE, SiteSelectors
 from lintel.plans.ingest import read_crawls
@@ -23,8 +24,11 @@ def recover_crawls(
     The new classes are inferred from the listings and links that ``earlier_pages`` show too. The
     recovered listings are stored at ``output``, and what stays bad at ``quarantine``.
     """
-    before = read_crawls(pages, site)
-    after = read_crawls(pages, infer_site(pages.unionByName(earlier_pages), site))
+    before, after = run_together(
+        pages.sparkSession,
+        lambda: read_crawls(pages, site),
+        lambda: read_crawls(pages, infer_site(pages.unionByName(earlier_pages), site)),
+    )
     publish(after.rejects, quarantine)
 
     def stating(column: str, placeholder: str = "") -> Column:

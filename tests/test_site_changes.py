@@ -5,7 +5,7 @@ from collections import defaultdict
 
 import pytest
 
-from lintel.audits import queries
+from lintel.audits import queries, site_changes
 from lintel.audits.site_changes import (
     field_evidence,
     infer_classes,
@@ -93,6 +93,35 @@ def test_a_renamed_card_is_found_first_and_then_its_fields(spark):
     assert_same_rows(cards, plain.page_cards(results_page({})) * 2)
 
 
+@pytest.mark.parametrize("spelling", ["tile", "t&#105;le"])
+def test_all_inferences_share_one_parse_of_the_pages(spark, monkeypatch, spelling):
+    parsed, real = [], site_changes.extract
+
+    def counted(pages, fields):
+        parsed.append(pages.count())
+        return real(pages, fields)
+
+    monkeypatch.setattr(site_changes, "extract", counted)
+    redesign = fetch(results_page({**RENAMED, "dkr2t82": spelling}), on=1)
+    site = infer_site(pages_frame(spark, *[fetch(results_page({}))] * 3, redesign))
+    assert parsed == [4]
+    assert (site.card.classes[1:], site.address.classes[1:]) == (("tile",), ("where",))
+
+
+def test_renamed_cards_give_evidence_beside_old_ones_and_other_elements_give_none(spark):
+    def beside_an_old_card(html):
+        return html.replace('"regular-listings">', f'"regular-listings">{card_html("old")}')
+
+    pages = [
+        results_page({}),
+        results_page({"dkr2t82": "tile"}),
+        beside_an_old_card(results_page({"dkr2t82": "wide tile", "jlg7241": "when"})),
+        beside_an_old_card(results_page({"dkr2t82": "advert", "jlg7241": "since"})),
+    ]
+    site = infer_site(pages_frame(spark, *map(fetch, pages)))
+    assert (site.card.classes[1:], site.date_text.classes[1:]) == (("tile",), ("when",))
+
+
 def test_repair_recovers_the_fields_that_went_missing_on_the_last_date(spark, sample_dir):
     pages = {page["fetch_id"]: page for page in table_rows(sample_dir, "listing_pages")}
     recovered = queries.selector_repair(spark, sample_dir).collect()
