@@ -1,4 +1,4 @@
-"""Per-key memory in Spark's state store, where a batch touches only the keys that it holds.
+"""Per-key memory in Spark's state store, where a batch works only on the keys that it holds.
 
 Spark's own ``dropDuplicates`` and custom state send every row of a key to one task. Both helpers
 here first combine a key's rows in the tasks that read them, so a promoted advert is harmless.
@@ -6,7 +6,7 @@ here first combine a key's rows in the tasks that read them, so a promoted adver
 
 import json
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -19,6 +19,8 @@ from pyspark.sql.types import ArrayType, StructType
 Fold = Callable[[list[dict]], list[dict]]
 
 _JSON = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+# So few rows of a key are cheaper to shuffle than to fold twice.
+_FEW_ROWS = 8
 
 
 def first_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -33,11 +35,15 @@ def first_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     return stream.mapInArrow(combine, stream.schema).dropDuplicates(list(keys))
 
 
-def folded(stream: DataFrame, keys: Sequence[str], fold: Fold) -> DataFrame:
+def folded(stream: DataFrame, keys: Sequence[str], fold: Fold, buckets: int = 4096) -> DataFrame:
     """Keep a summary of each key's rows, and emit it ``before`` and ``after`` each change.
 
     A summary is a short list of rows like the stream's, without the keys. ``fold`` reduces any
     list of rows and summaries' rows to one, and must not depend on their order or grouping.
+
+    Handing a row of state to Python costs far more than a fold, so keys are hashed into
+    ``buckets`` that have one such row each. A batch folds only its own keys, but stores their
+    buckets whole. A stream has to keep the number that it first started with.
     """
     values = stream.drop(*keys).schema
     rows = stream.select(
@@ -48,28 +54,43 @@ def folded(stream: DataFrame, keys: Sequence[str], fold: Fold) -> DataFrame:
     def fold_texts(texts: Sequence[str]) -> str:
         return json.dumps(fold(json.loads(f"[{','.join(filter(None, texts))}]")))[1:-1]
 
+    def by_key(columns: Iterable[list[str]]) -> dict[str, list[str]]:
+        groups = defaultdict(list)
+        for key, row in zip(*columns):
+            groups[key].append(row)
+        return groups
+
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            groups = defaultdict(list)
-            for key, row in zip(*batch.to_pydict().values()):
-                groups[key].append(row)
-            summaries = [fold_texts(group) if group[1:] else group[0] for group in groups.values()]
+            groups = by_key(batch.to_pydict().values())
+            summaries = [
+                fold_texts(group) if len(group) > _FEW_ROWS else ",".join(group)
+                for group in groups.values()
+            ]
             yield pa.record_batch([list(groups), summaries], batch.schema)
 
-    def update(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
-        before = after = state.get[0] if state.exists else ""
+    def update(_: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
+        # JSON escapes tabs and line breaks, which leaves them free to part keys and summaries.
+        lines = state.get[0].split("\n") if state.exists else []
+        held, touched = dict(line.split("\t") for line in lines), {}
         for frame in frames:
-            after = fold_texts([after, *frame["rows"]])
-        if after != before:
-            state.update((after,))
-            change = f'{{"key": {key[0]}, "before": [{before}], "after": [{after}]}}'
-            yield pd.DataFrame({"change": [change]})
+            for key, group in by_key([frame["key"].tolist(), frame["rows"].tolist()]).items():
+                touched[key] = fold_texts([touched.get(key, held.get(key)), *group])
+        changes = [
+            f'{{"key": {key}, "before": [{before}], "after": [{after}]}}'
+            for key, after in touched.items()
+            if after != (before := held.get(key, ""))
+        ]
+        if changes:
+            state.update(("\n".join(map("\t".join, (held | touched).items())),))
+            yield pd.DataFrame({"change": changes})
 
     changes = (
         rows.mapInArrow(combine, rows.schema)
-        .groupBy("key")
+        .withColumn("bucket", F.pmod(F.xxhash64("key"), F.lit(buckets)))
+        .groupBy("bucket")
         .applyInPandasWithState(
-            update, "change string", "rows string", "append", GroupStateTimeout.NoTimeout
+            update, "change string", "summaries string", "append", GroupStateTimeout.NoTimeout
         )
     )
     layout = StructType().add("key", stream.select(*keys).schema)

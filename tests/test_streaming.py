@@ -271,6 +271,21 @@ def test_a_late_sighting_joins_two_spells(spark, tmp_path, deliver):
     assert_same_rows(job.result(), [("a", day(0), day(28), 3, 7), ("a", day(43), day(43), 1, None)])
 
 
+def test_many_listings_share_few_rows_of_state_and_only_changed_ones_are_written(spark, tmp_path):
+    job, inbox = ListingSpells(spark, str(tmp_path / "job")), tmp_path / "inbox"
+    inbox.mkdir()
+    names = [f'home\t{n}\n"é' for n in range(10_000)]
+    for on, seen in enumerate([names, names[:10]]):
+        rows = [sighting(name, 9 - on, on=on) for name in seen]
+        parquet.write_table(arrow_table(job.input_name, rows), inbox / f"{on}.parquet")
+        (query,) = job.start(job.read_inbox(str(inbox)), availableNow=True)
+        query.awaitTermination()
+        assert query.lastProgress.stateOperators[0].numRowsTotal <= 4096
+    assert job.table.table.read().count() == len(names) + 10
+    twice = [(name, day(0), day(1), 2, 8) for name in names[:10]]
+    assert_same_rows(job.result(), twice + [(name, day(0), day(0), 1, 9) for name in names[10:]])
+
+
 def test_statistics_are_published_after_every_batch(spark, tmp_path, deliver):
     job = PriceStats(spark, str(tmp_path / "job"))
     for price, expected in [
