@@ -11,6 +11,7 @@ QUERIES = [
     "extract_text_fields",
     "ingest_rejects",
     "job_pages_to_price_chart",
+    "page_has_next",
 ]
 
 
