@@ -12,6 +12,7 @@ QUERIES = [
     "ingest_rejects",
     "job_pages_to_price_chart",
     "page_has_next",
+    "extract_element",
 ]
 
 
