@@ -13,6 +13,7 @@ QUERIES = [
     "job_pages_to_price_chart",
     "page_has_next",
     "extract_element",
+    "page_link_count",
 ]
 
 
